@@ -4,40 +4,62 @@ import datetime
 import math
 
 
-def _norm(v, digits=6):
+def _norm(v):
     if v is None:
         return None
     if isinstance(v, float):
-        if math.isnan(v):
-            return "NaN"
-        if math.isinf(v):
-            return v
-        return float(f"{v:.{digits}g}")
+        return v
     if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, dict):
-        return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
+        return tuple(sorted((str(k), _norm(x)) for k, x in v.items()))
     if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
+        return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (bytes, bytearray, memoryview)):
         return bytes(v)
     if hasattr(v, "toArray"):
-        return tuple(_norm(float(x), digits) for x in v.toArray())
+        return tuple(float(x) for x in v.toArray())
+    if hasattr(v, "__float__") and not isinstance(v, (int, bool)):
+        return float(v)
     return v
 
 
-def rows_of(rows, digits=6):
-    return sorted((tuple(_norm(x, digits) for x in r) for r in rows), key=repr)
+def _coarse(v):
+    if isinstance(v, float):
+        if math.isnan(v) or math.isinf(v):
+            return repr(v)
+        return float(f"{v:.3g}")
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return v
+
+
+def _close(a, b, rel):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        a, b = float(a), float(b)
+        if math.isnan(a) or math.isnan(b):
+            return math.isnan(a) and math.isnan(b)
+        return math.isclose(a, b, rel_tol=rel, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def rows_of(rows):
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: repr(_coarse(r)))
 
 
-def assert_same(spark_df, con, sql, digits=6):
-    got = rows_of(spark_df.collect(), digits)
+def assert_same(spark_df, con, sql, rel=1e-6):
+    got = rows_of(spark_df.collect())
     res = con.execute(sql)
-    want = rows_of(res.fetchall(), digits)
+    want = rows_of(res.fetchall())
     names = [d[0] for d in res.description]
     assert list(spark_df.columns) == names, (spark_df.columns, names)
     assert len(got) == len(want), (len(got), len(want))
-    mism = [(g, w) for g, w in zip(got, want) if g != w]
+    mism = [(g, w) for g, w in zip(got, want) if not _close(g, w, rel)]
     assert not mism, mism[:5]
