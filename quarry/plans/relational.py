@@ -70,3 +70,29 @@ LEFT JOIN LATERAL (SELECT value, tick_ts FROM person_ticks g
                    WHERE g.source = 'grades' AND g.name = s.name AND g.tick_ts <= s.tick_ts
                    ORDER BY g.tick_ts DESC, g.seq DESC LIMIT 1) g ON TRUE
 """
+
+
+def fibonacci_steps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per part with p_size >= 1: steps of (a, b) -> (b, a + b) from (p_size, p_partkey mod 49 + 1)
+    until either value reaches 100 (at least one step), with the final pair."""
+    from pyspark.sql import functions as F
+
+    from quarry.operators.folds import iterate_pairs
+    p = Tables(spark, data_dir).part.where(F.col("p_size") >= 1)
+    a = F.col("p_size").cast("bigint")
+    b = F.pmod(F.col("p_partkey"), F.lit(49)) + 1
+    r = p.select("p_partkey", a.alias("a"), b.alias("b"), iterate_pairs(a, b, 100).alias("r"))
+    return r.select("p_partkey", "a", "b", F.col("r.steps").cast("int").alias("steps"),
+                    F.col("r.a").alias("final_a"), F.col("r.b").alias("final_b"))
+
+
+FIBONACCI_STEPS_SQL = """
+WITH RECURSIVE s(p_partkey, a, b, x, y, steps) AS (
+  SELECT p_partkey, CAST(p_size AS BIGINT), CAST(p_partkey % 49 + 1 AS BIGINT), CAST(p_size AS BIGINT),
+         CAST(p_partkey % 49 + 1 AS BIGINT), 0
+  FROM part WHERE p_size >= 1
+  UNION ALL
+  SELECT p_partkey, a, b, y, x + y, steps + 1 FROM s WHERE steps = 0 OR (x < 100 AND y < 100))
+SELECT p_partkey, a, b, CAST(max(steps) AS INTEGER) AS steps, arg_max(x, steps) AS final_a, arg_max(y, steps) AS final_b
+FROM s GROUP BY p_partkey, a, b
+"""
