@@ -57,3 +57,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     root = checkpoint_root(spark)
     path = os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
     return path
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared checkpoint folder and return a DataFrame reading it back.
+
+    Used between rounds of iterative jobs so plans and recomputation chains stay short and survive the
+    loss of executors.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
