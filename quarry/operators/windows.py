@@ -21,12 +21,12 @@ def time_window(ts, size: str, slide: str | None = None, offset: str | None = No
     return F.window(_c(ts), size, slide or size, offset) if offset else F.window(_c(ts), size, slide)
 
 
-def windowed_agg(df: DataFrame, keys: list, ts, size: str, slide: str | None, aggs: list[Column],
+def windowed_agg(df: DataFrame, keys: list[str], ts, size: str, slide: str | None, aggs: list[Column],
                  offset: str | None = None) -> DataFrame:
-    """Aggregate per (window, keys); output has window_start and window_end first."""
+    """Aggregate per (window, keys); output is window_start, window_end, keys, aggregates."""
     g = df.groupBy(time_window(ts, size, slide, offset).alias("w"), *keys).agg(*aggs)
     return g.select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                    *[k for k in keys], *[a for a in g.columns if a not in ("w",) and a not in keys])
+                    *[c for c in g.columns if c != "w"])
 
 
 def sessionize(df: DataFrame, keys: list[str], ts: str, gap_seconds, order: str | None = None,
@@ -104,3 +104,21 @@ def prefix_max_before(df: DataFrame, order: str, value: str, out: str, block: in
         Window.partitionBy("__blk").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)))
     j = within.join(carried.select("__blk", "__carry"), "__blk")
     return j.withColumn(out, F.greatest("__local", "__carry")).drop("__blk", "__local", "__carry")
+
+
+def running_count_split(df: DataFrame, keys: list[str], order: list[str], block, count_col: str = "count") -> DataFrame:
+    """Rolling keyed count (one output per row) that splits hot keys.
+
+    Rows are cut into blocks by the ``block`` expression, which must be non-decreasing in ``order``.
+    Counts per (key, block) form a small table whose running sum per key gives each block's starting
+    count; the row-level running count then only runs inside a (key, block) partition, so a key holding
+    a large share of rows is spread over many tasks.
+    """
+    b = df.withColumn("__blk", block)
+    per = b.groupBy(*keys, "__blk").agg(F.count(F.lit(1)).alias("__n"))
+    per = per.withColumn("__base", F.coalesce(F.sum("__n").over(
+        Window.partitionBy(*keys).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+    w = Window.partitionBy(*keys, "__blk").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = b.withColumn("__local", F.count(F.lit(1)).over(w))
+    return (local.join(per.select(*keys, "__blk", "__base"), keys + ["__blk"])
+            .withColumn(count_col, F.col("__base") + F.col("__local")).drop("__blk", "__base", "__local"))

@@ -106,3 +106,71 @@ DISTINCT_VISITORS_PER_URL_SQL = """
 SELECT url, count(*) AS visits, count(DISTINCT ip) AS ips, sum(ad_revenue) AS revenue
 FROM web_visits GROUP BY url HAVING count(*) >= 100
 """
+
+
+def json_post_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running word counts over English JSON posts built from the documents, in post then position order."""
+    from quarry.operators import windows as win
+
+    docs = Tables(spark, data_dir).documents
+    posts = docs.select("doc_id", F.to_json(F.struct("text", F.struct("lang").alias("user"))).alias("post"))
+    schema = "text string, user struct<lang string>"
+    p = posts.select("doc_id", F.from_json("post", schema).alias("j")).where(
+        (F.col("j.user.lang") == "en") & F.col("j.text").isNotNull())
+    occ = p.select("doc_id", F.posexplode(tx.whitespace_tokens("j.text", lower=True)).alias("position", "word"))
+    occ = occ.withColumn("position", F.col("position").cast("int"))
+    r = win.running_count_split(occ, ["word"], ["doc_id", "position"], F.floor(F.col("doc_id") / 1024))
+    return r.select("doc_id", "position", "word", "count")
+
+
+JSON_POST_WORD_COUNT_SQL = """
+SELECT doc_id, CAST(position AS INTEGER) AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY doc_id, position ROWS UNBOUNDED PRECEDING) AS count
+FROM (SELECT doc_id, generate_subscripts(toks, 1) - 1 AS position, unnest(toks) AS word
+      FROM (SELECT doc_id, list_filter(regexp_split_to_array(lower(text), '[ \\t\\n\\v\\f\\r]+'), lambda w: w <> '') AS toks
+            FROM documents WHERE lang = 'en' AND text IS NOT NULL))
+"""
+
+# Words removed from the blocklisted word count.
+BLOCKLIST = ["a", "b", "c"]
+
+
+def blocklist_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts of space-separated words without the blocked words (see ``blocked_word_total``)."""
+    words = Tables(spark, data_dir).documents.select(F.explode(tx.space_tokens("text")).alias("word"))
+    return words.where(~F.col("word").isin(*BLOCKLIST)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
+
+
+def blocked_word_total(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row: the number of dropped blocked-word occurrences."""
+    words = Tables(spark, data_dir).documents.select(F.explode(tx.space_tokens("text")).alias("word"))
+    return words.agg(F.count_if(F.col("word").isin(*BLOCKLIST)).alias("dropped"))
+
+
+BLOCKLIST_WORD_COUNTS_SQL = """
+SELECT word, count(*) AS count FROM (SELECT unnest(string_split(text, ' ')) AS word FROM documents)
+WHERE word <> '' AND word NOT IN ('a', 'b', 'c') GROUP BY word
+"""
+
+
+def stream_grep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows containing 'the' per source over the union of document and conversation texts."""
+    t = Tables(spark, data_dir)
+    u = (t.documents.select(F.lit("documents").alias("source"), "text")
+         .unionByName(t.conversations.select(F.lit("conversations").alias("source"), "text")))
+    return grep_counts(u, "the", ["documents", "conversations"])
+
+
+def grep_counts(texts: DataFrame, needle: str, sources: list[str]) -> DataFrame:
+    """Per source, the rows whose text contains ``needle``; listed sources appear even with 0."""
+    counts = texts.groupBy("source").agg(F.count_if(F.col("text").contains(needle)).alias("records"))
+    names = texts.sparkSession.createDataFrame([(s,) for s in sources], "source string")
+    return names.join(counts, "source", "left").select("source", F.coalesce("records", F.lit(0)).cast("bigint").alias("records"))
+
+
+STREAM_GREP_SQL = """
+SELECT s.source, coalesce(c.records, 0) AS records
+FROM (VALUES ('documents'), ('conversations')) s(source) LEFT JOIN (
+  SELECT 'documents' AS source, count_if(contains(text, 'the')) AS records FROM documents
+  UNION ALL SELECT 'conversations', count_if(contains(text, 'the')) FROM conversations) c ON s.source = c.source
+"""
