@@ -89,10 +89,10 @@ def speed_quantile_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     r = _readings(spark, data_dir).select("car_id", "ts_ms", "speed")
     n = F.col("n")
     # Exact integer ceilings: ceil(n/3) = (n + 2) div 3.
-    q = stats.value_at_rank(r, "speed", {"q1": F.floor((n + 2) / 3), "q2": F.floor((2 * n + 2) / 3)})
-    j = r.crossJoin(F.broadcast(q.select("q1", "q2")))
-    bucket = F.when(F.col("speed") < F.col("q1"), 0.0).when(F.col("speed") < F.col("q2"), 1.0).otherwise(2.0)
-    return j.select("car_id", "ts_ms", "speed", bucket.alias("bucket"))
+    q = stats.value_at_rank(r, "speed", {"q1": F.floor((n + 2) / 3), "q2": F.floor((2 * n + 2) / 3)}).first()
+    q1, q2 = F.lit(q["q1"]), F.lit(q["q2"])
+    bucket = F.when(F.col("speed") < q1, 0.0).when(F.col("speed") < q2, 1.0).otherwise(2.0)
+    return r.select("car_id", "ts_ms", "speed", bucket.alias("bucket"))
 
 
 SPEED_QUANTILE_BUCKETS_SQL = """
@@ -109,19 +109,19 @@ def reading_feature_transforms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Binarised, banded, min-max, max-abs and quantile-range-scaled speeds per reading."""
     r = _readings(spark, data_dir).select("car_id", "ts_ms", "speed")
     n = F.col("n")
-    q = stats.value_at_rank(r, "speed", {"q25": F.ceil(n * 0.25), "q75": F.ceil(n * 0.75)})
-    mm = r.agg(F.min("speed").alias("mn"), F.max("speed").alias("mx"), F.max(F.abs("speed")).alias("ma"))
-    j = r.crossJoin(F.broadcast(q.select("q25", "q75"))).crossJoin(F.broadcast(mm))
+    q = stats.value_at_rank(r, "speed", {"q25": F.ceil(n * 0.25), "q75": F.ceil(n * 0.75)}).first()
+    mm = r.agg(F.min("speed").alias("mn"), F.max("speed").alias("mx"), F.max(F.abs("speed")).alias("ma")).first()
     s = F.col("speed").cast("double")
     band = (F.when(s < 30, 0.0).when(s < 60, 1.0).when(s < 90, 2.0).when(s < 120, 3.0).otherwise(4.0))
-    rng = (F.col("q75") - F.col("q25")).cast("double")
-    return j.select(
+    rng = float((q["q75"] or 0) - (q["q25"] or 0))
+    mn, mx, ma = (float(mm["mn"] or 0), float(mm["mx"] or 0), float(mm["ma"] or 0))
+    return r.select(
         "car_id", "ts_ms",
         F.when(s > 100, 1.0).otherwise(0.0).alias("speed_flag"),
         band.alias("speed_band"),
-        F.when(F.col("mx") == F.col("mn"), 0.5).otherwise((s - F.col("mn")) / (F.col("mx") - F.col("mn"))).alias("speed_minmax"),
-        F.when(F.col("ma") == 0, 0.0).otherwise(s / F.col("ma")).alias("speed_maxabs"),
-        F.when(rng == 0, 0.0).otherwise(s / rng).alias("speed_robust"))
+        (F.lit(0.5) if mx == mn else (s - mn) / (mx - mn)).alias("speed_minmax"),
+        (F.lit(0.0) if ma == 0 else s / ma).alias("speed_maxabs"),
+        (F.lit(0.0) if rng == 0 else s / rng).alias("speed_robust"))
 
 
 READING_FEATURE_TRANSFORMS_SQL = """
@@ -155,10 +155,10 @@ FROM (SELECT DISTINCT * FROM car_readings), (VALUES (20.0), (60.0), (100.0)) p(x
 def speed_normality_ks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kolmogorov-Smirnov test of standardised speeds against the standard normal."""
     r = _readings(spark, data_dir).select("speed")
-    m = r.agg(F.avg("speed").alias("mu"), F.stddev_samp("speed").alias("sd"), F.count(F.lit(1)).alias("readings"))
-    z = r.crossJoin(F.broadcast(m)).select(((F.col("speed") - F.col("mu")) / F.col("sd")).alias("z"))
+    m = r.agg(F.avg("speed").alias("mu"), F.stddev_samp("speed").alias("sd"), F.count(F.lit(1)).alias("readings")).first()
+    z = r.select(((F.col("speed") - F.lit(m["mu"])) / F.lit(m["sd"])).alias("z"))
     res = KolmogorovSmirnovTest.test(z, "z", "norm", 0.0, 1.0)
-    return m.select("readings").crossJoin(res.select(F.col("statistic"), F.col("pValue").alias("p_value")))
+    return res.select(F.lit(m["readings"]).cast("bigint").alias("readings"), F.col("statistic"), F.col("pValue").alias("p_value"))
 
 
 def top_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

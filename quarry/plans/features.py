@@ -351,10 +351,10 @@ def _page_tokens(spark, data_dir) -> DataFrame:
 def tfidf_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """tf, idf = ln((N + 1) / (df + 1)) and tf * idf for every term of every page."""
     t = _page_tokens(spark, data_dir)
-    n = t.agg(F.count(F.lit(1)).alias("n"))
+    n = t.count()
     tf = t.select("page_id", F.explode("tokens").alias("term")).groupBy("page_id", "term").agg(F.count(F.lit(1)).alias("tf"))
     df_ = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    idf = df_.crossJoin(F.broadcast(n)).select("term", F.log((F.col("n") + 1) / (F.col("df") + 1)).alias("idf"))
+    idf = df_.select("term", F.log(F.lit(n + 1.0) / (F.col("df") + 1)).alias("idf"))
     return tf.join(idf, "term").select("page_id", "term", "tf", "idf", (F.col("tf") * F.col("idf")).alias("tf_idf"))
 
 
