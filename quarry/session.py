@@ -37,23 +37,28 @@ def ensure_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs write lineage cuts, stream checkpoints and intermediate tables below it, so they survive the
-    loss of an executor.  The setting must name storage every node sees; it is read from the session
-    and never invented here.
+    loss of an executor.  On a cluster the setting must name storage every node sees and is never
+    invented here.  Only in local mode, where every task runs in this one process, a fresh folder on
+    this machine stands in when the setting is absent.
     """
+    sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("spark.checkpoint.dir is not set; set it to a folder every node can reach")
-        # Local mode runs every task in this one process, so a fresh folder on this machine is shared.
-        import tempfile
-        root = tempfile.mkdtemp(prefix="quarry-checkpoints-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root)
+        if id(sc) not in _LOCAL_ROOTS:
+            import tempfile
+            _LOCAL_ROOTS[id(sc)] = tempfile.mkdtemp(prefix="quarry-checkpoints-")
+        root = _LOCAL_ROOTS[id(sc)]
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(root)
     return root
 
 

@@ -19,9 +19,7 @@ def sf_dir(sf: str = "0.01") -> str:
 @pytest.fixture(scope="session")
 def spark():
     from quarry.session import build_session
-    s = build_session("local[4]", 4, "quarry-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        s.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="quarry-ckpt-"))
+    s = build_session("local[4]", 4, "quarry-tests", {"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-wh-")})
     yield s
 
 
