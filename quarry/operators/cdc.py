@@ -121,15 +121,23 @@ def resolve_moves(ke: DataFrame, checkpoint, max_rounds: int = 1000) -> DataFram
     raise RuntimeError("key-changing updates did not settle")
 
 
-def replay(changes: DataFrame, checkpoint) -> DataFrame:
+def snapshot_events(snapshot: DataFrame) -> DataFrame:
+    """Rows of an earlier replay result as insert events at the position of their last change."""
+    return snapshot.select("schema_name", "table_name", "row_key", F.lit("I").alias("kind"), "log_file", "log_pos",
+                           F.col("columns").alias("image"), F.struct("log_file", "log_pos").alias("move"))
+
+
+def replay(changes: DataFrame, checkpoint, snapshot: DataFrame | None = None) -> DataFrame:
     """Tables that result from applying the change log in (log_file, log_pos) order to empty tables.
 
     One row per stored row: schema_name, table_name, row_key, columns, and the position of the last
     change applied to it.  The final state of a key is its latest deciding event (insert or applied
     move-in = present; delete or move-out = absent) and the latest image set at or after it, found by
-    one keyed aggregate.
+    one keyed aggregate.  ``snapshot`` (an earlier result) is the starting state instead of empty tables.
     """
     ke = key_events(changes)
+    if snapshot is not None:
+        ke = snapshot_events(snapshot).unionByName(ke)
     fired = resolve_moves(ke, checkpoint)
     ke = (ke.join(fired.withColumnRenamed("fired", "__f"), "move", "left")
           .where((F.col("kind") != "M") | F.coalesce(F.col("__f"), F.lit(False))))

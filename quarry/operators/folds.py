@@ -33,19 +33,27 @@ def delta_trigger_max(df: DataFrame, key: str, ts: str, measure: str, speed: str
         t = pdf[ts].to_numpy(dtype="int64")
         d = pdf[measure].to_numpy(dtype="float64")
         s = pdf[speed].to_numpy()
-        rows = []
-        anchor = d[0] if len(d) else 0.0
-        for i in range(1, len(d)):
-            if d[i] - anchor > threshold:
-                anchor = d[i]
-                lo = np.searchsorted(t, t[i] - keep_ms, side="right")
-                j = lo + int(np.argmax(s[lo:i + 1]))
-                rows.append((pdf[key].iat[0], int(t[i]), s[j], float(d[j]), int(t[j])))
-        return pd.DataFrame(rows, columns=[f.name for f in out_schema.fields])
+        fires, _ = delta_fires(t, d, s, d[0] if len(d) else None, 1, threshold, keep_ms)
+        k = pdf[key].iat[0]
+        return pd.DataFrame([(k, *f) for f in fires], columns=[f.name for f in out_schema.fields])
 
     return df.select(key, ts, measure, speed).groupBy(key).applyInPandas(fold, out_schema)
 
 
+def delta_fires(t, d, s, anchor, start: int, threshold: float, keep_ms: int):
+    """Walk readings ``start..`` (sorted by time ``t``) from ``anchor``; return the firings as
+    (fire_ts, speed, distance, ts) of the fastest reading in (fire_ts - keep_ms, fire_ts], earliest on
+    ties, and the final anchor."""
+    fires = []
+    for i in range(start, len(d)):
+        if d[i] - anchor > threshold:
+            anchor = d[i]
+            lo = int(np.searchsorted(t, t[i] - keep_ms, side="right"))
+            j = lo + int(np.argmax(s[lo:i + 1]))
+            fires.append((int(t[i]), s[j].item() if hasattr(s[j], "item") else s[j], float(d[j]), int(t[j])))
+    return fires, anchor
+
+
 # The automaton of the machine-event monitor: (state, event) -> next state.
 MACHINE_TRANSITIONS = {
     ("Initial", "a"): "W", ("Initial", "c"): "X", ("W", "b"): "Y", ("X", "b"): "Y",
