@@ -19,23 +19,78 @@ def nearest_centre(x: Column, centres: dict[int, list[float]]) -> Column:
     return F.array_min(F.array(*cand))["c"]
 
 
-def cluster_sums(df: DataFrame, x: str, cluster: Column) -> dict[int, tuple[int, np.ndarray]]:
-    """Per cluster: (count, vector sum), from a map-side-combined (cluster, slot) aggregate."""
-    a = df.select(cluster.alias("c"), F.posexplode(x).alias("i", "v"))
-    rows = a.groupBy("c", "i").agg(F.sum("v").alias("s"), F.count(F.lit(1)).alias("n")).collect()
-    out: dict[int, tuple[int, np.ndarray]] = {}
-    dims = 1 + max((r["i"] for r in rows), default=-1)
-    for r in rows:
-        n, s = out.get(r["c"], (0, np.zeros(dims)))
-        s[r["i"]] = r["s"]
-        out[r["c"]] = (max(n, r["n"]), s)
+def sum_vectors(df: DataFrame, fn, width: int) -> np.ndarray:
+    """Sum over all rows of ``fn(pandas batch) -> vector of length width``.
+
+    Each partition folds its Arrow batches into one NumPy vector inside ``mapInPandas``; Spark adds the
+    per-partition vectors slot by slot, so only one small row per partition moves.
+    """
+    import pandas as pd
+
+    def part(batches):
+        acc = np.zeros(width)
+        for b in batches:
+            if len(b):
+                acc += fn(b)
+        yield pd.DataFrame({"v": [acc.tolist()]})
+
+    flat = df.mapInPandas(part, "v array<double>").select(F.posexplode("v").alias("i", "x"))
+    out = np.zeros(width)
+    for r in flat.groupBy("i").agg(F.sum("x")).collect():
+        out[r[0]] = r[1]
     return out
 
 
+def assign(xs: np.ndarray, ids: np.ndarray, cmat: np.ndarray) -> np.ndarray:
+    """Nearest centre number per row (squared distance; the lowest number on ties), one centre at a
+    time so memory stays at one distance column per centre."""
+    d = np.empty((xs.shape[0], cmat.shape[0]))
+    for j in range(cmat.shape[0]):
+        diff = xs - cmat[j]
+        d[:, j] = (diff * diff).sum(axis=1)
+    return ids[np.argmin(d, axis=1)]
+
+
+def assign_clusters(df: DataFrame, x: str, centres: dict[int, list[float]], keep: list[str], out: str = "cluster") -> DataFrame:
+    """``keep`` columns plus the nearest centre number of each row, computed per Arrow batch."""
+    ids = np.array(sorted(centres))
+    cmat = np.array([centres[c] for c in ids], dtype=float)
+    fields = [f for f in df.schema.fields if f.name in keep]
+    from pyspark.sql import types as T
+    schema = T.StructType(fields + [T.StructField(out, T.IntegerType())])
+
+    def run(batches):
+        for b in batches:
+            xs = np.stack(b[x].to_numpy()).astype(float) if len(b) else np.zeros((0, cmat.shape[1]))
+            res = b[keep].copy()
+            res[out] = assign(xs, ids, cmat).astype("int32") if len(b) else np.zeros(0, dtype="int32")
+            yield res
+
+    return df.select(*keep, x).mapInPandas(run, schema)
+
+
+def cluster_sums(df: DataFrame, x: str, centres: dict[int, list[float]]) -> dict[int, tuple[int, np.ndarray]]:
+    """Per nearest centre: (count, vector sum) of the rows of array column ``x``."""
+    ids = np.array(sorted(centres))
+    cmat = np.array([centres[c] for c in ids], dtype=float)
+    k, dim = cmat.shape
+
+    def fn(b):
+        xs = np.stack(b[x].to_numpy()).astype(float)
+        a = np.searchsorted(ids, assign(xs, ids, cmat))
+        out = np.zeros((k, dim + 1))
+        np.add.at(out[:, :dim], a, xs)
+        np.add.at(out[:, dim], a, 1.0)
+        return out.ravel()
+
+    tot = sum_vectors(df.select(x), fn, k * (dim + 1)).reshape(k, dim + 1)
+    return {int(ids[i]): (int(round(tot[i, dim])), tot[i, :dim]) for i in range(k) if tot[i, dim] > 0}
+
+
 def lloyd_kmeans(points: DataFrame, x: str, centres: dict[int, list[float]], rounds: int = 10) -> dict[int, list[float]]:
     """``rounds`` Lloyd rounds from the given centres; centres that receive no point are dropped."""
     for _ in range(rounds):
-        sums = cluster_sums(points, x, nearest_centre(F.col(x), centres))
+        sums = cluster_sums(points, x, centres)
         centres = {c: (s / n).tolist() for c, (n, s) in sums.items()}
     return centres
 
@@ -54,11 +109,13 @@ def logistic_gd(points: DataFrame, x: str, y: str, dim: int, rounds: int = 10, w
     """Full-batch steps w -= sum(x * y * (sigmoid(y w.x) - 1)) with labels y in {-1, +1}, step 1."""
     w = np.zeros(dim) if w0 is None else np.asarray(w0, dtype=float)
     for _ in range(rounds):
-        margin = F.col(y) * F.aggregate(F.zip_with(F.col(x), const_array(w), lambda a, b: a * b), F.lit(0.0), lambda s, v: s + v)
-        coef = F.col(y) * (1 / (1 + F.exp(-margin)) - 1)
-        g = points.select(F.posexplode(F.transform(x, lambda v: v * coef)).alias("i", "v")).groupBy("i").agg(F.sum("v")).collect()
-        grad = np.zeros(dim)
-        for r in g:
-            grad[r[0]] = r[1]
-        w = w - grad
+        wk = w.copy()
+
+        def fn(b, wk=wk):
+            xs = np.stack(b[x].to_numpy()).astype(float)
+            ys = b[y].to_numpy(dtype=float)
+            coef = ys * (1 / (1 + np.exp(-ys * (xs @ wk))) - 1)
+            return (xs * coef[:, None]).sum(axis=0)
+
+        w = w - sum_vectors(points.select(x, y), fn, dim)
     return w

@@ -30,7 +30,7 @@ def lloyd_model(spark: SparkSession, data_dir: str) -> tuple[DataFrame, dict[int
 def kmeans_lloyd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten Lloyd rounds from the embeddings of the 10 smallest ids, then each point's nearest centre."""
     pts, centres = lloyd_model(spark, data_dir)
-    return pts.select("vec_id", learners.nearest_centre(F.col("x"), centres).cast("int").alias("cluster"))
+    return learners.assign_clusters(pts, "x", centres, ["vec_id"])
 
 
 def kmeans_lloyd_centres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +42,7 @@ def kmeans_lloyd_centres(spark: SparkSession, data_dir: str) -> DataFrame:
 def cluster_label_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Confusion counts of Lloyd clusters (each mapped to its majority label) against the labels."""
     pts, centres = lloyd_model(spark, data_dir)
-    a = pts.where(F.col("label").isNotNull()).select("label", learners.nearest_centre(F.col("x"), centres).alias("cluster"))
+    a = learners.assign_clusters(pts.where(F.col("label").isNotNull()), "x", centres, ["label"])
     per = a.groupBy("cluster", "label").agg(F.count(F.lit(1)).alias("n"))
     major = per.groupBy("cluster").agg(F.max_by("label", F.struct(F.col("n"), -F.col("label"))).alias("prediction"))
     conf = a.join(major, "cluster").groupBy("label", "prediction").agg(F.count(F.lit(1)).alias("rows"))
@@ -94,7 +94,7 @@ def streaming_kmeans(spark: SparkSession, data_dir: str, batch_rows: int = 100)
     n_batches = numbered.agg(F.max("batch")).first()[0]
     for b in range(0 if n_batches is None else int(n_batches) + 1):
         batch = numbered.where(F.col("batch") == b)
-        sums = learners.cluster_sums(batch, "x", learners.nearest_centre(F.col("x"), {c: v.tolist() for c, v in centres.items()}))
+        sums = learners.cluster_sums(batch, "x", {c: v.tolist() for c, v in centres.items()})
         for c, (m, s) in sums.items():
             n = weights[c]
             centres[c] = (centres[c] * n + s) / (n + m)

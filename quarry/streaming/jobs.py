@@ -246,7 +246,7 @@ def kmeans_stream(points: DataFrame, checkpoint: str, models: str, initial: dict
             cent = {c: (np.array(v, dtype=float), 0.0) for c, v in initial.items()}
         else:
             cent = {r["centre"]: (np.array(r["vector"]), r["weight"]) for r in spark.read.parquet(f"{models}/v={prev}").collect()}
-        sums = learners.cluster_sums(df, "x", learners.nearest_centre(F.col("x"), {c: v.tolist() for c, (v, _) in cent.items()}))
+        sums = learners.cluster_sums(df, "x", {c: v.tolist() for c, (v, _) in cent.items()})
         for c, (m, s) in sums.items():
             v, n = cent[c]
             cent[c] = ((v * n + s) / (n + m), n + m)
@@ -278,7 +278,7 @@ def score_with_latest_model(points: DataFrame, checkpoint: str, models: str, sin
     def score(df, batch_id):
         m = latest_model(df.sparkSession, models).collect()
         cent = {r["centre"]: list(r["vector"]) for r in m}
-        return df.select("vec_id", learners.nearest_centre(F.col("x"), cent).alias("centre"))
+        return learners.assign_clusters(df, "x", cent, ["vec_id"], "centre")
 
     return _start(points, checkpoint, sink, transform=score)
 
