@@ -46,8 +46,11 @@ def partitioned_view_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job_database(spark: SparkSession) -> str:
+    """The catalog database of these jobs, stored below the checkpoint root in a folder of this
+    application, so a table rewritten in the same application replaces itself."""
     name = "quarry_jobs"
-    files.ensure_database(spark, name, f"{checkpoint_root(spark).rstrip('/')}/warehouse")
+    app = spark.sparkContext.applicationId
+    files.ensure_database(spark, name, f"{checkpoint_root(spark).rstrip('/')}/warehouse-{app}")
     return name
 
 
