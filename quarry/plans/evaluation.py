@@ -227,7 +227,8 @@ def basket_multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("p_brand").isNotNull()).groupBy("l_orderkey").agg(F.collect_set("p_brand").alias("actual")))
     o = t.orders.select("o_orderkey", "o_custkey", "o_orderdate").join(brands, F.col("o_orderkey") == F.col("l_orderkey"), "left")
     o = o.withColumn("actual", F.coalesce("actual", F.array().cast("array<string>")))
-    w = Window.partitionBy("o_custkey").orderBy("o_orderdate", "o_orderkey")
+    # Orders without a date sort after all dated orders of their customer.
+    w = Window.partitionBy("o_custkey").orderBy(F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey").asc_nulls_last())
     o = o.withColumn("predicted", F.lag("actual").over(w)).withColumn("has_prev", F.lag("o_orderkey").over(w).isNotNull())
     rows = o.where(F.col("has_prev") & (F.size("actual") > 0) & F.col("o_custkey").isNotNull())
     n_labels = rows.select(F.explode("actual").alias("b")).agg(F.count_distinct("b")).first()[0]
