@@ -12,14 +12,17 @@ _LOW33 = (1 << 33) - 1
 
 
 def number_rows(df: DataFrame, order: list[str], out: str = "row_number") -> DataFrame:
-    """Consecutive numbers 1..n in ``order`` without a global window.
+    """Consecutive numbers 1..n in ``order`` (which must be unique) without a global window.
 
     Range-partition and sort by ``order``; ``monotonically_increasing_id`` then encodes (partition,
-    position in partition).  Per-partition row counts (one row per partition, a proven size bound) give
-    each partition's offset by a running sum.  The data crosses the network once.
+    position in partition).  These tagged rows are written once to shared storage, so the sampled range
+    bounds and positions are fixed before they are counted: a recomputed task cannot shift them.
+    Per-partition row counts (one row per partition, a proven size bound) give each partition's offset
+    by a running sum.
     """
-    ranged = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("__mid", F.monotonically_increasing_id()))
+    from quarry.session import cut_lineage
+    ranged = cut_lineage(df.repartitionByRange(*order).sortWithinPartitions(*order)
+                         .withColumn("__mid", F.monotonically_increasing_id()))
     ranged = ranged.withColumn("__pid", F.shiftright("__mid", 33)).withColumn("__pos", F.col("__mid").bitwiseAND(_LOW33))
     sizes = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__n"))
     offsets = sizes.withColumn("__off", F.coalesce(F.sum("__n").over(

@@ -13,7 +13,9 @@ from quarry.sources.tables import Tables
 
 
 def _readings(spark, data_dir) -> DataFrame:
-    return Tables(spark, data_dir).car_readings.dropDuplicates(["car_id", "ts_ms"])
+    """Readings without repeats; rows equal in (car_id, ts_ms) are whole-row copies, so a hash
+    ``distinct`` removes them."""
+    return Tables(spark, data_dir).car_readings.distinct()
 
 
 def car_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:

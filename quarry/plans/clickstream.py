@@ -13,9 +13,10 @@ from quarry.sources.tables import Tables
 
 
 def _views(spark, data_dir, *cols) -> DataFrame:
+    """Distinct views.  Re-delivered rows are whole-row copies, so a hash ``distinct`` over just the
+    needed columns (which include view_id) removes them and prunes the shuffle to those columns."""
     v = Tables(spark, data_dir).page_views
-    v = v.dropDuplicates(["view_id"])
-    return v.select(*cols) if cols else v
+    return (v.select(*cols) if cols else v).distinct()
 
 
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from quarry.sources.tables import Tables
 
 def status_zip_independence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square test of independence between view status and zip code."""
-    v = Tables(spark, data_dir).page_views.dropDuplicates(["view_id"]).where(F.col("zip").isNotNull())
+    v = Tables(spark, data_dir).page_views.select("view_id", "status", "zip").distinct().where(F.col("zip").isNotNull())
     cells = v.groupBy("status", "zip").agg(F.count(F.lit(1)).alias("n")).withColumn("g", F.lit(0))
     return stats.chi_square_independence(cells, "g", "status", "zip", "n").select("statistic", "dof", "p_value")
 

@@ -13,7 +13,7 @@ from quarry.sources.tables import Tables
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with their decoded fields and a ``valid`` flag (copies removed)."""
-    m = Tables(spark, data_dir).machine_events.dropDuplicates(["kafka_partition", "kafka_offset"])
+    m = Tables(spark, data_dir).machine_events.distinct()
     return m.withColumn("__d", decode_machine_event(F.col("payload"))).select(
         "kafka_partition", "kafka_offset", "ts", "payload", "__d.*")
 

@@ -76,7 +76,7 @@ def streaming_ab_test(spark: SparkSession, data_dir: str, batch: str = "1 hour",
                       alpha: float = 0.05) -> DataFrame:
     """Welch t-test of the failed-view rate between users with even (A) and odd (B) ids over all views
     seen so far, batch after batch (hourly), stopping at the first significant batch or the limit."""
-    v = Tables(spark, data_dir).page_views.dropDuplicates(["view_id"]).where(F.col("user_id").isNotNull())
+    v = Tables(spark, data_dir).page_views.select("view_id", "ts", "user_id", "status").distinct().where(F.col("user_id").isNotNull())
     v = v.select(F.window("ts", batch).start.alias("b"), F.when(F.pmod("user_id", F.lit(2)) == 0, "A").otherwise("B").alias("g"),
                  F.when(F.col("status") != 200, 1.0).otherwise(0.0).alias("x"))
     per = v.groupBy("b", "g").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"), F.sum(F.col("x") * F.col("x")).alias("s2"))
@@ -116,7 +116,7 @@ def kafka_event_bridge(spark: SparkSession, data_dir: str, start_offsets: dict[i
     The source topic's rows have the broker record layout (partition, offset, timestamp, value);
     ``quarry.sources.brokers`` builds the reader and writer options for a live broker.
     """
-    m = Tables(spark, data_dir).machine_events.dropDuplicates(["kafka_partition", "kafka_offset"])
+    m = Tables(spark, data_dir).machine_events.distinct()
     if start_offsets:
         cond = F.lit(False)
         for p, o in start_offsets.items():
