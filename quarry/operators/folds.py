@@ -1,9 +1,8 @@
 """Ordered folds per key: logic that walks a key's rows in order and carries state from row to row.
 
-Each fold is an ``applyInPandas`` over ``groupBy(key)``: Spark shuffles rows by key and hands each
-key's rows to one Arrow batch.  Keys are independent, so the work spreads over all tasks.  The folds
-that a finite automaton can express (``automaton_alerts``) also come in a split form for keys that
-hold a large share of rows.
+Spark shuffles rows by key and sorts each partition by (key, order); a ``mapInPandas`` pass then walks
+the keys of each Arrow batch in sequence.  Keys are independent, so the work spreads over all tasks;
+the rows of one key are folded in one task.
 """
 
 from __future__ import annotations
@@ -15,6 +14,45 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+def sorted_partition_fold(df: DataFrame, key: str, order: list[str], fold, schema: T.StructType) -> DataFrame:
+    """Run ``fold(key_value, pandas rows of that key in order) -> list of output tuples`` for every key.
+
+    Rows are hash-partitioned by ``key`` and sorted by (key, order) inside each partition; one Python
+    call then handles a whole Arrow batch, walking its keys in sequence and carrying a key's rows over
+    to the next batch when the key continues there.  Keys spread over all partitions; a single key
+    stays in one task.
+    """
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        pending = None
+        for b in batches:
+            if pending is not None:
+                b = pd.concat([pending, b], ignore_index=True)
+            if len(b) == 0:
+                continue
+            keys = b[key].to_numpy()
+            last = keys[-1]
+            tail_start = len(keys) - int(np.argmax((keys[::-1] != last))) if (keys != last).any() else 0
+            done, pending = b.iloc[:tail_start], b.iloc[tail_start:]
+            yield _fold_groups(done, key, fold, names)
+        if pending is not None and len(pending):
+            yield _fold_groups(pending, key, fold, names)
+
+    ordered = df.repartition(key).sortWithinPartitions(key, *order)
+    return ordered.mapInPandas(run, schema)
+
+
+def _fold_groups(pdf: pd.DataFrame, key: str, fold, names) -> pd.DataFrame:
+    rows = []
+    if len(pdf):
+        keys = pdf[key].to_numpy()
+        cuts = np.flatnonzero(keys[1:] != keys[:-1]) + 1
+        for lo, hi in zip(np.r_[0, cuts], np.r_[cuts, len(keys)]):
+            rows.extend(fold(keys[lo], pdf.iloc[lo:hi]))
+    return pd.DataFrame(rows, columns=names)
+
+
 def delta_trigger_max(df: DataFrame, key: str, ts: str, measure: str, speed: str, threshold: float = 50.0,
                       keep_ms: int = 10_000) -> DataFrame:
     """Per key in ``ts`` order: the first row is the anchor; a row whose ``measure`` exceeds the anchor's
@@ -28,16 +66,14 @@ def delta_trigger_max(df: DataFrame, key: str, ts: str, measure: str, speed: str
         T.StructField("speed", df.schema[speed].dataType), T.StructField("distance", T.DoubleType()),
         T.StructField("ts_ms", T.LongType())])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(ts, kind="stable")
+    def fold(k, pdf):
         t = pdf[ts].to_numpy(dtype="int64")
         d = pdf[measure].to_numpy(dtype="float64")
         s = pdf[speed].to_numpy()
-        fires, _ = delta_fires(t, d, s, d[0] if len(d) else None, 1, threshold, keep_ms)
-        k = pdf[key].iat[0]
-        return pd.DataFrame([(k, *f) for f in fires], columns=[f.name for f in out_schema.fields])
+        fires, _ = delta_fires(t, d, s, d[0], 1, threshold, keep_ms)
+        return [(k, *f) for f in fires]
 
-    return df.select(key, ts, measure, speed).groupBy(key).applyInPandas(fold, out_schema)
+    return sorted_partition_fold(df.select(key, ts, measure, speed), key, [ts], fold, out_schema)
 
 
 def delta_fires(t, d, s, anchor, start: int, threshold: float, keep_ms: int):
@@ -74,23 +110,20 @@ def automaton_alerts(df: DataFrame, key: str, order: str, event: str, transition
     out_schema = T.StructType(fields + [T.StructField("state", T.StringType()),
                                         T.StructField(event, df.schema[event].dataType)])
 
-    def fold(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="stable")
+    def fold(k, pdf):
         state = initial
         out = []
-        k = pdf[key].iat[0]
-        ev = pdf[event].tolist()
         kept = [pdf[c].tolist() for c in keep]
-        for i, e in enumerate(ev):
+        for i, e in enumerate(pdf[event].tolist()):
             nxt = transitions.get((state, e))
             if nxt is None:
                 out.append((k, *[col[i] for col in kept], state, e))
             else:
                 state = initial if nxt == terminal else nxt
-        return pd.DataFrame(out, columns=[f.name for f in out_schema.fields])
+        return out
 
     cols = list(dict.fromkeys([key, order, event] + keep))
-    return df.select(*cols).groupBy(key).applyInPandas(fold, out_schema)
+    return sorted_partition_fold(df.select(*cols), key, [order], fold, out_schema)
 
 
 def iterate_pairs(a, b, limit: int = 100, max_steps: int | None = None):

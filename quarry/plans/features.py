@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from quarry.functions import text as tx
 from quarry.functions.vectors import array_to_vector, const_array, dot, vector_to_array
 from quarry.operators import matrix
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, spread
 
 DIM = 64
 
@@ -344,7 +344,7 @@ def hashed_visit_features(spark: SparkSession, data_dir: str, width: int = 1 <<
 
 
 def _page_tokens(spark, data_dir) -> DataFrame:
-    docs = Tables(spark, data_dir).web_docs
+    docs = spread(Tables(spark, data_dir).web_docs.select("page_id", "contents"))
     return docs.select("page_id", tx.whitespace_tokens("contents", lower=True).alias("tokens"))
 
 

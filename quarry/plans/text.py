@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
 from quarry.operators import aggregates as agg
-from quarry.sources.tables import Tables
+from quarry.sources.tables import Tables, spread
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences of each lower-cased ASCII word over all document texts."""
-    return agg.token_counts(Tables(spark, data_dir).documents, tx.word_tokens("text"))
+    return agg.token_counts(spread(Tables(spark, data_dir).documents.select("text")), tx.word_tokens("text"))
 
 
 WORD_COUNT_SQL = """
@@ -24,7 +24,7 @@ WHERE word <> '' GROUP BY word
 
 def top_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most frequent space-separated tokens, ties by token."""
-    counts = agg.token_counts(Tables(spark, data_dir).documents, tx.space_tokens("text"))
+    counts = agg.token_counts(spread(Tables(spark, data_dir).documents.select("text")), tx.space_tokens("text"))
     return agg.top_k(counts, "count", "word", 10).select(F.col("rank").cast("int"), "word", "count")
 
 
@@ -38,7 +38,7 @@ ORDER BY count DESC, word LIMIT 10
 
 def numeric_token_routing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whitespace tokens routed to a 'num' or 'str' branch, counted per branch and token."""
-    tokens = Tables(spark, data_dir).documents.select(F.explode(tx.whitespace_tokens("text")).alias("token"))
+    tokens = spread(Tables(spark, data_dir).documents.select("text")).select(F.explode(tx.whitespace_tokens("text")).alias("token"))
     num = tx.is_digits("token")
     routed = tokens.select(F.when(num, "num").otherwise("str").alias("branch"), "token",
                            F.when(num, F.col("token").try_cast("bigint")).alias("value"))
@@ -57,7 +57,7 @@ GROUP BY branch, token, value
 
 def access_log_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests and bytes per (ip, user, request line) of raw combined-format log lines."""
-    return agg.access_log_stats(Tables(spark, data_dir).access_lines, "line")
+    return agg.access_log_stats(spread(Tables(spark, data_dir).access_lines.select("line")), "line")
 
 
 ACCESS_LOG_STATS_SQL = r"""
@@ -112,7 +112,7 @@ def json_post_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running word counts over English JSON posts built from the documents, in post then position order."""
     from quarry.operators import windows as win
 
-    docs = Tables(spark, data_dir).documents
+    docs = spread(Tables(spark, data_dir).documents.select("doc_id", "text", "lang"))
     posts = docs.select("doc_id", F.to_json(F.struct("text", F.struct("lang").alias("user"))).alias("post"))
     schema = "text string, user struct<lang string>"
     p = posts.select("doc_id", F.from_json("post", schema).alias("j")).where(
@@ -137,7 +137,7 @@ BLOCKLIST = ["a", "b", "c"]
 
 def blocklist_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts of space-separated words without the blocked words (see ``blocked_word_total``)."""
-    words = Tables(spark, data_dir).documents.select(F.explode(tx.space_tokens("text")).alias("word"))
+    words = spread(Tables(spark, data_dir).documents.select("text")).select(F.explode(tx.space_tokens("text")).alias("word"))
     return words.where(~F.col("word").isin(*BLOCKLIST)).groupBy("word").agg(F.count(F.lit(1)).alias("count"))
 
 

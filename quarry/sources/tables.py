@@ -80,3 +80,13 @@ class Tables:
         if name not in TABLE_SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.base_dir, name)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """At least one input partition per core before CPU-heavy per-row work (tokenising, regular
+    expressions, JSON parsing).  A table stored as one small file scans as a single task; large inputs
+    already have many splits and pass through unchanged, without a shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df

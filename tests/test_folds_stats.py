@@ -108,3 +108,12 @@ def test_fibonacci_steps(spark, duck):
     df = spark.createDataFrame([(1, 40), (29, 38), (11, 15), (1, 1), (10, 6), (7, 9), (150, 3)], "a long, b long")
     got = [r.s for r in df.select(folds.iterate_pairs(F.col("a"), F.col("b")).steps.alias("s")).collect()]
     assert got == [3, 2, 4, 10, 6, 5, 1]
+
+
+def test_folds_with_keys_spanning_batches(spark, duck):
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        test_state_machine_alerts_brute_force(spark, duck)
+        test_top_speed_matches_brute_force(spark, duck)
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
