@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,6 +126,95 @@ def automaton_alerts(df: DataFrame, key: str, order: str, event: str, transition
     return sorted_partition_fold(df.select(*cols), key, [order], fold, out_schema)
 
 
+def automaton_alerts_split(df: DataFrame, key: str, order: str, event: str, transitions: dict = None,
+                           initial: str = "Initial", terminal: str = "Terminal", keep: list[str] | None = None,
+                           block: int = 1 << 16) -> DataFrame:
+    """``automaton_alerts`` for keys that may hold a large share of rows.
+
+    A key's events are cut into blocks of ``block`` consecutive ``order`` values, and blocks are spread
+    over tasks independently.  Pass 1 summarises each block as the map start state -> end state (an
+    automaton has few states).  A window over the small (key, block) table composes the maps of earlier
+    blocks to find each block's true start state.  Pass 2 replays every block from that state and emits
+    its alerts.  Results equal the single-pass fold.
+    """
+    transitions = transitions or MACHINE_TRANSITIONS
+    keep = keep or []
+    states = sorted({s for s, _ in transitions} | {t for t in transitions.values() if t != terminal} | {initial})
+    sid = {s: i for i, s in enumerate(states)}
+
+    def run_block(start: str, events):
+        state = start
+        bad = []
+        for i, e in enumerate(events):
+            nxt = transitions.get((state, e))
+            if nxt is None:
+                bad.append((i, state))
+            else:
+                state = initial if nxt == terminal else nxt
+        return state, bad
+
+    b = df.withColumn("__blk", F.floor(F.col(order) / block).cast("bigint"))
+    cols = list(dict.fromkeys([key, order, event, "__blk"] + keep))
+    b = b.select(*cols)
+    kt = df.schema[key].dataType
+    sum_schema = T.StructType([T.StructField(key, kt), T.StructField("__blk", T.LongType()),
+                               T.StructField("__map", T.ArrayType(T.IntegerType()))])
+
+    def summarise(k, pdf):
+        ev = pdf[event].tolist()
+        return [(k, int(pdf["__blk"].iat[0]), [sid[run_block(s, ev)[0]] for s in states])]
+
+    maps = _block_folds(b, key, order, summarise, sum_schema)
+    w = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = maps.withColumn("__prev", F.collect_list("__map").over(w)).select(
+        key, "__blk", F.aggregate("__prev", F.lit(sid[initial]), lambda st, m: F.element_at(m, st + 1)).alias("__start"))
+    fields = [T.StructField(key, kt)] + [T.StructField(c, df.schema[c].dataType) for c in keep]
+    out_schema = T.StructType(fields + [T.StructField("state", T.StringType()), T.StructField(event, df.schema[event].dataType)])
+
+    def replay(k, pdf):
+        ev = pdf[event].tolist()
+        _, bad = run_block(states[int(pdf["__start"].iat[0])], ev)
+        return [(k, *[pdf[c].iat[i] for c in keep], st, ev[i]) for i, st in bad]
+
+    joined = b.join(starts, [key, "__blk"])
+    return _block_folds(joined, key, order, replay, out_schema)
+
+
+def _block_folds(b: DataFrame, key: str, order: str, fold, schema) -> DataFrame:
+    """Fold each (key, block) group in order: rows are partitioned by (key, block) so a hot key's
+    blocks land on different tasks."""
+    names = [f.name for f in schema.fields]
+
+    def run(batches):
+        pending = None
+        for pdf in batches:
+            if pending is not None:
+                pdf = pd.concat([pending, pdf], ignore_index=True)
+            if len(pdf) == 0:
+                continue
+            kb = list(zip(pdf[key].tolist(), pdf["__blk"].tolist()))
+            last = kb[-1]
+            cut = len(kb)
+            while cut > 0 and kb[cut - 1] == last:
+                cut -= 1
+            yield _fold_blocks(pdf.iloc[:cut], kb[:cut], fold, names)
+            pending = pdf.iloc[cut:]
+        if pending is not None and len(pending):
+            yield _fold_blocks(pending, list(zip(pending[key].tolist(), pending["__blk"].tolist())), fold, names)
+
+    return b.repartition(key, "__blk").sortWithinPartitions(key, "__blk", order).mapInPandas(run, schema)
+
+
+def _fold_blocks(pdf, kb, fold, names):
+    rows = []
+    lo = 0
+    for i in range(1, len(kb) + 1):
+        if i == len(kb) or kb[i] != kb[lo]:
+            rows.extend(fold(kb[lo][0], pdf.iloc[lo:i]))
+            lo = i
+    return pd.DataFrame(rows, columns=names)
+
+
 def iterate_pairs(a, b, limit: int = 100, max_steps: int | None = None):
     """Column expressions for the feedback loop (a, b) -> (b, a + b): steps until a or b reaches
     ``limit`` (at least one step), and the final pair.  ``aggregate`` over a step sequence keeps the loop

@@ -47,9 +47,11 @@ FROM p WHERE ord BETWEEN 0 AND 6
 
 
 def state_machine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every invalid transition of the per-address automaton, in offset order per address."""
+    """Every invalid transition of the per-address automaton, in offset order per address.  A busy
+    address is cut into offset blocks that run on separate tasks (see ``automaton_alerts_split``)."""
     d = machine_event_decode(spark, data_dir)
-    return folds.automaton_alerts(d, "address", "kafka_offset", "event_type", keep=["kafka_partition", "kafka_offset"]).select(
+    return folds.automaton_alerts_split(d, "address", "kafka_offset", "event_type",
+                                        keep=["kafka_partition", "kafka_offset"]).select(
         "address", "kafka_partition", "kafka_offset", "state", "event_type")
 
 

@@ -117,3 +117,21 @@ def test_folds_with_keys_spanning_batches(spark, duck):
         test_top_speed_matches_brute_force(spark, duck)
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+
+
+def test_split_automaton_equals_single_pass(spark):
+    from quarry.plans import machines as MM
+    d = MM.machine_event_decode(spark, sf_dir())
+    one = folds.automaton_alerts(d, "address", "kafka_offset", "event_type", keep=["kafka_partition", "kafka_offset"])
+    for blk in (7, 64, 1 << 16):
+        split = folds.automaton_alerts_split(d, "address", "kafka_offset", "event_type", keep=["kafka_partition", "kafka_offset"], block=blk)
+        assert sorted(map(tuple, split.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_split_automaton_hot_key(spark):
+    seq = "abegcdgagbegxcb" * 40
+    rows = [(1, i, e) for i, e in enumerate(seq)] + [(2, i, e) for i, e in enumerate("agbeg")]
+    df = spark.createDataFrame(rows, "address int, kafka_offset long, event_type string")
+    one = folds.automaton_alerts(df, "address", "kafka_offset", "event_type", keep=["kafka_offset"])
+    split = folds.automaton_alerts_split(df, "address", "kafka_offset", "event_type", keep=["kafka_offset"], block=5)
+    assert sorted(map(tuple, split.collect())) == sorted(map(tuple, one.collect()))
