@@ -122,3 +122,38 @@ def running_count_split(df: DataFrame, keys: list[str], order: list[str], block,
     local = b.withColumn("__local", F.count(F.lit(1)).over(w))
     return (local.join(per.select(*keys, "__blk", "__base"), keys + ["__blk"])
             .withColumn(count_col, F.col("__base") + F.col("__local")).drop("__blk", "__base", "__local"))
+
+
+def number_within_key(df: DataFrame, keys: list[str], order: str, block, out: str = "n") -> DataFrame:
+    """1-based position of each row within its key in ``order`` (unique per key), computed with the
+    block-split running count so a key with very many rows is numbered by many tasks."""
+    return running_count_split(df, keys, [order], block, out)
+
+
+def count_blocks_split(df: DataFrame, keys: list[str], order: str, size: int, aggs: list[Column], block,
+                       block_col: str = "block") -> DataFrame:
+    """``count_blocks`` without a per-key window: rows are numbered per key in order blocks, then full
+    blocks of ``size`` consecutive rows are plain grouped aggregates."""
+    n = number_within_key(df, keys, order, block, "__n")
+    numbered = n.withColumn(block_col, F.floor((F.col("__n") - 1) / size).cast("bigint"))
+    return (numbered.groupBy(*keys, block_col).agg(F.count(F.lit(1)).alias("__c"), *aggs)
+            .where(F.col("__c") == size).drop("__c"))
+
+
+def sliding_count_window_split(df: DataFrame, keys: list[str], order: str, size: int, slide: int, value: str,
+                               block, n_col: str = "n") -> DataFrame:
+    """``sliding_count_window`` as grouped aggregates: row n belongs to the firings at multiples of
+    ``slide`` in [n, n + size - 1], so each row is copied to at most ceil(size / slide) firings and
+    every firing is one group; no per-key window is needed."""
+    n = number_within_key(df, keys, order, block, "__n")
+    first = F.ceil(F.col("__n") / slide) * slide
+    fires = F.sequence(first.cast("bigint"), (F.col("__n") + size - 1).cast("bigint"), F.lit(slide).cast("bigint"))
+    tagged = n.withColumn(n_col, F.explode(fires))
+    g = tagged.groupBy(*keys, n_col).agg(
+        F.count(F.lit(1)).cast("int").alias("readings"), F.sum(value).cast("bigint").alias("value_sum"),
+        F.array_sort(F.collect_list(F.struct(F.col("__n"), F.col(value).cast("string").alias("v")))).alias("__vals"),
+        F.max("__n").alias("__last"))
+    total = n.groupBy(*keys).agg(F.max("__n").alias("__total"))
+    return (g.join(total, keys).where(F.col(n_col) <= F.col("__total"))
+            .withColumn("values_text", F.array_join(F.transform("__vals", lambda x: x["v"]), ""))
+            .drop("__vals", "__last", "__total"))

@@ -12,6 +12,12 @@ from quarry.operators import windows as win
 from quarry.sources.tables import Tables
 
 
+# Readings of a car are numbered in blocks of about 17 minutes (2^20 ms), so a car with very many
+# readings is spread over many tasks.
+def _time_block():
+    return F.floor(F.col("ts_ms") / (1 << 20))
+
+
 def _readings(spark, data_dir) -> DataFrame:
     """Readings without repeats; rows equal in (car_id, ts_ms) are whole-row copies, so a hash
     ``distinct`` removes them."""
@@ -54,9 +60,9 @@ FROM (SELECT DISTINCT * FROM car_readings)
 def count_window_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car, max and total speed over each full block of ten consecutive readings."""
     r = _readings(spark, data_dir)
-    return win.count_blocks(r, ["car_id"], "ts_ms", 10, [
+    return win.count_blocks_split(r, ["car_id"], "ts_ms", 10, [
         F.min("ts_ms").alias("first_ts_ms"), F.max("ts_ms").alias("last_ts_ms"),
-        F.max("speed").alias("max_speed"), F.sum("speed").cast("bigint").alias("speed_sum")])
+        F.max("speed").alias("max_speed"), F.sum("speed").cast("bigint").alias("speed_sum")], _time_block())
 
 
 COUNT_WINDOW_SPEED_SQL = """
@@ -71,7 +77,7 @@ GROUP BY car_id, block HAVING count(*) = 10
 def sliding_count_window_speed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per car, at every fifth reading, the speeds of the last ten readings: count, total, concatenation."""
     r = _readings(spark, data_dir)
-    s = win.sliding_count_window(r, ["car_id"], "ts_ms", 10, 5, "speed")
+    s = win.sliding_count_window_split(r, ["car_id"], "ts_ms", 10, 5, "speed", _time_block())
     return s.select("car_id", "n", "readings", F.col("value_sum").alias("speed_sum"), F.col("values_text").alias("speeds"))
 
 

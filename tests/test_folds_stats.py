@@ -135,3 +135,20 @@ def test_split_automaton_hot_key(spark):
     one = folds.automaton_alerts(df, "address", "kafka_offset", "event_type", keep=["kafka_offset"])
     split = folds.automaton_alerts_split(df, "address", "kafka_offset", "event_type", keep=["kafka_offset"], block=5)
     assert sorted(map(tuple, split.collect())) == sorted(map(tuple, one.collect()))
+
+
+def test_split_count_windows_equal_window_forms(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators import windows as W
+    # Made-up readings: one car with many readings (a hot key) and two small ones, including a tail.
+    rows = [(1, i * 37 % 101, i * 1000) for i in range(257)] + [(2, 5, 0), (2, 7, 1000)] + [(3, i, i) for i in range(12)]
+    df = spark.createDataFrame(rows, "car_id int, speed int, ts_ms long")
+    blk = F.floor(F.col("ts_ms") / 3000)
+    aggs = [F.min("ts_ms").alias("first"), F.sum("speed").alias("s")]
+    a = W.count_blocks(df, ["car_id"], "ts_ms", 10, aggs)
+    b = W.count_blocks_split(df, ["car_id"], "ts_ms", 10, aggs, blk)
+    assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.select(*a.columns).collect()))
+    c = W.sliding_count_window(df, ["car_id"], "ts_ms", 10, 5, "speed").select("car_id", "n", "readings", "value_sum", "values_text")
+    d = W.sliding_count_window_split(df, ["car_id"], "ts_ms", 10, 5, "speed", blk).select(*c.columns)
+    assert sorted(map(tuple, c.collect())) == sorted(map(tuple, d.collect()))
