@@ -73,7 +73,7 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
     Both sides are unioned, tagged, and one window per key ordered by (time, side, order) carries the
     last right row forward with ``last(..., ignorenulls)``.  Right rows sort before left rows at equal
     time, so "at or before" holds, and ties among right rows go to the larger ``right_order``.  Left rows
-    with a null key or time get no match.  The whole operator is one shuffle on ``by``.
+    with a null key or time get no match (keys compare as in SQL equality).  The whole operator is one shuffle on ``by``.
     """
     payload = F.struct(*[F.col(c).alias(a) for c, a in right_cols.items()])
     left_struct = F.struct(*[F.col(c) for c in left.columns])
@@ -81,10 +81,51 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
     ltype = left.select(left_struct.alias("p")).schema["p"].dataType
     l = left.select(*by, F.col(left_ts).alias("__t"), F.lit(1).alias("__side"), F.col(left_order).alias("__o"),
                     left_struct.alias("__left"), F.lit(None).cast(rtype).alias("__right"))
-    r = right.where(F.col(right_ts).isNotNull()).select(*by, F.col(right_ts).alias("__t"), F.lit(0).alias("__side"), F.col(right_order).alias("__o"),
+    keyed = F.lit(True)
+    for k in by:
+        keyed = keyed & F.col(k).isNotNull()
+    r = right.where(F.col(right_ts).isNotNull() & keyed).select(*by, F.col(right_ts).alias("__t"), F.lit(0).alias("__side"), F.col(right_order).alias("__o"),
                      F.lit(None).cast(ltype).alias("__left"), payload.alias("__right"))
     w = (Window.partitionBy(*by).orderBy("__t", "__side", "__o")
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     u = l.unionByName(r).withColumn("__match", F.last("__right", ignorenulls=True).over(w))
     return u.where(F.col("__side") == 1).select(
         "__left.*", *[F.col(f"__match.{a}").alias(a) for a in right_cols.values()])
+
+
+def asof_join_split(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, right_ts: str,
+                    right_cols: dict[str, str], left_order: str, right_order: str,
+                    block_micros: int = 3_600_000_000) -> DataFrame:
+    """``asof_join`` for keys that may hold a large share of rows.
+
+    Time is cut into blocks of ``block_micros``; the carrying window runs per (key, block), so one busy
+    key spreads over many tasks.  A left row with no right row earlier in its own block takes the last
+    right row of the key's earlier blocks, found from a small table with one row per (key, block).
+    """
+    payload = F.struct(*[F.col(c).alias(a) for c, a in right_cols.items()])
+    left_struct = F.struct(*[F.col(c) for c in left.columns])
+    rtype = right.select(payload.alias("p")).schema["p"].dataType
+    ltype = left.select(left_struct.alias("p")).schema["p"].dataType
+
+    def blk(c):
+        return F.floor(F.unix_micros(F.col(c)) / block_micros)
+
+    l = left.select(*by, F.col(left_ts).alias("__t"), blk(left_ts).alias("__b"), F.lit(1).alias("__side"),
+                    F.col(left_order).alias("__o"), left_struct.alias("__left"), F.lit(None).cast(rtype).alias("__right"))
+    keyed = F.lit(True)
+    for k in by:
+        keyed = keyed & F.col(k).isNotNull()
+    r = right.where(F.col(right_ts).isNotNull() & keyed).select(
+        *by, F.col(right_ts).alias("__t"), blk(right_ts).alias("__b"), F.lit(0).alias("__side"),
+        F.col(right_order).alias("__o"), F.lit(None).cast(ltype).alias("__left"), payload.alias("__right"))
+    w = (Window.partitionBy(*by, "__b").orderBy("__t", "__side", "__o")
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = l.unionByName(r).withColumn("__match", F.last("__right", ignorenulls=True).over(w)).where(F.col("__side") == 1)
+    last_in_block = r.groupBy(*by, "__b").agg(F.max_by("__right", F.struct("__t", "__o")).alias("__lastr"))
+    # Left rows may sit in blocks without right rows; find their carry from the nearest earlier block.
+    lb = local.select(*by, "__b").distinct()
+    spine = lb.unionByName(last_in_block.select(*by, "__b")).distinct()
+    spine = spine.join(last_in_block, by + ["__b"], "left").withColumn("__carry", F.last("__lastr", ignorenulls=True).over(
+        Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1))).select(*by, "__b", "__carry")
+    out = local.join(spine, by + ["__b"], "left").withColumn("__m", F.coalesce("__match", "__carry"))
+    return out.select("__left.*", *[F.col(f"__m.{a}").alias(a) for a in right_cols.values()])

@@ -17,7 +17,7 @@ from quarry.functions.distributions import t_two_sided_p
 from quarry.functions.vectors import const_array
 from quarry.operators import windows as win
 from quarry.operators.enrich import async_enrich
-from quarry.operators.relational import asof_join
+from quarry.operators.relational import asof_join_split
 from quarry.plans.features import DIM, embedding_rows
 from quarry.sources.tables import Tables
 
@@ -28,8 +28,10 @@ def windowed_model_scoring(spark: SparkSession, data_dir: str, size: str = "1 da
     e = Tables(spark, data_dir).events.where(F.col("ts").isNotNull())
     models = win.windowed_agg(e, ["event_type"], "ts", size, None, [F.avg("value").alias("model_mean")])
     models = models.withColumn("model_seq", F.unix_micros("window_end"))
-    scored = asof_join(e.select("event_id", "ts", "event_type", "value"), models, ["event_type"], "ts", "window_end",
-                       {"model_mean": "prediction", "window_end": "model_window_end"}, "event_id", "model_seq")
+    # Event types are few and busy, so the as-of attachment runs per (type, day) block.
+    scored = asof_join_split(e.select("event_id", "ts", "event_type", "value"), models, ["event_type"], "ts", "window_end",
+                             {"model_mean": "prediction", "window_end": "model_window_end"}, "event_id", "model_seq",
+                             block_micros=86_400_000_000)
     return scored.select("event_id", "ts", "event_type", "value", "prediction", "model_window_end")
 
 

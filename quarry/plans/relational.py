@@ -59,8 +59,8 @@ def ticks_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     sal = (ticks.where((ticks.source == "salaries") & ticks.name.isNotNull())
            .selectExpr("seq", "name", "tick_ts", "value AS salary"))
     grades = ticks.where(ticks.source == "grades").select("name", "value", "tick_ts", "seq")
-    return rel.asof_join(sal, grades, ["name"], "tick_ts", "tick_ts", {"value": "grade", "tick_ts": "grade_ts"},
-                         "seq", "seq").select("seq", "name", "tick_ts", "salary", "grade", "grade_ts")
+    return rel.asof_join_split(sal, grades, ["name"], "tick_ts", "tick_ts", {"value": "grade", "tick_ts": "grade_ts"},
+                               "seq", "seq").select("seq", "name", "tick_ts", "salary", "grade", "grade_ts")
 
 
 TICKS_ASOF_SQL = """

@@ -44,3 +44,14 @@ def test_online_linear_models(spark):
     rows = ON.streaming_linear_models(spark, sf_dir()).collect()
     lin = [r.score_before_update for r in rows if r.model == "linear"]
     assert len(lin) >= 2 and lin[-1] < lin[0]
+
+
+def test_windowed_model_scoring_brute_force(spark, duck):
+    want = dict(duck.execute("""
+        WITH m AS (SELECT event_type, make_timestamp(epoch_us(ts) // 86400000000 * 86400000000 + 86400000000) AS we, avg(value) AS mm
+                   FROM events WHERE ts IS NOT NULL GROUP BY 1, 2)
+        SELECT e.event_id, (SELECT mm FROM m WHERE m.event_type = e.event_type AND m.we <= e.ts ORDER BY m.we DESC LIMIT 1)
+        FROM events e WHERE ts IS NOT NULL""").fetchall())
+    got = dict((r.event_id, r.prediction) for r in ON.windowed_model_scoring(spark, sf_dir()).collect())
+    assert set(got) == set(want)
+    assert all((got[k] is None and want[k] is None) or math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)

@@ -22,3 +22,16 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_sql(spark, duck, job, sql):
     assert_same(job(spark, sf_dir()), duck, sql)
+
+
+def test_asof_split_equals_single_window(spark):
+    from quarry.operators.relational import asof_join, asof_join_split
+    from quarry.sources.tables import Tables
+    t = Tables(spark, sf_dir()).person_ticks
+    sal = t.where("source = 'salaries'").selectExpr("seq", "name", "tick_ts", "value AS salary")
+    gr = t.where("source = 'grades'").select("name", "value", "tick_ts", "seq")
+    args = (["name"], "tick_ts", "tick_ts", {"value": "grade", "tick_ts": "grade_ts"}, "seq", "seq")
+    one = sorted(map(tuple, asof_join(sal, gr, *args).collect()), key=repr)
+    for block in (1_000_000, 60_000_000, 3_600_000_000):
+        got = sorted(map(tuple, asof_join_split(sal, gr, *args, block_micros=block).collect()), key=repr)
+        assert got == one
