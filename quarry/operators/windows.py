@@ -157,3 +157,33 @@ def sliding_count_window_split(df: DataFrame, keys: list[str], order: str, size:
     return (g.join(total, keys).where(F.col(n_col) <= F.col("__total"))
             .withColumn("values_text", F.array_join(F.transform("__vals", lambda x: x["v"]), ""))
             .drop("__vals", "__last", "__total"))
+
+
+def sessionize_split(df: DataFrame, keys: list[str], ts: str, gap_seconds, order: str | None = None,
+                     block_seconds: int = 3600, session_col: str = "session_start_us") -> DataFrame:
+    """``sessionize`` with the per-key windows cut into time blocks, for keys with very many rows.
+
+    A row starts a session when its time lies after the largest end among the key's earlier rows; that
+    largest end is the greater of the running maximum inside the row's block and the maximum over the
+    key's earlier blocks (a small (key, block) table).  The session of a row is named by its start
+    time, found the same way from the latest session start at or before the row.  Adds ``__end_us``
+    and ``session_col`` (microseconds of the session start).
+    """
+    gap = F.lit(gap_seconds) if isinstance(gap_seconds, (int, float)) else gap_seconds
+    s_us = F.unix_micros(F.col(ts))
+    e = (df.withColumn("__s_us", s_us).withColumn("__end_us", s_us + (gap * F.lit(1_000_000)).cast("bigint"))
+         .withColumn("__b", F.floor(F.col("__s_us") / (block_seconds * 1_000_000))))
+    order_cols = [F.col("__s_us")] + ([F.col(order)] if order else [])
+    w_blocks = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    w_prev = Window.partitionBy(*keys, "__b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)
+    w_run = Window.partitionBy(*keys, "__b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, 0)
+    ends = e.groupBy(*keys, "__b").agg(F.max("__end_us").alias("__bm")).withColumn("__cm", F.max("__bm").over(w_blocks))
+    flagged = (e.join(ends.select(*keys, "__b", "__cm"), keys + ["__b"])
+               .withColumn("__prev_end", F.greatest(F.max("__end_us").over(w_prev), F.col("__cm")))
+               .withColumn("__start", F.when(F.col("__prev_end").isNull() | (F.col("__s_us") > F.col("__prev_end")),
+                                             F.col("__s_us"))))
+    starts = (flagged.groupBy(*keys, "__b").agg(F.max("__start").alias("__bs"))
+              .withColumn("__cs", F.max("__bs").over(w_blocks)))
+    named = (flagged.join(starts.select(*keys, "__b", "__cs"), keys + ["__b"])
+             .withColumn(session_col, F.coalesce(F.max("__start").over(w_run), F.col("__cs"))))
+    return named.drop("__s_us", "__b", "__cm", "__prev_end", "__start", "__cs")

@@ -1,5 +1,6 @@
 """Click-stream jobs over page views: sliding counts, error rates, active users, sessions, numbering,
-sampling and splitting.  Re-delivered views (equal view_id) are removed first, with one shuffle on
+sampling and splitting.  Sessions are found per (user, hour) block so a very active user spreads over
+many tasks.  Re-delivered views (equal view_id) are removed first, with one shuffle on
 view_id, so every later count can be a plain, map-side-combinable count."""
 
 from __future__ import annotations
@@ -93,7 +94,7 @@ FROM page_views GROUP BY 1, 2
 def view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, sessions closed by 30 s of inactivity: start, end (last view + 30 s), views, first url."""
     v = _views(spark, data_dir, "view_id", "ts", "user_id", "url").where(F.col("user_id").isNotNull())
-    s = win.sessionize(v, ["user_id"], "ts", 30, order="view_id")
+    s = win.sessionize_split(v, ["user_id"], "ts", 30, order="view_id", session_col="session_id")
     return win.session_summary(s, ["user_id"], "session_id", [
         F.min("ts").alias("session_start"), F.count(F.lit(1)).alias("views"),
         F.min_by("url", F.struct("ts", "view_id")).alias("first_url")]).select(
@@ -121,7 +122,7 @@ def dynamic_view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions where a view keeps its user's session open 30 s after status 200, 5 s otherwise."""
     v = _views(spark, data_dir, "view_id", "ts", "user_id", "status").where(F.col("user_id").isNotNull())
     gap = F.when(F.col("status") == 200, 30).otherwise(5)
-    s = win.sessionize(v, ["user_id"], "ts", gap, order="view_id")
+    s = win.sessionize_split(v, ["user_id"], "ts", gap, order="view_id", session_col="session_id")
     return win.session_summary(s, ["user_id"], "session_id", [
         F.min("ts").alias("session_start"), F.count(F.lit(1)).alias("views")]).select(
         "user_id", "session_start", "session_end", "views")
@@ -133,7 +134,7 @@ DYNAMIC_VIEW_SESSIONS_SQL = _sessions_sql("CASE WHEN status = 200 THEN 30 ELSE 5
 def timeout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of 10 s event-time timeout sessions: start, duration, size, expired."""
     v = _views(spark, data_dir, "view_id", "ts", "user_id").where(F.col("user_id").isNotNull())
-    s = win.sessionize(v, ["user_id"], "ts", 10, order="view_id")
+    s = win.sessionize_split(v, ["user_id"], "ts", 10, order="view_id", session_col="session_id")
     g = s.groupBy("user_id", "session_id").agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_ts"),
                                                 F.count(F.lit(1)).alias("num_events"))
     return g.select("user_id", "session_start",

@@ -46,3 +46,16 @@ def test_random_split_share_and_copies(spark):
     n = per_view.count()
     test = per_view.where("part = 'test'").count()
     assert abs(test / n - 0.2) <= 0.01 + 3 * math.sqrt(0.16 / n)
+
+
+def test_split_sessions_equal_single_window(spark):
+    from quarry.operators import windows as W
+    v = C._views(spark, sf_dir(), "view_id", "ts", "user_id", "status").where(F.col("user_id").isNotNull())
+    gap = F.when(F.col("status") == 200, 30).otherwise(5)
+    one = W.sessionize(v, ["user_id"], "ts", gap, order="view_id").groupBy("user_id", "session_id").agg(
+        F.min("ts").alias("s"), F.max("__end_us").alias("e"), F.count(F.lit(1)).alias("n")).drop("session_id")
+    want = sorted(map(tuple, one.collect()))
+    for block in (7, 600, 3600):
+        two = W.sessionize_split(v, ["user_id"], "ts", gap, order="view_id", block_seconds=block).groupBy(
+            "user_id", "session_start_us").agg(F.min("ts").alias("s"), F.max("__end_us").alias("e"), F.count(F.lit(1)).alias("n")).drop("session_start_us")
+        assert sorted(map(tuple, two.collect())) == want
