@@ -3,8 +3,6 @@ encodings of shop tables, text features of crawled pages, and similarity search.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 from pyspark.ml.feature import (DCT, CountVectorizer, ElementwiseProduct, FeatureHasher, Imputer, Interaction,
                                 MinHashLSH, BucketedRandomProjectionLSH, IndexToString, NGram, Normalizer,
