@@ -65,7 +65,13 @@ def table_path(base_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``base_dir`` with its declared schema."""
+    """Read table ``name`` from ``base_dir`` with its declared schema.
+
+    Stored times are UTC wall-clock values; the session clock is pinned to UTC so that reading them as
+    instants, and every date, hour and window derived from them, means UTC whatever the session had.
+    """
+    if spark.conf.get("spark.sql.session.timeZone", None) != "UTC":
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(base_dir, name))
 
 
