@@ -81,3 +81,44 @@ def hash_split(df: DataFrame, key: str, weights: dict[str, float], seed: int = 0
         expr = F.when(cond, name) if expr is None else expr.when(cond, name)
     expr = F.lit(names[-1]) if expr is None else expr.otherwise(names[-1])
     return df.withColumn(out, expr)
+
+
+def cumulative_sums(df: DataFrame, order: list[str], values: list[str], descending: bool = False) -> DataFrame:
+    """Running sums of ``values`` over the whole table in ``order`` (unique), as columns
+    ``cum_<value>``, without a global window.
+
+    Rows are range-partitioned by ``order`` and frozen in shared storage; each partition computes its
+    local running sums and totals in one Arrow pass, and the totals of earlier partitions (one row per
+    partition) are added as offsets.
+    """
+    import numpy as np
+    from pyspark.sql import types as T
+
+    from quarry.session import cut_lineage
+    keys = [F.col(c).desc() if descending else F.col(c).asc() for c in order]
+    ranged = cut_lineage(df.repartitionByRange(*keys).sortWithinPartitions(*keys))
+    schema = T.StructType(df.schema.fields + [T.StructField("__pid", T.IntegerType())]
+                          + [T.StructField(f"cum_{v}", T.DoubleType()) for v in values])
+
+    def local(batches):
+        from pyspark import TaskContext
+        pid = TaskContext.get().partitionId()
+        carry = np.zeros(len(values))
+        for b in batches:
+            out = b.copy()
+            out["__pid"] = np.int32(pid)
+            for i, v in enumerate(values):
+                cs = b[v].to_numpy(dtype="float64").cumsum() + carry[i]
+                out[f"cum_{v}"] = cs
+                if len(cs):
+                    carry[i] = cs[-1]
+            yield out
+
+    loc = ranged.mapInPandas(local, schema)
+    totals = loc.groupBy("__pid").agg(*[F.max(f"cum_{v}").alias(f"__t_{v}") for v in values])
+    w = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("__pid", *[F.coalesce(F.sum(f"__t_{v}").over(w), F.lit(0.0)).alias(f"__o_{v}") for v in values])
+    out = loc.join(F.broadcast(offsets), "__pid")
+    for v in values:
+        out = out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"__o_{v}"))
+    return out.drop("__pid", *[f"__o_{v}" for v in values])

@@ -16,14 +16,15 @@ def value_at_rank(df: DataFrame, col: str, rank_exprs: dict[str, Column]) -> Dat
     """Exact order statistics: for each name -> 1-based rank expression (may use ``n``, the row count),
     the value at that position of ``col`` sorted ascending.  Returns one row with one column per name.
 
-    Works from the table of distinct values and their counts (combined map-side), so only one row per
-    distinct value is ever ordered; the input is never sorted as a whole.
+    Works from the table of distinct values and their counts (combined map-side); running counts over
+    that table are computed over range partitions, so no single task orders all distinct values.
     """
-    hist = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).alias("__c"))
-    w = Window.orderBy(col).rowsBetween(Window.unboundedPreceding, 0)
-    cum = hist.withColumn("__cum", F.sum("__c").over(w)).withColumn("n", F.sum("__c").over(Window.partitionBy()))
-    picks = [F.min(F.when(F.col("__cum") >= r, F.col(col))).alias(name) for name, r in rank_exprs.items()]
-    return cum.agg(*picks, F.first("n").alias("n"))
+    from quarry.operators.sampling import cumulative_sums
+    hist = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("__c"))
+    n = hist.agg(F.sum("__c")).first()[0] or 0
+    cum = cumulative_sums(hist, [col], ["__c"]).withColumn("n", F.lit(int(n)))
+    picks = [F.min(F.when(F.col("cum___c") >= r, F.col(col))).alias(name) for name, r in rank_exprs.items()]
+    return cum.agg(*picks, F.lit(int(n)).alias("n"))
 
 
 def chi_square_independence(cells: DataFrame, group: str, row: str, col: str, count: str) -> DataFrame:

@@ -78,10 +78,12 @@ def _scored_docs(spark, data_dir) -> DataFrame:
 def length_quality_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall and F1 at every distinct score when document length scores quality."""
     d = _scored_docs(spark, data_dir)
-    per = d.groupBy("score").agg(F.count_if(F.col("label") == 1).alias("pos"), F.count_if(F.col("label") != 1).alias("neg"))
-    w = Window.orderBy(F.col("score").desc()).rowsBetween(Window.unboundedPreceding, 0)
-    cum = (per.withColumn("tp", F.sum("pos").over(w)).withColumn("fp", F.sum("neg").over(w))
-           .withColumn("p_all", F.sum("pos").over(Window.partitionBy())))
+    from quarry.operators.sampling import cumulative_sums
+    per = d.groupBy("score").agg(F.count_if(F.col("label") == 1).cast("double").alias("pos"),
+                                 F.count_if(F.col("label") != 1).cast("double").alias("neg"))
+    p_all = per.agg(F.sum("pos")).first()[0] or 0.0
+    cum = (cumulative_sums(per, ["score"], ["pos", "neg"], descending=True)
+           .withColumnRenamed("cum_pos", "tp").withColumnRenamed("cum_neg", "fp").withColumn("p_all", F.lit(float(p_all))))
     prec = F.col("tp") / (F.col("tp") + F.col("fp"))
     rec = F.when(F.col("p_all") > 0, F.col("tp") / F.col("p_all"))
     f1 = F.when((prec + rec) == 0, 0.0).otherwise(2 * prec * rec / (prec + rec))

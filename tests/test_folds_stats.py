@@ -152,3 +152,22 @@ def test_split_count_windows_equal_window_forms(spark):
     c = W.sliding_count_window(df, ["car_id"], "ts_ms", 10, 5, "speed").select("car_id", "n", "readings", "value_sum", "values_text")
     d = W.sliding_count_window_split(df, ["car_id"], "ts_ms", 10, 5, "speed", blk).select(*c.columns)
     assert sorted(map(tuple, c.collect())) == sorted(map(tuple, d.collect()))
+
+
+def test_cumulative_sums_across_partitions(spark):
+    import random
+
+    from quarry.operators.sampling import cumulative_sums
+    rnd = random.Random(3)
+    rows = [(i, float(rnd.randint(0, 9))) for i in rnd.sample(range(100000), 5000)]
+    df = spark.createDataFrame(rows, "k long, v double").repartition(7)
+    got = {r.k: r.cum_v for r in cumulative_sums(df, ["k"], ["v"]).collect()}
+    acc = 0.0
+    for k, v in sorted(rows):
+        acc += v
+        assert got[k] == acc
+    down = {r.k: r.cum_v for r in cumulative_sums(df, ["k"], ["v"], descending=True).collect()}
+    acc = 0.0
+    for k, v in sorted(rows, reverse=True):
+        acc += v
+        assert down[k] == acc
