@@ -22,8 +22,8 @@ def nearest_centre(x: Column, centres: dict[int, list[float]]) -> Column:
 def sum_vectors(df: DataFrame, fn, width: int) -> np.ndarray:
     """Sum over all rows of ``fn(pandas batch) -> vector of length width``.
 
-    Each partition folds its Arrow batches into one NumPy vector inside ``mapInPandas``; Spark adds the
-    per-partition vectors slot by slot, so only one small row per partition moves.
+    Each partition folds its Arrow batches into one NumPy vector inside ``mapInPandas``; only these
+    per-partition vectors (one small row per partition) reach the driver, which adds them.
     """
     import pandas as pd
 
@@ -34,10 +34,9 @@ def sum_vectors(df: DataFrame, fn, width: int) -> np.ndarray:
                 acc += fn(b)
         yield pd.DataFrame({"v": [acc.tolist()]})
 
-    flat = df.mapInPandas(part, "v array<double>").select(F.posexplode("v").alias("i", "x"))
     out = np.zeros(width)
-    for r in flat.groupBy("i").agg(F.sum("x")).collect():
-        out[r[0]] = r[1]
+    for r in df.mapInPandas(part, "v array<double>").collect():
+        out += np.asarray(r[0], dtype=float)
     return out
 
 

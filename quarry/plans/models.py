@@ -84,16 +84,14 @@ def logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_kmeans(spark: SparkSession, data_dir: str, batch_rows: int = 100) -> DataFrame:
     """Ten centres updated batch by batch (100 embeddings per batch in id order, no forgetting)."""
-    from quarry.operators.sampling import number_rows
-    from quarry.session import cut_lineage
+    from quarry.operators.sampling import batched_table
+    from quarry.session import scratch_path
     pts = embedding_rows(spark, data_dir).select("vec_id", "x")
     centres = {c: np.array(v) for c, v in _start_centres(pts).items()}
     weights = {c: 0.0 for c in centres}
-    numbered = cut_lineage(number_rows(pts, ["vec_id"], "rn").withColumn(
-        "batch", F.floor((F.col("rn") - 1) / batch_rows)).repartition("batch"))
-    n_batches = numbered.agg(F.max("batch")).first()[0]
-    for b in range(0 if n_batches is None else int(n_batches) + 1):
-        batch = numbered.where(F.col("batch") == b)
+    read_batch, n_batches = batched_table(pts, ["vec_id"], batch_rows, scratch_path(spark, "kmeans-batches"))
+    for b in range(n_batches):
+        batch = read_batch(b)
         sums = learners.cluster_sums(batch, "x", {c: v.tolist() for c, v in centres.items()})
         for c, (m, s) in sums.items():
             n = weights[c]

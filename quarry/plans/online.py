@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 from quarry.functions import text as tx
 from quarry.functions.binary import decode_machine_event, encode_machine_event
 from quarry.functions.distributions import t_two_sided_p
-from quarry.functions.vectors import const_array
 from quarry.operators import windows as win
 from quarry.operators.enrich import async_enrich
 from quarry.operators.relational import asof_join_split
@@ -38,39 +37,43 @@ def windowed_model_scoring(spark: SparkSession, data_dir: str, size: str = "1 da
 def streaming_linear_models(spark: SparkSession, data_dir: str, batch_rows: int = 100, steps: int = 5,
                             rate: float = 0.1) -> DataFrame:
     """Linear (label from the 64 slots) and logistic (label < 5) models updated by gradient steps on each
-    batch of 100 embeddings in id order, each batch first scored with the model so far."""
-    from quarry.operators.sampling import number_rows
-    from quarry.session import cut_lineage
+    batch of 100 embeddings in id order, each batch first scored with the model so far.
+
+    One pass per step: every partition of the batch folds both models' mean gradients (and, on the
+    first step, the scores before the update) into one NumPy vector, and Spark adds the vectors.
+    """
+    from quarry.operators.learners import sum_vectors
+    from quarry.operators.sampling import batched_table
+    from quarry.session import scratch_path
     e = embedding_rows(spark, data_dir).where(F.col("label").isNotNull()).select(
         "vec_id", "x", F.col("label").cast("double").alias("y"), F.when(F.col("label") < 5, 1.0).otherwise(0.0).alias("b"))
-    numbered = cut_lineage(number_rows(e, ["vec_id"], "rn").withColumn("batch", F.floor((F.col("rn") - 1) / batch_rows)))
-    n_batches = numbered.agg(F.max("batch")).first()[0]
-    w_lin = np.zeros(DIM + 1)
-    w_log = np.zeros(DIM + 1)
+    read_batch, n_batches = batched_table(e, ["vec_id"], batch_rows, scratch_path(spark, "online-batches"))
+    d = DIM + 1
+    w_lin = np.zeros(d)
+    w_log = np.zeros(d)
     rows = []
-
-    def margin(w):
-        return F.lit(float(w[0])) + F.aggregate(F.zip_with("x", const_array(w[1:]), lambda a, c: a * c), F.lit(0.0), lambda s, v: s + v)
-
-    def grad(batch, residual):
-        g = batch.select(F.posexplode(F.concat(F.array(F.lit(1.0)), F.col("x"))).alias("i", "v"), residual.alias("r")).groupBy("i").agg(
-            F.avg(F.col("v") * F.col("r")).alias("g")).collect()
-        out = np.zeros(DIM + 1)
-        for r in g:
-            out[r["i"]] = r["g"]
-        return out
-
-    for bno in range(0 if n_batches is None else int(n_batches) + 1):
-        batch = numbered.where(F.col("batch") == bno)
-        pred_log = 1 / (1 + F.exp(-margin(w_log)))
-        s = batch.agg(F.avg(F.pow(margin(w_lin) - F.col("y"), 2)).alias("mse"),
-                      F.avg(F.when((pred_log >= 0.5).cast("double") == F.col("b"), 1.0).otherwise(0.0)).alias("acc"),
-                      F.count(F.lit(1)).alias("n")).first()
-        rows.append(("linear", bno, int(s["n"]), float(s["mse"])))
-        rows.append(("logistic", bno, int(s["n"]), float(s["acc"])))
-        for _ in range(steps):
-            w_lin = w_lin - rate * grad(batch, margin(w_lin) - F.col("y"))
-            w_log = w_log - rate * grad(batch, 1 / (1 + F.exp(-margin(w_log))) - F.col("b"))
+    for bno in range(n_batches):
+        batch = read_batch(bno).select("x", "y", "b")
+        for step in range(steps):
+            wl, wg = w_lin.copy(), w_log.copy()
+
+            def fn(pdf, wl=wl, wg=wg):
+                xs = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy()).astype(float)])
+                y, b = pdf["y"].to_numpy(float), pdf["b"].to_numpy(float)
+                r_lin = xs @ wl - y
+                p_log = 1 / (1 + np.exp(-(xs @ wg)))
+                return np.concatenate([xs.T @ r_lin, xs.T @ (p_log - b),
+                                       [len(pdf), (r_lin ** 2).sum(), ((p_log >= 0.5) == (b == 1)).sum()]])
+
+            tot = sum_vectors(batch, fn, 2 * d + 3)
+            n = tot[2 * d]
+            if n == 0:
+                break
+            if step == 0:
+                rows.append(("linear", bno, int(n), float(tot[2 * d + 1] / n)))
+                rows.append(("logistic", bno, int(n), float(tot[2 * d + 2] / n)))
+            w_lin = w_lin - rate * tot[:d] / n
+            w_log = w_log - rate * tot[d:2 * d] / n
     return spark.createDataFrame(rows, "model string, batch int, rows int, score_before_update double")
 
 
