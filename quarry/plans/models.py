@@ -174,7 +174,10 @@ def _baskets(spark, data_dir) -> DataFrame:
 
 def _fpgrowth(spark, data_dir, min_conf=0.3):
     b = _baskets(spark, data_dir)
-    return b, FPGrowth(itemsCol="items", minSupport=0.01, minConfidence=min_conf).fit(b)
+    # Conditional trees are built in as many partitions as the cluster has cores.
+    fp = FPGrowth(itemsCol="items", minSupport=0.01, minConfidence=min_conf,
+                  numPartitions=spark.sparkContext.defaultParallelism)
+    return b, fp.fit(b)
 
 
 def frequent_brand_sets(spark: SparkSession, data_dir: str) -> DataFrame:
