@@ -95,12 +95,14 @@ def asof_join(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, ri
 
 def asof_join_split(left: DataFrame, right: DataFrame, by: list[str], left_ts: str, right_ts: str,
                     right_cols: dict[str, str], left_order: str, right_order: str,
-                    block_micros: int = 3_600_000_000) -> DataFrame:
+                    block_micros: int = 3_600_000_000, strict: bool = False) -> DataFrame:
     """``asof_join`` for keys that may hold a large share of rows.
 
     Time is cut into blocks of ``block_micros``; the carrying window runs per (key, block), so one busy
     key spreads over many tasks.  A left row with no right row earlier in its own block takes the last
     right row of the key's earlier blocks, found from a small table with one row per (key, block).
+    With ``strict`` the match must come strictly before in (time, order): a table joined with itself
+    then finds each row's predecessor.
     """
     payload = F.struct(*[F.col(c).alias(a) for c, a in right_cols.items()])
     left_struct = F.struct(*[F.col(c) for c in left.columns])
@@ -118,7 +120,9 @@ def asof_join_split(left: DataFrame, right: DataFrame, by: list[str], left_ts: s
     r = right.where(F.col(right_ts).isNotNull() & keyed).select(
         *by, F.col(right_ts).alias("__t"), blk(right_ts).alias("__b"), F.lit(0).alias("__side"),
         F.col(right_order).alias("__o"), F.lit(None).cast(ltype).alias("__left"), payload.alias("__right"))
-    w = (Window.partitionBy(*by, "__b").orderBy("__t", "__side", "__o")
+    sort = ([F.col("__t"), F.col("__o"), F.col("__side").desc()] if strict
+            else [F.col("__t"), F.col("__side"), F.col("__o")])
+    w = (Window.partitionBy(*by, "__b").orderBy(*sort)
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     local = l.unionByName(r).withColumn("__match", F.last("__right", ignorenulls=True).over(w)).where(F.col("__side") == 1)
     last_in_block = r.groupBy(*by, "__b").agg(F.max_by("__right", F.struct("__t", "__o")).alias("__lastr"))

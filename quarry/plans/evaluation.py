@@ -229,9 +229,17 @@ def basket_multilabel_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
               .where(F.col("p_brand").isNotNull()).groupBy("l_orderkey").agg(F.collect_set("p_brand").alias("actual")))
     o = t.orders.select("o_orderkey", "o_custkey", "o_orderdate").join(brands, F.col("o_orderkey") == F.col("l_orderkey"), "left")
     o = o.withColumn("actual", F.coalesce("actual", F.array().cast("array<string>")))
-    # Orders without a date sort after all dated orders of their customer.
-    w = Window.partitionBy("o_custkey").orderBy(F.col("o_orderdate").asc_nulls_last(), F.col("o_orderkey").asc_nulls_last())
-    o = o.withColumn("predicted", F.lag("actual").over(w)).withColumn("has_prev", F.lag("o_orderkey").over(w).isNotNull())
+    # The previous order of the same customer in (date, key) order, undated orders last: a strict
+    # as-of self-join over 30-day blocks, so a customer with very many orders spans many tasks.
+    o = o.withColumn("__when", F.coalesce("o_orderdate", F.lit("9999-12-31 00:00:00").cast("timestamp")))
+    from quarry.operators.relational import asof_join_split
+    from quarry.session import cut_lineage
+    # Both sides of the self-join read one materialised copy instead of recomputing the brand sets.
+    o = cut_lineage(o.select("o_orderkey", "o_custkey", "__when", "actual"))
+    o = asof_join_split(o.select("o_orderkey", "o_custkey", "__when", "actual"), o.select("o_orderkey", "o_custkey", "__when", "actual"),
+                        ["o_custkey"], "__when", "__when", {"actual": "predicted", "o_orderkey": "prev_key"}, "o_orderkey", "o_orderkey",
+                        block_micros=30 * 86_400_000_000, strict=True)
+    o = o.withColumn("has_prev", F.col("prev_key").isNotNull())
     rows = o.where(F.col("has_prev") & (F.size("actual") > 0) & F.col("o_custkey").isNotNull())
     n_labels = rows.select(F.explode("actual").alias("b")).agg(F.count_distinct("b")).first()[0]
     inter = F.size(F.array_intersect("predicted", "actual"))
