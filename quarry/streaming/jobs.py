@@ -285,7 +285,7 @@ def score_with_latest_model(points: DataFrame, checkpoint: str, models: str, sin
 
 def watermarked_window_totals(ticks: DataFrame, checkpoint: str, sink: str, delay: str = "3 seconds", size: str = "5 seconds"):
     """Tumbling totals per source with a watermark; rows behind the watermark are dropped by Spark and
-    counted in the query progress (``numRowsDroppedByWatermark``).  Returns the finished query."""
+    counted in the query progress (see ``dropped_by_watermark``).  Returns the finished query."""
     g = (ticks.withWatermark("tick_ts", delay).groupBy("source", F.window("tick_ts", size).alias("w"))
          .agg(F.count(F.lit(1)).alias("ticks"), F.sum("value").cast("bigint").alias("value_sum"),
               F.approx_count_distinct("name").alias("names_estimate"))
@@ -318,3 +318,12 @@ def per_batch_sql(stream: DataFrame, checkpoint: str, sink: str, statement: str,
         return df.sparkSession.sql(statement).withColumn("batch_id", F.lit(batch_id))
     return _start(stream, checkpoint, sink, transform=run)
 
+
+
+def dropped_by_watermark(query) -> int:
+    """Rows the stateful operators of a finished query dropped as late, summed over its batches."""
+    total = 0
+    for p in query.recentProgress:
+        for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
+            total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
+    return total

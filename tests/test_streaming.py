@@ -161,3 +161,13 @@ def test_timeout_sessions_stream(spark, tmp_dir):
     want = {(r.user_id, r.session_start): (r.duration_ms, r.num_events) for r in clickstream.timeout_sessions(spark, sf_dir()).collect()}
     assert set(final) <= set(want)
     assert sum(1 for k in final if final[k] == want[k]) >= 0.95 * len(want)
+
+
+def test_watermarked_window_totals(spark, tmp_dir):
+    t = Tables(spark, sf_dir()).person_ticks
+    path = replay.stage_table(t, f"{tmp_dir}/in", "seq", 4)
+    q = jobs.watermarked_window_totals(replay.file_stream(spark, path, TABLE_SCHEMAS["person_ticks"]), f"{tmp_dir}/ck", f"{tmp_dir}/out")
+    dropped = jobs.dropped_by_watermark(q)
+    got = spark.read.parquet(f"{tmp_dir}/out")
+    emitted = got.agg(F.sum("ticks")).first()[0] or 0
+    assert dropped >= 0 and emitted + dropped <= t.count()
