@@ -1,4 +1,4 @@
-"""Library estimators on the shop tables, each reporting held-out quality so a run can be judged:
+"""Library estimators on the shop tables, each reporting held-out quality so a fit can be assessed:
 classifiers and regressors on embeddings, GLMs and survival models, clustering, topics, model
 selection, recommendations, word vectors and a saved-and-reloaded text pipeline."""
 
