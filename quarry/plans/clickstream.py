@@ -194,7 +194,8 @@ FROM (SELECT DISTINCT view_id, ts, user_id, url FROM page_views) v JOIN web_rank
 def stratified_view_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly ceil(f * n) views per status: 1 % of 200s, 10 % of 301s, half the 404s, all 500s."""
     v = _views(spark, data_dir, "view_id", "status", "ts", "url")
-    return smp.exact_stratified_sample(v, "status", {200: 0.01, 301: 0.1, 404: 0.5, 500: 1.0}, "view_id", seed=7)
+    s = smp.exact_stratified_sample(v, "status", {200: 0.01, 301: 0.1, 404: 0.5, 500: 1.0}, "view_id", seed=7)
+    return s.select("view_id", "status", "ts", "url")
 
 
 def random_split_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -269,7 +269,8 @@ def rating_factorization(spark: SparkSession, data_dir: str) -> DataFrame:
     whose user and movie occur in training."""
     train, test = _ratings_split(spark, data_dir)
     p = _als(train).transform(test)
-    return p.select("user_id", "movie_id", "rating", F.col("prediction").cast("float").alias("prediction"))
+    return p.select(F.col("user_id").cast("bigint"), F.col("movie_id").cast("bigint"), "rating",
+                    F.col("prediction").cast("float").alias("prediction"))
 
 
 def rating_factorization_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +288,8 @@ def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_ratings(Tables(spark, data_dir).movie_ratings)
     recs = _als(cur).recommendForAllUsers(10)
     return recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "user_id", (F.col("pos") + 1).alias("rank"), F.col("r.movie_id").alias("movie_id"), F.col("r.rating").alias("score"))
+        F.col("user_id").cast("bigint"), (F.col("pos") + 1).alias("rank"), F.col("r.movie_id").cast("bigint").alias("movie_id"),
+        F.col("r.rating").alias("score"))
 
 
 def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,7 +297,8 @@ def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     cur = current_ratings(Tables(spark, data_dir).movie_ratings)
     recs = _als(cur).recommendForAllItems(10)
     return recs.select("movie_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        "movie_id", (F.col("pos") + 1).alias("rank"), F.col("r.user_id").alias("user_id"), F.col("r.rating").alias("score"))
+        F.col("movie_id").cast("bigint"), (F.col("pos") + 1).alias("rank"), F.col("r.user_id").cast("bigint").alias("user_id"),
+        F.col("r.rating").alias("score"))
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
