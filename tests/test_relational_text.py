@@ -35,3 +35,12 @@ def test_asof_split_equals_single_window(spark):
     for block in (1_000_000, 60_000_000, 3_600_000_000):
         got = sorted(map(tuple, asof_join_split(sal, gr, *args, block_micros=block).collect()), key=repr)
         assert got == one
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from quarry.sources.tables import spread
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    wide = spark.range(1000).repartition(cores * 2)
+    assert spread(wide) is wide
