@@ -327,3 +327,14 @@ def dropped_by_watermark(query) -> int:
         for op in p.get("stateOperators", []) if isinstance(p, dict) else p.stateOperators:
             total += int(op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark)
     return total
+
+
+def grep_stream(streams: dict[str, DataFrame], needle: str, checkpoint: str, sink: str):
+    """Running count per source of text records containing ``needle`` over several text streams read
+    as one union (each stream has a ``text`` column); written per batch in update mode."""
+    tagged = None
+    for name, s in streams.items():
+        t = s.select(F.lit(name).alias("source"), "text")
+        tagged = t if tagged is None else tagged.unionByName(t)
+    counts = tagged.groupBy("source").agg(F.count_if(F.col("text").contains(needle)).alias("records"))
+    return _start(counts, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")

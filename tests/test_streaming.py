@@ -171,3 +171,14 @@ def test_watermarked_window_totals(spark, tmp_dir):
     got = spark.read.parquet(f"{tmp_dir}/out")
     emitted = got.agg(F.sum("ticks")).first()[0] or 0
     assert dropped >= 0 and emitted + dropped <= t.count()
+
+
+def test_grep_stream_equals_batch(spark, tmp_dir):
+    t = Tables(spark, sf_dir())
+    dp = replay.stage_table(t.documents, f"{tmp_dir}/d", "doc_id", 3)
+    cp = replay.stage_table(t.conversations, f"{tmp_dir}/c", "conv_id", 2)
+    streams = {"documents": replay.file_stream(spark, dp, TABLE_SCHEMAS["documents"]),
+               "conversations": replay.file_stream(spark, cp, TABLE_SCHEMAS["conversations"])}
+    jobs.grep_stream(streams, "the", f"{tmp_dir}/ck", f"{tmp_dir}/out")
+    latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["source"]).select("source", "records")
+    assert rows(latest) == rows(text.stream_grep(spark, sf_dir()))
