@@ -338,3 +338,14 @@ def grep_stream(streams: dict[str, DataFrame], needle: str, checkpoint: str, sin
         tagged = t if tagged is None else tagged.unionByName(t)
     counts = tagged.groupBy("source").agg(F.count_if(F.col("text").contains(needle)).alias("records"))
     return _start(counts, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")
+
+
+def view_counts_stream(views: DataFrame, checkpoint: str, sink: str, size: str = "10 seconds", slide: str = "2 seconds",
+                       lateness: str = "1 hour"):
+    """Distinct views per url in sliding windows over a view stream.  Re-deliveries are dropped by a
+    de-duplication whose state expires with the watermark; window counts are emitted in update mode and
+    the latest row per (url, window) is the result."""
+    from quarry.operators import windows as win
+    v = views.withWatermark("ts", lateness).dropDuplicates(["view_id", "ts"]).select("view_id", "ts", "url")
+    counts = win.windowed_agg(v, ["url"], "ts", size, slide, [F.count(F.lit(1)).alias("views")])
+    return _start(counts, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")

@@ -182,3 +182,12 @@ def test_grep_stream_equals_batch(spark, tmp_dir):
     jobs.grep_stream(streams, "the", f"{tmp_dir}/ck", f"{tmp_dir}/out")
     latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["source"]).select("source", "records")
     assert rows(latest) == rows(text.stream_grep(spark, sf_dir()))
+
+
+def test_view_counts_stream_equals_batch(spark, tmp_dir):
+    v = Tables(spark, sf_dir()).page_views
+    path = replay.stage_table(v, f"{tmp_dir}/in", "ts", 3)
+    jobs.view_counts_stream(replay.file_stream(spark, path, TABLE_SCHEMAS["page_views"]), f"{tmp_dir}/ck", f"{tmp_dir}/out")
+    latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["url", "window_start"])
+    got = latest.select("url", "window_start", "window_end", "views")
+    assert rows(got) == rows(clickstream.page_view_counts(spark, sf_dir()))
