@@ -349,3 +349,17 @@ def view_counts_stream(views: DataFrame, checkpoint: str, sink: str, size: str =
     v = views.withWatermark("ts", lateness).dropDuplicates(["view_id", "ts"]).select("view_id", "ts", "url")
     counts = win.windowed_agg(v, ["url"], "ts", size, slide, [F.count(F.lit(1)).alias("views")])
     return _start(counts, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")
+
+
+def zip_error_stream(views: DataFrame, checkpoint: str, sink: str, size: str = "30 seconds", slide: str = "2 seconds",
+                     limit: float = 0.05, lateness: str = "1 hour"):
+    """Failed-view share per zip in sliding windows over a view stream (update mode; the latest row per
+    (zip, window) is the result), flagged above ``limit``."""
+    from quarry.operators import windows as win
+    v = (views.withWatermark("ts", lateness).dropDuplicates(["view_id", "ts"]).where(F.col("zip").isNotNull())
+         .select("view_id", "ts", "zip", "status"))
+    g = win.windowed_agg(v, ["zip"], "ts", size, slide, [F.count(F.lit(1)).alias("views"),
+                                                         F.count_if(F.col("status") != 200).alias("errors")])
+    out = g.select("zip", "window_start", "views", "errors", (F.col("errors") / F.col("views")).alias("error_rate"),
+                   (F.col("errors") / F.col("views") > limit).alias("flagged"))
+    return _start(out, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")

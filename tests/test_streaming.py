@@ -191,3 +191,12 @@ def test_view_counts_stream_equals_batch(spark, tmp_dir):
     latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["url", "window_start"])
     got = latest.select("url", "window_start", "window_end", "views")
     assert rows(got) == rows(clickstream.page_view_counts(spark, sf_dir()))
+
+
+def test_zip_error_stream_equals_batch(spark, tmp_dir):
+    v = Tables(spark, sf_dir()).page_views
+    path = replay.stage_table(v, f"{tmp_dir}/in", "ts", 3)
+    jobs.zip_error_stream(replay.file_stream(spark, path, TABLE_SCHEMAS["page_views"]), f"{tmp_dir}/ck", f"{tmp_dir}/out")
+    latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["zip", "window_start"])
+    got = latest.select("zip", "window_start", "views", "errors", "error_rate", "flagged")
+    assert rows(got) == rows(clickstream.zip_error_rate(spark, sf_dir()))
