@@ -363,3 +363,14 @@ def zip_error_stream(views: DataFrame, checkpoint: str, sink: str, size: str = "
     out = g.select("zip", "window_start", "views", "errors", (F.col("errors") / F.col("views")).alias("error_rate"),
                    (F.col("errors") / F.col("views") > limit).alias("flagged"))
     return _start(out, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")
+
+
+def event_window_stream(events: DataFrame, checkpoint: str, sink: str, size: str = "1 day", slide: str = "6 hours"):
+    """Hopping-window count, value sum and distinct event types over an event stream.  Streaming
+    aggregates reject exact distinct counts, so the distinct types are the size of the set kept in
+    state (bounded by the number of types per window)."""
+    from quarry.operators import windows as win
+    e = events.where(F.col("ts").isNotNull())
+    g = win.windowed_agg(e, [], "ts", size, slide, [F.count(F.lit(1)).alias("events"), F.sum("value").alias("value_sum"),
+                                                   F.size(F.collect_set("event_type")).cast("bigint").alias("event_types")])
+    return _start(g, checkpoint, sink, transform=lambda df, b: df.withColumn("batch", F.lit(b)), mode="update")

@@ -200,3 +200,13 @@ def test_zip_error_stream_equals_batch(spark, tmp_dir):
     latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["zip", "window_start"])
     got = latest.select("zip", "window_start", "views", "errors", "error_rate", "flagged")
     assert rows(got) == rows(clickstream.zip_error_rate(spark, sf_dir()))
+
+
+def test_event_window_stream_equals_batch(spark, tmp_dir):
+    e = Tables(spark, sf_dir()).events
+    path = replay.stage_table(e, f"{tmp_dir}/in", "event_id", 3)
+    jobs.event_window_stream(replay.file_stream(spark, path, TABLE_SCHEMAS["events"]), f"{tmp_dir}/ck", f"{tmp_dir}/out")
+    latest = replay.latest_per_key(spark.read.parquet(f"{tmp_dir}/out"), ["window_start"])
+    got = {r.window_start: (r.events, r.event_types, round(r.value_sum, 6)) for r in latest.collect()}
+    want = {r.window_start: (r.events, r.event_types, round(r.value_sum, 6)) for r in clickstream.event_window_stats(spark, sf_dir()).collect()}
+    assert got == want
