@@ -112,26 +112,25 @@ def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: fl
 
 
 def connected_components(vertices: DataFrame, edges: DataFrame, cut) -> DataFrame:
-    """Smallest vertex id reachable ignoring direction, by min-label propagation to convergence.
+    """Smallest vertex id reachable ignoring direction.  Returns (id, component).
 
-    Only vertices whose label dropped in the last round send messages, so late rounds touch only the
-    shrinking frontier.  Returns (id, component).
+    Two star steps alternate until the links stop changing: first every vertex hands its larger
+    neighbours to its smallest one, then its smaller neighbours.  Paths shrink by a constant factor each
+    round, so a long chain settles in a logarithmic number of rounds, and each round keeps at most the
+    links it got.
     """
-    und = undirected_simple(edges)
-    both = cut(und.select(F.col("a").alias("src"), F.col("b").alias("dst"))
-               .unionByName(und.select(F.col("b").alias("src"), F.col("a").alias("dst"))).repartition("src"))
-    labels = cut(vertices.select("id", F.col("id").alias("component")))
-    frontier = labels
-    while True:
-        msgs = (both.join(frontier, both.src == frontier.id)
-                .groupBy("dst").agg(F.min("component").alias("cand")))
-        improved = cut(msgs.join(labels, msgs.dst == labels.id).where(F.col("cand") < F.col("component"))
-                       .select("id", F.col("cand").alias("component")))
-        if improved.isEmpty():
-            return labels
-        labels = cut(labels.join(improved.withColumnRenamed("component", "new"), "id", "left")
-                     .select("id", F.coalesce("new", "component").alias("component")))
-        frontier = improved
+    links, before = cut(undirected_simple(edges)), None
+    while (now := links.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).collect()[0]) != before:
+        before = now
+        ends = links.select(F.col("a").alias("v"), F.col("b").alias("w")).unionByName(
+            links.select(F.col("b").alias("v"), F.col("a").alias("w")))
+        lowest = ends.groupBy("v").agg(F.min("w").alias("low")).select("v", F.least("v", "low").alias("low"))
+        large = ends.where("w > v").join(lowest, "v").select(F.col("low").alias("a"), F.col("w").alias("b")).distinct()
+        hub = large.groupBy("b").agg(F.min("a").alias("low"))
+        moved = large.join(hub, "b").where("a > low").select(F.col("low").alias("a"), F.col("a").alias("b"))
+        links = cut(moved.unionByName(hub.select(F.col("low").alias("a"), "b")).distinct())
+    return (vertices.select("id").join(links.select(F.col("b").alias("id"), "a"), "id", "left")
+            .select("id", F.coalesce("a", "id").alias("component")))
 
 
 def bfs_hops(edges: DataFrame, source: int, cut) -> DataFrame:

@@ -77,3 +77,14 @@ def cut_lineage(df):
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored(df, purpose: str):
+    """Write ``df`` as Parquet in the shared checkpoint folder and return a DataFrame reading it back.
+
+    For results that several later steps read: they are computed once, keep their columnar form, and
+    survive the loss of executors.
+    """
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
