@@ -6,9 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import decode_ids, encode_texts, train_lexicon
+from quarry.llm.extraction import extract_text
+from quarry.llm.lattice import link_embeddings
+from quarry.llm.licenses import find_notices
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality, train_quality
 from quarry.llm.samples import held_out
+from quarry.llm.search import search_documents
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.suffixes import remove_repeats
 from quarry.llm.toxicity import score_toxicity, train_toxicity
@@ -59,3 +63,27 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).cast("long").alias("n_removed"),
                       F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def embedding_links(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Link all embeddings of equal labels whose cosine is 0.93 or more."""
+    linked = link_embeddings(Tables(spark, sf_dir).embeddings)
+    return linked.select("vec_id", "n_links", "component_id", F.col("vec_id").eqNullSafe(F.col("component_id")).alias("kept"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Extract the main text of every page."""
+    extracted = extract_text(Tables(spark, sf_dir).pages)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find licence notices in all documents."""
+    return find_notices(Tables(spark, sf_dir).documents)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten best matches among all documents for every document whose id is divisible by 50."""
+    documents = Tables(spark, sf_dir).documents
+    queries = documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text").dropDuplicates(["query_id"])
+    return search_documents(documents, queries)

@@ -53,7 +53,7 @@ def with_fingerprints(df: DataFrame, text: str = "text", shingle: int = SHINGLE)
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in (batch.slice(i, 1000) for i in range(0, batch.num_rows, 1000)):
+            for part in (batch.slice(i, 200) for i in range(0, batch.num_rows, 200)):
                 texts = [x or b"" for x in part.column(text).to_pylist()]
                 found = pa.array(text_fingerprints(texts, shingle).view(np.int64))
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), found], [*rest, "fingerprint"])
@@ -68,7 +68,7 @@ def gray_rank(x: np.ndarray) -> np.ndarray:
     return x
 
 
-def _join_roots(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
+def join_roots(roots: np.ndarray, i: np.ndarray, j: np.ndarray) -> None:
     """Make linked places share their smallest root, in place."""
     while len(i):
         a, b = roots[i], roots[j]
@@ -116,7 +116,7 @@ def gray_index_roots(prints: np.ndarray, band: int, max_bits: int = MAX_BITS) ->
         if level:
             todo += [(level, i, j)] if len(i) else []
         else:
-            _join_roots(roots, i, j)
+            join_roots(roots, i, j)
     return leaves, roots
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 LENGTH, GRAM = 50, 16
 BLOCK_BYTES, BLOCKS_PER_BUCKET = 6_000_000, 16
-_SLICE, _SORTED_BYTES = 1 << 20, 3_000_000
+_SLICE, _SORTED_BYTES = 1 << 18, 1_000_000
 _LAST = (1 << 63) - 1
 _MESSAGE = "block int, bucket int, hashes binary, ids binary, sizes binary, texts binary"
 _ANSWER = "block int, hashes binary, found binary"
