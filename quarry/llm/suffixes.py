@@ -8,6 +8,8 @@ Blocks answer for their own copies, so a passage costs one message per block, ho
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -245,9 +247,10 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
             for k, own in zip(zip(h.tolist(), t, strict=True), i.tolist(), strict=True):
                 if own < smallest.get(k, _LAST + 1):
                     smallest[k] = own
-        known = sorted(smallest)
-        found: dict[tuple[int, bytes], np.ndarray] = {}
-        at = 0
+        # Equal strings have the same anchor, so a text that is alone at its anchor shares none with others.
+        anchors = Counter(h for h, _ in smallest)
+        found = {k: np.full(len(k[1]) - length + 1, own) for k, own in smallest.items() if anchors[k[0]] == 1}
+        known, at = sorted(smallest.keys() - found.keys()), 0
         while at < len(known):  # whole anchors, about as many as fit the memory of a sort
             end, size = at, 0
             while end < len(known) and (size < _SORTED_BYTES or known[end][0] == known[end - 1][0]):
