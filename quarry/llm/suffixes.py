@@ -8,6 +8,7 @@ Blocks answer for their own copies, so a passage costs one message per block, ho
 
 from __future__ import annotations
 
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -233,7 +234,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
                 at = np.flatnonzero(to == b)
                 texts = [known[i][1] for i in at]
                 out.append((key[0].as_py(), b, own[at].tobytes(), smallest[at].tobytes(),
-                            np.array([len(x) for x in texts], "<i4").tobytes(), b"".join(texts)))
+                            np.array([len(x) for x in texts], "<i4").tobytes(), zlib.compress(b"".join(texts), 1)))
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)],
                         ["block", "bucket", "hashes", "ids", "sizes", "texts"])
@@ -241,7 +242,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     def match(key: tuple, table: pa.Table) -> pa.Table:
         hashes, ids, sizes = (_numbers(table.column(c), k) for c, k in (("hashes", "<u8"), ("ids", "<i8"), ("sizes", "<i4")))
         told = [[x[b - a:b] for a, b in zip(s.tolist(), np.cumsum(s).tolist(), strict=True)]
-                for x, s in zip(table.column("texts").to_pylist(), sizes, strict=True)]
+                for x, s in zip(map(zlib.decompress, table.column("texts").to_pylist()), sizes, strict=True)]
         smallest: dict[tuple[int, bytes], int] = {}
         for h, i, t in zip(hashes, ids, told, strict=True):
             for k, own in zip(zip(h.tolist(), t, strict=True), i.tolist(), strict=True):
