@@ -14,10 +14,11 @@ from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import WordIds, byte_bpe, default_tokenizer, encode_text, read_vocabulary
+from quarry.llm.words import WordIds, byte_bpe, default_tokenizer, encode_text, encode_words, read_vocabulary
 
 LEXICON_WORDS = 60_000
 _ROWS = 500
@@ -114,7 +115,17 @@ def encode_texts(documents: DataFrame, lexicon: bytes, text: str = "text", into:
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoding, known = byte_bpe(path), Lexicon(shared.value)
-        words = WordIds(lambda texts: [ids if (ids := known.get(t.encode())) is not None else encode_text(encoding, t) for t in texts])
+
+        def encode(texts: list[str]) -> list[bytes]:
+            ids = [known.get(t.encode()) for t in texts]
+            unseen = [i for i, x in enumerate(ids) if x is None]
+            merged = [texts[i] for i in unseen if texts[i][:1] == " "]
+            found = iter(encode_words(encoding, merged))
+            for i in unseen:
+                ids[i] = next(found) if texts[i][:1] == " " else encode_text(encoding, texts[i])
+            return ids
+
+        words = WordIds(encode)
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
                 ids = words.texts(part.column(text).to_pylist())
@@ -137,9 +148,18 @@ def decode_ids(encoded: DataFrame, ids: str = "ids", into: str = "text", tokeniz
     def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ranks, special = read_vocabulary(path)
         token = {i: b for b, i in ranks.items()} | {i: t.encode() for t, i in special.items()}
+        table = pa.array([token.get(i) for i in range(max(token) + 1)], pa.binary())
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
-                texts = [b"".join(map(token.__getitem__, x or ())).decode("utf-8", "replace") for x in part.column(ids).to_pylist()]
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), pa.array(texts, pa.string())], [*rest, into])
+                lists = part.column(ids)
+                values = table.take(lists.flatten())
+                sizes = pc.fill_null(pc.list_value_length(lists), 0).to_numpy()
+                tokens = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *sizes]).astype(np.int32)), values)
+                texts = pc.binary_join(tokens, b"")
+                try:
+                    texts = texts.cast(pa.string())
+                except pa.ArrowInvalid:  # cut characters
+                    texts = pa.array([x.decode("utf-8", "replace") for x in texts.to_pylist()], pa.string())
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), texts], [*rest, into])
 
     return encoded.select(*rest, ids).mapInArrow(decoded, schema)

@@ -12,6 +12,7 @@ import re
 from collections.abc import Callable
 from functools import cache
 
+import numpy as np
 import tiktoken
 
 # White space before a space that no visible character follows: there, cutting at every space would
@@ -61,6 +62,34 @@ def encode_text(encoding: tiktoken.Encoding, text: str) -> bytes:
     return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
 
 
+def encode_words(encoding: tiktoken.Encoding, words: list[str]) -> list[bytes]:
+    """``encode_text`` of every word, each with the space before it.
+
+    Words without white space at their ends don't affect each other, so they are encoded as one text and
+    parted where a token starts with a space.
+    """
+    plain = [i for i, w in enumerate(words) if len(w) > 1 and " " not in w[1:] and not w[1].isspace() and not w[-1].isspace() and "<|" not in w]
+    out: list[bytes] = [b""] * len(words)
+    if plain:
+        ids = np.frombuffer(encode_text(encoding, "".join([words[i] for i in plain])), "<u4")
+        starts = np.flatnonzero(_starts_word(encoding)[ids]) * 4
+        whole = ids.tobytes()
+        for i, a, b in zip(plain, starts.tolist(), [*starts[1:].tolist(), len(whole)], strict=True):
+            out[i] = whole[a:b]
+    for i in set(range(len(words))) - set(plain):
+        out[i] = encode_text(encoding, words[i])
+    return out
+
+
+@cache
+def _starts_word(encoding: tiktoken.Encoding) -> np.ndarray:
+    """For each id: does the token start with a space?"""
+    known = {*encoding.token_byte_values()}
+    out = np.zeros(encoding.n_vocab, bool)
+    out[[encoding.encode_single_token(t) for t in known if t.startswith(b" ")]] = True
+    return out
+
+
 def cut_words(text: str) -> list[str]:
     """The words between the spaces; joined by single spaces they give the text."""
     return text.split(" ") if not _RUN.search(text) else _SAFE_CUT.split(text)
