@@ -78,7 +78,7 @@ def _with_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _cell_links(table: dict[str, np.ndarray], least: float) -> tuple[np.ndarray, np.ndarray]:
     """Linked pairs of rows that meet in one group, each only in the lowest cell that both are in.
 
-    Rows are sorted by group; a group compares its rows of ``side`` 0 with those of side 1, or, where both
+    Rows are sorted by group and side; a group compares its rows of ``side`` 0 with those of side 1, or, where both
     sides are the same, every row with the later ones.
     """
     group, same, side = table["group"], table["same"], table["side"]
@@ -155,7 +155,7 @@ def link_embeddings(embeddings: DataFrame, vector: str = "embedding", vec_id: st
                 join_roots(roots, *np.split(at, 2))
                 yield pa.RecordBatch.from_pydict({"number": pa.array(names), "links": pa.array(links), "root": pa.array(names[roots])})
 
-    found = stored(dealt.repartition("group").sortWithinPartitions("group")
+    found = stored(dealt.repartition("group").sortWithinPartitions("group", "side")
                    .mapInArrow(compared, "number long, links long, root long"), "lattice-links")
     links = found.groupBy("number").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("number").alias("id")),
