@@ -59,7 +59,7 @@ def contains_all(text, keywords: list[str]) -> Column:
 
 def is_digits(token) -> Column:
     """All of the token matches ``[0-9]*`` (ASCII digits only)."""
-    return _col(token).rlike(r"^[0-9]*$")
+    return _col(token).rlike(r"\A[0-9]*\z")
 
 
 def camel_to_snake(name: str) -> str:

@@ -92,7 +92,7 @@ def key_events(changes: DataFrame) -> DataFrame:
                     F.struct("log_file", "log_pos").alias("move")))
 
 
-def resolve_moves(ke: DataFrame, checkpoint, max_rounds: int = 1000) -> DataFrame:
+def resolve_moves(ke: DataFrame, checkpoint) -> DataFrame:
     """Decide for every key-changing update whether it applied (its old key held a row at that time).
 
     A move applies if, on its old key, the latest earlier event that decides existence is an insert or
@@ -106,7 +106,7 @@ def resolve_moves(ke: DataFrame, checkpoint, max_rounds: int = 1000) -> DataFram
     involved = ke.join(outs.select(*tk).distinct(), tk, "left_semi").select(*tk, "kind", "log_file", "log_pos", "move")
     decided = outs.select("move", F.lit(None).cast("boolean").alias("fired"))
     w = Window.partitionBy(*tk).orderBy("log_file", "log_pos").rowsBetween(Window.unboundedPreceding, -1)
-    for _ in range(max_rounds):
+    while True:  # each round settles at least the earliest open move
         cur = involved.join(decided.withColumnRenamed("fired", "__f"), "move", "left")
         status = (F.when(F.col("kind") == "I", "T").when(F.col("kind").isin("D", "O"), "F")
                   .when((F.col("kind") == "M") & F.coalesce(F.col("__f"), F.lit(False)), "T")
@@ -118,7 +118,6 @@ def resolve_moves(ke: DataFrame, checkpoint, max_rounds: int = 1000) -> DataFram
         if step.where(F.col("fired").isNull()).count() == 0:
             return step
         decided = step
-    raise RuntimeError("key-changing updates did not settle")
 
 
 def snapshot_events(snapshot: DataFrame) -> DataFrame:

@@ -90,19 +90,19 @@ def pagerank_delta(edges: DataFrame, cut, max_iter: int = 100, damping: float =
 
 
 def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: float = DAMPING,
-                         tol: float = 1e-7, max_iter: int = 500) -> DataFrame:
+                         tol: float = 1e-7) -> DataFrame:
     """Library-style PageRank: every vertex keeps a rank, r(v) = (1 - d) + d * sum(r(u)/outdeg(u)),
-    iterated until no rank moves by more than ``tol``, then scaled so the ranks sum to the vertex count.
+    iterated until no rank moves by more than the share ``tol`` of itself, then scaled so the ranks sum to the vertex count.
     Returns (id, rank)."""
     e = cut(multi_edges(edges).repartition("src"))
     ranks = cut(vertices.select("id", F.lit(1.0).alias("rank")))
-    for _ in range(max_iter):
+    while True:
         contrib = (e.join(ranks, e.src == ranks.id)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
         new = cut(vertices.join(contrib, vertices.id == contrib.dst, "left")
                   .select("id", ((1 - damping) + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
         moved = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
-            F.max(F.abs(F.col("rank") - F.col("old")))).collect()[0][0]
+            F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).collect()[0][0]
         ranks = new
         if moved is None or moved <= tol:
             break

@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import (DCT, CountVectorizer, ElementwiseProduct, FeatureHasher, Imputer, Interaction,
-                                MinHashLSH, BucketedRandomProjectionLSH, IndexToString, NGram, Normalizer,
+                                MinHashLSH, IndexToString, NGram, Normalizer,
                                 OneHotEncoder, PolynomialExpansion, RFormula, StandardScaler, StopWordsRemover,
                                 StringIndexer, VectorAssembler, VectorIndexer, VectorSlicer, HashingTF)
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -211,19 +211,13 @@ FROM x a JOIN x b ON a.i = b.i AND a.vec_id < b.vec_id GROUP BY a.vec_id, b.vec_
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` embeddings nearest (Euclidean) to the embedding of the smallest vec_id.
 
-    Candidates come from bucketed random-projection LSH; their distances are exact.  When the query's
-    buckets yield fewer than ``k`` candidates, the exact distributed top-k fills the answer.
+    Every distance is computed; each partition keeps its ``k`` best, so nothing is sorted as a whole.
     """
-    e = embedding_rows(spark, data_dir).withColumn("v", array_to_vector("x"))
-    q = e.orderBy("vec_id").select("v").first()
+    e = embedding_rows(spark, data_dir)
+    q = e.orderBy("vec_id").select("x").first()
     if q is None:
         return spark.createDataFrame([], "vec_id long, distance double")
-    model = BucketedRandomProjectionLSH(inputCol="v", outputCol="h", bucketLength=4.0, numHashTables=8, seed=3).fit(e)
-    approx = model.approxNearestNeighbors(e, q["v"], k, distCol="distance").select("vec_id", "distance")
-    if approx.count() >= k:
-        return approx
-    qx = const_array(q["v"].toArray())
-    d = F.sqrt(F.aggregate(F.zip_with("x", qx, lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
+    d = F.sqrt(F.aggregate(F.zip_with("x", const_array(q["x"]), lambda a, b: (a - b) * (a - b)), F.lit(0.0), lambda s, v: s + v))
     return e.select("vec_id", d.alias("distance")).orderBy("distance", "vec_id").limit(k)
 
 

@@ -149,10 +149,7 @@ def quantity_glm(spark: SparkSession, data_dir: str) -> DataFrame:
         s = m.summary
         terms = cols + ["intercept"]
         coefs = list(m.coefficients) + [m.intercept]
-        try:
-            se, pv = s.coefficientStandardErrors, s.pValues
-        except Exception:
-            se, pv = [None] * len(terms), [None] * len(terms)
+        se, pv = s.coefficientStandardErrors, s.pValues
         aic = s.aic if name != "tweedie" else None
         for t, c, e, p in zip(terms, coefs, se, pv):
             rows.append((name, t, float(c), None if e is None else float(e), None if p is None else float(p),
@@ -209,19 +206,25 @@ def _page_token_table(spark, data_dir):
     return docs.select("page_id", tx.whitespace_tokens("contents", lower=True).alias("tokens"))
 
 
+def _distinct_tokens(pages: DataFrame) -> int:
+    """Size of the vocabulary, so that no word is left out of it."""
+    return max(1, pages.select(F.explode("tokens").alias("word")).distinct().count())
+
+
 def page_topics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Topic model of page texts (stop words removed, counts over a fitted vocabulary, online LDA):
     top terms per topic with their weights, and the model's log perplexity."""
     t = _page_token_table(spark, data_dir)
     pipe = Pipeline(stages=[StopWordsRemover(inputCol="tokens", outputCol="words"),
-                            CountVectorizer(inputCol="words", outputCol="features", vocabSize=5000, minDF=2),
+                            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_distinct_tokens(t)),
                             LDA(k=k, maxIter=10, optimizer="online", seed=SEED)])
     model = pipe.fit(t)
     vocab = model.stages[1].vocabulary
     lda = model.stages[2]
     perplexity = lda.logPerplexity(model.transform(t))
     topics = lda.describeTopics(8)
-    terms = F.transform("termIndices", lambda i: F.element_at(F.array(*[F.lit(w) for w in vocab]), i + 1))
+    named = {i: vocab[i] for i in {i for r in topics.select("termIndices").collect() for i in r[0]}}
+    terms = F.transform("termIndices", lambda i: F.create_map(*[F.lit(x) for pair in named.items() for x in pair])[i])
     return topics.select("topic", terms.alias("terms"), F.col("termWeights").alias("weights"), F.lit(perplexity).alias("log_perplexity"))
 
 
@@ -229,7 +232,7 @@ def page_topic_mixtures(spark: SparkSession, data_dir: str, k: int = 5) -> DataF
     """Per page, its topic mixture under the same kind of model as ``page_topics``."""
     t = _page_token_table(spark, data_dir)
     pipe = Pipeline(stages=[StopWordsRemover(inputCol="tokens", outputCol="words"),
-                            CountVectorizer(inputCol="words", outputCol="features", vocabSize=5000, minDF=2),
+                            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_distinct_tokens(t)),
                             LDA(k=k, maxIter=10, optimizer="online", seed=SEED)])
     return pipe.fit(t).transform(t).select("page_id", vector_to_array("topicDistribution").alias("mixture"))
 
@@ -304,14 +307,14 @@ def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word vectors learnt from page texts; each page's mean word vector."""
     t = _page_token_table(spark, data_dir)
-    m = Word2Vec(vectorSize=16, minCount=2, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1).fit(t)
+    m = Word2Vec(vectorSize=16, minCount=1, numPartitions=spark.sparkContext.defaultParallelism, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1).fit(t)
     return m.transform(t).select("page_id", vector_to_array("v").alias("vector"))
 
 
 def word_neighbours(spark: SparkSession, data_dir: str, words=("river", "garden", "stream"), k: int = 5) -> DataFrame:
     """The ``k`` nearest words (cosine) of some words under the same model."""
     t = _page_token_table(spark, data_dir)
-    m = Word2Vec(vectorSize=16, minCount=2, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1).fit(t)
+    m = Word2Vec(vectorSize=16, minCount=1, numPartitions=spark.sparkContext.defaultParallelism, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1).fit(t)
     vocab = {r["word"] for r in m.getVectors().select("word").collect()}
     out = None
     for w in words:

@@ -160,8 +160,9 @@ def price_linear_regression(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_isotonic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-decreasing least-squares fit of extended price against quantity, at each distinct quantity."""
     li = Tables(spark, data_dir).lineitem.na.drop(subset=["l_quantity", "l_extendedprice"])
-    m = IsotonicRegression(isotonic=True, featuresCol="l_quantity", labelCol="l_extendedprice").fit(li)
-    q = li.select(F.col("l_quantity")).distinct()
+    # Rows of one quantity get one fitted value, so their mean and number say all the fit needs.
+    q = li.groupBy("l_quantity").agg(F.avg("l_extendedprice").alias("price"), F.count(F.lit(1)).cast("double").alias("rows"))
+    m = IsotonicRegression(isotonic=True, featuresCol="l_quantity", labelCol="price", weightCol="rows").fit(q)
     return m.transform(q).select(F.col("l_quantity").alias("quantity"), F.col("prediction").alias("fitted"))
 
 

@@ -12,12 +12,13 @@ from tests.compare import assert_same
 from tests.conftest import sf_dir
 
 
-def test_top_speed_short_case(spark):
-    rows = [(0, s, d, 1000 * i) for i, (s, d) in enumerate(
-        [(55, 15.3), (50, 29.2), (55, 44.4), (50, 58.3), (55, 73.6), (60, 90.3), (65, 108.3), (60, 125.0)])]
+def test_top_speed_rules(spark):
+    rows = [(1, 70, 0.0, 0), (1, 40, 50.0, 4000),  # exactly the distance does not fire
+            (1, 70, 50.5, 10_000),                 # the first reading is ten seconds old and no longer counts
+            (2, 80, 0.0, 0), (2, 80, 60.0, 1000)]  # of equal speeds the earlier reading is reported
     df = spark.createDataFrame(rows, "car_id int, speed int, distance double, ts_ms long")
-    got = folds.delta_trigger_max(df, "car_id", "ts_ms", "distance", "speed").orderBy("fire_ts_ms").collect()
-    assert [(r.fire_ts_ms, r.speed, r.distance) for r in got] == [(4000, 55, 15.3), (7000, 65, 108.3)]
+    got = folds.delta_trigger_max(df, "car_id", "ts_ms", "distance", "speed").collect()
+    assert sorted((r.car_id, r.fire_ts_ms, r.speed, r.distance) for r in got) == [(1, 10_000, 70, 50.5), (2, 1000, 80, 0.0)]
 
 
 def _top_speed_brute(pdf):

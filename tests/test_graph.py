@@ -98,23 +98,25 @@ def test_pagerank_delta_runs(spark):
     assert got and all(r.rank > 0 for r in got)
 
 
-def test_components_fixture(spark):
+def test_components_of_chain_hub_and_loops(spark):
     from quarry.operators.graph import connected_components
     from quarry.session import cut_lineage
-    edges = [(1, 2), (2, 3), (2, 4), (3, 5), (6, 7), (8, 9), (8, 10), (5, 11), (11, 12), (10, 13), (9, 14), (13, 14), (1, 15), (16, 1)]
-    e = spark.createDataFrame(edges, "src long, dst long")
-    v = spark.range(1, 17).withColumnRenamed("id", "id")
-    got = dict(connected_components(v, e, cut_lineage).collect())
-    want = {i: 1 for i in range(1, 17)}
-    want.update({6: 6, 7: 6, 8: 8, 9: 8, 10: 8, 13: 8, 14: 8})
-    assert got == want
-
-
-def test_triangles_fixture(spark):
+    chain = [(i + 1, i) for i in range(1000, 1060)]
+    hub = [(2000, 2000 + i) for i in range(1, 40)] + [(2005, 2000), (2005, 2000)]
+    e = spark.createDataFrame([*chain, *hub, (3000, 3000)], "src long, dst long")
+    ids = [*range(1000, 1061), *range(2000, 2040), 3000, 4000]
+    rounds = []
+    got = connected_components(spark.createDataFrame([(i,) for i in ids], "id long"), e,
+                               lambda df: rounds.append(df) or cut_lineage(df)).collect()
+    assert dict(got) == {i: i - i % 1000 for i in ids}
+    assert len(rounds) < 12  # a chain of 61 must not need a round per link
+
+
+def test_triangles_of_wheel(spark):
     from quarry.operators.graph import triangles
-    edges = [(1, 2), (1, 3), (1, 4), (1, 5), (2, 3), (2, 5), (3, 4), (3, 7), (3, 8), (5, 6), (7, 8), (2, 1), (3, 3)]
-    e = spark.createDataFrame(edges, "src long, dst long")
-    assert sorted(tuple(r) for r in triangles(e).collect()) == [(1, 2, 3), (1, 2, 5), (1, 3, 4), (3, 7, 8)]
+    rim = [(i, i % 6 + 1) for i in range(1, 7)]
+    e = spark.createDataFrame([*rim, *((9, i) for i in range(1, 7)), (2, 1), (9, 9)], "src long, dst long")
+    assert sorted(tuple(r) for r in triangles(e).collect()) == sorted((*sorted(x), 9) for x in rim)
 
 
 def test_power_iteration_clusters(spark):
