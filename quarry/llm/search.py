@@ -22,7 +22,7 @@ from quarry.llm.licenses import folded_words
 from quarry.session import stored
 
 TOP, K1, B = 10, 1.2, 0.75
-SHARD_DOCUMENTS, BLOCK_DOCUMENTS, QUERY_BLOCK, FIRST_BLOCKS = 12_000, 32, 2000, 12
+SHARD_DOCUMENTS, BLOCK_DOCUMENTS, QUERY_BLOCK, FIRST_BLOCKS = 4000, 32, 2000, 12
 _ROWS = 500
 
 
@@ -55,7 +55,7 @@ class ShardIndex:
 
     def __init__(self, ids: np.ndarray, lengths: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray, mean_length: float):
         self.ids = ids
-        document = np.repeat(np.arange(len(ids)), sizes)
+        document = np.repeat(np.arange(len(ids), dtype=np.int32), sizes)
         order = np.lexsort((document, terms))
         terms, self.document, counts = terms[order], document[order], counts[order]
         self.impact = counts * (K1 + 1) / (counts + K1 * (1 - B + B * lengths[self.document] / mean_length))
@@ -122,7 +122,9 @@ def search_documents(documents: DataFrame, queries: DataFrame, top: int = TOP, t
             flat = [table.column(c).combine_chunks() for c in ("terms", "counts")]
             index = ShardIndex(table.column("doc_id").to_numpy(), table.column("length").to_numpy(), np.diff(flat[0].offsets.to_numpy()),
                                flat[0].flatten().to_numpy(), flat[1].flatten().to_numpy(), mean_length)
-            rows = [(q, d, s) for q, own, weights in block.value for d, s in index.search(own, weights, top, q)]
+            queries, ends, terms, weights = block.value
+            rows = [(q, d, s) for q, a, b in zip(queries, ends, ends[1:], strict=False)
+                    for d, s in index.search(terms[a:b], weights[a:b], top, q)]
             return pa.table([pa.array(c, t) for c, t in zip(zip(*rows, strict=True) if rows else [[]] * 3, (pa.int64(), pa.int64(), pa.float64()), strict=True)],
                             ["query_id", "doc_id", "score"])
         return found
@@ -130,8 +132,10 @@ def search_documents(documents: DataFrame, queries: DataFrame, top: int = TOP, t
     parts = []
     blocks = 1 + asked_for // QUERY_BLOCK
     for k in range(blocks):  # each block of queries is small enough to send to every shard
-        rows = weighed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == k).collect()
-        block = spark.sparkContext.broadcast([(r["query_id"], np.array([t["term"] for t in r["t"]], np.int64), np.array([t["weight"] for t in r["t"]])) for r in rows])
+        own = weighed.where(F.pmod(F.xxhash64("query_id"), F.lit(blocks)) == k)
+        table = own.select("query_id", F.col("t.term").alias("terms"), F.col("t.weight").alias("weights")).toArrow().combine_chunks()
+        terms, weights = (table.column(c).combine_chunks() for c in ("terms", "weights"))
+        block = spark.sparkContext.broadcast((table.column("query_id").to_pylist(), terms.offsets.to_numpy(), terms.values.to_numpy(), weights.values.to_numpy()))
         parts.append(dealt.groupBy("shard").applyInArrow(found_by(block), "query_id long, doc_id long, score double"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return (reduce(DataFrame.unionByName, parts).withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= top)
