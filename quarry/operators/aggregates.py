@@ -54,22 +54,6 @@ def access_log_stats(lines: DataFrame, col: str = "line") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("requests"), F.sum("bytes").cast("bigint").alias("bytes")))
 
 
-def empty_field_counts(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
-    """Number of empty fields (NULL, or text of characters up to U+0020 only) per column, in one scan.
-
-    Returns one row per column: (column, empty_count).
-    """
-    cols = cols or df.columns
-    types = dict(df.dtypes)
-
-    def empty(c):
-        return is_blank(c) if types[c] == "string" else F.col(c).isNull()
-
-    wide = df.agg(*[F.count_if(empty(c)).alias(c) for c in cols])
-    stacked = F.explode(F.array(*[F.struct(F.lit(c).alias("column"), F.col(c).alias("empty_count")) for c in cols]))
-    return wide.select(stacked.alias("s")).select("s.column", "s.empty_count")
-
-
 def drop_incomplete(df: DataFrame, cols: list[str] | None = None) -> tuple[DataFrame, Observation, list[str]]:
     """Rows with no empty field, observing per-column empty counts in the same pass.
 

@@ -64,8 +64,8 @@ def entity_maps(changes: DataFrame) -> DataFrame:
 
 
 def _key_of(image: str) -> Column:
-    keys = F.filter(_cols(image), lambda c: F.coalesce(c["is_key"], F.lit(False)))
-    return F.array_join(F.transform(keys, lambda c: c["value"]), ",")
+    """The values of the key columns, NULL ones included, so that different keys stay apart."""
+    return F.transform(F.filter(_cols(image), lambda c: F.coalesce(c["is_key"], F.lit(False))), lambda c: c["value"])
 
 
 def _image_map(image: str) -> Column:
@@ -76,18 +76,18 @@ def key_events(changes: DataFrame) -> DataFrame:
     """Per-key view of the log.  kind: I insert, D delete, U update in place, O a key-changing update
     leaving its old key, M the same update arriving at its new key (``move`` ties O and M together)."""
     ev = row_changes(changes).select(
-        "schema_name", "table_name", "log_file", "log_pos", "event_type",
+        "schema_name", "table_name", "log_file", "log_pos", "executed_at", "event_type",
         _key_of("before_columns").alias("kb"), _key_of("after_columns").alias("ka"),
         _image_map("after_columns").alias("image"))
     et = F.col("event_type")
     moved = (et == "UPDATE") & ~F.col("kb").eqNullSafe(F.col("ka"))
-    rows = F.when(et == "INSERT", F.array(F.struct(F.lit("I").alias("kind"), F.col("ka").alias("row_key"))))
-    rows = (rows.when(et == "DELETE", F.array(F.struct(F.lit("D").alias("kind"), F.col("kb").alias("row_key"))))
-            .when(moved, F.array(F.struct(F.lit("O").alias("kind"), F.col("kb").alias("row_key")),
-                                 F.struct(F.lit("M").alias("kind"), F.col("ka").alias("row_key"))))
-            .otherwise(F.array(F.struct(F.lit("U").alias("kind"), F.col("kb").alias("row_key")))))
+    rows = F.when(et == "INSERT", F.array(F.struct(F.lit("I").alias("kind"), F.col("ka").alias("key_values"))))
+    rows = (rows.when(et == "DELETE", F.array(F.struct(F.lit("D").alias("kind"), F.col("kb").alias("key_values"))))
+            .when(moved, F.array(F.struct(F.lit("O").alias("kind"), F.col("kb").alias("key_values")),
+                                 F.struct(F.lit("M").alias("kind"), F.col("ka").alias("key_values"))))
+            .otherwise(F.array(F.struct(F.lit("U").alias("kind"), F.col("kb").alias("key_values")))))
     return (ev.select("*", F.explode(rows).alias("e"))
-            .select("schema_name", "table_name", "e.row_key", "e.kind", "log_file", "log_pos",
+            .select("schema_name", "table_name", "e.key_values", "e.kind", "log_file", "log_pos", "executed_at",
                     F.when(F.col("e.kind") != "O", F.col("image")).alias("image"),
                     F.struct("log_file", "log_pos").alias("move")))
 
@@ -101,7 +101,7 @@ def resolve_moves(ke: DataFrame, checkpoint) -> DataFrame:
     that moves leave take part.  ``checkpoint`` materialises each round's (small) decision table and
     cuts its lineage.  Returns (move, fired).
     """
-    tk = ["schema_name", "table_name", "row_key"]
+    tk = ["schema_name", "table_name", "key_values"]
     outs = ke.where(F.col("kind") == "O")
     involved = ke.join(outs.select(*tk).distinct(), tk, "left_semi").select(*tk, "kind", "log_file", "log_pos", "move")
     decided = outs.select("move", F.lit(None).cast("boolean").alias("fired"))
@@ -122,30 +122,47 @@ def resolve_moves(ke: DataFrame, checkpoint) -> DataFrame:
 
 def snapshot_events(snapshot: DataFrame) -> DataFrame:
     """Rows of an earlier replay result as insert events at the position of their last change."""
-    return snapshot.select("schema_name", "table_name", "row_key", F.lit("I").alias("kind"), "log_file", "log_pos",
+    return snapshot.select("schema_name", "table_name", "key_values", F.lit("I").alias("kind"), "log_file", "log_pos", "executed_at",
                            F.col("columns").alias("image"), F.struct("log_file", "log_pos").alias("move"))
 
 
+def applied_events(ke: DataFrame, checkpoint) -> DataFrame:
+    """``ke`` without the arrivals of key changes that found no row."""
+    fired = resolve_moves(ke, checkpoint)
+    return (ke.join(fired.withColumnRenamed("fired", "__f"), "move", "left")
+            .where((F.col("kind") != "M") | F.coalesce(F.col("__f"), F.lit(False))))
+
+
+def row_versions(changes: DataFrame, checkpoint) -> DataFrame:
+    """Every image that replaying the log stores, with the time span in which it was valid (open while current)."""
+    ke = applied_events(key_events(changes), checkpoint)
+    order = Window.partitionBy("schema_name", "table_name", "key_values").orderBy("log_file", "log_pos")
+    exists = F.last(F.when(F.col("kind") != "U", F.col("kind").isin("I", "M")), ignorenulls=True).over(
+        order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    real = ke.withColumn("__exists", exists).where((F.col("kind") != "U") | F.col("__exists"))
+    return real.withColumn("valid_to", F.lead("executed_at").over(order)).where(F.col("kind").isin("I", "M", "U")).select(
+        "schema_name", "table_name", F.array_join("key_values", ",").alias("row_key"), F.col("image").alias("columns"),
+        "log_file", "log_pos", F.col("executed_at").alias("valid_from"), "valid_to")
+
+
 def replay(changes: DataFrame, checkpoint, snapshot: DataFrame | None = None) -> DataFrame:
     """Tables that result from applying the change log in (log_file, log_pos) order to empty tables.
 
-    One row per stored row: schema_name, table_name, row_key, columns, and the position of the last
-    change applied to it.  The final state of a key is its latest deciding event (insert or applied
+    One row per stored row: schema_name, table_name, row_key, columns, the position and time of the last
+    change applied to it, and key_values, the key's values as a list.  The final state of a key is its latest deciding event (insert or applied
     move-in = present; delete or move-out = absent) and the latest image set at or after it, found by
     one keyed aggregate.  ``snapshot`` (an earlier result) is the starting state instead of empty tables.
     """
     ke = key_events(changes)
     if snapshot is not None:
         ke = snapshot_events(snapshot).unionByName(ke)
-    fired = resolve_moves(ke, checkpoint)
-    ke = (ke.join(fired.withColumnRenamed("fired", "__f"), "move", "left")
-          .where((F.col("kind") != "M") | F.coalesce(F.col("__f"), F.lit(False))))
+    ke = applied_events(ke, checkpoint)
     pos = F.struct("log_file", "log_pos")
     deciding = F.col("kind").isin("I", "D", "O", "M")
     setting = F.col("kind").isin("I", "M", "U")
-    g = ke.groupBy("schema_name", "table_name", "row_key").agg(
+    g = ke.groupBy("schema_name", "table_name", "key_values").agg(
         F.max_by(F.struct("kind", "log_file", "log_pos"), F.when(deciding, pos)).alias("d"),
-        F.max_by(F.struct("image", "log_file", "log_pos"), F.when(setting, pos)).alias("v"))
+        F.max_by(F.struct("image", "log_file", "log_pos", "executed_at"), F.when(setting, pos)).alias("v"))
     return g.where(F.col("d.kind").isin("I", "M")).select(
-        "schema_name", "table_name", "row_key", F.col("v.image").alias("columns"),
-        F.col("v.log_file").alias("log_file"), F.col("v.log_pos").alias("log_pos"))
+        "schema_name", "table_name", F.array_join("key_values", ",").alias("row_key"), F.col("v.image").alias("columns"),
+        "v.log_file", "v.log_pos", "v.executed_at", "key_values")

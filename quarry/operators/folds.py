@@ -131,53 +131,93 @@ def automaton_alerts_split(df: DataFrame, key: str, order: str, event: str, tran
                            block: int = 1 << 16) -> DataFrame:
     """``automaton_alerts`` for keys that may hold a large share of rows.
 
-    A key's events are cut into blocks of ``block`` consecutive ``order`` values, and blocks are spread
-    over tasks independently.  Pass 1 summarises each block as the map start state -> end state (an
-    automaton has few states).  A window over the small (key, block) table composes the maps of earlier
-    blocks to find each block's true start state.  Pass 2 replays every block from that state and emits
-    its alerts.  Results equal the single-pass fold.
+    A key's events are cut into blocks of ``block`` consecutive ``order`` values, spread over the tasks.
+    ``_started_blocks`` finds the state each block starts in; then every block is replayed from there and
+    emits its alerts.  Results equal the single-pass fold.
     """
-    transitions = transitions or MACHINE_TRANSITIONS
-    keep = keep or []
-    states = sorted({s for s, _ in transitions} | {t for t in transitions.values() if t != terminal} | {initial})
-    sid = {s: i for i, s in enumerate(states)}
+    transitions, keep = transitions or MACHINE_TRANSITIONS, keep or []
+    started = _started_blocks(df, key, order, event, transitions, initial, terminal, keep, block)
+    fields = [df.schema[key]] + [df.schema[c] for c in keep]
+    schema = T.StructType(fields + [T.StructField("state", T.StringType()), T.StructField(event, df.schema[event].dataType)])
 
-    def run_block(start: str, events):
-        state = start
-        bad = []
-        for i, e in enumerate(events):
-            nxt = transitions.get((state, e))
-            if nxt is None:
-                bad.append((i, state))
-            else:
-                state = initial if nxt == terminal else nxt
-        return state, bad
+    def replay(k, pdf):
+        events, kept = pdf[event].tolist(), [pdf[c].tolist() for c in keep]
+        run = _run(pdf["__start"].iat[0], events, transitions, initial, terminal)
+        return [(k, *(c[i] for c in kept), before, events[i]) for i, (before, after) in enumerate(run) if after is None]
 
-    b = df.withColumn("__blk", F.floor(F.col(order) / block).cast("bigint"))
-    cols = list(dict.fromkeys([key, order, event, "__blk"] + keep))
-    b = b.select(*cols)
-    kt = df.schema[key].dataType
-    sum_schema = T.StructType([T.StructField(key, kt), T.StructField("__blk", T.LongType()),
-                               T.StructField("__map", T.ArrayType(T.IntegerType()))])
+    return _block_folds(started, key, order, replay, schema)
 
-    def summarise(k, pdf):
-        ev = pdf[event].tolist()
-        return [(k, int(pdf["__blk"].iat[0]), [sid[run_block(s, ev)[0]] for s in states])]
 
-    maps = _block_folds(b, key, order, summarise, sum_schema)
-    w = Window.partitionBy(key).orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = maps.withColumn("__prev", F.collect_list("__map").over(w)).select(
-        key, "__blk", F.aggregate("__prev", F.lit(sid[initial]), lambda st, m: F.element_at(m, st + 1)).alias("__start"))
-    fields = [T.StructField(key, kt)] + [T.StructField(c, df.schema[c].dataType) for c in keep]
-    out_schema = T.StructType(fields + [T.StructField("state", T.StringType()), T.StructField(event, df.schema[event].dataType)])
+def automaton_status_split(df: DataFrame, key: str, order: str, event: str, ts: str, transitions: dict = None,
+                           initial: str = "Initial", terminal: str = "Terminal", block: int = 1 << 16) -> DataFrame:
+    """Per key, where the automaton of ``automaton_alerts_split`` stands after the last event.
 
-    def replay(k, pdf):
-        ev = pdf[event].tolist()
-        _, bad = run_block(states[int(pdf["__start"].iat[0])], ev)
-        return [(k, *[pdf[c].iat[i] for c in keep], st, ev[i]) for i, st in bad]
+    Returns the key, state, state_since (``ts`` of the last event with a transition), events, completed_runs
+    (times ``terminal`` was reached) and invalid_events.
+    """
+    transitions = transitions or MACHINE_TRANSITIONS
+    started = _started_blocks(df, key, order, event, transitions, initial, terminal, [ts], block)
+    schema = T.StructType([df.schema[key], T.StructField("__blk", T.LongType()), T.StructField("state", T.StringType()),
+                           T.StructField("state_since", df.schema[ts].dataType), T.StructField("events", T.LongType()),
+                           T.StructField("completed_runs", T.LongType()), T.StructField("invalid_events", T.LongType())])
 
-    joined = b.join(starts, [key, "__blk"])
-    return _block_folds(joined, key, order, replay, out_schema)
+    def summarise(k, pdf):
+        start = pdf["__start"].iat[0]
+        run = list(_run(start, pdf[event].tolist(), transitions, initial, terminal))
+        good = [i for i, (_, after) in enumerate(run) if after is not None]
+        last = run[good[-1]][1] if good else start
+        return [(k, pdf["__blk"].iat[0], initial if last == terminal else last, pdf[ts].iat[good[-1]] if good else None,
+                 len(run), sum(run[i][1] == terminal for i in good), len(run) - len(good))]
+
+    changed = F.when(F.col("state_since").isNotNull(), F.col("__blk"))
+    return _block_folds(started, key, order, summarise, schema).groupBy(key).agg(
+        F.max_by("state", "__blk").alias("state"), F.max_by("state_since", changed).alias("state_since"),
+        *[F.sum(c).alias(c) for c in ("events", "completed_runs", "invalid_events")])
+
+
+def _run(state: str, events: list, transitions: dict, initial: str, terminal: str):
+    """(state before, state after) of each event; after an event without a transition, None, the state stays."""
+    for e in events:
+        after = transitions.get((state, e))
+        yield state, after
+        if after is not None:
+            state = initial if after == terminal else after
+
+
+def _started_blocks(df: DataFrame, key: str, order: str, event: str, transitions: dict, initial: str, terminal: str,
+                    keep: list[str], block: int) -> DataFrame:
+    """The events with their block and the state in which it starts.
+
+    Each block is first summed up as a map from start state to end state, as an automaton has few states.
+    One walk over a key's maps in order then carries its state from block to block.
+    """
+    states = sorted({s for s, _ in transitions} | {t for t in transitions.values() if t != terminal} | {initial})
+    blocks = df.select(*dict.fromkeys([key, order, event, *keep]), F.floor(F.col(order) / block).cast("bigint").alias("__blk"))
+    ends_schema = T.StructType([df.schema[key], T.StructField("__blk", T.LongType()), T.StructField("__ends", T.ArrayType(T.StringType()))])
+    start_schema = T.StructType([df.schema[key], T.StructField("__blk", T.LongType()), T.StructField("__start", T.StringType())])
+
+    def ends(k, pdf):
+        events, out = pdf[event].tolist(), []
+        for state in states:
+            for before, after in _run(state, events, transitions, initial, terminal):
+                state = before if after is None else initial if after == terminal else after
+            out.append(state)
+        return [(k, pdf["__blk"].iat[0], out)]
+
+    def carry(batches):
+        current, state = None, initial
+        for pdf in batches:
+            starts = []
+            for k, own in zip(pdf[key].tolist(), pdf["__ends"]):
+                if k != current:
+                    current, state = k, initial
+                starts.append(state)
+                state = own[states.index(state)]
+            yield pdf[[key, "__blk"]].assign(__start=starts)
+
+    maps = _block_folds(blocks, key, order, ends, ends_schema)
+    starts = maps.repartition(key).sortWithinPartitions(key, "__blk").mapInPandas(carry, start_schema)
+    return blocks.join(starts, [key, "__blk"])
 
 
 def _block_folds(b: DataFrame, key: str, order: str, fold, schema) -> DataFrame:

@@ -133,11 +133,12 @@ def connected_components(vertices: DataFrame, edges: DataFrame, cut) -> DataFram
             .select("id", F.coalesce("a", "id").alias("component")))
 
 
-def bfs_hops(edges: DataFrame, source: int, cut) -> DataFrame:
-    """Fewest directed hops from ``source`` to every reachable vertex, level by level.  Returns (id, hops)."""
+def bfs_hops(edges: DataFrame, sources: DataFrame, cut) -> DataFrame:
+    """Fewest directed hops from any of ``sources`` (id) to every reachable vertex, level by level.
+
+    Returns (id, hops), with 0 for the sources themselves."""
     e = cut(edges.select("src", "dst").distinct().repartition("src"))
-    spark = edges.sparkSession
-    dist = cut(spark.createDataFrame([(source, 0)], "id long, hops long"))
+    dist = cut(sources.select("id", F.lit(0).cast("bigint").alias("hops")).distinct())
     frontier = dist
     level = 0
     while True:

@@ -42,4 +42,9 @@ def cdc_entity_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cdc_replay_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that replaying the whole change log in order produces, starting from empty tables."""
-    return cdc.replay(Tables(spark, data_dir).row_changes, cut_lineage)
+    return cdc.replay(Tables(spark, data_dir).row_changes, cut_lineage).drop("executed_at", "key_values")
+
+
+def cdc_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every database row with the time span in which it was valid."""
+    return cdc.row_versions(Tables(spark, data_dir).row_changes, cut_lineage)

@@ -5,7 +5,7 @@ view_id, so every later count can be a plain, map-side-combinable count."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.operators import sampling as smp
@@ -191,6 +191,47 @@ FROM (SELECT DISTINCT view_id, ts, user_id, url FROM page_views) v JOIN web_rank
 """
 
 
+def successive_views(views: DataFrame, gap_seconds: int = 30) -> DataFrame:
+    """(url, next_url) of every view that its user follows by another within ``gap_seconds``.
+
+    Users are cut into hours, which run on separate tasks.  The views in the first seconds of an hour also
+    stand at the end of the hour before, where only they can follow a view.
+    """
+    hour, at = 3_600_000_000, F.unix_micros("ts")
+    block = F.floor(at / hour)
+    early = (at % hour) <= gap_seconds * 1_000_000
+    places = F.when(early, F.array(block, block - 1)).otherwise(F.array(block))
+    placed = views.where("user_id IS NOT NULL").select("user_id", "ts", "view_id", "url", block.alias("own"), F.explode(places).alias("block"))
+    order = Window.partitionBy("user_id", "block").orderBy("ts", "view_id")
+    return (placed.withColumn("next", F.lead(F.struct("ts", "url")).over(order))
+            .where((F.col("own") == F.col("block")) & (F.unix_micros("next.ts") - at <= gap_seconds * 1_000_000))
+            .select("url", F.col("next.url").alias("next_url")))
+
+
+def link_click_through(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often visitors follow each link of the site, and its share of the moves away from the source page."""
+    t = Tables(spark, data_dir)
+    moves = successive_views(_views(spark, data_dir, "view_id", "ts", "user_id", "url")).groupBy("url", "next_url").agg(F.count(F.lit(1)).alias("clicks"))
+    leaving = moves.groupBy("url").agg(F.sum("clicks").alias("moves")).withColumnRenamed("url", "src_url")
+    source = t.web_docs.select(F.col("page_id").alias("src_page"), F.col("url").alias("src_url"))
+    target = t.web_docs.select(F.col("page_id").alias("dst_page"), F.col("url").alias("dst_url"))
+    links = t.page_links.distinct().join(source, "src_page").join(target, "dst_page")
+    followed = links.join(moves.select(F.col("url").alias("src_url"), F.col("next_url").alias("dst_url"), "clicks"), ["src_url", "dst_url"], "left")
+    clicks = F.coalesce("clicks", F.lit(0))
+    return followed.join(leaving, "src_url", "left").select("src_page", "dst_page", clicks.alias("clicks"), (clicks / F.col("moves")).alias("share"))
+
+
+LINK_CLICK_THROUGH_SQL = """
+WITH v AS (SELECT DISTINCT view_id, ts, user_id, url FROM page_views WHERE user_id IS NOT NULL),
+n AS (SELECT url, ts, lead(url) OVER w AS next_url, lead(ts) OVER w AS next_ts FROM v WINDOW w AS (PARTITION BY user_id ORDER BY ts, view_id)),
+m AS (SELECT url, next_url FROM n WHERE epoch_us(next_ts) - epoch_us(ts) <= 30000000),
+c AS (SELECT url, next_url, count(*) AS k FROM m GROUP BY 1, 2), a AS (SELECT url, count(*) AS k FROM m GROUP BY 1)
+SELECT l.src_page, l.dst_page, coalesce(c.k, 0) AS clicks, coalesce(c.k, 0) / a.k AS share
+FROM (SELECT DISTINCT * FROM page_links) l JOIN web_docs s ON s.page_id = l.src_page JOIN web_docs d ON d.page_id = l.dst_page
+LEFT JOIN c ON c.url = s.url AND c.next_url = d.url LEFT JOIN a ON a.url = s.url
+"""
+
+
 def stratified_view_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exactly ceil(f * n) views per status: 1 % of 200s, 10 % of 301s, half the 404s, all 500s."""
     v = _views(spark, data_dir, "view_id", "status", "ts", "url")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quarry.functions.binary import EVENT_TYPES, decode_machine_event
 from quarry.functions.distributions import chi2_sf
 from quarry.operators import folds
+from quarry.session import stored_by
 from quarry.sources.tables import Tables
 
 
@@ -18,16 +19,19 @@ def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
         "kafka_partition", "kafka_offset", "ts", "payload", "__d.*")
 
 
-def machine_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid records decoded into address, dotted address text and event type."""
-    return decoded_events(spark, data_dir).where("valid").select(
-        "kafka_partition", "kafka_offset", "ts", "address", "address_text", "event_type")
+def _valid(decoded: DataFrame) -> DataFrame:
+    return decoded.where("valid").select("kafka_partition", "kafka_offset", "ts", "address", "address_text", "event_type")
+
+
+def split_events(decoded: DataFrame) -> DataFrame:
+    """The decoded records, written with the invalid ones and their payloads in a folder of their own: those
+    whose payload is not 8 bytes or names no known type."""
+    return stored_by(decoded, "valid", "machine-events")
 
 
-def machine_event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records whose payload is not 8 bytes or names no known type, with their payload."""
-    return decoded_events(spark, data_dir).where(~F.col("valid")).select(
-        "kafka_partition", "kafka_offset", "ts", "payload")
+def machine_event_decode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid records decoded into address, dotted address text and event type; the others are quarantined."""
+    return _valid(split_events(decoded_events(spark, data_dir)))
 
 
 MACHINE_EVENT_DECODE_SQL = """
@@ -49,15 +53,23 @@ FROM p WHERE ord BETWEEN 0 AND 6
 def state_machine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every invalid transition of the per-address automaton, in offset order per address.  A busy
     address is cut into offset blocks that run on separate tasks (see ``automaton_alerts_split``)."""
-    d = machine_event_decode(spark, data_dir)
+    d = _valid(decoded_events(spark, data_dir))
     return folds.automaton_alerts_split(d, "address", "kafka_offset", "event_type",
                                         keep=["kafka_partition", "kafka_offset"]).select(
         "address", "kafka_partition", "kafka_offset", "state", "event_type")
 
 
+def machine_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each machine's state after its last event: since when, events, completed runs and invalid events."""
+    d = _valid(decoded_events(spark, data_dir))
+    status = folds.automaton_status_split(d, "address", "kafka_offset", "event_type", "ts")
+    names = d.groupBy("address").agg(F.first("address_text").alias("address_text"))
+    return status.join(names, "address").select("address", "address_text", "state", "state_since", "events", "completed_runs", "invalid_events")
+
+
 def event_type_uniformity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Chi-square goodness of fit of the seven event type counts against a uniform distribution."""
-    d = machine_event_decode(spark, data_dir)
+    d = _valid(decoded_events(spark, data_dir))
     counts = d.groupBy("event_type").agg(F.count(F.lit(1)).alias("c"))
     types = spark.createDataFrame([(t,) for t in EVENT_TYPES], "event_type string")
     full = types.join(counts, "event_type", "left").select(F.coalesce("c", F.lit(0)).alias("c"))

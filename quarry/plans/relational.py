@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import relational as rel
+from quarry.sources.files import stored_as_text
 from quarry.sources.tables import Tables
 
 
 def shipping_priority(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue per unshipped AUTOMOBILE order placed before 1995-03-12 (TPC-H Q3 shape)."""
+    """Revenue per unshipped AUTOMOBILE order placed before 1995-03-12 (TPC-H Q3 shape), written as text lines."""
     t = Tables(spark, data_dir)
-    return rel.shipping_priority(t.customer, t.orders, t.lineitem, "AUTOMOBILE", "1995-03-12")
+    return stored_as_text(rel.shipping_priority(t.customer, t.orders, t.lineitem, "AUTOMOBILE", "1995-03-12"), "shipping-priority")
 
 
 SHIPPING_PRIORITY_SQL = """
@@ -24,9 +26,10 @@ GROUP BY l_orderkey, o_orderdate, o_orderpriority
 
 
 def returned_items_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Revenue lost to returned lines per customer for orders after 1990 (TPC-H Q10 shape)."""
+    """Revenue lost to returned lines per customer for orders after 1990 (TPC-H Q10 shape), written as
+    text lines."""
     t = Tables(spark, data_dir)
-    return rel.returned_items(t.customer, t.orders, t.lineitem, t.nation, 1990)
+    return stored_as_text(rel.returned_items(t.customer, t.orders, t.lineitem, t.nation, 1990), "returned-items")
 
 
 RETURNED_ITEMS_REVENUE_SQL = """
@@ -39,9 +42,11 @@ GROUP BY c_custkey, c_name, c_acctbal, n_name
 
 
 def unvisited_pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pages with ' editors ' and ' oscillations ', rank above 40 and no visit in 2007."""
+    """Pages with ' editors ' and ' oscillations ', rank above 40 and no visit in 2007, written as
+    text lines."""
     t = Tables(spark, data_dir)
-    return rel.unvisited_pages(t.web_docs, t.web_ranks, t.web_visits, (" editors ", " oscillations "), 40, 2007)
+    return stored_as_text(rel.unvisited_pages(t.web_docs, t.web_ranks, t.web_visits, (" editors ", " oscillations "), 40, 2007),
+                          "unvisited-pages")
 
 
 UNVISITED_PAGES_SQL = """
@@ -53,6 +58,23 @@ WHERE contains(d.contents, ' editors ') AND contains(d.contents, ' oscillations
 """
 
 
+def supplier_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue of all sold lines per nation of their supplier.  Lines are summed per supplier before the joins, so
+    a busy supplier or nation never gathers its lines in one task."""
+    t = Tables(spark, data_dir)
+    sold = (t.lineitem.where("l_extendedprice IS NOT NULL AND l_discount IS NOT NULL").groupBy("l_suppkey")
+            .agg(F.sum(F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("revenue")))
+    return (sold.join(t.supplier, F.col("l_suppkey") == F.col("s_suppkey")).join(t.nation, F.col("s_nationkey") == F.col("n_nationkey"))
+            .groupBy("n_nationkey", "n_name").agg(F.sum("revenue").alias("revenue")))
+
+
+SUPPLIER_REVENUE_SQL = """
+SELECT n_nationkey, n_name, sum(l_extendedprice * (1 - l_discount)) AS revenue
+FROM lineitem JOIN supplier ON l_suppkey = s_suppkey JOIN nation ON s_nationkey = n_nationkey
+WHERE l_extendedprice IS NOT NULL AND l_discount IS NOT NULL GROUP BY n_nationkey, n_name
+"""
+
+
 def ticks_asof(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each salary tick with the latest grade tick of the same person at or before it."""
     ticks = Tables(spark, data_dir).person_ticks
@@ -75,8 +97,6 @@ LEFT JOIN LATERAL (SELECT value, tick_ts FROM person_ticks g
 def fibonacci_steps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per part with p_size >= 1: steps of (a, b) -> (b, a + b) from (p_size, p_partkey mod 49 + 1)
     until either value reaches 100 (at least one step), with the final pair."""
-    from pyspark.sql import functions as F
-
     from quarry.operators.folds import iterate_pairs
     p = Tables(spark, data_dir).part.where(F.col("p_size") >= 1)
     a = F.col("p_size").cast("bigint")

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
 from quarry.operators import aggregates as agg
+from quarry.session import scratch_path, stored_by
+from quarry.sources.files import stored_as_text
 from quarry.sources.tables import Tables, spread
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Occurrences of each lower-cased ASCII word over all document texts."""
-    return agg.token_counts(spread(Tables(spark, data_dir).documents.select("text")), tx.word_tokens("text"))
+    """Occurrences of each lower-cased ASCII word over all document texts, written as text lines."""
+    texts = spread(Tables(spark, data_dir).documents.select("text"))
+    return stored_as_text(agg.token_counts(texts, tx.word_tokens("text")), "word-count")
 
 
 WORD_COUNT_SQL = """
@@ -37,12 +40,13 @@ ORDER BY count DESC, word LIMIT 10
 
 
 def numeric_token_routing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whitespace tokens routed to a 'num' or 'str' branch, counted per branch and token."""
+    """Whitespace tokens routed to a 'num' or 'str' branch, counted per branch and token;
+    each branch is written to its own folder."""
     tokens = spread(Tables(spark, data_dir).documents.select("text")).select(F.explode(tx.whitespace_tokens("text")).alias("token"))
     num = tx.is_digits("token")
     routed = tokens.select(F.when(num, "num").otherwise("str").alias("branch"), "token",
                            F.when(num, F.col("token").try_cast("bigint")).alias("value"))
-    return routed.groupBy("branch", "token", "value").agg(F.count(F.lit(1)).alias("count"))
+    return stored_by(routed.groupBy("branch", "token", "value").agg(F.count(F.lit(1)).alias("count")), "branch", "routed-tokens")
 
 
 NUMERIC_TOKEN_ROUTING_SQL = """
@@ -75,8 +79,15 @@ FROM p GROUP BY 1, 2, 3
 
 
 def empty_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty (NULL or blank) field count per column of the visit records."""
-    return agg.empty_field_counts(Tables(spark, data_dir).web_visits)
+    """Empty (NULL or blank) field count per column of the visit records, whose complete rows are written."""
+    return write_complete_rows(Tables(spark, data_dir).web_visits, scratch_path(spark, "complete-visits"))
+
+
+def write_complete_rows(df: DataFrame, path: str) -> DataFrame:
+    """Write the rows without an empty field to ``path`` and return (column, empty_count), counted in the same pass."""
+    complete, seen, columns = agg.drop_incomplete(df)
+    complete.write.parquet(path)
+    return df.sparkSession.createDataFrame([(c, seen.get[c]) for c in columns], "column string, empty_count bigint")
 
 
 EMPTY_FIELD_AUDIT_SQL = r"""

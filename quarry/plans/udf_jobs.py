@@ -21,11 +21,10 @@ from quarry.functions.text import ASCII_WHITESPACE
 from quarry.sources.tables import Tables
 
 
-def _buckets(spark: SparkSession, key: str):
-    """Hash bucket of ``key`` with one bucket per shuffle partition: a grouped map then handles many
-    keys per Python call (and a bucket is as large as a shuffle partition, which is sized to fit)."""
-    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(n))
+def _range_of(key: str, keys: int = 4096):
+    """Number of the range of ``keys`` successive key values: a grouped map then handles many keys per Python
+    call, and a group stays as small however long the table grows."""
+    return F.floor(F.col(key) / keys)
 
 
 @udtf(returnType="position: int, word: string")
@@ -81,9 +80,9 @@ def taxed(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]
 
 
 @F.pandas_udf(T.DoubleType())
-def mean_of(v: pd.Series) -> float:
-    """Grouped-aggregate function: the mean of a group's values."""
-    return float(v.mean()) if len(v.dropna()) else float("nan")
+def sum_of(v: pd.Series) -> float:
+    """Grouped-aggregate function: the sum of a group's values."""
+    return float(v.sum())
 
 
 @F.pandas_udf(T.LongType())
@@ -94,12 +93,12 @@ def size_of(v: pd.Series) -> int:
 
 def flag_charge_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean discounted and taxed charge per return flag and line status, computed with Arrow column
-    functions and a grouped-aggregate function."""
+    functions and grouped-aggregate functions.  These see the lines of one range of orders at a time."""
     li = Tables(spark, data_dir).lineitem.na.drop(subset=["l_extendedprice", "l_discount", "l_tax", "l_returnflag", "l_linestatus"])
-    charged = li.select("l_returnflag", "l_linestatus",
+    charged = li.select("l_returnflag", "l_linestatus", _range_of("l_orderkey").alias("b"),
                         taxed(discounted("l_extendedprice", "l_discount"), F.col("l_tax")).alias("charge"))
-    return charged.groupBy("l_returnflag", "l_linestatus").agg(mean_of("charge").alias("mean_charge"),
-                                                               size_of("charge").alias("lines"))
+    parts = charged.groupBy("l_returnflag", "l_linestatus", "b").agg(sum_of("charge").alias("charge"), size_of("charge").alias("lines"))
+    return parts.groupBy("l_returnflag", "l_linestatus").agg((F.sum("charge") / F.sum("lines")).alias("mean_charge"), F.sum("lines").alias("lines"))
 
 
 FLAG_CHARGE_MEANS_SQL = """
@@ -146,7 +145,7 @@ def order_line_price_deviation(spark: SparkSession, data_dir: str) -> DataFrame:
         mean = pdf.groupby("l_orderkey", dropna=False)["l_extendedprice"].transform("mean")
         return pdf.drop(columns=["b"]).assign(deviation=pdf["l_extendedprice"] - mean)
 
-    return li.withColumn("b", _buckets(spark, "l_orderkey")).groupBy("b").applyInPandas(
+    return li.withColumn("b", _range_of("l_orderkey")).groupBy("b").applyInPandas(
         centre, "l_orderkey long, l_linenumber int, l_extendedprice double, deviation double")
 
 
@@ -160,8 +159,8 @@ def order_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per order with lines: the order's total price against the sum of its lines' extended prices,
     through a co-grouped map of orders and lines."""
     t = Tables(spark, data_dir)
-    o = t.orders.select("o_orderkey", "o_totalprice").withColumn("b", _buckets(spark, "o_orderkey"))
-    li = t.lineitem.select(F.col("l_orderkey").alias("o_orderkey"), "l_extendedprice").withColumn("b", _buckets(spark, "o_orderkey"))
+    o = t.orders.select("o_orderkey", "o_totalprice").withColumn("b", _range_of("o_orderkey"))
+    li = t.lineitem.select(F.col("l_orderkey").alias("o_orderkey"), "l_extendedprice").withColumn("b", _range_of("o_orderkey"))
     cols = ["o_orderkey", "o_totalprice", "lines", "line_total"]
 
     def gap(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:

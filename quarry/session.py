@@ -88,3 +88,10 @@ def stored(df, purpose: str):
     path = scratch_path(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def stored_by(df, column: str, purpose: str):
+    """``stored`` with one folder per value of ``column``, so each value's rows are an output of their own."""
+    path = scratch_path(df.sparkSession, purpose)
+    df.write.partitionBy(column).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path).select(df.columns)

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import scratch_path
+
 # The Avro source's class name; the short name needs the external module registered.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 NULL_MARK = "\\N"
@@ -69,6 +71,13 @@ def read_text_lines(spark: SparkSession, path: str, schema: T.StructType, sep: s
     return from_text_lines(spark.read.text(path), "value", schema, sep)
 
 
+def stored_as_text(df: DataFrame, purpose: str, sep: str = "|") -> DataFrame:
+    """Write ``df`` as text lines in a new folder below the checkpoint root and return a DataFrame reading them."""
+    path = scratch_path(df.sparkSession, purpose)
+    write_text_lines(df, path, sep)
+    return read_text_lines(df.sparkSession, path, df.schema, sep)
+
+
 def write_sequence_file(df: DataFrame, path: str, sep: str = "|") -> None:
     """Hadoop SequenceFile of (row number, escaped text line).  Sequence files have no DataFrame
     writer, so the (number, line) pairs cross to the RDD writer; numbering stays distributed."""

@@ -70,3 +70,34 @@ def test_replay_key_change_chain(spark):
     df = spark.createDataFrame([(r[0], r[1], datetime.datetime(2026, 3, 1), *r[3:]) for r in rows], schema)
     got = sorted((r.row_key, r.columns["v"], r.log_pos) for r in replay(df, cut_lineage).collect())
     assert got == [("1", "f", 6)]
+
+
+def test_keys_with_nulls_stay_apart(spark):
+    import datetime
+
+    from quarry.operators.cdc import replay
+    from quarry.session import cut_lineage
+    schema = spark.read.parquet(f"{sf_dir()}/row_changes.parquet").schema
+
+    def img(a, b):
+        return [{"name": "a", "value": a, "is_key": True, "updated": True}, {"name": "b", "value": b, "is_key": True, "updated": True}]
+    rows = [("f", i, datetime.datetime(2026, 3, 1), "s", "t", "ROWDATA", "INSERT", [], img(*k)) for i, k in enumerate([(None, "x"), ("x", None)])]
+    assert replay(spark.createDataFrame(rows, schema), cut_lineage).count() == 2
+
+
+def test_row_history_brute_force(spark, duck):
+    current, want = {}, {}
+    for lf, lp, at, sch, tbl, _, et, before, after in _rows(duck):
+        old, new = (sch, tbl, _key(before or [])), (sch, tbl, _key(after or []))
+        if et != "INSERT":
+            if old not in current:
+                continue
+            want[current.pop(old)][1] = at
+        if et != "DELETE":
+            if new in current:
+                want[current[new]][1] = at
+            current[new] = (lf, lp)
+            want[lf, lp] = [at, None, new[2], tuple(sorted((c["name"], c["value"]) for c in after))]
+    got = {(r.log_file, r.log_pos): [r.valid_from, r.valid_to, r.row_key, tuple(sorted(r.columns.items()))]
+           for r in C.cdc_row_history(spark, sf_dir()).collect()}
+    assert got == want

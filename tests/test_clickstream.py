@@ -18,6 +18,7 @@ CASES = [
     (C.numbered_page_views, C.NUMBERED_PAGE_VIEWS_SQL),
     (C.event_window_stats, C.EVENT_WINDOW_STATS_SQL),
     (C.page_view_enrich, C.PAGE_VIEW_ENRICH_SQL),
+    (C.link_click_through, C.LINK_CLICK_THROUGH_SQL),
 ]
 
 
@@ -59,3 +60,13 @@ def test_split_sessions_equal_single_window(spark):
         two = W.sessionize_split(v, ["user_id"], "ts", gap, order="view_id", block_seconds=block).groupBy(
             "user_id", "session_start_us").agg(F.min("ts").alias("s"), F.max("__end_us").alias("e"), F.count(F.lit(1)).alias("n")).drop("session_start_us")
         assert sorted(map(tuple, two.collect())) == want
+
+
+def test_successive_views_cross_the_hour(spark):
+    import datetime
+    start = datetime.datetime(2026, 3, 1, 0, 59, 40)
+    # Seconds after the start, user and url of made-up views; the hour ends after 20 seconds.
+    views = [(0, 1, "a"), (19, 1, "b"), (20, 1, "c"), (49, 1, "d"), (80, 1, "e"), (80, 1, "f"), (25, 2, "x"), (55, 2, "y"), (60, None, "z")]
+    rows = [(i, start + datetime.timedelta(seconds=s), u, url) for i, (s, u, url) in enumerate(views)]
+    df = spark.createDataFrame(rows, "view_id long, ts timestamp, user_id long, url string")
+    assert sorted(map(tuple, C.successive_views(df).collect())) == [("a", "b"), ("b", "c"), ("c", "d"), ("e", "f"), ("x", "y")]

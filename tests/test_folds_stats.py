@@ -66,6 +66,35 @@ def test_state_machine_alerts_brute_force(spark, duck):
     assert len(want) > 0
 
 
+def test_fleet_status_brute_force(spark):
+    events = M.machine_event_decode(spark, sf_dir()).toPandas()
+    want = {}
+    for addr, g in events.groupby("address"):
+        state, since, runs, bad = "Initial", None, 0, 0
+        for r in g.sort_values("kafka_offset").itertuples():
+            after = folds.MACHINE_TRANSITIONS.get((state, r.event_type))
+            if after is None:
+                bad += 1
+                continue
+            state, since, runs = ("Initial", r.ts, runs + 1) if after == "Terminal" else (after, r.ts, runs)
+        want[addr] = (state, since, len(g), runs, bad)
+    decoded = M.decoded_events(spark, sf_dir()).where("valid")
+    for block in (7, 1 << 16):
+        rows = folds.automaton_status_split(decoded, "address", "kafka_offset", "event_type", "ts", block=block).collect()
+        assert {r.address: (r.state, r.state_since, r.events, r.completed_runs, r.invalid_events) for r in rows} == want
+    assert M.machine_fleet_status(spark, sf_dir()).count() == len(want)
+
+
+def test_invalid_machine_events_are_written_apart(spark):
+    import datetime
+    at = datetime.datetime(2026, 3, 1)
+    rows = [(0, 0, at, b"\x01\x00\x00\x7f\x00\x00\x00\x00"), (0, 1, at, b"short"), (0, 2, at, b"\x00" * 4 + b"\xff" * 4)]
+    raw = spark.createDataFrame(rows, "kafka_partition int, kafka_offset long, ts timestamp, payload binary")
+    decoded = raw.withColumn("d", M.decode_machine_event(F.col("payload"))).select("*", "d.*").drop("d")
+    bad = M.split_events(decoded).where("NOT valid").collect()
+    assert sorted((r.kafka_offset, bytes(r.payload)) for r in bad) == [(1, rows[1][3]), (2, rows[2][3])]
+
+
 def test_machine_event_round_trip(spark):
     from quarry.functions.binary import encode_machine_event
     d = M.decoded_events(spark, sf_dir()).where("valid")

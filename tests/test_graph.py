@@ -13,6 +13,8 @@ CASES = [
     (G.triangle_counts, G.TRIANGLE_COUNTS_SQL),
     (G.transitive_closure, G.TRANSITIVE_CLOSURE_SQL),
     (G.shortest_hops, G.SHORTEST_HOPS_SQL),
+    (G.click_depth_traffic, G.CLICK_DEPTH_TRAFFIC_SQL),
+    (G.ranked_pages_with_neighbours, G.RANKED_PAGES_WITH_NEIGHBOURS_SQL),
     (G.degree_histogram, G.DEGREE_HISTOGRAM_SQL),
     (G.ranked_subgraph, G.RANKED_SUBGRAPH_SQL),
     (G.higher_ranked_inlinks, G.HIGHER_RANKED_INLINKS_SQL),

@@ -9,6 +9,7 @@ CASES = [
     (R.shipping_priority, R.SHIPPING_PRIORITY_SQL),
     (R.returned_items_revenue, R.RETURNED_ITEMS_REVENUE_SQL),
     (R.unvisited_pages, R.UNVISITED_PAGES_SQL),
+    (R.supplier_revenue, R.SUPPLIER_REVENUE_SQL),
     (R.ticks_asof, R.TICKS_ASOF_SQL),
     (X.word_count, X.WORD_COUNT_SQL),
     (X.top_words, X.TOP_WORDS_SQL),
@@ -44,3 +45,16 @@ def test_spread_only_widens_narrow_inputs(spark):
     assert spread(narrow).rdd.getNumPartitions() == cores
     wide = spark.range(1000).repartition(cores * 2)
     assert spread(wide) is wide
+
+
+def test_complete_rows_are_written(spark, tmp_dir):
+    rows = spark.createDataFrame([("a", 1), (" ", 2), (None, 3), ("b", None), ("a", 1)], "name string, n int")
+    counts = X.write_complete_rows(rows, f"{tmp_dir}/rows")
+    assert {r[0]: r[1] for r in counts.collect()} == {"name": 2, "n": 1}
+    assert sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/rows").collect())) == [("a", 1), ("a", 1)]
+
+
+def test_text_lines_keep_every_value(spark):
+    from quarry.sources.files import stored_as_text
+    rows = spark.createDataFrame([("a|b", 0.1, None), ("\\N", 1e300, 2), (None, None, 3), ("x\ny", -0.0, 4), ("", 1 / 3, 5)], "s string, d double, n int")
+    assert sorted(map(str, stored_as_text(rows, "text-lines").collect())) == sorted(map(str, rows.collect()))

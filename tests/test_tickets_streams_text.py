@@ -8,6 +8,7 @@ from tests.conftest import sf_dir
 CASES = [
     (TK.windowed_ticket_word_count, TK.WINDOWED_TICKET_WORD_COUNT_SQL),
     (TK.long_token_side_output, TK.LONG_TOKEN_SIDE_OUTPUT_SQL),
+    (TK.ticket_service_report, TK.TICKET_SERVICE_REPORT_SQL),
     (TK.running_ticket_word_count, TK.RUNNING_TICKET_WORD_COUNT_SQL),
     (TK.seeded_word_totals, TK.SEEDED_WORD_TOTALS_SQL),
     (TK.lexicon_top_words, TK.LEXICON_TOP_WORDS_SQL),
@@ -47,3 +48,30 @@ def test_digits_end_at_the_text_end(spark):
     from quarry.functions.text import is_digits
     rows = spark.createDataFrame([("12",), ("",), ("12\u0085",), ("12\u2028",), ("12\n",), ("1a",)], "token string")
     assert [r[0] for r in rows.select(is_digits("token")).collect()] == [True, True, False, False, False, False]
+
+
+def _messages(spark, *values):
+    import datetime
+    return spark.createDataFrame([(0, i, datetime.datetime(2026, 3, 1), v) for i, v in enumerate(values)],
+                                 "kafka_partition int, kafka_offset long, ts timestamp, value string")
+
+
+def test_ticket_fields_of_another_type_are_null(spark):
+    # Messages made up for this test.
+    got = TK.parse_tickets(_messages(spark, '{"vccId": 5, "participants": [1, 2], "nodeForm": {"a": 1}, "totalSecs": "7", "ticketNo": " t "}',
+                                     '{"vccId": "5", "participants": ["x", null], "nodeForm": {"a": "1", "b": null}, "totalSecs": 7}'))
+    rows = [tuple(r) for r in got.orderBy("kafka_offset").select("vcc_id", "participants", "node_form", "total_secs", "ticket_no").collect()]
+    assert rows == [(None, None, None, None, " t "), ("5", ["x", None], {"a": "1", "b": None}, 7, None)]
+
+
+def test_bad_messages_are_not_one_object(spark):
+    values = ["", None, "5", "[]", "null", '{"a": 1', '{"a": 1} x', '{"a": 1}, {"b": 1}', '{"a": 1}]', "{}", ' {"a": 1} ']
+    bad = {r.kafka_offset for r in TK.bad_messages(_messages(spark, *values)).collect()}
+    assert bad == set(range(9))
+    assert {r.kafka_offset for r in TK.parse_tickets(_messages(spark, *values)).collect()} == {9, 10}
+
+
+def test_long_tokens_are_written_apart(spark):
+    split = TK.split_long_tokens(_messages(spark, '{"description": "Short lengthy words lengthy"}'))
+    assert sorted(r.token for r in split.where("rejected").collect()) == ["lengthy", "lengthy"]
+    assert sorted(r.token for r in split.where("NOT rejected").collect()) == ["short", "words"]
