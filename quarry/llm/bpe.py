@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import WordIds, byte_bpe, default_tokenizer, encode_text, encode_words, read_vocabulary
+from quarry.session import stored
 
 LEXICON_WORDS = 60_000
 _ROWS = 500
@@ -95,7 +96,14 @@ class Lexicon:
 def frequent_words(documents: DataFrame, text: str = "text", words: int = LEXICON_WORDS) -> list[str]:
     """The most frequent words of all documents, each with the space before it."""
     counted = documents.select(F.explode(F.split(text, " ")).alias("word")).groupBy("word").count()
-    return [f" {r['word']}" for r in counted.orderBy(F.desc("count"), "word").limit(words).collect()]
+    counted = stored(counted.withColumn("level", F.floor(8 * F.log2("count"))), "word-counts")
+    least, above = 0, 0
+    for level, n in counted.groupBy("level").count().orderBy(F.desc("level")).collect():  # a few hundred levels at most
+        least, above = level, above + n
+        if above >= words:
+            break
+    frequent = counted.where(F.col("level") >= least)  # little more than asked for, so partitions send few words in vain
+    return [f" {r['word']}" for r in frequent.orderBy(F.desc("count"), "word").limit(words).collect()]
 
 
 def train_lexicon(documents: DataFrame, text: str = "text", tokenizer: str | None = None, words: int = LEXICON_WORDS) -> bytes:

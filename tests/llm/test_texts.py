@@ -186,3 +186,11 @@ def test_quality_on_held_out_documents(labelled):
     documents, labels = labelled
     scored = quality.score_quality(documents, quality.train_quality(documents, labels)).join(labels.where("quality is not null"), "doc_id").where("doc_id < 900").collect()
     assert np.mean([(r.quality >= 0.3) == bool(labels_row) for r, labels_row in zip(scored, [r[-2] for r in scored], strict=True)]) > 0.98
+
+
+def test_frequent_words_come_by_count_then_name(spark):
+    from quarry.llm.bpe import frequent_words
+    docs = spark.createDataFrame([("d d d c c b b a",), ("d c  b e",), (None,), ("",)], "text string")
+    assert frequent_words(docs, words=3) == [" d", " b", " c"]
+    assert frequent_words(docs.where("text IS NULL")) == []
+    assert len(frequent_words(docs)) == 6
