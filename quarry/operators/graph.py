@@ -1,7 +1,6 @@
 """Graph algorithms over edge tables (src, dst) as DataFrame joins in a driver-side loop.
 
-Every round is a join of the current per-vertex state with the (cached, src-partitioned) edge table
-and a keyed aggregate; state is materialised through ``cut`` (a lineage cut in shared storage) each
+Every round is a join of the current per-vertex state with the edge table (cached by source) and a keyed aggregate; state is materialised through ``cut`` (a lineage cut in shared storage) each
 round, so plans stay the same size and lost executors recompute at most one round.  Frontier loops
 (components, reachability, closure, delta ranks) only move the vertices that changed last round.
 """
@@ -21,6 +20,14 @@ def multi_edges(edges: DataFrame) -> DataFrame:
     return m.join(deg, "src")
 
 
+def held_by_source(edges: DataFrame, cut) -> DataFrame:
+    """``edges`` materialised, then cached in as many hash partitions of ``src`` as a join uses, so that
+    rounds joining them on ``src`` only move their own rows.  A lost part is read back from storage; the
+    caller unpersists it."""
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut(edges).repartition(parts, "src").persist()
+
+
 def undirected_simple(edges: DataFrame) -> DataFrame:
     """Distinct undirected edges (a < b), self links dropped."""
     return (edges.where(F.col("src") != F.col("dst"))
@@ -35,7 +42,7 @@ def pagerank_dropout(vertices: DataFrame, edges: DataFrame, n: int, cut, damping
     stop after ``max_iter`` rounds or after the first round in which no page ranked in both rounds
     moved by more than ``eps``.  Returns (id, rank).
     """
-    e = cut(multi_edges(edges).repartition("src"))
+    e = held_by_source(multi_edges(edges), cut)
     ranks = cut(vertices.select(F.col("id"), F.lit(1.0 / n).alias("rank")))
     for _ in range(max_iter):
         contrib = (e.join(ranks, e.src == ranks.id)
@@ -46,18 +53,20 @@ def pagerank_dropout(vertices: DataFrame, edges: DataFrame, n: int, cut, damping
         ranks = new
         if moved is None or moved <= eps:
             break
+    e.unpersist()
     return ranks
 
 
 def pagerank_sources(edges: DataFrame, cut, iters: int = 10, damping: float = DAMPING) -> DataFrame:
     """Unnormalised PageRank over distinct edges: linking pages start at 1.0; each round
     r'(v) = (1 - d) + d * sum(r(u) / outdeg(u)) over pages that receive.  Returns (id, rank)."""
-    e = cut(multi_edges(edges.select("src", "dst").distinct()).repartition("src"))
+    e = held_by_source(multi_edges(edges.select("src", "dst").distinct()), cut)
     ranks = cut(e.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0)))
     for _ in range(iters):
         contrib = (e.join(ranks, e.src == ranks.id)
                    .groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
         ranks = cut(contrib.select(F.col("dst").alias("id"), ((1 - damping) + damping * F.col("s")).alias("rank")))
+    e.unpersist()
     return ranks
 
 
@@ -70,7 +79,7 @@ def pagerank_delta(edges: DataFrame, cut, max_iter: int = 100, damping: float =
     edges, summed changes of at most ``threshold_mass``/n in magnitude are dropped, and the rest are
     added to ranks.  Stops when no change remains or after ``max_iter`` rounds.  Returns (id, rank).
     """
-    e = cut(multi_edges(edges).repartition("src"))
+    e = held_by_source(multi_edges(edges), cut)
     n = e.select(F.col("src").alias("v")).union(e.select("dst")).distinct().count()
     thr = threshold_mass / n
     init_parts = (e.select(F.col("dst").alias("id"), (F.col("mult") * damping / (n * F.col("outdeg"))).alias("r"))
@@ -86,6 +95,7 @@ def pagerank_delta(edges: DataFrame, cut, max_iter: int = 100, damping: float =
             break
         ranks = cut(ranks.join(nd, "id", "left").select("id", (F.col("rank") + F.coalesce("delta", F.lit(0.0))).alias("rank")))
         deltas = nd
+    e.unpersist()
     return ranks
 
 
@@ -94,7 +104,7 @@ def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: fl
     """Library-style PageRank: every vertex keeps a rank, r(v) = (1 - d) + d * sum(r(u)/outdeg(u)),
     iterated until no rank moves by more than the share ``tol`` of itself, then scaled so the ranks sum to the vertex count.
     Returns (id, rank)."""
-    e = cut(multi_edges(edges).repartition("src"))
+    e = held_by_source(multi_edges(edges), cut)
     ranks = cut(vertices.select("id", F.lit(1.0).alias("rank")))
     while True:
         contrib = (e.join(ranks, e.src == ranks.id)
@@ -106,6 +116,7 @@ def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: fl
         ranks = new
         if moved is None or moved <= tol:
             break
+    e.unpersist()
     total = ranks.agg(F.sum("rank"), F.count(F.lit(1))).collect()[0]
     scale = (total[1] / total[0]) if total[0] else 1.0
     return ranks.select("id", (F.col("rank") * scale).alias("rank"))
@@ -137,7 +148,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, cut) -> DataFrame:
     """Fewest directed hops from any of ``sources`` (id) to every reachable vertex, level by level.
 
     Returns (id, hops), with 0 for the sources themselves."""
-    e = cut(edges.select("src", "dst").distinct().repartition("src"))
+    e = held_by_source(edges.select("src", "dst").distinct(), cut)
     dist = cut(sources.select("id", F.lit(0).cast("bigint").alias("hops")).distinct())
     frontier = dist
     level = 0
@@ -147,6 +158,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, cut) -> DataFrame:
                .join(dist, "id", "left_anti").withColumn("hops", F.lit(level).cast("bigint")))
         nxt = cut(nxt)
         if nxt.isEmpty():
+            e.unpersist()
             return dist
         dist = cut(dist.unionByName(nxt))
         frontier = nxt
@@ -155,7 +167,7 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, cut) -> DataFrame:
 def transitive_closure(edges: DataFrame, cut) -> DataFrame:
     """All (src, dst) joined by a directed path of one or more edges, by semi-naive rounds: each round
     extends only the pairs first found in the previous round by one edge."""
-    e = cut(edges.select("src", "dst").distinct().repartition("src"))
+    e = held_by_source(edges.select("src", "dst").distinct(), cut)
     closure = e
     delta = e
     while True:
@@ -163,6 +175,7 @@ def transitive_closure(edges: DataFrame, cut) -> DataFrame:
                .select(F.col("p.src").alias("src"), F.col("q.dst").alias("dst")).distinct())
         new = cut(ext.join(closure, ["src", "dst"], "left_anti"))
         if new.isEmpty():
+            e.unpersist()
             return closure
         closure = cut(closure.unionByName(new))
         delta = new
