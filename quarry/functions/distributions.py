@@ -119,3 +119,13 @@ def t_two_sided_p(t: float, dof: float) -> float:
     if t is None or dof is None or dof <= 0 or math.isnan(t):
         return float("nan")
     return beta_inc(dof / 2, 0.5, dof / (dof + t * t))
+
+
+def kolmogorov_p(distance: float, n: int) -> float:
+    """Chance that the empirical distribution of ``n`` values differs from the true one by ``distance`` or
+    more: the limiting Kolmogorov distribution with its correction for finite ``n``."""
+    x = math.sqrt(n) * distance
+    x += 1 / (6 * math.sqrt(n)) + (x - 1) / (4 * n)
+    if x < 0.18:  # the series needs ever more terms here, but the chance is 1 in double precision
+        return 1.0
+    return min(1.0, max(0.0, 2 * sum((-1) ** (k - 1) * math.exp(-2 * (k * x) ** 2) for k in range(1, 40))))

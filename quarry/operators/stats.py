@@ -9,7 +9,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_sf
+from quarry.functions.distributions import chi2_sf, normal_cdf
 
 
 def value_at_rank(df: DataFrame, col: str, rank_exprs: dict[str, Column]) -> DataFrame:
@@ -27,6 +27,36 @@ def value_at_rank(df: DataFrame, col: str, rank_exprs: dict[str, Column]) -> Dat
     return cum.agg(*picks, F.lit(int(n)).alias("n"))
 
 
+def normal_distance(df: DataFrame, col: str, mean: float, deviation: float) -> float | None:
+    """Largest distance between the empirical distribution of ``col`` and a normal one, from the counts of
+    its distinct values, so that a value held by many rows stays one row."""
+    from quarry.operators.sampling import cumulative_sums
+    counts = df.where(F.col(col).isNotNull()).groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("__c"))
+    n = counts.agg(F.sum("__c")).first()[0]
+    expected = normal_cdf((F.col(col) - F.lit(mean)) / F.lit(deviation))
+    steps = cumulative_sums(counts, [col], ["__c"]).select("__c", "cum___c", expected.alias("__e"))
+    return steps.agg(F.max(F.greatest(F.col("cum___c") / n - F.col("__e"),
+                                      F.col("__e") - (F.col("cum___c") - F.col("__c")) / n))).first()[0]
+
+
+def with_average_ranks(df: DataFrame, ranks: dict[str, str]) -> DataFrame:
+    """The rows of ``df`` that have a value in every column of ``ranks``, with each column's rank among them
+    under its new name; equal values share their average rank.  Ranks come from the counts of the distinct
+    values and are joined back."""
+    from quarry.operators.sampling import cumulative_sums
+    whole = ranked = df.na.drop(subset=list(ranks))
+    for col, name in ranks.items():
+        counts = whole.groupBy(col).agg(F.count(F.lit(1)).cast("double").alias("__c"))
+        places = cumulative_sums(counts, [col], ["__c"]).select(col, (F.col("cum___c") - (F.col("__c") - 1) / 2).alias(name))
+        ranked = ranked.join(places, col)
+    return ranked
+
+
+def correlation(a: str, b: str) -> Column:
+    """Product-moment correlation of two columns; NULL where one is constant."""
+    return F.covar_pop(a, b) / F.nullif(F.stddev_pop(a) * F.stddev_pop(b), F.lit(0.0))
+
+
 def chi_square_independence(cells: DataFrame, group: str, row: str, col: str, count: str) -> DataFrame:
     """Pearson chi-square test of independence per ``group`` from observed cell counts.
 

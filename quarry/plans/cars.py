@@ -3,10 +3,10 @@ trigger.  Readings equal in (car_id, ts_ms) are copies and are removed first."""
 
 from __future__ import annotations
 
-from pyspark.ml.stat import KolmogorovSmirnovTest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.distributions import kolmogorov_p
 from quarry.operators import folds, stats
 from quarry.operators import windows as win
 from quarry.sources.tables import Tables
@@ -161,12 +161,13 @@ FROM (SELECT DISTINCT * FROM car_readings), (VALUES (20.0), (60.0), (100.0)) p(x
 
 
 def speed_normality_ks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Kolmogorov-Smirnov test of standardised speeds against the standard normal."""
+    """Kolmogorov-Smirnov test of standardised speeds against the standard normal; statistic and p-value are
+    NULL where all speeds are equal."""
     r = _readings(spark, data_dir).select("speed")
     m = r.agg(F.avg("speed").alias("mu"), F.stddev_samp("speed").alias("sd"), F.count(F.lit(1)).alias("readings")).first()
-    z = r.select(((F.col("speed") - F.lit(m["mu"])) / F.lit(m["sd"])).alias("z"))
-    res = KolmogorovSmirnovTest.test(z, "z", "norm", 0.0, 1.0)
-    return res.select(F.lit(m["readings"]).cast("bigint").alias("readings"), F.col("statistic"), F.col("pValue").alias("p_value"))
+    distance = stats.normal_distance(r, "speed", m["mu"], m["sd"]) if m["sd"] else None
+    return spark.createDataFrame([(m["readings"], distance, None if distance is None else kolmogorov_p(distance, m["readings"]))],
+                                 "readings long, statistic double, p_value double")
 
 
 def top_speed_alerts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,9 @@ correlations, threshold curves, ranking and multi-label scores, cluster quality,
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -39,16 +39,11 @@ def lineitem_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson and Spearman (average ranks for ties) correlations of quantity, price, discount and tax."""
     cols = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
     li = Tables(spark, data_dir).lineitem.na.drop(subset=cols)
-    v = VectorAssembler(inputCols=cols, outputCol="v").transform(li).select("v")
-    p = Correlation.corr(v, "v", "pearson").collect()[0][0].toArray()
-    s = Correlation.corr(v, "v", "spearman").collect()[0][0].toArray()
-
-    def clean(x):
-        x = float(x)
-        return None if x != x else x
-
-    rows = [(cols[i], cols[j], clean(p[i, j]), clean(s[i, j])) for i in range(4) for j in range(i + 1, 4)]
-    return spark.createDataFrame(rows, "col_a string, col_b string, pearson double, spearman double")
+    ranked = stats.with_average_ranks(li.select(cols), {c: f"rank_{c}" for c in cols})
+    pairs = list(combinations(cols, 2))
+    per_pair = F.array(*(F.struct(F.lit(a).alias("col_a"), F.lit(b).alias("col_b"), stats.correlation(a, b).alias("pearson"),
+                                  stats.correlation(f"rank_{a}", f"rank_{b}").alias("spearman")) for a, b in pairs))
+    return ranked.agg(per_pair.alias("pairs")).select(F.inline("pairs"))
 
 
 LINEITEM_CORRELATIONS_SQL = """
@@ -93,7 +88,7 @@ def length_quality_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def length_quality_areas(spark: SparkSession, data_dir: str) -> DataFrame:
     """Areas under the ROC and precision-recall curves of the same scores."""
     d = _scored_docs(spark, data_dir)
-    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label")
+    ev = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0)
     return spark.createDataFrame([(ev.evaluate(d, {ev.metricName: "areaUnderROC"}),
                                    ev.evaluate(d, {ev.metricName: "areaUnderPR"}))], "roc_auc double, pr_auc double")
 

@@ -3,8 +3,8 @@ import math
 import numpy as np
 from pyspark.sql import functions as F
 
-from quarry.functions.distributions import chi2_sf_value
-from quarry.operators import folds
+from quarry.functions.distributions import chi2_sf_value, kolmogorov_p
+from quarry.operators import folds, stats
 from quarry.plans import cars as K
 from quarry.plans import machines as M
 from quarry.plans import relational as R
@@ -133,6 +133,22 @@ def test_speed_ks_statistic(spark, duck):
     assert 0.0 <= r.p_value <= 1.0
 
 
+def test_kolmogorov_p_values():
+    # Known values: the exact distribution for 10 and 100 values, the limiting one for very many.
+    assert math.isclose(kolmogorov_p(0.40925, 10), 0.05, rel_tol=0.03)
+    assert math.isclose(kolmogorov_p(0.13403, 100), 0.05, rel_tol=0.01)
+    assert math.isclose(kolmogorov_p(1.3581e-4, 10**8), 0.05, rel_tol=0.001)
+    assert kolmogorov_p(0.0, 50) == 1.0 and kolmogorov_p(1.0, 10**6) == 0.0
+
+
+def test_correlation_of_constant_and_tied_columns(spark):
+    rows = spark.createDataFrame([(1.0, 5.0, 7.0), (1.0, 6.0, 7.0), (2.0, 9.0, 7.0), (None, 1.0, 7.0)], "a double, b double, c double")
+    ranked = stats.with_average_ranks(rows, {"a": "ra", "b": "rb"})
+    assert sorted((r.ra, r.rb) for r in ranked.collect()) == [(1.5, 1.0), (1.5, 2.0), (3.0, 3.0)]
+    got = ranked.agg(stats.correlation("ra", "rb"), stats.correlation("a", "c")).first()
+    assert math.isclose(got[0], 0.75 ** 0.5) and got[1] is None
+
+
 def test_fibonacci_steps(spark, duck):
     assert_same(R.fibonacci_steps(spark, sf_dir()), duck, R.FIBONACCI_STEPS_SQL)
     df = spark.createDataFrame([(1, 40), (29, 38), (11, 15), (1, 1), (10, 6), (7, 9), (150, 3)], "a long, b long")
