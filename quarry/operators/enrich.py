@@ -1,37 +1,38 @@
 """Enrichment through an outside lookup, called concurrently from each task.
 
 ``async_enrich`` runs inside ``mapInPandas``: each task keeps at most ``capacity`` lookups in flight on
-a thread pool, waits at most ``timeout`` seconds for each, and emits rows in input order within the
-task.  A lookup that fails or times out yields NULL (the record is kept), so one slow key never stalls
-or fails the job.
+a thread pool and emits rows in input order within the task.  The lookup itself gets the timeout, as
+network clients take it, so that a slow call ends and frees its place.  A record whose lookup fails is
+kept, with the failure beside it.
 """
 
 from __future__ import annotations
 
-import concurrent.futures as cf
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
 
-def async_enrich(df: DataFrame, key: str, lookup: Callable[[object], object], out_col: str,
+def async_enrich(df: DataFrame, key: str, lookup: Callable[[object, float], object], out_col: str,
                  out_type: T.DataType = T.StringType(), capacity: int = 20, timeout: float = 10.0) -> DataFrame:
-    schema = T.StructType(df.schema.fields + [T.StructField(out_col, out_type)])
+    """``df`` with ``out_col``, the answer of ``lookup(key, timeout)``, and ``<out_col>_error``, the kind and
+    message of the exception that it raised, ``TimeoutError`` included; one of the two is NULL."""
+    schema = T.StructType([*df.schema.fields, T.StructField(out_col, out_type), T.StructField(f"{out_col}_error", T.StringType())])
+
+    def ask(value):
+        try:
+            return lookup(value, timeout), None
+        except Exception as failure:  # any failure of the outside service belongs in the record
+            return None, f"{type(failure).__name__}: {failure}"
 
     def run(batches):
-        with cf.ThreadPoolExecutor(max_workers=capacity) as pool:
+        with ThreadPoolExecutor(max_workers=capacity) as pool:
             for b in batches:
-                futures = [pool.submit(lookup, k) for k in b[key]]
-                vals = []
-                for f in futures:
-                    try:
-                        vals.append(f.result(timeout=timeout))
-                    except Exception:
-                        vals.append(None)
-                out = b.copy()
-                out[out_col] = pd.Series(vals, index=b.index, dtype="object")
-                yield out
+                answers = list(pool.map(ask, b[key]))
+                yield b.assign(**{out_col: pd.Series([a for a, _ in answers], index=b.index, dtype="object"),
+                                  f"{out_col}_error": pd.Series([e for _, e in answers], index=b.index, dtype="object")})
 
     return df.mapInPandas(run, schema)

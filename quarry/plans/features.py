@@ -5,7 +5,7 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import (DCT, CountVectorizer, ElementwiseProduct, FeatureHasher, Imputer, Interaction,
-                                MinHashLSH, IndexToString, NGram, Normalizer,
+                                IndexToString, NGram, Normalizer,
                                 OneHotEncoder, PolynomialExpansion, RFormula, StandardScaler, StopWordsRemover,
                                 StringIndexer, VectorAssembler, VectorIndexer, VectorSlicer, HashingTF)
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -417,20 +417,27 @@ FROM k, range(1, len(kept)) r(i)
 """
 
 
-def near_duplicate_pages(spark: SparkSession, data_dir: str, threshold: float = 0.6) -> DataFrame:
+def near_duplicate_pages(spark: SparkSession, data_dir: str, threshold: float = 0.6, bands: int = 24) -> DataFrame:
     """Page pairs whose token sets are within Jaccard distance ``threshold``.
 
-    MinHash LSH proposes candidate pairs (with a looser threshold for recall); the exact distance of
-    each candidate is then computed from the token sets and filtered.
+    Each band holds the smallest hashes of a page's tokens under two hash functions; pages that agree on a
+    band are candidates, taken at the first such band only.  A pair at distance 0.6 agrees on one of 24
+    bands with a chance of 98 %.  The exact distance of each candidate comes from the token sets.
     """
-    t = _page_tokens(spark, data_dir).select("page_id", F.array_distinct("tokens").alias("set")).where(F.size("set") > 0)
-    from quarry.session import cut_lineage
-    # Materialised so the non-empty filter is settled before the hash functions see any row.
-    h = cut_lineage(HashingTF(inputCol="set", outputCol="v", numFeatures=1 << 20, binary=True).transform(t))
-    model = MinHashLSH(inputCol="v", outputCol="h", numHashTables=24, seed=5).fit(h)
-    cand = model.approxSimilarityJoin(h, h, min(1.0, threshold + 0.2), distCol="approx")
-    cand = cand.where(F.col("datasetA.page_id") < F.col("datasetB.page_id"))
-    a, b = F.col("datasetA.set"), F.col("datasetB.set")
-    dist = 1 - F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    return cand.select(F.col("datasetA.page_id").alias("page_a"), F.col("datasetB.page_id").alias("page_b"),
-                       dist.alias("distance")).where(F.col("distance") <= threshold)
+    from quarry.session import stored
+    sets = stored(_page_tokens(spark, data_dir).select("page_id", F.array_distinct("tokens").alias("set")).where(F.size("set") > 0), "token-sets")
+
+    def smallest(i):
+        return F.array_min(F.transform("set", lambda word: F.xxhash64(F.lit(i), word)))
+
+    signed = sets.select("page_id", F.array(*(F.xxhash64(smallest(i), smallest(i + bands)) for i in range(bands))).alias("bands"))
+    held = stored(signed, "token-set-bands").select("page_id", "bands", F.posexplode("bands").alias("band", "value"))
+    a, b = held.alias("a"), held.alias("b")
+    earlier = F.exists(F.slice(F.zip_with("a.bands", "b.bands", lambda x, y: x == y), 1, F.col("a.band")), lambda same: same)
+    pairs = (a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.value") == F.col("b.value")) & (F.col("a.page_id") < F.col("b.page_id")) & ~earlier)
+             .select(F.col("a.page_id").alias("page_a"), F.col("b.page_id").alias("page_b")))
+    both = (pairs.join(sets.select(F.col("page_id").alias("page_a"), F.col("set").alias("set_a")), "page_a")
+            .join(sets.select(F.col("page_id").alias("page_b"), F.col("set").alias("set_b")), "page_b"))
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    distance = 1 - shared / (F.size("set_a") + F.size("set_b") - shared)
+    return both.select("page_a", "page_b", distance.alias("distance")).where(F.col("distance") <= threshold)

@@ -4,6 +4,8 @@ selection, recommendations, word vectors and a saved-and-reloaded text pipeline.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, FMClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
@@ -304,24 +306,42 @@ def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("r.rating").alias("score"))
 
 
-def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word vectors learnt from page texts; each page's mean word vector."""
-    t = _page_token_table(spark, data_dir)
-    m = Word2Vec(vectorSize=16, minCount=1, numPartitions=spark.sparkContext.defaultParallelism, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1).fit(t)
-    return m.transform(t).select("page_id", vector_to_array("v").alias("vector"))
+def _word_model(pages: DataFrame):
+    return Word2Vec(vectorSize=16, minCount=1, numPartitions=pages.sparkSession.sparkContext.defaultParallelism, seed=SEED,
+                    inputCol="tokens", outputCol="v", maxIter=1).fit(pages)
 
 
-def word_neighbours(spark: SparkSession, data_dir: str, words=("river", "garden", "stream"), k: int = 5) -> DataFrame:
-    """The ``k`` nearest words (cosine) of some words under the same model."""
+def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Word vectors learnt from page texts; each page's mean word vector."""
     t = _page_token_table(spark, data_dir)
-    m = Word2Vec(vectorSize=16, minCount=1, numPartitions=spark.sparkContext.defaultParallelism, seed=SEED, inputCol="tokens", outputCol="v", maxIter=1).fit(t)
-    vocab = {r["word"] for r in m.getVectors().select("word").collect()}
-    out = None
-    for w in words:
-        if w in vocab:
-            s = m.findSynonyms(w, k).select(F.lit(w).alias("word"), F.col("word").alias("neighbour"), "similarity")
-            out = s if out is None else out.unionByName(s)
-    return out if out is not None else spark.createDataFrame([], "word string, neighbour string, similarity double")
+    return _word_model(t).transform(t).select("page_id", vector_to_array("v").alias("vector"))
+
+
+def word_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
+    """The ``k`` nearest other words (cosine) of every word under the same model: (word, rank, neighbour,
+    similarity).
+
+    The fitted model holds all its vectors on the driver already; they are sent to the tasks once, and each
+    task compares its words with them in blocks.
+    """
+    vectors = _word_model(_page_token_table(spark, data_dir)).getVectors().orderBy("word")
+    table = vectors.select("word", vector_to_array("vector").alias("x")).toPandas()
+    x = np.array(table["x"].tolist(), dtype=float).reshape(len(table), -1)
+    unit = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
+    model = spark.sparkContext.broadcast((table["word"].to_numpy(), unit))
+
+    def nearest(batches):
+        words, unit = model.value
+        top = min(k, len(words) - 1)
+        for batch in batches:
+            for ids in np.array_split(batch["id"].to_numpy(), 1 + len(batch) // 256):
+                cosine = unit[ids] @ unit.T
+                cosine[np.arange(len(ids)), ids] = -np.inf
+                best = np.argsort(-cosine, axis=1, kind="stable")[:, :top]
+                yield pd.DataFrame({"word": np.repeat(words[ids], top), "rank": np.tile(np.arange(1, top + 1), len(ids)),
+                                    "neighbour": words[best.ravel()], "similarity": np.take_along_axis(cosine, best, 1).ravel()})
+
+    return spark.range(len(table)).mapInPandas(nearest, "word string, rank int, neighbour string, similarity double")
 
 
 def classifier_save_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,17 +21,17 @@ from quarry.plans.features import DIM, embedding_rows
 from quarry.sources.tables import Tables
 
 
-def windowed_model_scoring(spark: SparkSession, data_dir: str, size: str = "1 day") -> DataFrame:
-    """A model per tumbling window of the event stream (mean value per event type) scores each later
-    event with the latest model whose window closed at or before it."""
-    e = Tables(spark, data_dir).events.where(F.col("ts").isNotNull())
-    models = win.windowed_agg(e, ["event_type"], "ts", size, None, [F.avg("value").alias("model_mean")])
+def windowed_model_scoring(spark: SparkSession, data_dir: str, size: str = "5 seconds") -> DataFrame:
+    """A model per five-second window of the grade ticks (their mean) predicts the grade that belongs to each
+    salary tick: the latest model whose window closed at or before the tick; none yet gives NULL."""
+    ticks = Tables(spark, data_dir).person_ticks.where(F.col("tick_ts").isNotNull()).withColumn("stream", F.lit(0))
+    models = win.windowed_agg(ticks.where("source = 'grades'"), ["stream"], "tick_ts", size, None, [F.avg("value").alias("mean_grade")])
     models = models.withColumn("model_seq", F.unix_micros("window_end"))
-    # Event types are few and busy, so the as-of attachment runs per (type, day) block.
-    scored = asof_join_split(e.select("event_id", "ts", "event_type", "value"), models, ["event_type"], "ts", "window_end",
-                             {"model_mean": "prediction", "window_end": "model_window_end"}, "event_id", "model_seq",
-                             block_micros=86_400_000_000)
-    return scored.select("event_id", "ts", "event_type", "value", "prediction", "model_window_end")
+    # All ticks share one model at a time, so the as-of attachment is split by minutes.
+    scored = asof_join_split(ticks.where("source = 'salaries'"), models, ["stream"], "tick_ts", "window_end",
+                             {"mean_grade": "prediction", "window_end": "model_window_end"}, "seq", "model_seq",
+                             block_micros=600_000_000)
+    return scored.select("seq", "name", "tick_ts", F.col("value").alias("salary"), "prediction", "model_window_end")
 
 
 def streaming_linear_models(spark: SparkSession, data_dir: str, batch_rows: int = 100, steps: int = 5,
@@ -150,8 +150,9 @@ def windowed_line_words(lines: DataFrame, text: str, ts: str, size: str) -> Data
         "window_start", "window_end", "word", "count")
 
 
-def network_of(ip: str | None) -> str | None:
-    """Stand-in lookup service: the /16 network and address class of an IPv4 address."""
+def network_of(ip: str | None, timeout: float | None = None) -> str | None:
+    """Stand-in lookup service: the /16 network and address class of an IPv4 address.  It answers at once,
+    so ``timeout`` never runs out."""
     if not ip:
         return None
     try:
@@ -165,6 +166,6 @@ def network_of(ip: str | None) -> str | None:
 
 def async_lookup_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit enriched with its client network through concurrent lookups (20 in flight per task,
-    10 s timeout)."""
+    10 s timeout); ``network_error`` names what kept a lookup from answering."""
     v = Tables(spark, data_dir).web_visits.select("ip", "url", "visit_date")
     return async_enrich(v, "ip", network_of, "network", T.StringType(), capacity=20, timeout=10.0)

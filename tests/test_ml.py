@@ -37,3 +37,12 @@ def test_other_models_run(spark):
     for job in [ML.quantity_glm, ML.ticket_survival, ML.embedding_kmeans_fit, ML.embedding_gaussian_mixture, ML.page_topics,
                 ML.word_vectors, ML.model_selection, ML.embedding_tree_models]:
         assert job(spark, sf_dir()).count() > 0
+
+
+def test_nearest_words_of_every_word(spark):
+    rows = ML.word_neighbours(spark, sf_dir(), 3).collect()
+    words = {w for r in spark.read.parquet(f"{sf_dir()}/web_docs.parquet").select("contents").collect() for w in (r[0] or "").lower().split()}
+    assert {r.word for r in rows} == words and len(rows) == 3 * len(words)
+    assert all(r.word != r.neighbour and -1.000001 <= r.similarity <= 1.000001 for r in rows)
+    by_rank = {(r.word, r["rank"]): r.similarity for r in rows}
+    assert all(by_rank[w, 1] >= by_rank[w, 2] >= by_rank[w, 3] for w in words)

@@ -2,13 +2,14 @@ import math
 
 from pyspark.sql import functions as F
 
+from quarry.operators.enrich import async_enrich
 from quarry.plans import online as ON
 from tests.conftest import sf_dir
 
 
 def test_windowed_model_scoring_uses_closed_windows(spark):
     got = ON.windowed_model_scoring(spark, sf_dir())
-    assert got.where(F.col("model_window_end") > F.col("ts")).count() == 0
+    assert got.where(F.col("model_window_end") > F.col("tick_ts")).count() == 0
     assert got.where(F.col("prediction").isNotNull()).count() > 0
 
 
@@ -48,10 +49,21 @@ def test_online_linear_models(spark):
 
 def test_windowed_model_scoring_brute_force(spark, duck):
     want = dict(duck.execute("""
-        WITH m AS (SELECT event_type, make_timestamp(epoch_us(ts) // 86400000000 * 86400000000 + 86400000000) AS we, avg(value) AS mm
-                   FROM events WHERE ts IS NOT NULL GROUP BY 1, 2)
-        SELECT e.event_id, (SELECT mm FROM m WHERE m.event_type = e.event_type AND m.we <= e.ts ORDER BY m.we DESC LIMIT 1)
-        FROM events e WHERE ts IS NOT NULL""").fetchall())
-    got = dict((r.event_id, r.prediction) for r in ON.windowed_model_scoring(spark, sf_dir()).collect())
+        WITH m AS (SELECT make_timestamp(epoch_us(tick_ts) // 5000000 * 5000000 + 5000000) AS we, avg(value) AS mm
+                   FROM person_ticks WHERE tick_ts IS NOT NULL AND source = 'grades' GROUP BY 1)
+        SELECT t.seq, (SELECT mm FROM m WHERE m.we <= t.tick_ts ORDER BY m.we DESC LIMIT 1)
+        FROM person_ticks t WHERE tick_ts IS NOT NULL AND source = 'salaries'""").fetchall())
+    got = dict((r.seq, r.prediction) for r in ON.windowed_model_scoring(spark, sf_dir()).collect())
     assert set(got) == set(want)
     assert all((got[k] is None and want[k] is None) or math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_failed_lookups_keep_their_records(spark):
+    def lookup(key, timeout):
+        if key == "slow":
+            raise TimeoutError(f"no answer in {timeout} s")
+        return {"a": "1"}[key]
+
+    rows = spark.createDataFrame([("a",), ("slow",), ("b",)], "k string").coalesce(1)
+    got = async_enrich(rows, "k", lookup, "v", timeout=2.0).collect()
+    assert [tuple(r) for r in got] == [("a", "1", None), ("slow", None, "TimeoutError: no answer in 2.0 s"), ("b", None, "KeyError: 'b'")]
