@@ -123,8 +123,8 @@ def embedding_one_vs_rest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedding_factorization_machine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Factorization machines with pairwise factors: classifier of label < 5 and regressor of slot 0
-    from the other slots, with held-out accuracy and RMSE."""
+    """Factorization machines with pairwise factors: classifier of label < 5 and regressor of the label,
+    with held-out accuracy and RMSE."""
     d = _labelled(spark, data_dir)
     train, test = _split(d)
     c = FMClassifier(labelCol="binary", factorSize=4, stepSize=0.001, maxIter=50, seed=SEED).fit(train)
@@ -168,12 +168,15 @@ def ticket_survival(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("total_secs").isNotNull() & (F.col("total_secs") > 0) & F.col("is_first_done").isNotNull())
     feats = ["ticket_priority_order", "remind_nums", "flow_id"]
     t = t.na.fill(0, subset=feats)
+    # The optimiser fails on times far from 1, so they are measured in typical (geometric mean) times.
+    unit = t.agg(F.exp(F.avg(F.ln("total_secs")))).first()[0] or 1.0
     v = VectorAssembler(inputCols=feats, outputCol="features").transform(t).select(
-        "kafka_partition", "kafka_offset", "features", F.col("total_secs").cast("double").alias("label"),
+        "kafka_partition", "kafka_offset", "features", (F.col("total_secs") / unit).alias("label"),
         F.when(F.col("is_first_done") == 1, 1.0).otherwise(0.0).alias("censor"))
     m = AFTSurvivalRegression(quantileProbabilities=[0.3, 0.6], quantilesCol="quantiles").fit(v)
-    return m.transform(v).select("kafka_partition", "kafka_offset", "label", "censor", "prediction",
-                                 vector_to_array("quantiles").alias("quantiles"))
+    return m.transform(v).select("kafka_partition", "kafka_offset", (F.col("label") * unit).alias("label"), "censor",
+                                 (F.col("prediction") * unit).alias("prediction"),
+                                 F.transform(vector_to_array("quantiles"), lambda q: q * unit).alias("quantiles"))
 
 
 def embedding_kmeans_fit(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -2,6 +2,8 @@ import math
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import functions as F
 
 from quarry.plans import features as FE
 from tests.compare import assert_same
@@ -93,3 +95,11 @@ def test_nearest_embeddings(spark, duck):
     for r in got:
         i = ids.index(r.vec_id)
         assert math.isclose(r.distance, d[i], rel_tol=1e-6)
+
+
+def test_hashed_features_keep_every_value(spark):
+    # A text adds 1 to its slot and a number its own value, so each vector sums to all of them.
+    want = spark.read.parquet(f"{sf_dir()}/web_visits.parquet").selectExpr(
+        "coalesce(duration, 0) + coalesce(ad_revenue, 0) + int(country_code IS NOT NULL) + int(language_code IS NOT NULL) + int(search_word IS NOT NULL) AS s")
+    got = FE.hashed_visit_features(spark, sf_dir()).select(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, v: a + v).alias("s"))
+    assert np.allclose(sorted(r.s for r in got.collect()), sorted(float(r.s) for r in want.collect()), rtol=1e-6)

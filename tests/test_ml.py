@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+
 from quarry.plans import ml as ML
 from tests.conftest import sf_dir
 
@@ -34,11 +36,52 @@ def test_recommendations(spark):
 
 
 def test_other_models_run(spark):
-    for job in [ML.quantity_glm, ML.ticket_survival, ML.embedding_kmeans_fit, ML.embedding_gaussian_mixture, ML.page_topics,
-                ML.word_vectors, ML.model_selection, ML.embedding_tree_models]:
+    for job in [ML.page_topics, ML.word_vectors, ML.embedding_tree_models]:
         assert job(spark, sf_dir()).count() > 0
 
 
+def test_gaussian_glm_is_least_squares(spark, duck):
+    rows = duck.execute("""SELECT l_extendedprice, l_discount, l_tax, 1.0, l_quantity FROM lineitem
+        WHERE l_returnflag IS NOT NULL AND l_extendedprice + l_discount + l_tax + l_quantity IS NOT NULL""").df().to_numpy(float)
+    x, y = rows[:, :4], rows[:, 4]
+    want = np.linalg.lstsq(x, y, rcond=None)[0]
+    left = ((y - x @ want) ** 2).sum()
+    errors = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * left / (len(y) - 4))
+    got = [r for r in ML.quantity_glm(spark, sf_dir()).collect() if r.family == "gaussian"]
+    assert np.allclose([r.coefficient for r in got], want, rtol=1e-5)
+    assert np.allclose([r.std_error for r in got], errors, rtol=1e-5) and math.isclose(got[0].deviance, left, rel_tol=1e-6)
+
+
+def test_cluster_costs_match_their_centres(spark, duck):
+    x = np.array([r[0] for r in duck.execute("SELECT embedding FROM embeddings WHERE len(embedding) = 64 AND label IS NOT NULL").fetchall()], float)
+    rows = ML.embedding_kmeans_fit(spark, sf_dir()).collect()
+    spread = ((x - x.mean(axis=0)) ** 2).sum()
+    for name in ("kmeans", "bisecting_kmeans"):
+        own = [r for r in rows if r.algorithm == name]
+        centres = np.array([r.centre for r in own])
+        cost = ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1).sum()
+        # The reported cost belongs to the round before the last move of the centres.
+        assert len(own) == 10 and cost <= own[0].training_cost * (1 + 1e-6) < spread and cost > 0.8 * own[0].training_cost
+
+
+def test_mixture_names_the_likeliest_component(spark):
+    for r in ML.embedding_gaussian_mixture(spark, sf_dir()).collect():
+        assert math.isclose(sum(r.membership), 1, rel_tol=1e-6) and r.membership[r.component] == max(r.membership)
+
+
+def test_survival_quantiles_are_in_order(spark):
+    rows = ML.ticket_survival(spark, sf_dir()).collect()
+    shortest, longest = min(r.label for r in rows), max(r.label for r in rows)
+    assert all(shortest < r.quantiles[0] < r.quantiles[1] < 3 * longest for r in rows)
+
+
+def test_selection_takes_the_best_setting(spark):
+    rows = ML.model_selection(spark, sf_dir()).collect()
+    for method in ("cross_validation", "holdout"):
+        own = [r for r in rows if r.method == method]
+        assert len(own) == 6 and [r.metric for r in own if r.chosen] == [max(r.metric for r in own)]
+
+
 def test_nearest_words_of_every_word(spark):
     rows = ML.word_neighbours(spark, sf_dir(), 3).collect()
     words = {w for r in spark.read.parquet(f"{sf_dir()}/web_docs.parquet").select("contents").collect() for w in (r[0] or "").lower().split()}
