@@ -22,8 +22,8 @@ def nearest_centre(x: Column, centres: dict[int, list[float]]) -> Column:
 def sum_vectors(df: DataFrame, fn, width: int) -> np.ndarray:
     """Sum over all rows of ``fn(pandas batch) -> vector of length width``.
 
-    Each partition folds its Arrow batches into one NumPy vector inside ``mapInPandas``; only these
-    per-partition vectors (one small row per partition) reach the driver, which adds them.
+    Each partition folds its Arrow batches into one NumPy vector inside ``mapInPandas`` and Spark adds
+    them, so the driver gets one vector however many partitions there are.
     """
     import pandas as pd
 
@@ -34,10 +34,9 @@ def sum_vectors(df: DataFrame, fn, width: int) -> np.ndarray:
                 acc += fn(b)
         yield pd.DataFrame({"v": [acc.tolist()]})
 
-    out = np.zeros(width)
-    for r in df.mapInPandas(part, "v array<double>").collect():
-        out += np.asarray(r[0], dtype=float)
-    return out
+    sums = df.mapInPandas(part, "v array<double>").select(F.posexplode("v").alias("i", "v")).groupBy("i").agg(F.sum("v"))
+    total = dict(sums.collect())
+    return np.array([total.get(i, 0.0) for i in range(width)])
 
 
 def assign(xs: np.ndarray, ids: np.ndarray, cmat: np.ndarray) -> np.ndarray:
