@@ -2,7 +2,8 @@
 
 Several random projections take each vector to eight dimensions, where the nearest point of the E8 lattice
 is its cell; the next nearest cells are probed too.  Vectors that share a cell are compared by cosine in
-double precision, so every link is true, and with these settings about one in ten thousand is missed.
+double precision, so every link is true.  With these settings about one in ten thousand pairs at cosine 0.93
+shares no cell and is missed, and fewer above that; smaller cells compare less but miss far more.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from quarry.operators.graph import connected_components
 from quarry.session import cut_lineage, stored
 
 COSINE = 0.93
-TABLES, PROBES, SCALE = 8, 2, 1.2
+TABLES, PROBES, SCALE = 8, 2, 0.65
 _CELL_ROWS, _PAIRS = 2000, 200_000
 
 # The 240 shortest steps between points of the lattice.

@@ -24,3 +24,17 @@ def test_links_are_those_of_brute_force(spark, monkeypatch):
     assert linked.sum() > 1000
     assert {i: got[i] for i in range(300)} == {i: (int(linked[i].sum()), int(component[i])) for i in range(300)}
     assert {i: got[i] for i, *_ in odd} == {i: (0, i) for i, *_ in odd}
+
+
+def test_pairs_near_the_threshold_link(spark):
+    luck = np.random.default_rng(5)
+    for size in (64, 384):
+        one, other = luck.standard_normal((2, 1000, size))
+        one /= np.linalg.norm(one, axis=1)[:, None]
+        other -= (one * other).sum(axis=1)[:, None] * one
+        other /= np.linalg.norm(other, axis=1)[:, None]
+        cosine = np.linspace(0.9301, 0.95, 1000)[:, None]
+        pairs = np.stack([one, cosine * one + np.sqrt(1 - cosine ** 2) * other], axis=1).reshape(2000, size)
+        rows = spark.createDataFrame([(i, v, i // 2) for i, v in enumerate(pairs.tolist())], "vec_id long, embedding array<double>, label int")
+        got = {r.vec_id: (r.n_links, r.component_id) for r in lattice.link_embeddings(rows).collect()}
+        assert got == {i: (1, i - i % 2) for i in range(2000)}
