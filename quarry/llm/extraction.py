@@ -60,6 +60,26 @@ EXAMPLES = """
 55 0.0 3 1.0 48 0.0 0 0 1
 14 0.0 60 0.0 55 0.0 0 0 1
 33 0.2 0 0.0 0 0.0 0 0 1
+60 0.0 45 0.0 3 1.0 0 0 1
+35 0.0 70 0.0 6 1.0 0 0 1
+110 0.1 30 0.0 2 1.0 0 0 1
+11 0.0 55 0.0 4 1.0 0 0 1
+5 0.0 38 0.0 2 1.0 0 0 1
+50 0.0 2 1.0 65 0.0 0 0 1
+6 0.0 1 1.0 48 0.0 0 0 1
+12 0.0 3 1.0 80 0.0 0 0 1
+42 0.0 4 1.0 5 1.0 0 0 1
+90 0.0 0 0.0 3 1.0 0 0 1
+65 0.0 40 0.0 2 1.0 0 1 1
+8 0.0 52 0.0 3 1.0 0 1 1
+45 0.0 2 1.0 4 1.0 0 1 1
+1 0.0 60 0.0 3 1.0 0 1 1
+3 0.0 0 0.0 4 1.0 0 1 1
+2 0.0 5 1.0 6 1.0 0 1 1
+2 0.0 60 0.0 3 1.0 0 0 1
+3 0.0 35 0.0 2 1.0 0 0 1
+4 0.0 2 1.0 3 1.0 0 0 0
+3 0.0 1 1.0 1 1.0 0 0 0
 """
 
 _TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z""", re.S)
@@ -154,7 +174,7 @@ def tree_column(description: str, feature) -> Column:
     return grown(0)[0]
 
 
-def train_block_tree(spark: SparkSession, examples: str = EXAMPLES, depth: int = 4) -> str:
+def train_block_tree(spark: SparkSession, examples: str = EXAMPLES, depth: int = 6) -> str:
     """Debug text of a decision tree fitted to labelled blocks, one per line."""
     rows = [([float(x) for x in line.split()[:-1]], float(line.split()[-1])) for line in examples.strip().splitlines()]
     labelled = spark.createDataFrame(rows, "f array<double>, label double").select(array_to_vector("f").alias("features"), "label")

@@ -154,6 +154,25 @@ def test_main_text_of_pages(spark):
     assert [(r.page_id, r.text) for r in extraction.extract_text(rows).collect()] == [(1, "Big news\nFirst & bold text\nSecond."), (2, ""), (3, "")]
 
 
+def main_texts(spark, pages):
+    rows = spark.createDataFrame(list(enumerate(pages)), "page_id long, html string")
+    return [r.text for r in extraction.extract_text(rows).orderBy("page_id").collect()]
+
+
+LONG = " ".join(["Plain words of a long paragraph."] * 8)
+LINKS = "<ul><li><a href=a>One more story</a></li><li><a href=b>Another</a></li></ul>"
+
+
+def test_text_beside_links_stays(spark):
+    pages = [f"<div><p>{LONG}</p><p>{LONG}</p></div>{LINKS}", f"{LINKS}<div><p>{LONG}</p><p>{LONG}</p></div>{LINKS}",
+             f"<article><p>{LONG}</p><p>That was all for today.</p></article>{LINKS}", f"<p>{LONG}</p>{LINKS}<p>{LONG}</p>",
+             f"<p>{LONG}</p><p>That was all for today.</p>{LINKS}", f"<article><h1>News</h1>{LINKS}<p>{LONG}</p><p>The end.</p></article>{LINKS}"]
+    *texts, last = main_texts(spark, pages)
+    assert last.startswith("News\n") and last.endswith(f"{LONG}\nThe end.")
+    assert texts == [f"{LONG}\n{LONG}", f"{LONG}\n{LONG}", f"{LONG}\nThat was all for today.", f"{LONG}\n{LONG}",
+                     f"{LONG}\nThat was all for today."]
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     luck = random.Random(6)
