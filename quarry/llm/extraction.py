@@ -9,6 +9,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -87,27 +89,66 @@ _HIDDEN = {"script", "style", "noscript", "template", "head", "textarea", "selec
 _BREAKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
               "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _HOLDERS = {"div", "section", "nav", "aside", "header", "footer", "form", "ul", "ol", "dl", "table", "article", "main", "details", "dialog", "fieldset", "p", "span"}
-_ASIDE = {"nav", "aside", "footer", "form", "dialog"}
-_NAMED = re.compile(r"""\b(?:class|id|role|aria-label)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|banner|promo|promotion|sponsored|sponsor|menu|nav|navbar|
-    navigation|sidebar|side-bar|cookies?|consent|gdpr|newsletter|subscribe|comments?|replies|discussion|disqus|share|sharing|social|related|recommended|breadcrumbs?|
-    footer|masthead|popup|pop-up|modal|overlay|notice|alert|login|signup|search|pagination|toolbar|widget|copyright|complementary|contentinfo)(?![a-z])""", re.I | re.X)
+_ASIDE = {"nav", "aside", "footer", "dialog"}
+_NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_REPLIES = set("comment comments replies discussion disqus".split())
+_FURNITURE = _REPLIES | set("ad ads advert adverts advertisement banner promo promotion sponsored sponsor menu nav navbar navigation sidebar "
+                            "cookie cookies consent gdpr newsletter subscribe share sharing social related recommended breadcrumb breadcrumbs "
+                            "footer masthead popup modal overlay notice alert login signup search pagination toolbar widget copyright "
+                            "complementary contentinfo".split())
+# Words that may stand beside those above in one name, as in "main-nav" or "share-buttons".
+_BESIDE = set("main site page top bottom primary secondary global inner outer wrap wrapper container box bar block area section list item items "
+              "link links button buttons icons form field text title body header message articles posts stories js".split())
 _HIDES = re.compile(r"""\shidden(?=[\s=/]|\Z)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
+@dataclass(slots=True)
+class _Part:
+    """An element that may hold furniture, and why; ``above`` is the place of the one around it."""
+
+    above: int
+    aside: bool = False
+    named: bool = False
+    form: bool = False
+    nested: bool = False  # in an article, or replies to one: an article in here is not the page's own
+    words: int = 0
+
+
+@lru_cache(4096)
+def named_parts(attributes: str) -> frozenset[str]:
+    """Words for furniture in those names among a tag's attributes that say nothing else: "main-nav" is a
+    menu, but "has-sidebar" and "category-social" are not what they mention."""
+    found: set[str] = set()
+    for kind, *values in _NAMES.findall(attributes):
+        value = "".join(values).lower()
+        for name in [value] if kind.lower() == "aria-label" else value.split():
+            own = set(re.findall(r"[^\W\d_]+", name.replace("side-bar", "sidebar").replace("pop-up", "popup")))
+            if own <= _FURNITURE | _BESIDE:
+                found |= own & _FURNITURE
+    return frozenset(found)
+
+
 def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
-    """(text, words, share of linked words, aside, article) of each block with text, in page order."""
+    """(text, words, share of linked words, aside, article) of each block with text, in page order.
+
+    A name marks a part of the page as furniture unless the part is or holds an article or main element;
+    articles within an article, and replies after one, are no main text.  A form is furniture unless it
+    holds such an element or over half of the page's words.
+    """
     blocks: list[tuple[str, int, float, int, int]] = []
+    parts = [_Part(0)]
     text: list[str] = []
     linked: list[str] = []
-    holders: list[tuple[str, int, int]] = []  # open elements that may mark a part of the page
-    link, at = False, 0
+    holders: list[tuple[str, int, int]] = []  # open elements that may mark a part of the page: name, part, in an article
+    link, at, told = False, 0, False
 
     def close() -> None:
         words = " ".join(unescape("".join(text)).split())
         if words:
             n = words.count(" ") + 1
-            _, aside, article = holders[-1] if holders else ("", 0, 0)
-            blocks.append((words, n, min(1.0, len(unescape(" ".join(linked)).split()) / n), aside, article))
+            _, part, article = holders[-1] if holders else ("", 0, 0)
+            blocks.append((words, n, min(1.0, len(unescape(" ".join(linked)).split()) / n), part, article))
+            parts[part].words += n
         text.clear()
         linked.clear()
 
@@ -137,19 +178,33 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
             link = link and opening
         if name in _HOLDERS:
             if opening and not attributes.endswith("/"):
-                _, aside, article = holders[-1] if holders else ("", 0, 0)
-                article = int(article or name in ("article", "main"))
-                marked = name in _ASIDE or name == "header" and not article or bool(attributes) and bool(_NAMED.search(attributes) or _HIDES.search(attributes))
                 if name == "p":  # a paragraph ends where the next one starts
                     while holders and holders[-1][0] in ("p", "span"):
                         holders.pop()
-                    _, aside, article = holders[-1] if holders else ("", 0, 0)
-                holders.append((name, int(aside or marked), article))
+                _, above, article = holders[-1] if holders else ("", 0, 0)
+                names = named_parts(attributes) if attributes else frozenset()
+                part = _Part(above, name in _ASIDE or name == "header" and not article or bool(attributes and _HIDES.search(attributes)),
+                             bool(names), name == "form", parts[above].nested or told and bool(names & _REPLIES))
+                if name in ("article", "main"):
+                    if not part.nested:
+                        part.named = False
+                    for _, i, _ in holders:
+                        if not parts[i].nested:
+                            parts[i].named = parts[i].form = False
+                    part.nested |= name == "article"
+                    told |= name == "article"
+                    article = 1
+                holders.append((name, len(parts), article))
+                parts.append(part)
             elif not opening and any(h[0] == name for h in holders):
                 while holders.pop()[0] != name:
                     pass
     close()
-    return blocks
+    for part in reversed(parts[1:]):
+        parts[part.above].words += part.words
+    for part in parts[1:]:
+        part.aside |= part.named or part.form and 2 * part.words <= parts[0].words or parts[part.above].aside
+    return [(*block, int(parts[part].aside), article) for *block, part, article in blocks]
 
 
 def block_features(html: str) -> list[dict]:

@@ -173,6 +173,19 @@ def test_text_beside_links_stays(spark):
                      f"{LONG}\nThat was all for today."]
 
 
+def test_wrappers_of_the_article_are_no_furniture(spark):
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    pages = [f'<div class="content has-sidebar">{body}</div>', f'<div id="no-sidebar">{body}</div>', f'<article class="post category-social">{body}</article>',
+             f'<div class="widget"><article class="related">{body}</article></div>', f'<main id="search">{body}</main>',
+             f'<form id="aspnetForm"><div>{body}</div></form>', f"<form><p>{LONG} {LONG} {LONG}</p><article>{body}</article></form>"]
+    assert main_texts(spark, pages)[:6] == [f"{LONG}\n{LONG}"] * 6
+    assert main_texts(spark, pages)[6].endswith(f"{LONG}\n{LONG}")
+    replies = '<section class="comments"><article class="comment-body"><p>Nice to read, thank you for that.</p></article></section>'
+    pages = [f"<article>{body}{replies}</article>", f"<main><article>{body}</article>{replies}</main>",
+             f'<article>{body}</article><form><p>Your name and address, please.</p></form><div class="main-nav">Menu of this site</div>']
+    assert main_texts(spark, pages) == [f"{LONG}\n{LONG}"] * 3
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     luck = random.Random(6)
