@@ -125,10 +125,21 @@ def test_packing_keeps_every_token(documents, tokenizer):
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(300))
     rows = [(1, f"{filler} licensed under the APACHE license, version 2.0. {filler}"), (2, filler), (3, None), (4, ""), (5, "Released under the MIT License."),
-            (6, f"{filler} {licenses.NOTICES['BSD terms']}"), (7, "Licensed under the stars, version 2.0"), (7, "Released under the MIT License!")]
+            (6, f"{filler} {licenses.NOTICES['BSD'][0]}"), (7, "Licensed under the stars, version 2.0"), (7, "Released under the MIT License!")]
     got = licenses.find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
     assert sorted((r.doc_id, r.license, r.first_word) for r in got) == [
-        (1, "Apache-2.0 reference", 300), (5, "MIT reference", 0), (6, "BSD terms", 300), (7, "MIT reference", 0)]
+        (1, "Apache-2.0", 300), (5, "MIT", 0), (6, "BSD", 300), (7, "MIT", 0)]
+
+
+def test_usual_licences_are_known_in_short_wordings(spark):
+    texts = {"Licensed under the MIT License": "MIT", "SPDX-License-Identifier: ISC": "ISC", "This file is under the terms of the Mozilla Public License, v. 2.0.": "MPL-2.0",
+             "Released under the GNU Lesser General Public License, version 2.1": "LGPL-2.1", "distributed under the AGPLv3": "AGPL-3.0",
+             "This is free and unencumbered software released into the public domain.": "Unlicense", "Licensed under CC BY 4.0": "CC-BY-4.0",
+             "available under a Creative Commons Attribution-ShareAlike 4.0 International License": "CC-BY-SA-4.0", "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+             "This work is licensed under the GNU General Public License, version 3": "GPL-3.0", "under the BSD 3-Clause Licence": "BSD-3-Clause",
+             f"{licenses.NOTICES['GPL'][0]}, either version 2 of the License": "GPL-2.0", licenses.NOTICES["GPL"][0]: "GPL", "They met under the old roof of MIT.": None}
+    got = licenses.find_notices(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, name in enumerate(texts.values()) if name]
 
 
 def test_search_is_exact(spark, monkeypatch):
