@@ -145,6 +145,14 @@ def fingerprint_links(prints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
             .repartition("band", "value").select("band", "fingerprint").mapInArrow(linked, "src long, dst long"))
 
 
+def _components(first: DataFrame, max_bits: int) -> DataFrame:
+    """``first``, one row per ``fingerprint``, with the ``component`` that linked fingerprints share."""
+    links = cut_lineage(fingerprint_links(first, max_bits))
+    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
+    roots = connected_components(ends, links, cut_lineage).withColumnRenamed("id", "fingerprint")
+    return first.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+
+
 def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE,
                           max_bits: int = MAX_BITS) -> DataFrame:
     """(doc_id, fingerprint, component_id) of every row: documents whose fingerprints link, directly or
@@ -155,11 +163,7 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
     """
     prints = stored(with_fingerprints(documents.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle),
                     "fingerprints")
-    first = prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first"))
-    links = cut_lineage(fingerprint_links(first, max_bits))
-    ends = links.select(F.col("src").alias("id")).unionByName(links.select(F.col("dst").alias("id"))).distinct()
-    roots = connected_components(ends, links, cut_lineage).withColumnRenamed("id", "fingerprint")
-    named = first.join(roots, "fingerprint", "left").withColumn("component", F.coalesce("component", "fingerprint"))
+    named = _components(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("first")), max_bits)
     smallest = named.groupBy("component").agg(F.min("first").alias("component_id"))
     groups = named.join(smallest, "component").select("fingerprint", "component_id")
     return prints.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
@@ -167,11 +171,12 @@ def near_duplicate_groups(documents: DataFrame, text: str = "text", doc_id: str
 
 def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", shingle: int = SHINGLE,
                          max_bits: int = MAX_BITS) -> DataFrame:
-    """``documents`` with one row of each group: that of the smallest id.  Repeated rows of it count once;
-    rows without an id stay only where a group has no other."""
-    groups = near_duplicate_groups(documents, text, doc_id, shingle, max_bits)
-    chosen = (groups.groupBy(F.col("doc_id").alias("_kept")).agg(F.count(F.lit(1)).alias("_rows"), F.min("component_id").alias("_first"))
-              .where(F.col("_kept").eqNullSafe(F.col("_first"))).select("_kept", (F.col("_rows") > 1).alias("_repeated")))
-    kept = documents.join(chosen, documents[doc_id].eqNullSafe(chosen["_kept"]))
-    once, repeated = kept.where("not _repeated"), kept.where("_repeated").dropDuplicates([doc_id])
-    return once.unionByName(repeated).select(documents.columns)
+    """``documents`` with exactly one row of each group: that of the smallest id, or one without an id where
+    the group has no other.  Rows that share an id, or have none, are told apart by their place."""
+    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
+    prints = stored(with_fingerprints(rows.select("_row", F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle),
+                    "fingerprints")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    named = _components(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), max_bits)
+    chosen = named.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
+    return rows.join(chosen, "_row", "left_semi").select(documents.columns)

@@ -107,6 +107,14 @@ def test_one_row_stays_of_near_duplicates(documents):
     assert simhash.drop_near_duplicates(documents.limit(0)).count() == 0
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    luck = random.Random(8)
+    a, b, c, d, e = (" ".join("".join(luck.choices("abcdefgh", k=6)) for _ in range(40)) for _ in range(5))
+    rows = [(None, a), (None, b), (None, b), (None, c), (1, c), (2, c), (2, d), (3, d), (4, e), (4, a[::-1])]
+    kept = simhash.drop_near_duplicates(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert {(r.doc_id, r.text) for r in kept} == {(None, a), (None, b), (1, c), (2, d), (4, e), (4, a[::-1])} and len(kept) == 6
+
+
 def test_packing_keeps_every_token(documents, tokenizer):
     rows = packing.pack_documents(documents, capacity=64, with_ids=True).collect()
     by_row = sorted((r.doc_id if r.doc_id is not None else -1, len(tokenizer.encode(r.text or "", add_special_tokens=False).ids) + 1) for r in documents.collect())
