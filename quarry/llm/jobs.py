@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.alignment import align_tokens, count_links
 from quarry.llm.bpe import decode_ids, encode_texts, train_lexicon
 from quarry.llm.extraction import extract_text
 from quarry.llm.lattice import link_embeddings
 from quarry.llm.licenses import find_notices
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality, train_quality
+from quarry.llm.ranking import rank_documents
 from quarry.llm.samples import held_out
 from quarry.llm.search import search_documents
+from quarry.llm.secrets import PATTERNS, find_secrets
 from quarry.llm.simhash import near_duplicate_groups
 from quarry.llm.suffixes import remove_repeats
 from quarry.llm.toxicity import score_toxicity, train_toxicity
@@ -87,3 +90,32 @@ def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = Tables(spark, sf_dir).documents
     queries = documents.where("doc_id % 50 = 0").select(F.col("doc_id").alias("query_id"), "text").dropDuplicates(["query_id"])
     return search_documents(documents, queries)
+
+
+def secret_spans(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Find secrets in all documents; ``base_sha256`` stands for those of the fixed patterns."""
+    found = find_secrets(Tables(spark, sf_dir).documents.select("doc_id", "text"))
+    fixed = F.filter("secrets", lambda s: s["kind"].isin(*PATTERNS))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return found.select("doc_id", *map(number, PATTERNS), F.sha2(listed(fixed), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def token_alignment(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Align the tokens of all documents in two vocabularies and count how often ids end together; a hash stands for the groups."""
+    aligned = align_tokens(Tables(spark, sf_dir).documents.select("doc_id", "text"))
+    size = F.size("links").cast("long")
+    groups = F.when(size > 0, F.sha2("groups", 256)).otherwise("")
+    counted = count_links(aligned.select("doc_id", "n_a", "n_b", size.alias("n_groups"), groups.alias("groups_sha256"), "links"))
+    return counted.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def benchmark_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rank all documents for every benchmark item and keep the fifty best of each."""
+    t = Tables(spark, sf_dir)
+    return rank_documents(t.documents, t.benchmark)

@@ -19,7 +19,8 @@ import tiktoken
 # split a run of white space that may be one token.
 _RUN = re.compile(r"\s (?!\S)")
 _SAFE_CUT = re.compile(r"(?<=\S) ")
-
+# White space so long that the vocabulary's own pattern would run out of stack on it.
+_LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
 
 _WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 TOKENIZER_FILE = "byte_bpe_50k.json"
@@ -57,12 +58,32 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     return tiktoken.Encoding(os.path.basename(path), pat_str=_WORDS, mergeable_ranks=ranks, special_tokens=special)
 
 
-def encode_text(encoding: tiktoken.Encoding, text: str) -> bytes:
-    """Ids of one text as little-endian unsigned 32-bit numbers; special tokens in it keep their own ids."""
-    return encoding.encode_to_numpy(text, allowed_special="all").astype("<u4", copy=False).tobytes()
+@cache
+def _unsplit(encoding: tiktoken.Encoding) -> tiktoken.Encoding:
+    """The same vocabulary, merging a whole text as one word."""
+    ranks = {t: encoding.encode_single_token(t) for t in encoding.token_byte_values()}
+    return tiktoken.Encoding(f"{encoding.name} unsplit", pat_str="(?s:.+)", mergeable_ranks=ranks, special_tokens={})
+
 
+def encode_text(encoding: tiktoken.Encoding, text: str, special: bool = True) -> bytes:
+    """Ids of one text as little-endian unsigned 32-bit numbers.
 
-def encode_words(encoding: tiktoken.Encoding, words: list[str]) -> list[bytes]:
+    Special tokens written out in the text keep their own ids, or are plain text without ``special``.  Very
+    long white space is merged apart from the rest, with the same ids.
+    """
+    allowed = {"allowed_special": "all"} if special else {"disallowed_special": ()}
+    ids, done = [], 0
+    for blank in _LONG_BLANK.finditer(text) if len(text) >= 10_000 else ():
+        end = blank.end()
+        if end < len(text) and not (special and text.startswith(tuple(encoding.special_tokens_set), end)):
+            end -= 1  # the last white space belongs to the word after it
+        ids += [encoding.encode_to_numpy(text[done:blank.start()], **allowed), _unsplit(encoding).encode_to_numpy(text[blank.start():end])]
+        done = end
+    ids.append(encoding.encode_to_numpy(text[done:], **allowed))
+    return b"".join([x.astype("<u4", copy=False).tobytes() for x in ids])
+
+
+def encode_words(encoding: tiktoken.Encoding, words: list[str], special: bool = True) -> list[bytes]:
     """``encode_text`` of every word, each with the space before it.
 
     Words without white space at their ends don't affect each other, so they are encoded as one text and
@@ -71,13 +92,13 @@ def encode_words(encoding: tiktoken.Encoding, words: list[str]) -> list[bytes]:
     plain = [i for i, w in enumerate(words) if len(w) > 1 and " " not in w[1:] and not w[1].isspace() and not w[-1].isspace() and "<|" not in w]
     out: list[bytes] = [b""] * len(words)
     if plain:
-        ids = np.frombuffer(encode_text(encoding, "".join([words[i] for i in plain])), "<u4")
+        ids = np.frombuffer(encode_text(encoding, "".join([words[i] for i in plain]), special), "<u4")
         starts = np.flatnonzero(_starts_word(encoding)[ids]) * 4
         whole = ids.tobytes()
         for i, a, b in zip(plain, starts.tolist(), [*starts[1:].tolist(), len(whole)], strict=True):
             out[i] = whole[a:b]
     for i in set(range(len(words))) - set(plain):
-        out[i] = encode_text(encoding, words[i])
+        out[i] = encode_text(encoding, words[i], special)
     return out
 
 
