@@ -1,61 +1,45 @@
 """Tokens of two vocabularies side by side, and how often each pair of ids ends together in the corpus.
 
-A word with the space before it has the same tokens wherever it stands, in both vocabularies, so each word is
-aligned once.  Pairs are counted outside memory: blocks of documents write their pairs as compressed runs,
-sorted by the second vocabulary's id and split by it into parts.  A heap merges the runs of a part, a few dozen
-at a time; as all pairs of an id come in a row, its highest count is known when the next id starts.  The totals
-then pass by the runs once more, which hand each document what its own pairs add up to.
+Pairs are counted outside memory: blocks of documents write their pairs as compressed runs, sorted by the second
+vocabulary's id and split by it into parts.  A heap merges the runs of a part, a few dozen at a time; as all
+pairs of an id come in a row, its highest count is known when the next id starts.  The totals then pass by the
+runs once more, which hand each document what its own pairs add up to.
 """
 
 from __future__ import annotations
 
 import heapq
 import os
-import re
 from array import array
 from collections.abc import Iterator
 from functools import cache
-from itertools import accumulate, groupby
+from itertools import chain, groupby
 from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import byte_bpe, default_tokenizer, encode_words
+from quarry.llm.words import byte_bpe, default_tokenizer, encode_text
 from quarry.session import stored
 
 PIECES_FILE = "piece_bpe_32k.model"
 PARTS, RUNS_AT_ONCE, BLOCK_LINKS = 8, 64, 2_000_000
-_ROWS, _REMEMBERED = 500, 300_000
 _ALIGNED = "n_a bigint, n_b bigint, groups string, links array<bigint>"
 
-# A space after a visible character starts a word of its own, unless it ends the text.
-_CUT = re.compile(r"(?<=\S) (?=[\s\S])")
-_PLAIN_SPACES = re.compile(r"^ |\s | $")
-
 
 def default_pieces() -> str:
     """Path of the piece vocabulary in the folder that the variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], PIECES_FILE)
 
 
-def spaced_words(text: str) -> list[str]:
-    """The words between single spaces; joined by spaces they give the text."""
-    return _CUT.split(text) if _PLAIN_SPACES.search(text) else text.split(" ")
-
-
-def pair_number(a: int, b: int) -> int:
-    """One number for a pair of ids; pairs sort by ``b`` first."""
-    return b << 32 | a
-
-
-class WordAlignments:
-    """Alignments of words, remembered as one text and a few numbers each."""
+class Vocabularies:
+    """Both vocabularies, and the bytes that each id stands for."""
 
     def __init__(self, tokenizer: str, pieces: str):
         self.first = byte_bpe(tokenizer)
@@ -64,72 +48,65 @@ class WordAlignments:
         for token in self.first.token_byte_values():
             self.a_sizes[self.first.encode_single_token(token)] = len(token)
         names = [self.second.id_to_piece(i) for i in range(self.second.get_piece_size())]
-        if any("▁" in name.lstrip("▁") for name in names):
-            raise ValueError(f"{pieces}: a piece reaches into the next word")
-        self.b_bytes = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode()
-                        for i, name in enumerate(names)]
-        self.forget()
-
-    def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.a_counts, self.b_counts, self.links, self.ends = array("q"), array("q"), array("q"), array("q", [0])
-
-    def learn(self, words: list[str]) -> None:
-        """Align new words; one whose pieces don't spell it gets no groups."""
-        spaced = [f" {w}" for w in words]
-        for word, text, a, b in zip(words, spaced, encode_words(self.first, spaced, special=False),
-                                    self.second.encode(words, num_threads=1), strict=True):
-            self.known[word] = len(self.groups)
-            a = np.frombuffer(a, "<u4")
-            own = [self.b_bytes[i] for i in b]
-            if b"".join(own) != text.encode():
-                self.groups.append(None)
-            else:
-                self.groups.append(self.align(a.tolist(), accumulate(self.a_sizes[a].tolist()), b, accumulate(map(len, own))))
-            self.a_counts.append(len(a))
-            self.b_counts.append(len(b))
-            self.ends.append(len(self.links))
-
-    def align(self, a: list[int], a_ends: Iterator[int], b: list[int], b_ends: Iterator[int]) -> str:
-        """Groups between the places where tokens of both sides end, as text; adds the pairs that end there."""
-        out, i, j = [], 0, 0
-        places = {end: k for k, end in enumerate(b_ends, 1)}
-        for k, end in enumerate(a_ends, 1):
-            if m := places.get(end):
-                out.append(f"{','.join(map(str, a[i:k]))}|{','.join(map(str, b[j:m]))}")
-                self.links.append(pair_number(a[k - 1], b[m - 1]))
-                i, j = k, m
-        return ";".join(out)
-
-    def texts(self, texts: list[str | None]) -> pa.RecordBatch:
+        own = [bytes([int(name[3:5], 16)]) if self.second.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
+        self.b_sizes, self.b_bytes = np.array([*map(len, own)]), pa.array(own, pa.binary())
+        # Each id as text with the sign that follows it: the next token, the other side, or the next group.
+        self.signs = pa.array([f"{i}{sign}" for i in range(max(len(own), self.first.n_vocab)) for sign in ",|;"])
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all texts on both sides, and how many each text has; none where pieces don't spell the text."""
+        spaced = [f" {t}" if t else "" for t in texts]
+        a = [np.frombuffer(encode_text(self.first, t, special=False), "<u4") for t in spaced]
+        b = self.second.encode(texts, num_threads=1)
+        a_counts, b_counts = (np.fromiter(map(len, x), np.int64, len(x)) for x in (a, b))
+        a, b = np.concatenate(a), np.fromiter(chain.from_iterable(b), np.int64, b_counts.sum())
+        spelled = pc.binary_join(pa.ListArray.from_arrays(pa.array(_offsets(b_counts).astype(np.int32)), self.b_bytes.take(pa.array(b))), b"")
+        sound = pc.equal(spelled, pa.array([t.encode() for t in spaced], pa.binary())).to_numpy(zero_copy_only=False)
+        if not sound.all():
+            a, b = a[np.repeat(sound, a_counts)], b[np.repeat(sound, b_counts)]
+            a_counts, b_counts = a_counts * sound, b_counts * sound
+        return a, b, a_counts, b_counts
+
+    def align(self, texts: list[str | None]) -> pa.RecordBatch:
         """One row per text: numbers of tokens, the groups, and the pair of ids at each group's end."""
-        if len(self.known) > _REMEMBERED:
-            self.forget()
-        cuts = [spaced_words(t) if t else [] for t in texts]
-        if new := list(set().union(*cuts) - self.known.keys()):
-            self.learn(new)
-        numbers = [list(map(self.known.__getitem__, c)) for c in cuts]
-        groups = [[self.groups[i] for i in own] for own in numbers]
-        sound = [None not in own for own in groups]
-        numbers = [own if fits else [] for own, fits in zip(numbers, sound, strict=True)]
-        flat = np.fromiter((i for own in numbers for i in own), np.int64)
-        until = np.append(0, np.cumsum([len(own) for own in numbers]))
-        a, b, ends, links = (np.frombuffer(x, np.int64) if len(x) else np.zeros(0, np.int64)
-                             for x in (self.a_counts, self.b_counts, self.ends, self.links))
-        sizes = ends[flat + 1] - ends[flat]
-        every = np.arange(sizes.sum()) + np.repeat(ends[flat] - np.cumsum(sizes) + sizes, sizes)
-        sums = [np.append(0, np.cumsum(x))[until] for x in (a[flat], b[flat], sizes)]
+        a, b, a_counts, b_counts = self.encode([t or "" for t in texts])
+        a_ends, b_ends = np.cumsum(self.a_sizes[a]), np.cumsum(self.b_sizes[b])
+        at = np.searchsorted(b_ends, a_ends)
+        a_last = np.flatnonzero(b_ends[at] == a_ends) if len(b) else np.zeros(0, np.int64)
+        b_last = at[a_last]
+        # Groups follow each other with their first side before their second.
+        a_group, b_group = np.searchsorted(a_last, np.arange(len(a))), np.searchsorted(b_last, np.arange(len(b)))
+        listed = np.empty(len(a) + len(b), np.int64)
+        signs = np.zeros((2, max(len(a), len(b))), np.int64)
+        signs[0, a_last], signs[1, b_last] = 1, 2
+        listed[np.arange(len(a)) + np.append(0, b_last + 1)[a_group]] = 3 * a + signs[0, :len(a)]
+        listed[np.arange(len(b)) + (a_last + 1)[b_group]] = 3 * b + signs[1, :len(b)]
+        groups = pa.ListArray.from_arrays(pa.array(_offsets(a_counts + b_counts).astype(np.int32)), self.signs.take(pa.array(listed)))
+        ends = np.searchsorted(a_last, _offsets(a_counts))
         return pa.RecordBatch.from_pydict({
-            "n_a": pa.array(np.diff(sums[0])), "n_b": pa.array(np.diff(sums[1])),
-            "groups": pa.array([";".join(own) if fits else "" for own, fits in zip(groups, sound, strict=True)], pa.string()),
-            "links": pa.ListArray.from_arrays(pa.array(sums[2].astype(np.int32)), pa.array(links[every]))})
+            "n_a": pa.array(a_counts), "n_b": pa.array(b_counts), "groups": pc.utf8_rtrim(pc.binary_join(groups, ""), ";"),
+            "links": pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(b[b_last] << 32 | a[a_last].astype(np.int64)))})
+
+
+def _offsets(counts: np.ndarray) -> np.ndarray:
+    return np.append(0, np.cumsum(counts))
 
 
 @cache
-def word_alignments(tokenizer: str, pieces: str) -> WordAlignments:
+def vocabularies(tokenizer: str, pieces: str) -> Vocabularies:
     """Kept by the worker process from task to task."""
-    return WordAlignments(tokenizer, pieces)
+    return Vocabularies(tokenizer, pieces)
+
+
+def slices(batch: pa.RecordBatch, text: str, size: int = 1 << 20, rows: int = 500) -> Iterator[pa.RecordBatch]:
+    """Parts of ``batch`` with about ``size`` bytes of text each, or one row if that has more."""
+    ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False))
+    at = 0
+    while at < batch.num_rows:
+        stop = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, side="right"))
+        stop = min(max(stop, at + 1), at + rows)
+        yield batch.slice(at, stop - at)
+        at = stop
 
 
 def align_tokens(documents: DataFrame, text: str = "text", tokenizer: str | None = None, pieces: str | None = None) -> DataFrame:
@@ -146,10 +123,10 @@ def align_tokens(documents: DataFrame, text: str = "text", tokenizer: str | None
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.select(rest).schema), _ALIGNED])
 
     def aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = word_alignments(*paths)
+        both = vocabularies(*paths)
         for batch in batches:
-            for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
-                found = words.texts(part.column(text).to_pylist())
+            for part in slices(batch, text):
+                found = both.align(part.column(text).to_pylist())
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), *found.columns], [*rest, *added])
 
     return documents.select(*rest, text).mapInArrow(aligned, schema)

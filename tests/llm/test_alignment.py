@@ -46,7 +46,8 @@ def expected(texts, tokenizer):
 
 
 def test_alignment_and_counts_are_those_of_brute_force(spark, tokenizer, monkeypatch):
-    monkeypatch.setattr(alignment, "RUNS_AT_ONCE", 3)  # so that merges take several steps
+    monkeypatch.setattr(alignment, "BLOCK_LINKS", 20)  # so that there are many runs
+    monkeypatch.setattr(alignment, "RUNS_AT_ONCE", 3)
     texts = made_up_texts()
     rows = expected(texts, tokenizer)
     counts = Counter(x for *_, links in rows for x in links)
@@ -56,7 +57,7 @@ def test_alignment_and_counts_are_those_of_brute_force(spark, tokenizer, monkeyp
     want = [(i, a, b, groups, len(links), sum(counts[x] == highest[x[1]] for x in links), sum(counts[x] for x in links))
             for i, (a, b, groups, links) in enumerate(rows)]
     assert sum(r[1] == 0 for r in want) == 3 and sum(r[5] < r[4] for r in want) > 50
-    documents = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, block string").repartition(40)
+    documents = spark.createDataFrame([(i, t, "s") for i, t in enumerate(texts)], "doc_id long, text string, block string").repartition(4)
     aligned = alignment.align_tokens(documents)
     got = alignment.count_links(aligned)
     assert got.columns == ["doc_id", "block", "n_a", "n_b", "groups", "n_links", "n_best", "count_sum"]
