@@ -29,7 +29,7 @@ from quarry.llm.words import byte_bpe, default_tokenizer, encode_text
 from quarry.session import stored
 
 PIECES_FILE = "piece_bpe_32k.model"
-PARTS, RUNS_AT_ONCE, BLOCK_LINKS = 8, 64, 2_000_000
+PARTS, RUNS_AT_ONCE, BLOCK_LINKS = 8, 64, 1_000_000
 _ALIGNED = "n_a bigint, n_b bigint, groups string, links array<bigint>"
 
 
@@ -228,13 +228,13 @@ def count_links(aligned: DataFrame, links: str = "links") -> DataFrame:
                 alone = {"block": block, "place": None, "row": None, **run}
                 yield pa.RecordBatch.from_arrays([pa.array([alone[c]], t) for c, t in kind], [c for c, _ in kind])
 
-        for batch in batches:
-            kind = [("block", pa.int64()), ("place", pa.int64()), ("row", batch.schema.field("row").type), ("part", pa.int32()),
+        for part in (batch.slice(i, 500) for batch in batches for i in range(0, batch.num_rows, 500)):
+            kind = [("block", pa.int64()), ("place", pa.int64()), ("row", part.schema.field("row").type), ("part", pa.int32()),
                     *((c, pa.binary()) for c in blobs)]
-            n, own = batch.num_rows, batch.column("links")
+            n, own = part.num_rows, part.column("links")
             places = np.arange(place, place + n)
-            held.append((own.flatten().to_numpy(), np.repeat(places, np.diff(own.offsets.to_numpy()))))
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(places), batch.column("row"),
+            held.append((own.flatten().to_numpy().copy(), np.repeat(places, np.diff(own.offsets.to_numpy()))))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(n, block)), pa.array(places), part.column("row"),
                                               *(pa.nulls(n, t) for _, t in kind[3:])], [c for c, _ in kind])
             place += n
             if sum(len(x) for x, _ in held) >= BLOCK_LINKS:
