@@ -7,6 +7,8 @@ the rows of one key are folded in one task.
 
 from __future__ import annotations
 
+from bisect import bisect_left
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
@@ -54,26 +56,78 @@ def _fold_groups(pdf: pd.DataFrame, key: str, fold, names) -> pd.DataFrame:
 
 
 def delta_trigger_max(df: DataFrame, key: str, ts: str, measure: str, speed: str, threshold: float = 50.0,
-                      keep_ms: int = 10_000) -> DataFrame:
+                      keep_ms: int = 10_000, block_ms: int = 3_600_000) -> DataFrame:
     """Per key in ``ts`` order: the first row is the anchor; a row whose ``measure`` exceeds the anchor's
     by more than ``threshold`` fires and becomes the anchor.  Each firing reports the row with the
     highest ``speed`` among rows with fire_ts - keep_ms < ts <= fire_ts (earliest on ties).
 
     Output: key, fire_ts_ms, speed, distance (the chosen row's measure) and ts_ms of the chosen row.
+
+    A key's rows are cut into blocks of time on separate tasks.  Each block first tells, for every anchor
+    it may start with, the anchor it ends with; one walk over these short tables carries the anchor from
+    block to block, and then every block fires on its own.
     """
+    if block_ms < keep_ms:
+        raise ValueError("block_ms must be at least keep_ms")
+    rows = df.select(key, ts, measure, speed).withColumn("__blk", F.floor(F.col(ts) / block_ms).cast("bigint"))
+    block_fields = [df.schema[key], T.StructField("__blk", T.LongType())]
+    numbers = T.ArrayType(T.DoubleType())
+    ends_schema = T.StructType([*block_fields, T.StructField("__first", T.DoubleType()), T.StructField("__highs", numbers), T.StructField("__ends", numbers)])
     out_schema = T.StructType([
-        T.StructField(key, df.schema[key].dataType), T.StructField("fire_ts_ms", T.LongType()),
-        T.StructField("speed", df.schema[speed].dataType), T.StructField("distance", T.DoubleType()),
-        T.StructField("ts_ms", T.LongType())])
+        df.schema[key], T.StructField("fire_ts_ms", T.LongType()), T.StructField("speed", df.schema[speed].dataType),
+        T.StructField("distance", T.DoubleType()), T.StructField("ts_ms", T.LongType())])
 
-    def fold(k, pdf):
-        t = pdf[ts].to_numpy(dtype="int64")
-        d = pdf[measure].to_numpy(dtype="float64")
-        s = pdf[speed].to_numpy()
-        fires, _ = delta_fires(t, d, s, d[0], 1, threshold, keep_ms)
+    def ends(k, pdf):
+        measures = pdf[measure].to_numpy(dtype="float64").tolist()
+        return [(k, pdf["__blk"].iat[0], measures[0], *last_anchors(measures, threshold))]
+
+    def carry(batches):
+        current = anchor = None
+        for pdf in batches:
+            starts = []
+            for k, first, highs, last in zip(pdf[key].tolist(), pdf["__first"].tolist(), pdf["__highs"], pdf["__ends"]):
+                if k != current:
+                    current, anchor = k, first
+                starts.append(anchor)
+                fired = bisect_left(highs, True, key=lambda d: d - anchor > threshold)
+                anchor = last[fired] if fired < len(last) else anchor
+            yield pdf[[key, "__blk"]].assign(__anchor=starts)
+
+    def fire(k, pdf):
+        t, d = pdf[ts].to_numpy(dtype="int64"), pdf[measure].to_numpy(dtype="float64")
+        start = int(np.searchsorted(t, pdf["__blk"].iat[0] * block_ms))
+        fires, _ = delta_fires(t, d, pdf[speed].to_numpy(), pdf["__anchor"].iat[0], start, threshold, keep_ms)
         return [(k, *f) for f in fires]
 
-    return sorted_partition_fold(df.select(key, ts, measure, speed), key, [ts], fold, out_schema)
+    anchors = (_block_folds(rows, key, ts, ends, ends_schema).repartition(key).sortWithinPartitions(key, "__blk")
+               .mapInPandas(carry, T.StructType([*block_fields, T.StructField("__anchor", T.DoubleType())])))
+    # The last rows of a block may be the fastest before a firing in the next one.
+    late = F.col(ts) >= (F.col("__blk") + 1) * block_ms - keep_ms
+    lent = rows.withColumn("__blk", F.explode(F.when(late, F.array("__blk", F.col("__blk") + 1)).otherwise(F.array("__blk"))))
+    return _block_folds(lent.join(anchors, [key, "__blk"]), key, ts, fire, out_schema)
+
+
+def last_anchors(measures: list[float], threshold: float) -> tuple[list[float], list[float]]:
+    """Where the anchor stands after ``measures``, for every anchor before them, as two rising lists.
+
+    The first value of ``highs`` that exceeds the old anchor by more than ``threshold`` has the new anchor at its place
+    in ``ends``; if none does, the anchor stays.  From each row a pointer leads to the next one that fires after it,
+    so rows share their ends and the lists stay short.
+    """
+    later, places = [], []  # rows that are higher than all between, the nearest last
+    end = [0.0] * len(measures)
+    for i in range(len(measures) - 1, -1, -1):
+        own = measures[i]
+        following = bisect_left(later, True, key=lambda d: not d - own > threshold) - 1
+        end[i] = end[places[following]] if following >= 0 else own
+        while later and later[-1] <= own:
+            later.pop()
+            places.pop()
+        later.append(own)
+        places.append(i)
+    highs, ends = later[::-1], [end[i] for i in reversed(places)]
+    last = [i for i in range(len(ends)) if i + 1 == len(ends) or ends[i] != ends[i + 1]]
+    return [highs[i] for i in last], [ends[i] for i in last]
 
 
 def delta_fires(t, d, s, anchor, start: int, threshold: float, keep_ms: int):

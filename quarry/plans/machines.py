@@ -8,14 +8,19 @@ from pyspark.sql import functions as F
 from quarry.functions.binary import EVENT_TYPES, decode_machine_event
 from quarry.functions.distributions import chi2_sf
 from quarry.operators import folds
-from quarry.session import stored_by
+from quarry.plans.streams import topic_steps
+from quarry.session import scratch_path, stored_by
 from quarry.sources.tables import Tables
+from quarry.streaming.fleet import fleet_status, track_machines
 
 
 def decoded_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """All records with their decoded fields and a ``valid`` flag (copies removed)."""
-    m = Tables(spark, data_dir).machine_events.distinct()
-    return m.withColumn("__d", decode_machine_event(F.col("payload"))).select(
+    return _decoded(Tables(spark, data_dir).machine_events.distinct())
+
+
+def _decoded(records: DataFrame) -> DataFrame:
+    return records.withColumn("__d", decode_machine_event(F.col("payload"))).select(
         "kafka_partition", "kafka_offset", "ts", "payload", "__d.*")
 
 
@@ -60,7 +65,19 @@ def state_machine_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def machine_fleet_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each machine's state after its last event: since when, events, completed runs and invalid events."""
+    """Each machine's live status from the event stream: state, since when, events, completed runs and invalid events.
+
+    The topic is read as a stream, whose query is stopped and restarted on the way; each machine's automaton is
+    state of the query, and the result is read from there.
+    """
+    base = scratch_path(spark, "machine-fleet")
+    for stream in topic_steps(spark, data_dir, base):
+        track_machines(_valid(_decoded(stream)), f"{base}/checkpoint")
+    return fleet_status(spark, f"{base}/checkpoint")
+
+
+def machine_fleet_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same status computed from the stored events at once, a busy machine's blocks on separate tasks."""
     d = _valid(decoded_events(spark, data_dir))
     status = folds.automaton_status_split(d, "address", "kafka_offset", "event_type", "ts")
     names = d.groupBy("address").agg(F.first("address_text").alias("address_text"))

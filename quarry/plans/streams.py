@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,27 +11,34 @@ from pyspark.sql import functions as F
 from quarry.session import scratch_path
 from quarry.sources.tables import TABLE_SCHEMAS, Tables, table_path
 from quarry.streaming import replay
-from quarry.streaming.topic_source import TopicReplaySource, write_text_file
+from quarry.streaming.committed_sink import CommittedSink, read_committed
+from quarry.streaming.topic_source import TOPIC_SCHEMA, TopicReplaySource, write_text_file
 
 
-def resumable_source_replay(spark: SparkSession, data_dir: str, stops: int = 1) -> DataFrame:
-    """Machine events read through the resumable topic source: the topic is revealed in ``stops + 1``
-    steps, the query is stopped after each step and restarted from its checkpoint; the sink (written
-    idempotently per batch) ends with every record exactly once."""
+def topic_steps(spark: SparkSession, data_dir: str, base: str, stops: int = 1) -> Iterator[DataFrame]:
+    """The machine-event topic as a stream, ``stops + 1`` times: each time it reaches further.  A query that is run
+    on every step with the same checkpoint is thus stopped and restarted as the topic grows."""
     spark.dataSource.register(TopicReplaySource)
-    m = Tables(spark, data_dir).machine_events
-    bounds = m.groupBy("kafka_partition").agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
-    base = scratch_path(spark, "topic-replay")
-    ends_file = f"{base}/ends.json"
+    bounds = Tables(spark, data_dir).machine_events.groupBy("kafka_partition").agg(
+        F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
     start = {str(r["kafka_partition"]): int(r["lo"]) for r in bounds}
-    ckpt, sink = f"{base}/checkpoint", f"{base}/sink"
     for step in range(1, stops + 2):
         ends = {str(r["kafka_partition"]): int(r["lo"] + (r["hi"] + 1 - r["lo"]) * step // (stops + 1)) for r in bounds}
-        write_text_file(ends_file, json.dumps(ends))
-        stream = (spark.readStream.format("quarry_topic_replay").option("path", table_path(data_dir, "machine_events"))
-                  .option("ends_file", ends_file).option("starting_offsets", json.dumps(start)).load())
-        replay.run_available(stream.writeStream.option("checkpointLocation", ckpt).foreachBatch(replay.batch_sink(sink)))
-    return spark.read.parquet(sink).select("kafka_partition", "kafka_offset", "ts", "payload")
+        write_text_file(f"{base}/ends.json", json.dumps(ends))
+        yield (spark.readStream.format(TopicReplaySource.name()).option("path", table_path(data_dir, "machine_events"))
+               .option("ends_file", f"{base}/ends.json").option("starting_offsets", json.dumps(start)).load())
+
+
+def resumable_source_replay(spark: SparkSession, data_dir: str, stops: int = 1) -> DataFrame:
+    """Machine events read through the resumable topic source: the topic is revealed in ``stops + 1``
+    steps, the query is stopped after each step and restarted from its checkpoint; the sink, whose batches
+    become visible as a whole, ends with every record exactly once."""
+    spark.dataSource.register(CommittedSink)
+    base = scratch_path(spark, "topic-replay")
+    for stream in topic_steps(spark, data_dir, base, stops):
+        replay.run_available(stream.writeStream.option("checkpointLocation", f"{base}/checkpoint")
+                             .format(CommittedSink.name()).option("path", f"{base}/sink"))
+    return read_committed(spark, f"{base}/sink", TOPIC_SCHEMA)
 
 
 def per_batch_stats(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:

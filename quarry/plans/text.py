@@ -79,15 +79,21 @@ FROM p GROUP BY 1, 2, 3
 
 
 def empty_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Empty (NULL or blank) field count per column of the visit records, whose complete rows are written."""
-    return write_complete_rows(Tables(spark, data_dir).web_visits, scratch_path(spark, "complete-visits"))
+    """Empty (NULL or blank) field count per column of the visit records, whose complete rows are written.
 
+    The counts are observed in a session of their own: an observed session can't be sent to tasks any more,
+    which fitted models that refer to it need.
+    """
+    counts = write_complete_rows(Tables(spark.newSession(), data_dir).web_visits, scratch_path(spark, "complete-visits"))
+    return spark.createDataFrame(counts, "column string, empty_count bigint")
 
-def write_complete_rows(df: DataFrame, path: str) -> DataFrame:
-    """Write the rows without an empty field to ``path`` and return (column, empty_count), counted in the same pass."""
+
+def write_complete_rows(df: DataFrame, path: str) -> list[tuple[str, int]]:
+    """Write the rows without an empty field to ``path`` and return each column's number of empty fields, counted in
+    the same pass."""
     complete, seen, columns = agg.drop_incomplete(df)
     complete.write.parquet(path)
-    return df.sparkSession.createDataFrame([(c, seen.get[c]) for c in columns], "column string, empty_count bigint")
+    return [(c, seen.get[c]) for c in columns]
 
 
 EMPTY_FIELD_AUDIT_SQL = r"""

@@ -4,7 +4,8 @@ Records are served per ``kafka_partition`` in ``kafka_offset`` order.  The sourc
 partition -> next offset, stored by Spark in the query checkpoint, so a restarted query continues
 exactly where the last committed batch ended: nothing is lost or read twice.  How far the topic
 reaches is read from a small JSON file of end offsets (the role of the broker's latest offsets), so
-the topic can grow between batches.
+the topic can grow between batches.  A long range of a partition is split over several tasks, which
+hand their records over as Arrow batches.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import json
 from pyspark.sql.datasource import DataSource, DataSourceStreamReader, InputPartition
 
 TOPIC_SCHEMA = "kafka_partition int, kafka_offset long, ts timestamp, payload binary"
+TASK_RECORDS = 200_000
 
 
 def write_text_file(uri: str, text: str) -> None:
@@ -41,6 +43,7 @@ class TopicReplayReader(DataSourceStreamReader):
         self.path = options["path"]
         self.ends_file = options["ends_file"]
         self.start = {str(k): int(v) for k, v in json.loads(options["starting_offsets"]).items()}
+        self.task_records = int(options.get("task_records", TASK_RECORDS))
 
     def initialOffset(self):
         return dict(self.start)
@@ -50,21 +53,20 @@ class TopicReplayReader(DataSourceStreamReader):
         return {p: max(ends.get(p, s), s) for p, s in self.start.items()} | {p: e for p, e in ends.items() if p not in self.start}
 
     def partitions(self, start, end):
-        return [_Range(int(p), int(start.get(p, self.start.get(p, 0))), int(e)) for p, e in end.items()
-                if int(e) > int(start.get(p, self.start.get(p, 0)))]
+        """Ranges of at most ``task_records`` offsets."""
+        ranges = [(int(p), int(start.get(p, self.start.get(p, 0))), int(e)) for p, e in end.items()]
+        return [_Range(p, at, min(at + self.task_records, last)) for p, first, last in ranges for at in range(first, last, self.task_records)]
 
     def read(self, partition):
+        import pyarrow as pa
         import pyarrow.compute as pc
         import pyarrow.dataset as ds
-        data = ds.dataset(self.path, format="parquet")
-        flt = ((pc.field("kafka_partition") == partition.partition) & (pc.field("kafka_offset") >= partition.start)
-               & (pc.field("kafka_offset") < partition.end))
-        t = data.to_table(filter=flt, columns=["kafka_partition", "kafka_offset", "ts", "payload"])
-        t = t.sort_by("kafka_offset")
-        from datetime import timezone
-        for r in t.to_pylist():
-            ts = r["ts"].replace(tzinfo=timezone.utc) if r["ts"] is not None else None
-            yield (r["kafka_partition"], r["kafka_offset"], ts, r["payload"])
+        inside = ((pc.field("kafka_partition") == partition.partition) & (pc.field("kafka_offset") >= partition.start)
+                  & (pc.field("kafka_offset") < partition.end))
+        columns = ["kafka_partition", "kafka_offset", "ts", "payload"]
+        records = ds.dataset(self.path, format="parquet").to_table(filter=inside, columns=columns).sort_by("kafka_offset")
+        kinds = pa.schema([("kafka_partition", pa.int32()), ("kafka_offset", pa.int64()), ("ts", pa.timestamp("us", "UTC")), ("payload", pa.binary())])
+        yield from records.cast(kinds).to_batches()
 
     def commit(self, end):
         pass
@@ -72,7 +74,7 @@ class TopicReplayReader(DataSourceStreamReader):
 
 class TopicReplaySource(DataSource):
     """Options: path (Parquet folder of topic records), ends_file (JSON partition -> end offset,
-    exclusive), starting_offsets (JSON partition -> first offset)."""
+    exclusive), starting_offsets (JSON partition -> first offset), task_records (most offsets of one task)."""
 
     @classmethod
     def name(cls):

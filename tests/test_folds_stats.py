@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from quarry.functions.distributions import chi2_sf_value, kolmogorov_p
@@ -42,6 +43,19 @@ def test_top_speed_matches_brute_force(spark, duck):
     assert got == want
 
 
+def test_top_speed_of_one_busy_car_in_blocks(spark):
+    """Blocks of ten to sixty seconds fire like the whole history, whatever the distances do."""
+    luck = np.random.default_rng(4)
+    t = np.cumsum(luck.integers(500, 4000, 1500))
+    for steps in (luck.exponential(12, 1500), luck.normal(4, 30, 1500), np.full(1500, 10.1)):
+        pdf = pd.DataFrame({"car_id": 7, "speed": luck.integers(30, 40, 1500), "distance": np.cumsum(steps), "ts_ms": t})
+        df = spark.createDataFrame(pdf).repartition(3)
+        want = _top_speed_brute(pdf)
+        for block in (10_000, 60_000):
+            got = folds.delta_trigger_max(df, "car_id", "ts_ms", "distance", "speed", block_ms=block)
+            assert sorted(tuple(r) for r in got.collect()) == want and len(want) > 50
+
+
 def test_automaton_examples(spark):
     seqs = {1: "abegcdg", 2: "agbeg"}
     rows = [(k, i, e) for k, s in seqs.items() for i, e in enumerate(s)]

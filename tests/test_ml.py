@@ -3,6 +3,7 @@ import math
 import numpy as np
 
 from quarry.plans import ml as ML
+from quarry.plans.text import empty_field_audit
 from tests.conftest import sf_dir
 
 
@@ -23,6 +24,8 @@ def test_rating_factorization_beats_mean(spark):
 
 
 def test_classifier_save_load_identical(spark):
+    empty_field_audit(spark, sf_dir())  # observes counts, which must not get in the way of fitted models
+    assert ML.embedding_logistic_regression(spark, sf_dir()).count() > 0
     rows = ML.classifier_save_load(spark, sf_dir()).collect()
     assert rows and all(r.prediction_fitted == r.prediction_loaded for r in rows)
 

@@ -48,9 +48,9 @@ def test_spread_only_widens_narrow_inputs(spark):
 
 
 def test_complete_rows_are_written(spark, tmp_dir):
-    rows = spark.createDataFrame([("a", 1), (" ", 2), (None, 3), ("b", None), ("a", 1)], "name string, n int")
+    rows = spark.newSession().createDataFrame([("a", 1), (" ", 2), (None, 3), ("b", None), ("a", 1)], "name string, n int")
     counts = X.write_complete_rows(rows, f"{tmp_dir}/rows")
-    assert {r[0]: r[1] for r in counts.collect()} == {"name": 2, "n": 1}
+    assert dict(counts) == {"name": 2, "n": 1}
     assert sorted(map(tuple, spark.read.parquet(f"{tmp_dir}/rows").collect())) == [("a", 1), ("a", 1)]
 
 

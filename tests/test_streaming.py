@@ -210,3 +210,30 @@ def test_event_window_stream_equals_batch(spark, tmp_dir):
     got = {r.window_start: (r.events, r.event_types, round(r.value_sum, 6)) for r in latest.collect()}
     want = {r.window_start: (r.events, r.event_types, round(r.value_sum, 6)) for r in clickstream.event_window_stats(spark, sf_dir()).collect()}
     assert got == want
+
+
+def test_fleet_status_stream_equals_batch(spark):
+    """The stream is stopped and restarted half way; its state equals a fold over all stored events."""
+    got = machines.machine_fleet_status(spark, sf_dir())
+    assert rows(got) == rows(machines.machine_fleet_history(spark, sf_dir())) and got.count() > 50
+
+
+def test_long_topic_ranges_are_split():
+    from quarry.streaming.topic_source import TopicReplayReader
+    reader = TopicReplayReader({"path": "", "ends_file": "", "starting_offsets": '{"0": 5}', "task_records": "10"})
+    ranges = [(r.partition, r.start, r.end) for r in reader.partitions({"0": 5}, {"0": 28, "1": 4})]
+    assert ranges == [(0, 5, 15), (0, 15, 25), (0, 25, 28), (1, 0, 4)]
+
+
+def test_failed_batches_stay_invisible(spark, tmp_dir):
+    import pyarrow as pa
+
+    from quarry.streaming.committed_sink import CommittedWriter, read_committed
+    writer, batch = CommittedWriter(tmp_dir), pa.RecordBatch.from_pydict({"n": pa.array([1, 2], pa.int64())})
+    ended, lost = writer.write(iter([batch])), writer.write(iter([batch, batch]))  # the message of ``lost`` never arrives
+    writer.abort([ended, None], 0)
+    assert read_committed(spark, tmp_dir, "n long").count() == 0 and len(lost.files) == 1
+    for _ in range(2):  # a batch that is written again after a restart
+        writer.commit([writer.write(iter([batch])), writer.write(iter([]))], 0)
+    writer.commit([writer.write(iter([batch]))], 1)
+    assert sorted(r.n for r in read_committed(spark, tmp_dir, "n long").collect()) == [1, 1, 2, 2]
