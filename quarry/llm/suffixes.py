@@ -9,7 +9,7 @@ Blocks answer for their own copies, so a passage costs one message per block, ho
 from __future__ import annotations
 
 import zlib
-from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -149,19 +149,50 @@ class _Block:
         several = np.minimum.reduceat(owners, at) != np.maximum.reduceat(owners, at) if len(at) else np.zeros(0, bool)
         return hashes[at], several
 
-    def surroundings(self, shared: np.ndarray) -> tuple[list[tuple[int, bytes]], np.ndarray, np.ndarray, np.ndarray]:
-        """Of runs at ``shared`` (sorted) anchors: the distinct (hash, bytes), sorted; the smallest id that
-        holds each; the number of each run's; and which runs these are."""
+    def surroundings(self, shared: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The runs at ``shared`` (sorted) anchors; the number of each one's text; for each number a run that has
+        the text; and the smallest id that holds it.  Numbers rise with the anchors' hashes."""
         at = np.searchsorted(shared, self.hashes)
         runs = np.flatnonzero(shared[np.minimum(at, len(shared) - 1)] == self.hashes) if len(shared) else np.zeros(0, np.int64)
-        keys = [(h, self.bytes[a:b]) for h, a, b in zip(self.hashes[runs].tolist(), self.first[runs].tolist(),
-                                                       (self.last[runs] + self.length).tolist(), strict=True)]
-        known = sorted(set(keys))
-        number = {k: i for i, k in enumerate(known)}
-        which = np.fromiter(map(number.__getitem__, keys), np.int64, len(keys))
-        smallest = np.full(len(known), _LAST)
+        sizes = self.last[runs] - self.first[runs] + self.length
+        which, chosen = distinct_texts(np.frombuffer(self.bytes, np.uint8), self.hashes[runs], self.first[runs], sizes)
+        smallest = np.full(len(chosen), _LAST)
         np.minimum.at(smallest, which, self.owners[runs])
-        return known, smallest, which, runs
+        return runs, which, runs[chosen], smallest
+
+
+def distinct_texts(text: np.ndarray, hashes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each piece of ``text``, and one piece for each number; numbers rise with the hashes.
+
+    Pieces with the same number are equal.  Equal pieces at equal hashes have the same number, unless another
+    text's fingerprint is theirs too, which may split them.
+    """
+    eights = np.append(_eights(text), np.uint64(0))
+    longest = int(sizes.max()) if len(sizes) else 0
+
+    def words(of: np.ndarray | slice) -> Iterator[np.ndarray]:
+        for d in range(0, longest, 8):
+            missing = np.clip(d + 8 - sizes[of], 0, 8).astype(np.uint64)
+            word = eights[np.minimum(starts[of] + d, len(text))]
+            yield np.where(missing < 8, word >> np.uint64(8) * np.minimum(missing, np.uint64(7)), np.uint64(0))
+
+    prints = sizes.astype(np.uint64)
+    for word in words(slice(None)):
+        prints = (prints ^ word) * np.uint64(0x9E3779B97F4A7C15)
+        prints ^= prints >> np.uint64(29)
+    order = np.lexsort((prints, hashes))
+    new = np.ones(len(order), bool)
+    new[1:] = (hashes[order[1:]] != hashes[order[:-1]]) | (sizes[order[1:]] != sizes[order[:-1]])
+    for word in words(order):
+        new[1:] |= word[1:] != word[:-1]
+    which = np.empty(len(order), np.int64)
+    which[order] = np.cumsum(new) - 1
+    return which, order[new]
+
+
+def _pieces(text: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Pieces of ``text``, one after the other."""
+    return text[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
 
 
 def _buckets(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -172,14 +203,12 @@ def _numbers(column: pa.ChunkedArray, kind: str) -> list[np.ndarray]:
     return [np.frombuffer(x, kind) for x in column.to_pylist()]
 
 
-def _earlier_strings(known: list[bytes], smallest: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
-    """For every string of ``length`` bytes in each of the ``known`` texts: the smallest id of a text that
-    holds it.  The first string of text i lies at the i-th of the returned offsets."""
-    text = np.frombuffer(b"".join(known), np.uint8)
-    sizes = np.fromiter(map(len, known), np.int64, len(known))
-    starts = np.cumsum(sizes) - sizes
+def _earlier_strings(text: np.ndarray, sizes: np.ndarray, smallest: np.ndarray, length: int) -> np.ndarray:
+    """For every place of the texts that ``text`` joins: the smallest id of a text that holds the string of
+    ``length`` bytes there."""
+    ends = np.cumsum(sizes)
     owner = np.repeat(smallest, sizes)
-    inside = np.arange(len(text)) + length <= np.repeat(starts + sizes, sizes)
+    inside = np.arange(len(text)) + length <= np.repeat(ends, sizes)
     order = two_stage_order(text, length)
     group = np.cumsum(np.append(True, ~shares_prefix(text, order, length))) - 1
     valid = inside[order]
@@ -187,7 +216,7 @@ def _earlier_strings(known: list[bytes], smallest: np.ndarray, length: int) -> t
     at = np.flatnonzero(np.append(True, np.diff(group) != 0))
     least = np.full(len(text), _LAST)
     least[order] = np.repeat(np.minimum.reduceat(owner[order], at), np.diff(np.append(at, len(order))))
-    return least, starts
+    return least
 
 
 def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_id", length: int = LENGTH,
@@ -227,49 +256,52 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
             block = _Block(table, text, length)
             hashes, several = block.distinct()
             shared = np.unique(np.concatenate([hashes[several], *_numbers(answers.column("hashes"), "<u8")]))
-            known, smallest, _, _ = block.surroundings(shared)
-            own = np.array([h for h, _ in known], np.uint64)
+            _, _, chosen, smallest = block.surroundings(shared)
+            own, starts, whole = block.hashes[chosen], block.first[chosen], np.frombuffer(block.bytes, np.uint8)
+            sizes = block.last[chosen] - starts + length
             to = _buckets(own, buckets * BLOCKS_PER_BUCKET)
             for b in np.unique(to).tolist():
                 at = np.flatnonzero(to == b)
-                texts = [known[i][1] for i in at]
-                out.append((key[0].as_py(), b, own[at].tobytes(), smallest[at].tobytes(),
-                            np.array([len(x) for x in texts], "<i4").tobytes(), zlib.compress(b"".join(texts), 1)))
+                out.append((key[0].as_py(), b, own[at].tobytes(), smallest[at].tobytes(), sizes[at].astype("<i4").tobytes(),
+                            zlib.compress(_pieces(whole, starts[at], sizes[at]).tobytes(), 1)))
         kinds = [pa.int32(), pa.int32(), *[pa.binary()] * 4]
         return pa.table([pa.array([r[i] for r in out], t) for i, t in enumerate(kinds)],
                         ["block", "bucket", "hashes", "ids", "sizes", "texts"])
 
     def match(key: tuple, table: pa.Table) -> pa.Table:
-        hashes, ids, sizes = (_numbers(table.column(c), k) for c, k in (("hashes", "<u8"), ("ids", "<i8"), ("sizes", "<i4")))
-        told = [[x[b - a:b] for a, b in zip(s.tolist(), np.cumsum(s).tolist(), strict=True)]
-                for x, s in zip(map(zlib.decompress, table.column("texts").to_pylist()), sizes, strict=True)]
-        smallest: dict[tuple[int, bytes], int] = {}
-        for h, i, t in zip(hashes, ids, told, strict=True):
-            for k, own in zip(zip(h.tolist(), t, strict=True), i.tolist(), strict=True):
-                if own < smallest.get(k, _LAST + 1):
-                    smallest[k] = own
+        told, ids, sizes = (_numbers(table.column(c), k) for c, k in (("hashes", "<u8"), ("ids", "<i8"), ("sizes", "<i4")))
+        hashes, ids, sizes = (np.concatenate(x) for x in (told, ids, sizes))
+        text = np.frombuffer(b"".join(map(zlib.decompress, table.column("texts").to_pylist())), np.uint8)
+        starts, strings = np.cumsum(sizes, dtype=np.int64) - sizes, sizes - length + 1
+        which, chosen = distinct_texts(text, hashes, starts, sizes)
+        smallest = np.full(len(chosen), _LAST)
+        np.minimum.at(smallest, which, ids)
         # Equal strings have the same anchor, so a text that is alone at its anchor shares none with others.
-        anchors = Counter(h for h, _ in smallest)
-        found = {k: np.full(len(k[1]) - length + 1, own) for k, own in smallest.items() if anchors[k[0]] == 1}
-        known, at = sorted(smallest.keys() - found.keys()), 0
+        every = (np.uint64(1) << strings.astype(np.uint64)) - np.uint64(1)
+        bits = np.where(smallest[which] < ids, every, np.uint64(0))
+        anchors = np.append(np.flatnonzero(np.diff(hashes[chosen], prepend=~hashes[chosen[:1]])), len(chosen))
+        crowded = np.repeat(np.diff(anchors) > 1, np.diff(anchors))
+        known = np.flatnonzero(crowded)
+        ends = np.cumsum(sizes[chosen[known]], dtype=np.int64)
+        least, at = [], 0
         while at < len(known):  # whole anchors, about as many as fit the memory of a sort
-            end, size = at, 0
-            while end < len(known) and (size < _SORTED_BYTES or known[end][0] == known[end - 1][0]):
-                size += len(known[end][1])
-                end += 1
-            least, starts = _earlier_strings([t for _, t in known[at:end]], np.array([smallest[k] for k in known[at:end]]), length)
-            for k, s in zip(known[at:end], starts.tolist(), strict=True):
-                found[k] = least[s:s + len(k[1]) - length + 1]
+            end = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + _SORTED_BYTES)) + 1
+            end = int(np.searchsorted(hashes[chosen[known]], hashes[chosen[known[min(end, len(known)) - 1]]], side="right"))
+            own = chosen[known[at:end]]
+            least.append(_earlier_strings(_pieces(text, starts[own], sizes[own]), sizes[own], smallest[known[at:end]], length))
             at = end
-        out = []
-        for h, i, t in zip(hashes, ids, told, strict=True):
-            strings = [found[k] for k in zip(h.tolist(), t, strict=True)]
-            counts = np.array([len(x) for x in strings])
-            earlier = np.concatenate(strings) < np.repeat(i, counts)
-            place = np.arange(len(earlier)) - np.repeat(np.cumsum(counts) - counts, counts)
-            bits = np.add.reduceat(earlier.astype(np.uint64) << place.astype(np.uint64), np.cumsum(counts) - counts)
-            out.append(bits.astype("<u8").tobytes())
-        return pa.table({"block": table.column("block"), "hashes": table.column("hashes"), "found": pa.array(out, pa.binary())})
+        if least:
+            least, place = np.concatenate(least), np.zeros(len(chosen), np.int64)
+            place[known] = ends - sizes[chosen[known]]
+            entries = np.flatnonzero(crowded[which])
+            for own in (entries[i:i + 100_000] for i in range(0, len(entries), 100_000)):
+                counts = strings[own].astype(np.int64)
+                before = np.cumsum(counts) - counts
+                step = np.arange(counts.sum()) - np.repeat(before, counts)
+                earlier = least[np.repeat(place[which[own]], counts) + step] < np.repeat(ids[own], counts)
+                bits[own] = np.add.reduceat(earlier.astype(np.uint64) << step.astype(np.uint64), before)
+        found = [x.astype("<u8").tobytes() for x in np.split(bits, np.cumsum([len(x) for x in told])[:-1])]
+        return pa.table({"block": table.column("block"), "hashes": table.column("hashes"), "found": pa.array(found, pa.binary())})
 
     names = documents.columns
 
@@ -278,7 +310,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
         hashes, found = (np.concatenate([np.zeros(0, "<u8"), *_numbers(answers.column(c), "<u8")]) for c in ("hashes", "found"))
         order = np.argsort(hashes, kind="stable")
         hashes, found = hashes[order], found[order]
-        _, smallest, which, runs = block.surroundings(np.unique(hashes))
+        runs, which, _, smallest = block.surroundings(np.unique(hashes))
         covered = np.zeros(len(block.bytes) + 1, np.int32)
         copied = block.owners[runs] > smallest[which]
         np.add.at(covered, block.first[runs[copied]], 1)
