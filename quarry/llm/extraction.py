@@ -19,6 +19,8 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import unused
+
 FEATURES = ("words", "linked", "words_before", "linked_before", "words_after", "linked_after", "aside", "article")
 
 # Labelled blocks: the features above, then 1 for main text.  ``aside`` and ``article`` say whether the
@@ -84,13 +86,15 @@ EXAMPLES = """
 3 0.0 1 1.0 1 1.0 0 0 0
 """
 
-_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?:[^<>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z""", re.S)
-_HIDDEN = {"script", "style", "noscript", "template", "head", "textarea", "select", "button", "svg", "math", "iframe", "object", "audio", "video", "canvas"}
+_TAG = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][a-zA-Z0-9:-]*)((?>=\s*"[^"]*"|=\s*'[^']*'|[^<>])*+)>|<[!?/][^>]*>|<[a-zA-Z/!?][^<>]*\Z""", re.S)
+_HIDDEN = {"title", "script", "style", "noscript", "template", "textarea", "select", "button", "svg", "math", "iframe", "object", "audio", "video", "canvas"}
+_RAW = {"title", "script", "style", "textarea", "iframe"}  # tags in here are text
 _BREAKS = set("address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form "
-              "h1 h2 h3 h4 h5 h6 header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
+              "h1 h2 h3 h4 h5 h6 head header hr html legend li main nav ol p pre section summary table tbody td tfoot th thead tr ul".split())
 _HOLDERS = {"div", "section", "nav", "aside", "header", "footer", "form", "ul", "ol", "dl", "table", "article", "main", "details", "dialog", "fieldset", "p", "span"}
 _ASIDE = {"nav", "aside", "footer", "dialog"}
-_NAMES = re.compile(r"""(?<![\w-])(class|id|role|aria-label)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+)))?""")
+_NEXT_BLOCK = re.compile(rf"(?=</?(?:{'|'.join(sorted(_BREAKS))})\b)", re.I)
 _REPLIES = set("comment comments replies discussion disqus".split())
 _FURNITURE = _REPLIES | set("ad ads advert adverts advertisement banner promo promotion sponsored sponsor menu nav navbar navigation sidebar "
                             "cookie cookies consent gdpr newsletter subscribe share sharing social related recommended breadcrumb breadcrumbs "
@@ -99,7 +103,6 @@ _FURNITURE = _REPLIES | set("ad ads advert adverts advertisement banner promo pr
 # Words that may stand beside those above in one name, as in "main-nav" or "share-buttons".
 _BESIDE = set("main site page top bottom primary secondary global inner outer wrap wrapper container box bar block area section list item items "
               "link links button buttons icons form field text title body header message articles posts stories js".split())
-_HIDES = re.compile(r"""\shidden(?=[\s=/]|\Z)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.I)
 
 
 @dataclass(slots=True)
@@ -115,17 +118,32 @@ class _Part:
 
 
 @lru_cache(4096)
-def named_parts(attributes: str) -> frozenset[str]:
-    """Words for furniture in those names among a tag's attributes that say nothing else: "main-nav" is a
-    menu, but "has-sidebar" and "category-social" are not what they mention."""
+def marks(attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether a tag's attributes hide it, and words for furniture in those of its names that say nothing else:
+    "main-nav" is a menu, but "has-sidebar" and "category-social" are not what they mention."""
     found: set[str] = set()
-    for kind, *values in _NAMES.findall(attributes):
-        value = "".join(values).lower()
-        for name in [value] if kind.lower() == "aria-label" else value.split():
-            own = set(re.findall(r"[^\W\d_]+", name.replace("side-bar", "sidebar").replace("pop-up", "popup")))
-            if own <= _FURNITURE | _BESIDE:
-                found |= own & _FURNITURE
-    return frozenset(found)
+    own = {kind.lower(): "".join(values).lower() for kind, *values in reversed(_ATTRIBUTE.findall(attributes))}
+    hidden = "hidden" in own or own.get("aria-hidden") == "true" or bool(re.search(r"display\s*:\s*none", own.get("style", "")))
+    for kind in own.keys() & {"class", "id", "role", "aria-label"}:
+        for name in [own[kind]] if kind == "aria-label" else own[kind].split():
+            words = set(re.findall(r"[^\W\d_]+", name.replace("side-bar", "sidebar").replace("pop-up", "popup")))
+            if words <= _FURNITURE | _BESIDE:
+                found |= words & _FURNITURE
+    return hidden, frozenset(found)
+
+
+def hidden_end(html: str, name: str, at: int) -> int:
+    """Where an element whose content is no text ends.
+
+    One that is never closed, or starts anew before that, ends at the next tag that starts or ends a block.
+    """
+    end = re.compile(rf"</{name}\s*>", re.I).search(html, at)
+    if name in _RAW:
+        return end.end() if end else len(html)
+    again = name in ("button", "select") and end and re.compile(rf"<{name}\b", re.I).search(html, at, end.start())
+    if not end or again:
+        end = _NEXT_BLOCK.search(html, at)
+    return end.end() if end else len(html)
 
 
 def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
@@ -166,8 +184,7 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
         opening, attributes = not tag[1], tag[3]
         if opening and name in _HIDDEN:
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{name}\s*>" + (r"|(?=<body\b)" if name == "head" else ""), re.I).search(html, at)
-                at = end.end() if end else len(html)
+                at = hidden_end(html, name, at)
             text.append(" ")
         elif name == "a":
             link = opening
@@ -182,8 +199,8 @@ def text_blocks(html: str) -> list[tuple[str, int, float, int, int]]:
                     while holders and holders[-1][0] in ("p", "span"):
                         holders.pop()
                 _, above, article = holders[-1] if holders else ("", 0, 0)
-                names = named_parts(attributes) if attributes else frozenset()
-                part = _Part(above, name in _ASIDE or name == "header" and not article or bool(attributes and _HIDES.search(attributes)),
+                hidden, names = marks(attributes) if attributes else (False, frozenset())
+                part = _Part(above, name in _ASIDE or name == "header" and not article or hidden,
                              bool(names), name == "form", parts[above].nested or told and bool(names & _REPLIES))
                 if name in ("article", "main"):
                     if not part.nested:
@@ -243,17 +260,17 @@ def extract_text(pages: DataFrame, tree: str | None = None, html: str = "html",
     is no text.  Rows are neither merged nor dropped.
     """
     tree = tree or train_block_tree(pages.sparkSession)
-    rest = [c for c in pages.columns if c not in (html, into)]
+    rest, found_in = [c for c in pages.columns if c not in (html, into)], unused(pages, "blocks")
     blocks = pa.list_(pa.struct([("text", pa.string()), ("features", pa.list_(pa.float64()))]))
     schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in pages.select(rest).schema),
-                        "_blocks array<struct<text: string, features: array<double>>>"])
+                        f"{found_in} array<struct<text: string, features: array<double>>>"])
 
     def parsed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, 500) for i in range(0, batch.num_rows, 500)):
                 found = pa.array([block_features(x or "") for x in part.column(html).to_pylist()], blocks)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), found], [*rest, "_blocks"])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in rest), found], [*rest, found_in])
 
-    main = F.filter("_blocks", lambda b: tree_column(tree, lambda i: b["features"][i]) == 1)
+    main = F.filter(found_in, lambda b: tree_column(tree, lambda i: b["features"][i]) == 1)
     text = F.array_join(F.transform(main, lambda b: b["text"]), "\n")
     return pages.select(*rest, html).mapInArrow(parsed, schema).select(*rest, text.alias(into))

@@ -18,6 +18,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import unused
 from quarry.llm.samples import PER_CLASS, labelled_sample
 from quarry.session import stored
 
@@ -135,5 +136,5 @@ def train_quality(documents: DataFrame, labels: DataFrame, label: str = "quality
 def score_quality(documents: DataFrame, model: RuleEnsemble, text: str = "text", score: str = "quality") -> DataFrame:
     """``documents`` with a column ``score`` from 0 to 1, which replaces one of that name.  Rows are
     neither merged nor dropped; null and empty texts score by the statistics of an empty text."""
-    into = "_statistics"
+    into = unused(documents, "statistics")
     return (with_statistics(documents.drop(score), text, into).withColumn(score, model.score(F.col(into))).drop(into))

@@ -16,6 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import unused
 from quarry.operators.graph import connected_components
 from quarry.session import cut_lineage, stored
 
@@ -173,10 +174,11 @@ def drop_near_duplicates(documents: DataFrame, text: str = "text", doc_id: str =
                          max_bits: int = MAX_BITS) -> DataFrame:
     """``documents`` with exactly one row of each group: that of the smallest id, or one without an id where
     the group has no other.  Rows that share an id, or have none, are told apart by their place."""
-    rows = stored(documents.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    prints = stored(with_fingerprints(rows.select("_row", F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle),
+    row = unused(documents, "row")
+    rows = stored(documents.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    prints = stored(with_fingerprints(rows.select(F.col(row).alias("row"), F.col(doc_id).alias("doc_id"), F.col(text).alias("text")), "text", shingle),
                     "fingerprints")
-    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
     named = _components(prints.groupBy("fingerprint").agg(F.min(place).alias("first")), max_bits)
-    chosen = named.groupBy("component").agg(F.min("first").alias("first")).select("first._row")
-    return rows.join(chosen, "_row", "left_semi").select(documents.columns)
+    chosen = named.groupBy("component").agg(F.min("first").alias("first")).select(F.col("first.row").alias(row))
+    return rows.join(chosen, row, "left_semi").select(documents.columns)

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 LENGTH, GRAM = 50, 16
 BLOCK_BYTES, BLOCKS_PER_BUCKET = 6_000_000, 16
-_SLICE, _SORTED_BYTES = 1 << 18, 1_000_000
+_SLICE, _SORTED_BYTES = 1 << 15, 1_000_000
 _LAST = (1 << 63) - 1
 _MESSAGE = "block int, bucket int, hashes binary, ids binary, sizes binary, texts binary"
 _ANSWER = "block int, hashes binary, found binary"
@@ -229,7 +229,9 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
     """
     if length < GRAM + 8:
         raise ValueError(f"length must be at least {GRAM + 8}")
-    documents = documents.drop("kept", "removed")
+    names = [c for c in documents.columns if c not in ("kept", "removed")]
+    text, doc_id = (f"c{names.index(c)}" for c in (text, doc_id))
+    documents = documents.select(names).toDF(*(f"c{i}" for i in range(len(names))))  # no name clashes with those used here
     total = documents.agg(F.sum(F.octet_length(text))).first()[0] or 0
     blocks = 1 + total // block_bytes
     buckets = 1 + blocks // BLOCKS_PER_BUCKET
@@ -303,7 +305,7 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
         found = [x.astype("<u8").tobytes() for x in np.split(bits, np.cumsum([len(x) for x in told])[:-1])]
         return pa.table({"block": table.column("block"), "hashes": table.column("hashes"), "found": pa.array(found, pa.binary())})
 
-    names = documents.columns
+    columns = documents.columns
 
     def cut(key: tuple, table: pa.Table, answers: pa.Table) -> pa.Table:
         block = _Block(table, text, length)
@@ -334,8 +336,8 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
             kept.append(np.frombuffer(whole, np.uint8)[~own].tobytes() if len(edges) else whole)
             removed.append([{"start": a, "end": b} for a, b in edges.tolist()])
         spans = pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))
-        return pa.table([*table.select(names).take(block.rows).columns, pa.array(kept, pa.binary()), pa.array(removed, spans)],
-                        [*names, "kept", "removed"])
+        return pa.table([*table.select(columns).take(block.rows).columns, pa.array(kept, pa.binary()), pa.array(removed, spans)],
+                        [*columns, "kept", "removed"])
 
     blocked = rows.groupBy("block")
     shared = (blocked.applyInArrow(tell_anchors, "block int, bucket int, hashes binary")
@@ -344,4 +346,4 @@ def remove_repeats(documents: DataFrame, text: str = "text", doc_id: str = "doc_
                .groupBy("bucket").applyInArrow(match, _ANSWER))
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in documents.schema)
     return blocked.cogroup(answers.groupBy("block")).applyInArrow(
-        cut, f"{schema}, kept binary, removed array<struct<start: bigint, end: bigint>>")
+        cut, f"{schema}, kept binary, removed array<struct<start: bigint, end: bigint>>").toDF(*names, "kept", "removed")

@@ -1,17 +1,19 @@
 """Toxicity scores from a weighted lexicon matched by Aho-Corasick.
 
-Texts and terms are folded first: lower case, look-alike letters of other scripts and digits used as
-letters become the letters they stand for, and everything else becomes a space.  A term is the start of
+Texts and terms are folded first: lower case without accents, look-alike letters of other scripts and digits
+used as letters become the letters they stand for, and everything else becomes a space.  A term is the start of
 a word, or a whole word where it ends in a space.  The lexicon, its weights and the exception phrases
 are learned from labelled documents, or given by the caller.
 """
 
 from __future__ import annotations
 
+from bisect import bisect_right
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import pairwise
+from unicodedata import category, normalize
 from zlib import crc32
 
 import ahocorasick
@@ -27,15 +29,22 @@ from quarry.session import stored
 HOMOGLYPHS = dict(zip("авекмнорстухіјѕԁһ" "αεικνορτυχ" "ıſ", "abekmhopctyxijsdh" "aeikvoptux" "is", strict=True))
 # Digits and signs written for letters.  i, l and 1 stand for each other, so all become i.
 SUBSTITUTES = dict(zip("01345789@$l", "oieastbgasi", strict=True))
-_WIDTHLESS = "­​‌‍⁠﻿"
-_FOLD = {c: " " for c in range(0x3000) if not chr(c).isalnum() and not 0x300 <= c < 0x370}
-_FOLD |= {0xFF10 + i: SUBSTITUTES.get(str(i), str(i)) for i in range(10)}
-_FOLD |= {0xFF41 + i: SUBSTITUTES.get(chr(97 + i), chr(97 + i)) for i in range(26)}
-_FOLD |= {ord(k): v for k, v in (HOMOGLYPHS | SUBSTITUTES).items()} | {ord(c): None for c in _WIDTHLESS}
+
+
+class _Fold(dict):
+    """What each character becomes, worked out when it first comes up."""
+
+    def __missing__(self, code: int) -> str:
+        """A letter loses its accents; marks that have no width of their own vanish; signs become spaces."""
+        plain = [c for c in normalize("NFKD", chr(code)).lower() if category(c) not in ("Mn", "Me", "Cf")]
+        self[code] = "".join(SUBSTITUTES.get(c) or HOMOGLYPHS.get(c) or (c if c.isalnum() else " ") for c in plain)
+        return self[code]
+
+
+_FOLD = _Fold()
 
 STEMS = range(4, 10)
 MIN_DOCUMENTS = 5
-MAX_TERMS = 20_000
 
 
 def fold(text: str) -> str:
@@ -76,7 +85,12 @@ def matched_weight(automaton: ahocorasick.Automaton, folded: str) -> float:
             excepted.append((start, end))
         else:
             words[start] = max(words.get(start, 0.0), weight)
-    return sum(w for at, w in words.items() if not any(a <= at < b for a, b in excepted))
+    reach, ends = 0, []
+    for _, end in sorted(excepted):
+        reach = max(reach, end)
+        ends.append(reach)
+    starts = sorted(a for a, _ in excepted)
+    return sum(w for at, w in words.items() if not (i := bisect_right(starts, at)) or ends[i - 1] <= at)
 
 
 def _measures(texts: list[str | None], automaton: ahocorasick.Automaton) -> np.ndarray:
@@ -181,7 +195,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
               .groupBy("term").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")))
     weight = F.log((F.col("toxic") + 0.5) / (sizes[1.0] + 1)) - F.log((F.col("clean") + 0.5) / (sizes[0.0] + 1))
     strong = (counts.where(F.col("toxic") >= MIN_DOCUMENTS).withColumn("weight", weight).where("weight > 2")
-              .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").limit(MAX_TERMS).collect())
+              .orderBy(F.desc(F.col("toxic") * F.col("weight")), "term").collect())  # bounded, as the sample is
     terms, weights = [r["term"] for r in strong], [r["weight"] for r in strong]
 
     def found(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,7 +223,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, label: str = "toxic"
     harmless = (sample.mapInArrow(neighbours, "phrase string, label double").groupBy("phrase")
                 .agg(F.sum(1 - F.col("label")).alias("clean"), F.sum("label").alias("toxic"))
                 .where((F.col("clean") >= MIN_DOCUMENTS) & (F.col("clean") >= 4 * F.col("toxic")))
-                .orderBy(F.desc("clean"), "phrase").limit(MAX_TERMS).collect())
+                .orderBy(F.desc("clean"), "phrase").collect())
     model = ToxicityModel(lexicon, frozenset(r["phrase"] for r in harmless))
 
     def measured(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -30,6 +30,7 @@ def test_word_ids_match_the_tokenizer(tokenizer):
     luck = random.Random(1)
     texts = ["".join(luck.choices([" ", " ", "\n", "\t", "a", "b", "'s", "1", "é", ".", "\x1c", "<|endoftext|>", "  ", "!", " "], k=luck.randint(0, 12)))
              for _ in range(5000)]
+    texts += ["a" + " " * 1_200_000 + "b", "\n" * 1_200_000, " " * 20_000 + "<|endoftext|>", "x" + "\r\n" * 10_000 + "'s"]
     encoding = words.byte_bpe(words.default_tokenizer())
     got = words.WordIds(lambda t: [words.encode_text(encoding, x) if x[:1] != " " else words.encode_words(encoding, [x])[0] for x in t]).texts(texts)
     assert [np.frombuffer(x, "<u4").tolist() for x in got] == [tokenizer.encode(t, add_special_tokens=False).ids for t in texts]
@@ -72,6 +73,22 @@ def test_suffixes_are_in_order():
         assert starts == sorted(starts) and len(starts) == 300
 
 
+def test_columns_of_any_name_stay(spark, labelled):
+    """Extra columns keep their values, also when an operator uses such a name itself."""
+    names = ["block", "_id", "_row", "row", "_score", "score", "statistics", "_statistics", "blocks", "c0"]
+    luck = random.Random(3)
+    passage = " ".join("".join(luck.choices("abcdefgh", k=6)) for _ in range(40))
+    texts = [passage, f"{passage} {passage[::-1]}", "short", None]
+    rows = spark.createDataFrame([(i, t, *(f"{n}{i}" for n in names)) for i, t in enumerate(texts)], ", ".join(["doc_id long", "text string", *(f"{n} string" for n in names)]))
+    model = quality.train_quality(*labelled)
+    results = [suffixes.remove_repeats(rows), simhash.drop_near_duplicates(rows), quality.score_quality(rows, model, score="good"),
+               toxicity.score_toxicity(rows, toxicity.ToxicityModel({}), score="bad"), extraction.extract_text(rows, html="text", into="main"),
+               bpe.encode_texts(rows, bpe.compile_lexicon({}))]
+    for result in results:
+        got = result.collect()
+        assert len(got) == 4 and all(r[n] == f"{n}{r.doc_id}" for r in got for n in names)
+
+
 def test_fingerprints_by_definition():
     text = b"One two THREE two three one  two\tthree \xc3\x89"
     own = text.lower().split()
@@ -205,6 +222,22 @@ def test_wrappers_of_the_article_are_no_furniture(spark):
     assert main_texts(spark, pages) == [f"{LONG}\n{LONG}"] * 3
 
 
+def test_careless_markup_keeps_the_article(spark):
+    body = f"<p>{LONG}</p><p>{LONG}</p>"
+    pages = [f'<html><head><title>A page</title><meta charset="utf-8"><script>"<p>no</p>"</script><article>{body}</article>',  # head and body left open
+             f'<head><style>p {{}}</style><title>A page</title></head><div class="overflow hidden md:block"><article>{body}</article></div>',
+             f"<button>Search<article>{body}</article>", f"<button>Search<article>{body}</article><button>Send</button>",
+             f"<article><p title=don't>{LONG}</p><p class=a'b data-x='>'>{LONG}</p></article>",
+             f"<article>{body}<div hidden><p>{LONG}</p></div><p style='display: none'>{LONG}</p><p aria-hidden=true>{LONG}</p></article>",
+             f'<article>{body}<button type="button"><div>Like</div></button><select><option>One</select></article>']
+    assert main_texts(spark, pages) == [f"{LONG}\n{LONG}"] * len(pages)
+
+
+def test_unclosed_tags_take_no_time():
+    assert extraction.text_blocks("<p " + "a='1' " * 20_000) == []
+    assert extraction.text_blocks("<p " + 'a="1" ' * 20_000 + "<b>x</b>")[-1][0].endswith("x")
+
+
 @pytest.fixture(scope="module")
 def labelled(spark):
     luck = random.Random(6)
@@ -230,6 +263,8 @@ def test_toxicity_on_held_out_documents(labelled):
 def test_exception_phrases_and_folding():
     model = toxicity.ToxicityModel({"trash": 3.0}, frozenset({"trash can"}))
     weigh = lambda t: toxicity.matched_weight(model.automaton(), toxicity.fold(t))
+    assert [weigh(t) for t in ("\U0001f600trash", "tr\u00e1sh", "tra\u0301sh", "\uff34rash", "t\u200brash", "trash\ufe0f can")] == [3.0] * 5 + [0.0]
+    assert weigh("trash can " * 50_000 + "trash") == 3.0
     assert [weigh(t) for t in ("you TR4SH!", "the trash can", "untrash", "trash, trash can", "")] == [3.0, 0.0, 0.0, 3.0, 0.0]
 
 
