@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.columns import unused
 from quarry.llm.packing import pack_documents
 from quarry.llm.quality import score_quality, train_quality
 from quarry.llm.simhash import drop_near_duplicates
@@ -23,14 +24,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose toxicity is below one half."""
     tables = Tables(spark, sf_dir)
     model = train_toxicity(tables.documents, tables.labels)
-    return score_toxicity(docs, model, score="_score").where("_score < 0.5").drop("_score")
+    score = unused(docs, "score")
+    return score_toxicity(docs, model, score=score).where(F.col(score) < 0.5).drop(score)
 
 
 def drop_poor(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents whose quality is at least 0.3."""
     tables = Tables(spark, sf_dir)
     model = train_quality(tables.documents, tables.labels)
-    return score_quality(docs, model, score="_score").where("_score >= 0.3").drop("_score")
+    score = unused(docs, "score")
+    return score_quality(docs, model, score=score).where(F.col(score) >= 0.3).drop(score)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
