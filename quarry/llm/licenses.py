@@ -3,7 +3,7 @@
 A notice is looked for in overlapping windows two to four times its length.  Each of 16 minimum hashes is a
 band of its own, so a window that holds the whole notice shares a band with it in at least 99 of 100 cases
 (1 - 0.75^16).  Windows found so are then compared with the notice shingle by shingle.  Short wordings, such
-as "under the MIT License", are looked up word for word.
+as "under the MIT License", have shingles of two words and windows of their own length, which share all bands.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SHINGLE, CONTAINED, HASHES = 5, 0.8, 16
+SHINGLE, CONTAINED, HASHES, BANDS = 5, 0.8, 16, 2
 _ROWS = 500
 
 # Opening or telling terms of licences.  A name without a version stands for all versions of that licence.
@@ -105,40 +105,60 @@ def short_wordings() -> dict[str, str]:
             for befores, own in ((_BEFORE_IDS, ids), (_BEFORE_NAMES, names)) for before in befores for name in own for spelt in ("License", "Licence")}
 
 
-class Phrases:
-    """Finds whole wordings in lists of words."""
+class Wordings:
+    """Finds short wordings among all windows of as many words.
+
+    A window that holds the two-word shingles of a wording has its minimum hashes, so it shares each of its
+    bands; windows found so are then compared shingle by shingle.
+    """
 
     def __init__(self, wordings: dict[str, str]):
-        self.by_length: dict[int, dict[int, str]] = {}
-        self.first = np.zeros(1 << 16, bool)
+        by_length: dict[int, dict[tuple[bytes, ...], str]] = {}
         for wording, name in wordings.items():
-            words = folded_words(wording.encode())
-            self.first[word_hashes(words[:1]) >> np.uint64(48)] = True
-            self.by_length.setdefault(len(words), {})[int(shingle_hashes(words, len(words))[0])] = name
-        self.marks = {n: np.zeros(1 << 16, bool) for n in self.by_length}
-        for n, known in self.by_length.items():
-            self.marks[n][np.array(list(known), np.uint64) >> np.uint64(48)] = True
-
-    def find(self, words: list[bytes], own: np.ndarray) -> dict[str, int]:
-        """The first place of each licence, from the verb before it on; ``own`` has the words' hashes.
-
-        Of wordings that start at the same word the longest counts.
-        """
-        longest: dict[int, str] = {}
-        starts = np.flatnonzero(self.first[own >> np.uint64(48)])
-        runs = np.zeros(len(starts), np.uint64)
-        for n in range(1, max(self.by_length, default=0) + 1):
-            inside = starts + n <= len(own)
-            starts, runs = starts[inside], runs[inside]
-            if not len(starts):
-                break
-            runs = _longer(runs, own[starts + n - 1])
-            if n in self.marks:
-                for at in np.flatnonzero(self.marks[n][runs >> np.uint64(48)]).tolist():
-                    if name := self.by_length[n].get(int(runs[at])):
-                        at = int(starts[at])
-                        longest[at - (at > 0 and words[at] == b"under" and words[at - 1] in _VERBS)] = name
-        return {name: at for at, name in sorted(longest.items(), reverse=True)}
+            words = tuple(folded_words(wording.encode()))
+            if len(words) < 2:
+                raise ValueError(f"a wording of fewer than two words: {wording}")
+            by_length.setdefault(len(words), {})[words] = name
+        self.by_length = {}
+        for n, own in by_length.items():
+            shingles = np.array([shingle_hashes(list(words), 2) for words in own])
+            keys = self.bands([((shingles ^ x) * t).min(axis=1) for x, t in zip(_XOR, _TIMES[:2 * BANDS], strict=False)])
+            self.by_length[n] = list(own.values()), shingles, [(np.sort(k), np.argsort(k, kind="stable"), _marked(k)) for k in keys]
+
+    @staticmethod
+    def bands(least: list[np.ndarray]) -> list[np.ndarray]:
+        """Keys of the bands, each from two minimum hashes."""
+        return [_longer(a, b) for a, b in zip(least[::2], least[1::2], strict=True)]
+
+    def find(self, own: np.ndarray, ends: np.ndarray) -> dict[int, str]:
+        """Licence by first word, from the hashes of the words of several texts and their ends.  Of wordings that
+        start at the same word the longest counts."""
+        found: dict[int, str] = {}
+        pairs = shingle_hashes(own, 2)
+        hashes = [(pairs ^ x) * t for x, t in zip(_XOR, _TIMES[:2 * BANDS], strict=False)]
+        least = hashes
+        for n in range(2, max(self.by_length, default=1) + 1):
+            if n > 2:
+                least = [np.minimum(low[:-1], h[n - 2:]) for low, h in zip(least, hashes, strict=True)]
+            if n not in self.by_length or not len(least[0]):
+                continue
+            names, shingles, tables = self.by_length[n]
+            for keys, (known, order, marked) in zip(self.bands(least), tables, strict=True):
+                at = np.flatnonzero(marked[keys >> np.uint64(48)])
+                low, high = (np.searchsorted(known, keys[at], side) for side in ("left", "right"))
+                for start, a, b in zip(at[low < high].tolist(), low[low < high].tolist(), high[low < high].tolist(), strict=True):
+                    inside = start + n <= ends[np.searchsorted(ends, start, side="right")]
+                    for i in order[a:b].tolist() if inside else ():
+                        if np.isin(shingles[i], pairs[start:start + n - 1]).all():
+                            found[start] = names[i]
+        return found
+
+
+def _marked(keys: np.ndarray) -> np.ndarray:
+    """For each value of a key's first 16 bits: is there such a key?"""
+    marks = np.zeros(1 << 16, bool)
+    marks[keys >> np.uint64(48)] = True
+    return marks
 
 
 def candidate_windows(hashes: np.ndarray, notices: dict[tuple[str, int], np.ndarray]) -> set[tuple[tuple[str, int], int, int]]:
@@ -171,22 +191,24 @@ def find_notices(documents: DataFrame, notices: dict[str, list[str]] | None = No
     least ``shingle`` words.
     """
     notices = NOTICES if notices is None else notices
-    phrases = Phrases(short_wordings() if wordings is None else wordings)
+    short = Wordings(short_wordings() if wordings is None else wordings)
+    under, verbs = int(word_hashes([b"under"])[0]), {*word_hashes(sorted(_VERBS)).tolist()}
     hashed = {(k, i): np.unique(shingle_hashes(folded_words(v.encode()), shingle)) for k, own in notices.items() for i, v in enumerate(own)}
-    if short := [k for k, v in hashed.items() if not len(v)]:
-        raise ValueError(f"notices of fewer than {shingle} words: {short}")
+    if small := [k for k, v in hashed.items() if not len(v)]:
+        raise ValueError(f"notices of fewer than {shingle} words: {small}")
     schema = pa.schema([("doc_id", pa.int64()), ("license", pa.string()), ("containment", pa.float64()), ("first_word", pa.int64())])
 
     def scanned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in (batch.slice(i, _ROWS) for i in range(0, batch.num_rows, _ROWS)):
-                texts = []
+                words = [word_hashes(folded_words(x or b"")) for x in part.column(1).to_pylist()]
+                texts = [shingle_hashes(own, shingle) for own in words]
                 best: dict[tuple[int, str], tuple[float, int]] = {}
-                for doc, text in enumerate(part.column(1).to_pylist()):
-                    words = folded_words(text or b"")
-                    own = word_hashes(words)
-                    texts.append(shingle_hashes(own, shingle))
-                    best.update(((doc, name), (1.0, -at)) for name, at in phrases.find(words, own).items())
+                joined, ends = np.concatenate(words), np.cumsum([len(own) for own in words])
+                for at, name in sorted(short.find(joined, ends).items(), reverse=True):  # so that the first place stays
+                    doc = int(np.searchsorted(ends, at, side="right"))
+                    place = at - int(ends[doc]) + len(words[doc])
+                    best[doc, name] = 1.0, -(place - (place > 0 and int(joined[at]) == under and int(joined[at - 1]) in verbs))
                 ends = np.cumsum([len(x) for x in texts])
                 every = np.concatenate(texts)
                 for name, low, high in candidate_windows(every, hashed):

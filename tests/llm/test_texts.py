@@ -167,6 +167,23 @@ def test_usual_licences_are_known_in_short_wordings(spark):
     assert sorted((r.doc_id, r.license) for r in got) == [(i, name) for i, name in enumerate(texts.values()) if name]
 
 
+def test_short_wordings_are_those_of_brute_force():
+    luck = random.Random(12)
+    wordings = licenses.short_wordings()
+    own = {tuple(licenses.folded_words(w.encode())): name for w, name in wordings.items()}
+    vocabulary = sorted({w for words in own for w in words})
+    texts = [[*luck.choices(vocabulary, k=luck.randint(0, 9)), *luck.choice(sorted(own)), *luck.choices(vocabulary, k=luck.randint(0, 9))] for _ in range(400)]
+    texts += [[], *(list(w)[:-1] for w in sorted(own)[:50])]  # wordings that only go on in the next text
+    flat, ends = [w for t in texts for w in t], np.cumsum([len(t) for t in texts])
+    want = {}
+    for end, text in zip(ends.tolist(), texts, strict=True):
+        for i in range(len(text)):
+            for j in range(i + 2, len(text) + 1):
+                if name := own.get(tuple(text[i:j])):
+                    want[end - len(text) + i] = name
+    assert licenses.Wordings(wordings).find(licenses.word_hashes(flat), ends) == want and len(want) >= 400
+
+
 def test_search_is_exact(spark, monkeypatch):
     monkeypatch.setattr(search, "SHARD_DOCUMENTS", 100)
     luck = random.Random(5)
