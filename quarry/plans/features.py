@@ -245,19 +245,29 @@ def _lineitem_vectors(spark, data_dir):
     return VectorAssembler(inputCols=cols, outputCol="v").transform(li)
 
 
+def categorical_values(vectors: DataFrame, most: int = 10) -> dict[int, list[float]]:
+    """The distinct values, sorted, of each slot of the vector column ``v`` that has at most ``most`` of them."""
+    maps = VectorIndexer(maxCategories=most, inputCol="v", outputCol="iv").fit(vectors).categoryMaps
+    return {int(slot): sorted(float(x) for x in values) for slot, values in maps.items()}
+
+
+def index_slots(vectors: DataFrame, into: str = "indexed") -> DataFrame:
+    """``vectors`` with an array of the slots of ``v``, where values of slots with at most ten distinct ones are
+    replaced by their index among these in ascending order."""
+    known, size = categorical_values(vectors), vectors.select(F.size(vector_to_array("v"))).first()
+    slots = F.col(into)
+    own = [F.array_position(const_array(known[i]), slots[i]).cast("double") - 1 if i in known else slots[i] for i in range(size[0] if size else 0)]
+    return vectors.withColumn(into, vector_to_array("v")).withColumn(into, F.array(*own).cast("array<double>"))
+
+
 def lineitem_vector_indexing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slots with at most 10 distinct values replaced by their index among the sorted distinct values."""
-    li = _lineitem_vectors(spark, data_dir)
-    model = VectorIndexer(maxCategories=10, inputCol="v", outputCol="iv").fit(li)
-    return model.transform(li).select("l_orderkey", "l_linenumber", vector_to_array("iv").alias("indexed"))
+    return index_slots(_lineitem_vectors(spark, data_dir)).select("l_orderkey", "l_linenumber", "indexed")
 
 
 def lineitem_categorical_slots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which slots ``lineitem_vector_indexing`` treats as categorical, with their sorted value lists."""
-    li = _lineitem_vectors(spark, data_dir)
-    model = VectorIndexer(maxCategories=10, inputCol="v", outputCol="iv").fit(li)
-    rows = [(int(s), sorted(float(x) for x in m)) for s, m in model.categoryMaps.items()]
-    return spark.createDataFrame(rows, "slot int, values array<double>")
+    return spark.createDataFrame(list(categorical_values(_lineitem_vectors(spark, data_dir)).items()), "slot int, values array<double>")
 
 
 LINEITEM_VECTOR_INDEXING_SQL = """

@@ -6,8 +6,6 @@ per run, so reruns never collide and nothing is written to the working directory
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,10 +35,14 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def partitioned_view_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Page views written one folder per (view_date, status) and read back with partition discovery."""
+    """Page views written one folder per (view_date, status) and read back with partition discovery.
+
+    Rows are rebalanced, not only sent by day and status: a folder with many rows gets several files of similar
+    size from several tasks, and one with few rows stays one file.
+    """
     v = Tables(spark, data_dir).page_views.withColumn("view_date", F.to_date("ts"))
     path = scratch_path(spark, "views-by-day")
-    (v.repartition("view_date", "status").write.mode("overwrite").partitionBy("view_date", "status").parquet(path))
+    (v.hint("rebalance", "view_date", "status").write.mode("overwrite").partitionBy("view_date", "status").parquet(path))
     back = spark.read.option("mergeSchema", True).parquet(path)
     return back.select("view_id", "ts", "user_id", "url", F.col("status").cast("int"), "zip", F.col("view_date").cast("date"))
 
@@ -123,7 +125,3 @@ def copy_tree(spark: SparkSession, src: str, dst: str, parallelism: int = 10) ->
             yield pd.DataFrame(out, columns=["relative_path", "bytes"])
 
     return listing.repartition(parallelism, "_n").mapInPandas(copy, "relative_path string, bytes long")
-
-
-def new_run_id() -> str:
-    return uuid.uuid4().hex[:8]

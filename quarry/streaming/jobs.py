@@ -110,7 +110,7 @@ def timeout_sessions_stream(views: DataFrame, checkpoint: str, sink: str, timeou
                 rows.append(row(u, s, last, n, True))
                 s, last, n = t, t, 1
             else:
-                last, n = max(last, t), n + 1
+                s, last, n = min(s, t), max(last, t), n + 1
         state.update((s, last, n))
         state.setTimeoutTimestamp(last // 1000 + to_us // 1000)
         rows.append(row(u, s, last, n, False))

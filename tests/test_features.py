@@ -103,3 +103,10 @@ def test_hashed_features_keep_every_value(spark):
         "coalesce(duration, 0) + coalesce(ad_revenue, 0) + int(country_code IS NOT NULL) + int(language_code IS NOT NULL) + int(search_word IS NOT NULL) AS s")
     got = FE.hashed_visit_features(spark, sf_dir()).select(F.aggregate(vector_to_array("features"), F.lit(0.0), lambda a, v: a + v).alias("s"))
     assert np.allclose(sorted(r.s for r in got.collect()), sorted(float(r.s) for r in want.collect()), rtol=1e-6)
+
+
+def test_slots_are_indexed_in_ascending_order(spark):
+    from pyspark.ml.linalg import Vectors
+    rows = [(Vectors.dense(float(v), float(i)),) for i, v in enumerate([2, -1, 0, 2, 0, -1, 2, 2, 0, 0, -1, -1])]
+    got = [r.indexed for r in FE.index_slots(spark.createDataFrame(rows, ["v"])).collect()]
+    assert [x for x, _ in got] == [2, 0, 1, 2, 1, 0, 2, 2, 1, 1, 0, 0] and [y for _, y in got] == list(range(12))

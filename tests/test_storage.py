@@ -50,3 +50,18 @@ def test_copy_tree(spark, tmp_dir):
     assert man == listing
     copied = spark.read.parquet(f"{tmp_dir}/dst")
     assert copied.count() == Tables(spark, sf_dir()).web_docs.count()
+
+
+def test_large_folders_get_several_files(spark, tmp_dir):
+    """A day and status with most rows is written by several tasks, in files of similar size."""
+    rows = spark.range(200_000).select(F.col("id").alias("view_id"), F.sha2(F.col("id").cast("string"), 256).alias("url"), F.timestamp_seconds("id").alias("ts"),
+                                       F.when(F.col("id") % 50 == 0, 404).otherwise(200).alias("status"), F.lit(1).cast("long").alias("user_id"), F.lit(None).cast("int").alias("zip"))
+    rows.repartition(8).write.parquet(f"{tmp_dir}/page_views.parquet")
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2m")
+    try:
+        named = ST.partitioned_view_export(spark, tmp_dir).where("view_date = '1970-01-02'").select("status", F.input_file_name().alias("file"))
+        files = {r["status"]: r["count"] for r in named.distinct().groupBy("status").count().collect()}
+    finally:
+        spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
+    assert files[200] > 2 and files[404] <= 2
