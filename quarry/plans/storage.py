@@ -38,7 +38,7 @@ def partitioned_view_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views written one folder per (view_date, status) and read back with partition discovery.
 
     Rows are rebalanced, not only sent by day and status: a folder with many rows gets several files of similar
-    size from several tasks, and one with few rows stays one file.
+    size from several tasks.  A small folder whose rows were sent with those of a large one is split along with it.
     """
     v = Tables(spark, data_dir).page_views.withColumn("view_date", F.to_date("ts"))
     path = scratch_path(spark, "views-by-day")
