@@ -9,23 +9,28 @@ import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (DecisionTreeClassifier, FMClassifier, GBTClassifier, LinearSVC, LogisticRegression,
                                        MultilayerPerceptronClassifier, OneVsRest, RandomForestClassifier)
-from pyspark.ml.clustering import LDA, BisectingKMeans, GaussianMixture, KMeans
+from pyspark.ml.clustering import BisectingKMeans, GaussianMixture, KMeans
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator, RegressionEvaluator
-from pyspark.ml.feature import CountVectorizer, HashingTF, StopWordsRemover, Tokenizer, VectorAssembler, Word2Vec
+from pyspark.ml.feature import HashingTF, StopWordsRemover, Tokenizer, VectorAssembler, Word2Vec
 from pyspark.ml.recommendation import ALS
 from pyspark.ml.regression import (AFTSurvivalRegression, DecisionTreeRegressor, FMRegressor, GBTRegressor,
                                    GeneralizedLinearRegression, RandomForestRegressor)
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder, TrainValidationSplit
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import text as tx
 from quarry.functions.vectors import array_to_vector, vector_to_array
+from quarry.operators.sampling import number_rows
+from quarry.operators.similarity import largest_products
+from quarry.operators.topics import fit_topics, log_perplexity
 from quarry.plans.evaluation import current_ratings
 from quarry.plans.features import embedding_rows
+from quarry.session import scratch_path, stored
 from quarry.sources.tables import Tables
 
 SEED = 42
+WORD_SLOTS = 16
 
 
 def _labelled(spark, data_dir) -> DataFrame:
@@ -211,35 +216,30 @@ def _page_token_table(spark, data_dir):
     return docs.select("page_id", tx.whitespace_tokens("contents", lower=True).alias("tokens"))
 
 
-def _distinct_tokens(pages: DataFrame) -> int:
-    """Size of the vocabulary, so that no word is left out of it."""
-    return max(1, pages.select(F.explode("tokens").alias("word")).distinct().count())
+def _page_word_counts(spark, data_dir) -> DataFrame:
+    """(doc, word, n) of the pages' words without stop words."""
+    pages = StopWordsRemover(inputCol="tokens", outputCol="words").transform(_page_token_table(spark, data_dir))
+    return pages.select(F.col("page_id").alias("doc"), F.explode("words").alias("word")).groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n"))
 
 
 def page_topics(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Topic model of page texts (stop words removed, counts over a fitted vocabulary, online LDA):
-    top terms per topic with their weights, and the model's log perplexity."""
-    t = _page_token_table(spark, data_dir)
-    pipe = Pipeline(stages=[StopWordsRemover(inputCol="tokens", outputCol="words"),
-                            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_distinct_tokens(t)),
-                            LDA(k=k, maxIter=10, optimizer="online", seed=SEED)])
-    model = pipe.fit(t)
-    vocab = model.stages[1].vocabulary
-    lda = model.stages[2]
-    perplexity = lda.logPerplexity(model.transform(t))
-    topics = lda.describeTopics(8)
-    named = {i: vocab[i] for i in {i for r in topics.select("termIndices").collect() for i in r[0]}}
-    terms = F.transform("termIndices", lambda i: F.create_map(*[F.lit(x) for pair in named.items() for x in pair])[i])
-    return topics.select("topic", terms.alias("terms"), F.col("termWeights").alias("weights"), F.lit(perplexity).alias("log_perplexity"))
+    """Topic model of page texts without stop words: the eight top terms of each topic with their weights, and the
+    model's log perplexity."""
+    counts = _page_word_counts(spark, data_dir)
+    words, docs = fit_topics(counts, k, seed=SEED)
+    perplexity = log_perplexity(counts, words, docs, k).first()[0]
+    place = F.row_number().over(Window.partitionBy("topic").orderBy(F.desc("weight"), "word"))
+    top = (words.select("word", F.posexplode("weights").alias("topic", "weight")).withColumn("place", place).where("place <= 8")
+           .groupBy("topic").agg(F.sort_array(F.collect_list(F.struct("place", "word", "weight"))).alias("top")))
+    return top.select("topic", F.col("top.word").alias("terms"), F.col("top.weight").alias("weights"), F.lit(perplexity).alias("log_perplexity"))
 
 
 def page_topic_mixtures(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
-    """Per page, its topic mixture under the same kind of model as ``page_topics``."""
-    t = _page_token_table(spark, data_dir)
-    pipe = Pipeline(stages=[StopWordsRemover(inputCol="tokens", outputCol="words"),
-                            CountVectorizer(inputCol="words", outputCol="features", vocabSize=_distinct_tokens(t)),
-                            LDA(k=k, maxIter=10, optimizer="online", seed=SEED)])
-    return pipe.fit(t).transform(t).select("page_id", vector_to_array("topicDistribution").alias("mixture"))
+    """Per page, its topic mixture under the same model as ``page_topics``; even shares for a page without words."""
+    _, docs = fit_topics(_page_word_counts(spark, data_dir), k, seed=SEED)
+    pages = Tables(spark, data_dir).web_docs.select("page_id")
+    return pages.join(docs.withColumnRenamed("doc", "page_id"), "page_id", "left").select(
+        "page_id", F.coalesce("mixture", F.array_repeat(F.lit(1.0 / k), k)).alias("mixture"))
 
 
 def model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -293,64 +293,58 @@ def rating_factorization_rmse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def movie_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten movies per user from a model fitted on all current ratings: (user_id, rank, movie_id, score)."""
-    cur = current_ratings(Tables(spark, data_dir).movie_ratings)
-    recs = _als(cur).recommendForAllUsers(10)
-    return recs.select("user_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        F.col("user_id").cast("bigint"), (F.col("pos") + 1).alias("rank"), F.col("r.movie_id").cast("bigint").alias("movie_id"),
-        F.col("r.rating").alias("score"))
+    model = _als(current_ratings(Tables(spark, data_dir).movie_ratings))
+    return _recommended(model.userFactors, model.itemFactors, "user_id", "movie_id")
 
 
 def movie_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top ten users per movie from the same model: (movie_id, rank, user_id, score)."""
-    cur = current_ratings(Tables(spark, data_dir).movie_ratings)
-    recs = _als(cur).recommendForAllItems(10)
-    return recs.select("movie_id", F.posexplode("recommendations").alias("pos", "r")).select(
-        F.col("movie_id").cast("bigint"), (F.col("pos") + 1).alias("rank"), F.col("r.user_id").cast("bigint").alias("user_id"),
-        F.col("r.rating").alias("score"))
+    model = _als(current_ratings(Tables(spark, data_dir).movie_ratings))
+    return _recommended(model.itemFactors, model.userFactors, "movie_id", "user_id")
+
+
+def _recommended(rows: DataFrame, items: DataFrame, row: str, item: str) -> DataFrame:
+    factors = [side.select("id", F.col("features").alias("x")) for side in (rows, items)]
+    return largest_products(*factors).select(F.col("id").alias(row), "rank", F.col("item").alias(item), F.col("product").cast("float").alias("score"))
 
 
-def _word_model(pages: DataFrame):
-    return Word2Vec(vectorSize=16, minCount=1, numPartitions=pages.sparkSession.sparkContext.defaultParallelism, seed=SEED,
-                    inputCol="tokens", outputCol="v", maxIter=1).fit(pages)
+def _word_table(pages: DataFrame) -> DataFrame:
+    """(word, x): vectors learnt from the pages' tokens, read as a table from the saved model."""
+    model = Word2Vec(vectorSize=WORD_SLOTS, minCount=1, numPartitions=pages.sparkSession.sparkContext.defaultParallelism, seed=SEED,
+                     inputCol="tokens", outputCol="v", maxIter=1).fit(pages)
+    path = scratch_path(pages.sparkSession, "word-vectors")
+    model.save(path)
+    return pages.sparkSession.read.parquet(f"{path}/data").select("word", F.col("vector").cast("array<double>").alias("x"))
 
 
 def word_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Word vectors learnt from page texts; each page's mean word vector."""
+    """Word vectors learnt from page texts; each page's mean word vector, zero for a page without words."""
     t = _page_token_table(spark, data_dir)
-    return _word_model(t).transform(t).select("page_id", vector_to_array("v").alias("vector"))
+    counts = t.select("page_id", F.explode("tokens").alias("word")).groupBy("page_id", "word").count()
+    means = (counts.join(_word_table(t), "word").groupBy("page_id")
+             .agg(F.array(*[F.sum(F.col("x")[i] * F.col("count")) / F.sum("count") for i in range(WORD_SLOTS)]).alias("vector")))
+    return t.select("page_id").join(means, "page_id", "left").select(
+        "page_id", F.coalesce("vector", F.array_repeat(F.lit(0.0), WORD_SLOTS)).alias("vector"))
 
 
 def word_neighbours(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` nearest other words (cosine) of every word under the same model: (word, rank, neighbour,
-    similarity).
-
-    The fitted model holds all its vectors on the driver already; they are sent to the tasks once, and each
-    task compares its words with them in blocks.
-    """
-    vectors = _word_model(_page_token_table(spark, data_dir)).getVectors().orderBy("word")
-    table = vectors.select("word", vector_to_array("vector").alias("x")).toPandas()
-    x = np.array(table["x"].tolist(), dtype=float).reshape(len(table), -1)
-    unit = x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
-    model = spark.sparkContext.broadcast((table["word"].to_numpy(), unit))
-
-    def nearest(batches):
-        words, unit = model.value
-        top = min(k, len(words) - 1)
-        for batch in batches:
-            for ids in np.array_split(batch["id"].to_numpy(), 1 + len(batch) // 256):
-                cosine = unit[ids] @ unit.T
-                cosine[np.arange(len(ids)), ids] = -np.inf
-                best = np.argsort(-cosine, axis=1, kind="stable")[:, :top]
-                yield pd.DataFrame({"word": np.repeat(words[ids], top), "rank": np.tile(np.arange(1, top + 1), len(ids)),
-                                    "neighbour": words[best.ravel()], "similarity": np.take_along_axis(cosine, best, 1).ravel()})
-
-    return spark.range(len(table)).mapInPandas(nearest, "word string, rank int, neighbour string, similarity double")
+    similarity).  Words are compared block by block, so no task holds all of them."""
+    words = _word_table(_page_token_table(spark, data_dir))
+    norm = F.sqrt(F.aggregate("x", F.lit(0.0), lambda total, v: total + v * v))
+    unit = F.when(norm > 0, F.transform("x", lambda v: v / norm)).otherwise(F.col("x"))
+    table = stored(number_rows(words.select("word", unit.alias("x")), ["word"], "id"), "words")
+    near = largest_products(table, table, k + 1).where("id <> item")
+    place = F.row_number().over(Window.partitionBy("id").orderBy("rank"))
+    names = table.select("id", "word")
+    return (near.withColumn("rank", place).where(F.col("rank") <= k).join(names, "id")
+            .join(names.select(F.col("id").alias("item"), F.col("word").alias("neighbour")), "item")
+            .select("word", "rank", "neighbour", F.col("product").alias("similarity")))
 
 
 def classifier_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit tokenise -> hashed term counts -> logistic regression on documents labelled toxic, save the
     fitted pipeline, load it back and score every document with both."""
-    from quarry.session import scratch_path
     t = Tables(spark, data_dir)
     d = t.labels.join(t.documents.select("doc_id", "text"), "doc_id").where(F.col("toxic").isNotNull()).select(
         "doc_id", F.coalesce("text", F.lit("")).alias("text"), F.col("toxic").cast("double").alias("label"))

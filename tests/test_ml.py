@@ -1,7 +1,11 @@
 import math
+import random
 
 import numpy as np
+from pyspark.sql import functions as F
 
+from quarry.operators.similarity import _best_products, largest_products
+from quarry.operators.topics import fit_topics, log_perplexity
 from quarry.plans import ml as ML
 from quarry.plans.text import empty_field_audit
 from tests.conftest import sf_dir
@@ -36,10 +40,54 @@ def test_recommendations(spark):
     for r in rows:
         per_user.setdefault(r.user_id, []).append(r.rank)
     assert all(sorted(v) == list(range(1, len(v) + 1)) and len(v) <= 10 for v in per_user.values())
+    assert {r.user_id for r in ML.movie_audiences(spark, sf_dir()).collect()} <= set(per_user)
+
+
+def test_largest_products_match_brute_force(spark):
+    luck = np.random.default_rng(5)
+    x, y = luck.standard_normal((70, 6)), luck.standard_normal((300, 6)) * luck.exponential(size=(300, 1)) ** 2
+    x[3], y[7], y[8:20] = 0, 0, y[20]
+    rows, items = (spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(m)], "id long, x array<double>") for m in (x, y))
+    want = {(i, n + 1): (int(j), p[j]) for i, p in enumerate(x @ y.T) for n, j in enumerate(np.lexsort((np.arange(300), -np.round(p, 9)))[:5])}
+    for block_rows in (16, 1000):
+        got = {(r.id, r["rank"]): (r.item, r["product"]) for r in largest_products(rows, items, 5, block_rows).collect()}
+        assert got.keys() == want.keys()
+        assert all(np.isclose(got[k][1], want[k][1]) for k in want)
+        assert all(got[k][0] == want[k][0] for k in want if not 8 <= want[k][0] <= 20)
+    assert largest_products(rows, items.where("id < 3"), 5).count() == 3 * 70
+    assert largest_products(rows, items.where("id < 0"), 5).count() == largest_products(rows.where("id < 0"), items, 5).count() == 0
+
+
+def test_short_items_are_skipped():
+    luck = np.random.default_rng(6)
+    x, y = luck.standard_normal((50, 6)), luck.standard_normal((5000, 6)) * luck.exponential(size=(5000, 1)) ** 2
+    *_, computed = _best_products(x, np.full(50, -np.inf), np.arange(5000), y, 10, step=50)
+    assert computed < 0.2 * x.shape[0] * y.shape[0]
+
+
+def test_planted_topics_are_found(spark):
+    """Each document mostly holds words of one of three made-up topics, beside a word that all share."""
+    luck = random.Random(4)
+    rows = [(d, f"w{d % 3}_{luck.randrange(20)}" if luck.random() < 0.9 else f"w{luck.randrange(3)}_{luck.randrange(20)}")
+            for d in range(90) for _ in range(40)] + [(d, "common") for d in range(90) for _ in range(10)]
+    counts = spark.createDataFrame(rows, "doc int, word string").groupBy("doc", "word").agg(F.count(F.lit(1)).alias("n"))
+    words, docs = fit_topics(counts, 3)
+    main = {r.doc: max(range(3), key=r.mixture.__getitem__) for r in docs.collect()}
+    assert [len({main[d] for d in range(t, 90, 3)}) for t in range(3)] == [1, 1, 1] and len(set(main.values())) == 3
+    table = {r.word: r.weights for r in words.collect()}
+    assert np.allclose(np.sum(list(table.values()), axis=0), 1)
+    assert all(max(range(3), key=w.__getitem__) == main[int(word[1])] for word, w in table.items() if word != "common")
+    assert log_perplexity(counts, words, docs, 3).first()[0] < math.log(61)
+
+
+def test_page_topics_and_mixtures(spark):
+    topics = ML.page_topics(spark, sf_dir()).collect()
+    assert len(topics) == 5 and all(len(r.terms) == 8 and r.weights == sorted(r.weights, reverse=True) for r in topics)
+    assert all(math.isclose(sum(r.mixture), 1) for r in ML.page_topic_mixtures(spark, sf_dir()).collect())
 
 
 def test_other_models_run(spark):
-    for job in [ML.page_topics, ML.word_vectors, ML.embedding_tree_models]:
+    for job in [ML.word_vectors, ML.embedding_tree_models]:
         assert job(spark, sf_dir()).count() > 0
 
 
