@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 DAMPING = 0.85
+HUB_LINKS = 100_000
 
 
 def multi_edges(edges: DataFrame) -> DataFrame:
@@ -20,12 +21,35 @@ def multi_edges(edges: DataFrame) -> DataFrame:
     return m.join(deg, "src")
 
 
-def held_by_source(edges: DataFrame, cut) -> DataFrame:
-    """``edges`` materialised, then cached in as many hash partitions of ``src`` as a join uses, so that
-    rounds joining them on ``src`` only move their own rows.  A lost part is read back from storage; the
-    caller unpersists it."""
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return cut(edges).repartition(parts, "src").persist()
+class HeldEdges:
+    """``edges`` materialised, then cached in as many hash partitions of their source as a join uses, so that
+    rounds joining them only move their own rows.  A lost part is read back from storage.
+
+    The links of a source with more than ``HUB_LINKS`` are dealt into parts of about that many, which are hashed to
+    partitions apart; such a source's state is copied to every part.  Without such sources nothing is copied.
+    """
+
+    def __init__(self, edges: DataFrame, cut):
+        edges = cut(edges)
+        n_parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        hubs = cut(edges.groupBy("src").agg(F.ceil(F.count(F.lit(1)) / HUB_LINKS).cast("int").alias("parts")).where("parts > 1"))
+        self.hubs = None if hubs.isEmpty() else hubs
+        if self.hubs is not None:
+            part = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int"), F.lit(0))
+            edges = edges.join(hubs, "src", "left").withColumn("part", part).drop("parts")
+        self.keys = ["src"] if self.hubs is None else ["src", "part"]
+        self.rows = edges.repartition(n_parts, *self.keys).persist()
+
+    def with_state(self, state: DataFrame) -> DataFrame:
+        """The edges whose source has a row in ``state`` (id, ...), with that row's columns."""
+        state = state.withColumnRenamed("id", "src")
+        if self.hubs is not None:
+            last = F.coalesce(F.col("parts"), F.lit(1)) - 1
+            state = state.join(self.hubs, "src", "left").withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("parts")
+        return self.rows.join(state, self.keys)
+
+    def release(self) -> None:
+        self.rows.unpersist()
 
 
 def undirected_simple(edges: DataFrame) -> DataFrame:
@@ -42,31 +66,29 @@ def pagerank_dropout(vertices: DataFrame, edges: DataFrame, n: int, cut, damping
     stop after ``max_iter`` rounds or after the first round in which no page ranked in both rounds
     moved by more than ``eps``.  Returns (id, rank).
     """
-    e = held_by_source(multi_edges(edges), cut)
+    e = HeldEdges(multi_edges(edges), cut)
     ranks = cut(vertices.select(F.col("id"), F.lit(1.0 / n).alias("rank")))
     for _ in range(max_iter):
-        contrib = (e.join(ranks, e.src == ranks.id)
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
+        contrib = (e.with_state(ranks).groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
         new = cut(contrib.select(F.col("dst").alias("id"), (damping * F.col("s") + (1 - damping) / n).alias("rank")))
         moved = (new.join(ranks.withColumnRenamed("rank", "old"), "id")
                  .agg(F.max(F.abs(F.col("rank") - F.col("old"))).alias("m")).collect()[0]["m"])
         ranks = new
         if moved is None or moved <= eps:
             break
-    e.unpersist()
+    e.release()
     return ranks
 
 
 def pagerank_sources(edges: DataFrame, cut, iters: int = 10, damping: float = DAMPING) -> DataFrame:
     """Unnormalised PageRank over distinct edges: linking pages start at 1.0; each round
     r'(v) = (1 - d) + d * sum(r(u) / outdeg(u)) over pages that receive.  Returns (id, rank)."""
-    e = held_by_source(multi_edges(edges.select("src", "dst").distinct()), cut)
-    ranks = cut(e.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0)))
+    e = HeldEdges(multi_edges(edges.select("src", "dst").distinct()), cut)
+    ranks = cut(e.rows.select(F.col("src").alias("id")).distinct().withColumn("rank", F.lit(1.0)))
     for _ in range(iters):
-        contrib = (e.join(ranks, e.src == ranks.id)
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
+        contrib = (e.with_state(ranks).groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
         ranks = cut(contrib.select(F.col("dst").alias("id"), ((1 - damping) + damping * F.col("s")).alias("rank")))
-    e.unpersist()
+    e.release()
     return ranks
 
 
@@ -79,23 +101,22 @@ def pagerank_delta(edges: DataFrame, cut, max_iter: int = 100, damping: float =
     edges, summed changes of at most ``threshold_mass``/n in magnitude are dropped, and the rest are
     added to ranks.  Stops when no change remains or after ``max_iter`` rounds.  Returns (id, rank).
     """
-    e = held_by_source(multi_edges(edges), cut)
-    n = e.select(F.col("src").alias("v")).union(e.select("dst")).distinct().count()
+    e = HeldEdges(multi_edges(edges), cut)
+    n = e.rows.select(F.col("src").alias("v")).union(e.rows.select("dst")).distinct().count()
     thr = threshold_mass / n
-    init_parts = (e.select(F.col("dst").alias("id"), (F.col("mult") * damping / (n * F.col("outdeg"))).alias("r"))
-                  .unionByName(e.select(F.col("src").alias("id"), F.lit((1 - damping) / n).alias("r")).distinct()))
+    init_parts = (e.rows.select(F.col("dst").alias("id"), (F.col("mult") * damping / (n * F.col("outdeg"))).alias("r"))
+                  .unionByName(e.rows.select(F.col("src").alias("id"), F.lit((1 - damping) / n).alias("r")).distinct()))
     ranks = cut(init_parts.groupBy("id").agg(F.sum("r").alias("rank")))
     deltas = cut(ranks.select("id", (F.col("rank") - 1.0 / n).alias("delta")))
     for _ in range(max_iter):
-        nd = (e.join(deltas, e.src == deltas.id)
-              .groupBy("dst").agg(F.sum(damping * F.col("delta") * F.col("mult") / F.col("outdeg")).alias("delta"))
+        nd = (e.with_state(deltas).groupBy("dst").agg(F.sum(damping * F.col("delta") * F.col("mult") / F.col("outdeg")).alias("delta"))
               .where(F.abs("delta") > thr).select(F.col("dst").alias("id"), "delta"))
         nd = cut(nd)
         if nd.isEmpty():
             break
         ranks = cut(ranks.join(nd, "id", "left").select("id", (F.col("rank") + F.coalesce("delta", F.lit(0.0))).alias("rank")))
         deltas = nd
-    e.unpersist()
+    e.release()
     return ranks
 
 
@@ -104,11 +125,10 @@ def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: fl
     """Library-style PageRank: every vertex keeps a rank, r(v) = (1 - d) + d * sum(r(u)/outdeg(u)),
     iterated until no rank moves by more than the share ``tol`` of itself, then scaled so the ranks sum to the vertex count.
     Returns (id, rank)."""
-    e = held_by_source(multi_edges(edges), cut)
+    e = HeldEdges(multi_edges(edges), cut)
     ranks = cut(vertices.select("id", F.lit(1.0).alias("rank")))
     while True:
-        contrib = (e.join(ranks, e.src == ranks.id)
-                   .groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
+        contrib = (e.with_state(ranks).groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
         new = cut(vertices.join(contrib, vertices.id == contrib.dst, "left")
                   .select("id", ((1 - damping) + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
         moved = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
@@ -116,7 +136,7 @@ def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: fl
         ranks = new
         if moved is None or moved <= tol:
             break
-    e.unpersist()
+    e.release()
     total = ranks.agg(F.sum("rank"), F.count(F.lit(1))).collect()[0]
     scale = (total[1] / total[0]) if total[0] else 1.0
     return ranks.select("id", (F.col("rank") * scale).alias("rank"))
@@ -148,17 +168,17 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, cut) -> DataFrame:
     """Fewest directed hops from any of ``sources`` (id) to every reachable vertex, level by level.
 
     Returns (id, hops), with 0 for the sources themselves."""
-    e = held_by_source(edges.select("src", "dst").distinct(), cut)
+    e = HeldEdges(edges.select("src", "dst").distinct(), cut)
     dist = cut(sources.select("id", F.lit(0).cast("bigint").alias("hops")).distinct())
     frontier = dist
     level = 0
     while True:
         level += 1
-        nxt = (e.join(frontier, e.src == frontier.id).select(F.col("dst").alias("id")).distinct()
+        nxt = (e.with_state(frontier).select(F.col("dst").alias("id")).distinct()
                .join(dist, "id", "left_anti").withColumn("hops", F.lit(level).cast("bigint")))
         nxt = cut(nxt)
         if nxt.isEmpty():
-            e.unpersist()
+            e.release()
             return dist
         dist = cut(dist.unionByName(nxt))
         frontier = nxt
@@ -167,15 +187,14 @@ def bfs_hops(edges: DataFrame, sources: DataFrame, cut) -> DataFrame:
 def transitive_closure(edges: DataFrame, cut) -> DataFrame:
     """All (src, dst) joined by a directed path of one or more edges, by semi-naive rounds: each round
     extends only the pairs first found in the previous round by one edge."""
-    e = held_by_source(edges.select("src", "dst").distinct(), cut)
-    closure = e
-    delta = e
+    e = HeldEdges(edges.select("src", "dst").distinct(), cut)
+    closure = delta = e.rows.select("src", "dst")
     while True:
-        ext = (delta.alias("p").join(e.alias("q"), F.col("p.dst") == F.col("q.src"))
-               .select(F.col("p.src").alias("src"), F.col("q.dst").alias("dst")).distinct())
+        ends = delta.select(F.col("dst").alias("id"), F.col("src").alias("start"))
+        ext = e.with_state(ends).select(F.col("start").alias("src"), "dst").distinct()
         new = cut(ext.join(closure, ["src", "dst"], "left_anti"))
         if new.isEmpty():
-            e.unpersist()
+            e.release()
             return closure
         closure = cut(closure.unionByName(new))
         delta = new

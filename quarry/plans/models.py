@@ -202,8 +202,14 @@ def brand_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_sequence_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     """Event-type sequences contained in at least half of the users' daily event histories."""
-    e = Tables(spark, data_dir).events.where(F.col("event_type").isNotNull())
+    return frequent_event_sequences(Tables(spark, data_dir).events)
+
+
+def frequent_event_sequences(events: DataFrame, support: float = 0.5, longest: int = 5) -> DataFrame:
+    """(pattern, freq): sequences of up to ``longest`` event types that occur in this order, not necessarily side by
+    side, in at least the share ``support`` of the users' days.  Events without a type are skipped."""
+    e = events.where(F.col("event_type").isNotNull())
     seq = e.groupBy("user_id", F.to_date("ts").alias("day")).agg(
         F.transform(F.array_sort(F.collect_list(F.struct("event_id", "event_type"))), lambda s: F.array(s["event_type"])).alias("sequence"))
-    ps = PrefixSpan(minSupport=0.5, maxPatternLength=5, sequenceCol="sequence")
+    ps = PrefixSpan(minSupport=support, maxPatternLength=longest, sequenceCol="sequence")
     return ps.findFrequentSequentialPatterns(seq).select(F.flatten("sequence").alias("pattern"), F.col("freq").cast("bigint"))

@@ -2,8 +2,11 @@ import math
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
+from quarry.operators import graph as operators
 from quarry.plans import graph as G
+from quarry.session import cut_lineage
 from tests.compare import assert_same
 from tests.conftest import sf_dir
 
@@ -124,3 +127,20 @@ def test_triangles_of_wheel(spark):
 def test_power_iteration_clusters(spark):
     got = G.link_power_iteration_clusters(spark, sf_dir()).collect()
     assert got and len({r.cluster for r in got}) <= 4
+
+
+def test_links_of_a_hub_are_split(spark, monkeypatch):
+    """A page that links to all others gives the same ranks and distances when its links lie in many partitions."""
+    links = [(0, i) for i in range(1, 60)] + [(i, i * 7 % 60) for i in range(1, 60)] + [(60, 61), (61, 0)]
+    edges = spark.createDataFrame(links, "src long, dst long")
+    vertices = spark.range(62).toDF("id")
+    jobs = [lambda: operators.pagerank_dropout(vertices, edges, 62, cut_lineage), lambda: operators.pagerank_sources(edges, cut_lineage),
+            lambda: operators.pagerank_delta(edges, cut_lineage, 5), lambda: operators.bfs_hops(edges, vertices.where("id = 60"), cut_lineage)]
+    whole = [dict(map(tuple, job().collect())) for job in jobs]
+    monkeypatch.setattr(operators, "HUB_LINKS", 5)
+    held = operators.HeldEdges(edges, cut_lineage)
+    assert held.rows.where("src = 0").select(F.spark_partition_id()).distinct().count() > 1
+    held.release()
+    for job, want in zip(jobs, whole, strict=True):
+        got = dict(map(tuple, job().collect()))
+        assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)

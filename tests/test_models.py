@@ -1,5 +1,7 @@
 import itertools
 import math
+import random
+from datetime import datetime
 
 import numpy as np
 
@@ -147,29 +149,27 @@ def test_frequent_sets_and_rules(spark, duck):
     assert all(np.allclose(got_r[k], rules[k], rtol=1e-9) for k in rules)
 
 
-def test_sequence_patterns(spark, duck):
-    seqs = [r[0] for r in duck.execute("""SELECT list(event_type ORDER BY event_id) FROM events WHERE event_type IS NOT NULL
-        GROUP BY user_id, CAST(ts AS DATE)""").fetchall()]
-    n = len(seqs)
-
-    def contains(s, p):
-        it = iter(s)
-        return all(any(x == y for y in it) for x in p)
-
-    types = sorted({t for s in seqs for t in s})
-    want = {}
-    level = [(t,) for t in types]
-    while level:
-        nxt = []
-        for p in level:
-            c = sum(1 for s in seqs if contains(s, p))
-            if c * 2 >= n:
-                want[p] = c
-                if len(p) < 5:
-                    nxt += [p + (t,) for t in types]
-        level = nxt
-    got = {tuple(r.pattern): r.freq for r in MD.event_sequence_patterns(spark, sf_dir()).collect()}
-    assert got == want
+def test_sequence_patterns(spark):
+    """Made-up days of four event types, most of which hold view, cart and buy in this order."""
+    luck, days = random.Random(8), {}
+    for day in range(40):
+        own = luck.choices(["view", "cart", "buy", "help", None], k=luck.randint(0, 4))
+        for event in ["buy", "cart", "view"] if day % 4 else []:
+            own.insert(0, event)
+            own.insert(1, luck.choice(["help", "view"]))
+        days[day] = own
+    rows = [(100 * d + i, d % 5, datetime(2024, 1, 1 + d // 5, 12), e) for d, own in days.items() for i, e in enumerate(own)]
+    luck.shuffle(rows)
+    seqs = [kept for own in days.values() if (kept := [e for e in own if e])]
+
+    def contains(sequence, pattern):
+        rest = iter(sequence)
+        return all(event in rest for event in pattern)
+
+    counts = {p: sum(contains(s, p) for s in seqs) for n in range(1, 5) for p in itertools.product(["view", "cart", "buy", "help"], repeat=n)}
+    want = {p: c for p, c in counts.items() if c * 2 >= len(seqs)}
+    got = MD.frequent_event_sequences(spark.createDataFrame(rows, "event_id long, user_id long, ts timestamp, event_type string"), longest=4)
+    assert {tuple(r.pattern): r.freq for r in got.collect()} == want and ("view", "cart", "buy") in want
 
 
 def test_cluster_confusion(spark):
