@@ -61,11 +61,22 @@ def bucketed_view_table(spark: SparkSession, data_dir: str) -> DataFrame:
     status (overwritten on rerun), then read back by name."""
     v = Tables(spark, data_dir).page_views
     table = f"{_job_database(spark)}.page_views_bucketed"
-    (v.write.mode("overwrite").format("parquet").partitionBy("status").bucketBy(16, "user_id").sortBy("ts")
-     .saveAsTable(table))
+    save_bucketed(v, table, "status", "user_id", "ts")
     return spark.table(table).select(*v.columns)
 
 
+def save_bucketed(df: DataFrame, table: str, folder: str, key: str, order: str, buckets: int = 16) -> None:
+    """Save ``df`` as a catalog table with a folder per value of ``folder`` and ``buckets`` buckets by ``key``.
+
+    Rows are first brought together by folder and bucket, so that a bucket is one file, or a few if it is large, and
+    not one of every task.
+    """
+    bucket = F.pmod(F.hash(key), F.lit(buckets))
+    together = df.withColumn("_bucket", bucket).hint("rebalance", folder, "_bucket").drop("_bucket")
+    (together.write.mode("overwrite").format("parquet").partitionBy(folder).bucketBy(buckets, key).sortBy(order)
+     .saveAsTable(table))
+
+
 def warehouse_rank_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ranks loaded into a managed table (loaded twice, the second time with overwrite) and exposed as
     an external table over written files; row counts per page_rank from both."""

@@ -42,12 +42,18 @@ def resumable_source_replay(spark: SparkSession, data_dir: str, stops: int = 1)
 
 
 def per_batch_stats(spark: SparkSession, data_dir: str, batches: int = 6) -> DataFrame:
-    """Page views replayed as a stream in six time-ordered micro-batches; a SQL statement computes
-    views and distinct users per status on each micro-batch alone."""
-    base = scratch_path(spark, "per-batch")
-    staged = replay.stage_table(Tables(spark, data_dir).page_views, f"{base}/in", "ts", batches)
-    stream = replay.file_stream(spark, staged, TABLE_SCHEMAS["page_views"])
+    """Page views that arrive in ``batches`` time ranges of equal length, each a micro-batch of as many files as there
+    are tasks; a SQL statement computes views and distinct users per status on each micro-batch alone.  Views without a
+    time arrive last."""
     from quarry.streaming.jobs import per_batch_sql
-    per_batch_sql(stream, f"{base}/checkpoint", f"{base}/out",
-                  "SELECT status, count(*) AS views, count(DISTINCT user_id) AS users FROM batch GROUP BY status")
+    base = scratch_path(spark, "per-batch")
+    views = Tables(spark, data_dir).page_views
+    first, last = views.agg(F.unix_micros(F.min("ts")), F.unix_micros(F.max("ts"))).first()
+    cuts = [F.timestamp_micros(F.lit(first + (last - first) * i // batches)) for i in range(1, batches)] if first is not None else []
+    for i in range(len(cuts) + 1):
+        since = F.col("ts") >= cuts[i - 1] if i else F.lit(True)
+        arrived = since & (F.col("ts") < cuts[i]) if i < len(cuts) else since | F.col("ts").isNull()
+        views.where(arrived).write.mode("append").parquet(f"{base}/in")
+        per_batch_sql(spark.readStream.schema(TABLE_SCHEMAS["page_views"]).parquet(f"{base}/in"), f"{base}/checkpoint", f"{base}/out",
+                      "SELECT status, count(*) AS views, count(DISTINCT user_id) AS users FROM batch GROUP BY status")
     return spark.read.parquet(f"{base}/out").select("batch_id", "status", "views", "users")

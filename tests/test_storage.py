@@ -38,6 +38,15 @@ def test_bucketed_table(spark):
     assert got.exceptAll(src).isEmpty() and src.exceptAll(got).isEmpty()
 
 
+def test_buckets_have_one_file_each(spark):
+    """Rows of a bucket come from every task, but are written by one."""
+    ST.bucketed_view_table(spark, sf_dir())  # makes the database
+    rows = spark.range(4000).selectExpr("id % 3 AS status", "id AS user_id", "id AS ts").repartition(7)
+    ST.save_bucketed(rows, "quarry_jobs.few_files", "status", "user_id", "ts", 4)
+    table = spark.table("quarry_jobs.few_files")
+    assert len(table.inputFiles()) == 12 and table.count() == 4000
+
+
 def test_warehouse_table(spark, duck):
     assert_same(ST.warehouse_rank_table(spark, sf_dir()), duck, ST.WAREHOUSE_RANK_TABLE_SQL)
 

@@ -19,10 +19,12 @@ def test_resumable_source_exactly_once(spark):
 
 
 def test_per_batch_stats(spark):
-    got = streams.per_batch_stats(spark, sf_dir())
-    assert got.select("batch_id").distinct().count() == 6
-    total = got.agg(F.sum("views")).first()[0]
-    assert total == Tables(spark, sf_dir()).page_views.count()
+    views = Tables(spark, sf_dir()).page_views.toPandas()
+    first, last = views.ts.min(), views.ts.max()
+    batch = ((views.ts - first) * 6 // (last - first)).clip(upper=5).fillna(5).astype(int)
+    want = {(int(b), s): (len(g), g.user_id.nunique()) for (b, s), g in views.groupby([batch, "status"])}
+    rows = streams.per_batch_stats(spark, sf_dir()).where("status IS NOT NULL").collect()
+    assert {(r.batch_id, r.status): (r.views, r.users) for r in rows} == want
 
 
 def test_state_machine_stream_equals_batch(spark, tmp_dir):
