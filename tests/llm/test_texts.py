@@ -1,11 +1,13 @@
 """Operators on texts against brute-force versions.  All texts are made up for the tests."""
 
 import random
-import zlib
+from collections import Counter, defaultdict
+from zlib import crc32
 
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from quarry.llm import bpe, extraction, licenses, packing, quality, search, simhash, suffixes, toxicity, words
 
@@ -139,14 +141,55 @@ def test_packing_keeps_every_token(documents, tokenizer):
     places = {}
     for r in rows:
         places.setdefault(r.sequence_id, []).append((r.offset, r.length))
-        assert r.ids_crc32 == zlib.crc32(np.array(r.ids, "<u4").tobytes()) and r.length == len(r.ids)
+        assert r.ids_crc32 == crc32(np.array(r.ids, "<u4").tobytes()) and r.length == len(r.ids)
     for own in places.values():
         own.sort()
         assert [a for a, _ in own] == [sum(n for _, n in own[:i]) for i in range(len(own))] and sum(n for _, n in own) <= 64
     assert len(places) <= 1.05 * -(-sum(r.length for r in rows) // 64)
+    pieces, texts = defaultdict(list), defaultdict(list)
+    for r in rows:
+        pieces[r.doc_id].append((r.piece, r.start, list(r.ids)))
+    for r in documents.collect():
+        texts[r.doc_id].append(r.text or "")
+    for doc_id, (text, *others) in texts.items():
+        if not others:
+            own = sorted(pieces[doc_id])
+            assert [p[:2] for p in own] == [(i, sum(len(ids) for *_, ids in own[:i])) for i in range(len(own))]
+            assert [x for *_, ids in own for x in ids] == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+            assert all(len(ids) == 64 for *_, ids in own[1:])
     assert packing.pack_documents(documents.limit(0)).count() == 0
 
 
+def fewest_sequences(lengths, capacity):
+    """The least number of sequences for a few lengths, by trying every place for each."""
+    best = len(lengths)
+
+    def place(i, filled):
+        nonlocal best
+        if len(filled) >= best:
+            return
+        if i == len(lengths):
+            best = len(filled)
+            return
+        for j in range(len(filled)):
+            if filled[j] + lengths[i] <= capacity and filled[j] not in filled[:j]:
+                place(i + 1, [*filled[:j], filled[j] + lengths[i], *filled[j + 1:]])
+        place(i + 1, [*filled, lengths[i]])
+
+    place(0, [])
+    return best
+
+
+def test_packing_reaches_the_minimum_of_small_cases(spark):
+    luck = random.Random(12)
+    cases = [[luck.randint(1, 20) for _ in range(9)] for _ in range(3)] + [[10, 10, 7, 7, 7, 6, 6, 4, 3], [20] * 3]
+    for lengths in cases:
+        lengths.sort(reverse=True)
+        packed = packing.pack_lengths(spark, Counter(lengths), 20)
+        assert sum(packed.values()) == fewest_sequences(lengths, 20) and all(sum(p) <= 20 for p in packed)
+        assert sum((Counter({x: n * p.count(x) for x in set(p)}) for p, n in packed.items()), Counter()) == Counter(lengths)
+
+
 def test_license_notices(spark):
     filler = " ".join(f"w{i}" for i in range(300))
     rows = [(1, f"{filler} licensed under the APACHE license, version 2.0. {filler}"), (2, filler), (3, None), (4, ""), (5, "Released under the MIT License."),
@@ -274,7 +317,8 @@ def test_toxicity_on_held_out_documents(labelled):
     documents, labels = labelled
     scored = toxicity.score_toxicity(documents, toxicity.train_toxicity(documents, labels)).join(labels, "doc_id").collect()
     assert len(scored) == 602 and all(0 <= r.toxicity <= 1 for r in scored)
-    assert all((r.toxicity >= 0.5) == bool(r.toxic) for r in scored)
+    unseen = [r for r in scored if crc32(str(r.doc_id).encode()) % 5 == 0]
+    assert len(unseen) > 90 and all((r.toxicity >= 0.5) == bool(r.toxic) for r in unseen)
 
 
 def test_exception_phrases_and_folding():
@@ -287,8 +331,9 @@ def test_exception_phrases_and_folding():
 
 def test_quality_on_held_out_documents(labelled):
     documents, labels = labelled
-    scored = quality.score_quality(documents, quality.train_quality(documents, labels)).join(labels.where("quality is not null"), "doc_id").where("doc_id < 900").collect()
-    assert np.mean([(r.quality >= 0.3) == bool(labels_row) for r, labels_row in zip(scored, [r[-2] for r in scored], strict=True)]) > 0.98
+    scored = quality.score_quality(documents, quality.train_quality(documents, labels)).select("doc_id", F.col("quality").alias("score")).join(labels, "doc_id")
+    unseen = [r for r in scored.where("doc_id < 900").collect() if crc32(str(r.doc_id).encode()) % 5 == 0]
+    assert len(unseen) > 90 and np.mean([(r.score >= 0.3) == bool(r.quality) for r in unseen]) > 0.98
 
 
 def test_frequent_words_come_by_count_then_name(spark):
