@@ -9,24 +9,35 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import scratch_path
-from quarry.sources.tables import TABLE_SCHEMAS, Tables, table_path
+from quarry.sources.tables import TABLE_SCHEMAS, Tables
 from quarry.streaming import replay
 from quarry.streaming.committed_sink import CommittedSink, read_committed
-from quarry.streaming.topic_source import TOPIC_SCHEMA, TopicReplaySource, write_text_file
+from quarry.streaming.topic_source import TASK_RECORDS, TOPIC_SCHEMA, TopicReplaySource, write_text_file
+
+LOG_BLOCK_BYTES = 8 << 20
 
 
 def topic_steps(spark: SparkSession, data_dir: str, base: str, stops: int = 1) -> Iterator[DataFrame]:
     """The machine-event topic as a stream, ``stops + 1`` times: each time it reaches further.  A query that is run
-    on every step with the same checkpoint is thus stopped and restarted as the topic grows."""
+    on every step with the same checkpoint is thus stopped and restarted as the topic grows.
+
+    The records are first laid out by partition and offset, so a task reads little besides its own range.
+    """
     spark.dataSource.register(TopicReplaySource)
-    bounds = Tables(spark, data_dir).machine_events.groupBy("kafka_partition").agg(
-        F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi")).collect()
+    place = ["kafka_partition", "kafka_offset"]
+    (Tables(spark, data_dir).machine_events.repartitionByRange(*place).sortWithinPartitions(*place)
+     .write.option("parquet.block.size", LOG_BLOCK_BYTES).parquet(f"{base}/topic"))
+    partitions = spark.read.schema(TOPIC_SCHEMA).parquet(f"{base}/topic").groupBy("kafka_partition")
+    bounds = partitions.agg(F.min("kafka_offset").alias("lo"), F.max("kafka_offset").alias("hi"), F.count(F.lit(1)).alias("n")).collect()
     start = {str(r["kafka_partition"]): int(r["lo"]) for r in bounds}
+    tasks = 1 + max((r["n"] for r in bounds), default=0) // TASK_RECORDS
+    shares = F.percentile_approx("kafka_offset", [i / tasks for i in range(tasks)])
+    starts = {str(r["kafka_partition"]): sorted(set(r["starts"])) for r in partitions.agg(shares.alias("starts")).collect()}
     for step in range(1, stops + 2):
         ends = {str(r["kafka_partition"]): int(r["lo"] + (r["hi"] + 1 - r["lo"]) * step // (stops + 1)) for r in bounds}
         write_text_file(f"{base}/ends.json", json.dumps(ends))
-        yield (spark.readStream.format(TopicReplaySource.name()).option("path", table_path(data_dir, "machine_events"))
-               .option("ends_file", f"{base}/ends.json").option("starting_offsets", json.dumps(start)).load())
+        yield (spark.readStream.format(TopicReplaySource.name()).option("path", f"{base}/topic").option("ends_file", f"{base}/ends.json")
+               .option("starting_offsets", json.dumps(start)).option("range_starts", json.dumps(starts)).load())
 
 
 def resumable_source_replay(spark: SparkSession, data_dir: str, stops: int = 1) -> DataFrame:

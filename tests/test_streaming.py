@@ -227,6 +227,16 @@ def test_long_topic_ranges_are_split():
     assert ranges == [(0, 5, 15), (0, 15, 25), (0, 25, 28), (1, 0, 4)]
 
 
+def test_ranges_follow_records_where_offsets_have_gaps(spark, tmp_dir):
+    from quarry.streaming.topic_source import TopicReplayReader
+    options = {"path": "", "ends_file": "", "starting_offsets": '{"0": 5}', "range_starts": '{"0": [5, 40, 4000000000000]}'}
+    ranges = [(r.partition, r.start, r.end) for r in TopicReplayReader(options).partitions({"0": 5}, {"0": 9_000_000_000_000, "1": 4})]
+    assert ranges == [(0, 5, 40), (0, 40, 4_000_000_000_000), (0, 4_000_000_000_000, 9_000_000_000_000), (1, 0, 4)]
+    events = Tables(spark, sf_dir()).machine_events.limit(500).withColumn("kafka_offset", F.col("kafka_offset") * 10_000_000_000)
+    events.write.parquet(f"{tmp_dir}/machine_events.parquet")
+    assert rows(streams.resumable_source_replay(spark, tmp_dir)) == rows(spark.read.parquet(f"{tmp_dir}/machine_events.parquet"))
+
+
 def test_failed_batches_stay_invisible(spark, tmp_dir):
     import pyarrow as pa
 
