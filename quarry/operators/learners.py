@@ -4,11 +4,18 @@ vectors) lives on the driver and enters the next round as literals."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.vectors import const_array
+from quarry.operators.sampling import number_rows
+from quarry.session import scratch_path
+
+BLOCK_ROWS = 100_000
 
 
 def nearest_centre(x: Column, centres: dict[int, list[float]]) -> Column:
@@ -93,6 +100,52 @@ def lloyd_kmeans(points: DataFrame, x: str, centres: dict[int, list[float]], rou
     return centres
 
 
+def _arrays(rows: pa.Table) -> dict[str, np.ndarray]:
+    """The columns as arrays; one of vectors becomes a matrix."""
+    columns = {c: rows.column(c).combine_chunks() for c in rows.column_names}
+    return {c: v.flatten().to_numpy(zero_copy_only=False).reshape(len(v), -1) if pa.types.is_list(v.type) else v.to_numpy(zero_copy_only=False)
+            for c, v in columns.items()}
+
+
+def learn_in_batches(rows: DataFrame, order: list[str], batch_rows: int, model: np.ndarray,
+                     learn: Callable[[np.ndarray, dict[str, np.ndarray]], tuple[np.ndarray, list[float]]],
+                     block_rows: int = BLOCK_ROWS) -> tuple[np.ndarray, DataFrame]:
+    """Move ``model`` by every batch of ``batch_rows`` rows in ``order``, each starting from the model of the one before.
+
+    ``learn(model, columns of the batch)`` gives the next model and a few numbers about the batch.  Returns the
+    last model and those numbers as (batch, report).  Batches can only follow one another, so a task takes
+    the batches of about ``block_rows`` rows and leaves its model in storage, where the next task's start is read.
+    """
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, "batches")
+    block_batches = max(1, block_rows // batch_rows)
+    block = F.floor((F.col("place") - 1) / (block_batches * batch_rows)).cast("int")
+    number_rows(rows, order, "place").withColumn("block", block).write.partitionBy("block").parquet(f"{path}/rows")
+    placed = spark.read.parquet(f"{path}/rows")
+    last, kinds = placed.agg(F.max("block")).first()[0], "batch long, report array<double>, model array<double>"
+    if last is None:
+        return model, spark.createDataFrame([], "batch long, report array<double>")
+
+    def learn_block(number: int, start: np.ndarray):
+        def run(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            columns, now, reports = _arrays(pa.Table.from_batches(parts)), start, []
+            n = len(columns["place"])
+            for at in range(0, n, batch_rows):
+                now, report = learn(now, {c: v[at:at + batch_rows] for c, v in columns.items()})
+                reports.append(report)
+            batches = np.arange(len(reports)) + number * block_batches
+            models = [None] * (len(reports) - 1) + [now.tolist()]
+            yield pa.RecordBatch.from_pydict({"batch": pa.array(batches, pa.int64()), "report": pa.array(reports, pa.list_(pa.float64())),
+                                              "model": pa.array(models, pa.list_(pa.float64()))})
+        return run
+
+    for number in range(last + 1):
+        done = f"{path}/learnt/block={number}"
+        (placed.where(F.col("block") == number).drop("block").coalesce(1).sortWithinPartitions("place")
+         .mapInArrow(learn_block(number, model), kinds).write.parquet(done))
+        model = np.array(spark.read.schema(kinds).parquet(done).where("model IS NOT NULL").first()["model"], float)
+    return model, spark.read.schema(kinds).parquet(*(f"{path}/learnt/block={i}" for i in range(last + 1))).select("batch", "report")
+
+
 def line_gd(points: DataFrame, x: str, y: str, rate: float = 0.01, rounds: int = 10) -> tuple[float, float]:
     """Batch gradient descent for y ~ theta0 + theta1 x from zero, both updated from the old values."""
     t0 = t1 = 0.0

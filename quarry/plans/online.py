@@ -16,6 +16,7 @@ from quarry.functions.binary import decode_machine_event, encode_machine_event
 from quarry.functions.distributions import t_two_sided_p
 from quarry.operators import windows as win
 from quarry.operators.enrich import async_enrich
+from quarry.operators.learners import learn_in_batches
 from quarry.operators.relational import asof_join_split
 from quarry.plans.features import DIM, embedding_rows
 from quarry.sources.tables import Tables
@@ -37,44 +38,23 @@ def windowed_model_scoring(spark: SparkSession, data_dir: str, size: str = "5 se
 def streaming_linear_models(spark: SparkSession, data_dir: str, batch_rows: int = 100, steps: int = 5,
                             rate: float = 0.1) -> DataFrame:
     """Linear (label from the 64 slots) and logistic (label < 5) models updated by gradient steps on each
-    batch of 100 embeddings in id order, each batch first scored with the model so far.
-
-    One pass per step: every partition of the batch folds both models' mean gradients (and, on the
-    first step, the scores before the update) into one NumPy vector, and Spark adds the vectors.
-    """
-    from quarry.operators.learners import sum_vectors
-    from quarry.operators.sampling import batched_table
-    from quarry.session import scratch_path
+    batch of 100 embeddings in id order, each batch first scored with the model so far."""
     e = embedding_rows(spark, data_dir).where(F.col("label").isNotNull()).select(
         "vec_id", "x", F.col("label").cast("double").alias("y"), F.when(F.col("label") < 5, 1.0).otherwise(0.0).alias("b"))
-    read_batch, n_batches = batched_table(e, ["vec_id"], batch_rows, scratch_path(spark, "online-batches"))
-    d = DIM + 1
-    w_lin = np.zeros(d)
-    w_log = np.zeros(d)
-    rows = []
-    for bno in range(n_batches):
-        batch = read_batch(bno).select("x", "y", "b")
-        for step in range(steps):
-            wl, wg = w_lin.copy(), w_log.copy()
-
-            def fn(pdf, wl=wl, wg=wg):
-                xs = np.column_stack([np.ones(len(pdf)), np.stack(pdf["x"].to_numpy()).astype(float)])
-                y, b = pdf["y"].to_numpy(float), pdf["b"].to_numpy(float)
-                r_lin = xs @ wl - y
-                p_log = 1 / (1 + np.exp(-(xs @ wg)))
-                return np.concatenate([xs.T @ r_lin, xs.T @ (p_log - b),
-                                       [len(pdf), (r_lin ** 2).sum(), ((p_log >= 0.5) == (b == 1)).sum()]])
-
-            tot = sum_vectors(batch, fn, 2 * d + 3)
-            n = tot[2 * d]
-            if n == 0:
-                break
-            if step == 0:
-                rows.append(("linear", bno, int(n), float(tot[2 * d + 1] / n)))
-                rows.append(("logistic", bno, int(n), float(tot[2 * d + 2] / n)))
-            w_lin = w_lin - rate * tot[:d] / n
-            w_log = w_log - rate * tot[d:2 * d] / n
-    return spark.createDataFrame(rows, "model string, batch int, rows int, score_before_update double")
+
+    def learn(model: np.ndarray, batch: dict[str, np.ndarray]) -> tuple[np.ndarray, list[float]]:
+        linear, logistic = np.split(model, 2)
+        x, y, b = np.column_stack([np.ones(len(batch["y"])), batch["x"]]), batch["y"], batch["b"]
+        scores = [len(y), ((x @ linear - y) ** 2).mean(), ((1 / (1 + np.exp(-(x @ logistic))) >= 0.5) == (b == 1)).mean()]
+        for _ in range(steps):
+            linear = linear - rate * (x.T @ (x @ linear - y)) / len(y)
+            logistic = logistic - rate * (x.T @ (1 / (1 + np.exp(-(x @ logistic))) - b)) / len(y)
+        return np.concatenate([linear, logistic]), scores
+
+    _, reports = learn_in_batches(e, ["vec_id"], batch_rows, np.zeros(2 * (DIM + 1)), learn)
+    scores = F.explode(F.create_map(F.lit("linear"), F.col("report")[1], F.lit("logistic"), F.col("report")[2])).alias("model", "score_before_update")
+    return (reports.select(F.col("batch").cast("int"), F.col("report")[0].cast("int").alias("rows"), scores)
+            .select("model", "batch", "rows", "score_before_update").orderBy("batch", "model"))
 
 
 def streaming_ab_test(spark: SparkSession, data_dir: str, batch: str = "1 hour", max_batches: int = 48,

@@ -1,8 +1,10 @@
 import math
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators.enrich import async_enrich
+from quarry.operators.learners import learn_in_batches
 from quarry.plans import online as ON
 from tests.conftest import sf_dir
 
@@ -47,6 +49,22 @@ def test_online_linear_models(spark):
     assert len(lin) >= 2 and lin[-1] < lin[0]
 
 
+def test_models_pass_from_task_to_task(spark):
+    """Tasks of two batches each end with the same model as one task with all batches."""
+    rows = spark.range(95).selectExpr("id", "array(cast(id AS double)) AS x").repartition(3)
+
+    def learn(model, batch):
+        return model * 0.5 + batch["x"].sum(axis=0), [len(batch["x"]), model[0]]
+
+    want, now = [], 0.0
+    for at in range(0, 95, 10):
+        want.append((at // 10, [len(range(at, min(at + 10, 95))), now]))
+        now = now * 0.5 + sum(range(at, min(at + 10, 95)))
+    for block_rows in (20, 1000):
+        model, reports = learn_in_batches(rows, ["id"], 10, np.zeros(1), learn, block_rows)
+        assert model.tolist() == [now] and sorted(map(tuple, reports.collect())) == want
+
+
 def test_windowed_model_scoring_brute_force(spark, duck):
     want = dict(duck.execute("""
         WITH m AS (SELECT make_timestamp(epoch_us(tick_ts) // 5000000 * 5000000 + 5000000) AS we, avg(value) AS mm
