@@ -122,15 +122,3 @@ def cumulative_sums(df: DataFrame, order: list[str], values: list[str], descendi
     for v in values:
         out = out.withColumn(f"cum_{v}", F.col(f"cum_{v}") + F.col(f"__o_{v}"))
     return out.drop("__pid", *[f"__o_{v}" for v in values])
-
-
-def batched_table(df: DataFrame, order: list[str], batch_rows: int, path: str):
-    """Number rows in ``order``, cut them into batches of ``batch_rows`` and write them partitioned by
-    batch, so reading one batch touches only its own folder.  Returns (reader(batch) -> DataFrame,
-    number of batches)."""
-    numbered = number_rows(df, order, "__rn").withColumn("batch", F.floor((F.col("__rn") - 1) / batch_rows).cast("long"))
-    numbered.drop("__rn").write.mode("overwrite").partitionBy("batch").parquet(path)
-    spark = df.sparkSession
-    table = spark.read.parquet(path)
-    n = table.agg(F.max("batch")).first()[0]
-    return (lambda b: table.where(F.col("batch") == b)), (0 if n is None else int(n) + 1)

@@ -84,20 +84,20 @@ def logistic_gd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def streaming_kmeans(spark: SparkSession, data_dir: str, batch_rows: int = 100) -> DataFrame:
     """Ten centres updated batch by batch (100 embeddings per batch in id order, no forgetting)."""
-    from quarry.operators.sampling import batched_table
-    from quarry.session import scratch_path
     pts = embedding_rows(spark, data_dir).select("vec_id", "x")
-    centres = {c: np.array(v) for c, v in _start_centres(pts).items()}
-    weights = {c: 0.0 for c in centres}
-    read_batch, n_batches = batched_table(pts, ["vec_id"], batch_rows, scratch_path(spark, "kmeans-batches"))
-    for b in range(n_batches):
-        batch = read_batch(b)
-        sums = learners.cluster_sums(batch, "x", {c: v.tolist() for c, v in centres.items()})
-        for c, (m, s) in sums.items():
-            n = weights[c]
-            centres[c] = (centres[c] * n + s) / (n + m)
-            weights[c] = n + m
-    return spark.createDataFrame([(c, centres[c].tolist(), float(weights[c])) for c in sorted(centres)],
+    start = np.array([[*v, 0.0] for _, v in sorted(_start_centres(pts).items())], float).reshape(-1, DIM + 1)
+    numbers = np.arange(len(start))
+
+    def learn(model: np.ndarray, batch: dict[str, np.ndarray]) -> tuple[np.ndarray, list[float]]:
+        model = model.reshape(-1, DIM + 1).copy()
+        nearest = learners.assign(batch["x"], numbers, model[:, :DIM])
+        for c in np.unique(nearest):
+            own, n = batch["x"][nearest == c], model[c, DIM]
+            model[c] = [*(model[c, :DIM] * n + own.sum(axis=0)) / (n + len(own)), n + len(own)]
+        return model.ravel(), []
+
+    model, _ = learners.learn_in_batches(pts, ["vec_id"], batch_rows, start.ravel(), learn)
+    return spark.createDataFrame([(c, row[:DIM].tolist(), float(row[DIM])) for c, row in enumerate(model.reshape(-1, DIM + 1))],
                                  "centre int, vector array<double>, weight double")
 
 
