@@ -110,3 +110,9 @@ def test_slots_are_indexed_in_ascending_order(spark):
     rows = [(Vectors.dense(float(v), float(i)),) for i, v in enumerate([2, -1, 0, 2, 0, -1, 2, 2, 0, 0, -1, -1])]
     got = [r.indexed for r in FE.index_slots(spark.createDataFrame(rows, ["v"])).collect()]
     assert [x for x, _ in got] == [2, 0, 1, 2, 1, 0, 2, 2, 1, 1, 0, 0] and [y for _, y in got] == list(range(12))
+
+
+def test_affinity_pairs_across_blocks(spark):
+    whole, cut = (sorted(tuple(r) for r in FE.embedding_affinity_pairs(spark, sf_dir(), rows).collect()) for rows in (2000, 40))
+    assert [r[:2] for r in whole] == [r[:2] for r in cut] and len(whole) > 1000
+    assert np.allclose([r[2] for r in whole], [r[2] for r in cut], rtol=1e-12)
