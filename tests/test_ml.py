@@ -8,6 +8,7 @@ from quarry.operators.similarity import _best_products, largest_products
 from quarry.operators.topics import fit_topics, log_perplexity
 from quarry.plans import ml as ML
 from quarry.plans.text import empty_field_audit
+from quarry.sources.tables import Tables
 from tests.conftest import sf_dir
 
 
@@ -80,6 +81,17 @@ def test_planted_topics_are_found(spark):
     assert log_perplexity(counts, words, docs, 3).first()[0] < math.log(61)
 
 
+def test_ratings_with_long_ids(spark, tmp_dir):
+    ratings = Tables(spark, sf_dir()).movie_ratings
+    far = ratings.withColumns({c: F.col(c) + 10_000_000_000 for c in ("user_id", "movie_id")})
+    far.write.parquet(f"{tmp_dir}/movie_ratings.parquet")
+    r = ML.rating_factorization_rmse(spark, tmp_dir).first()
+    assert r.rmse < 0.9 * r.baseline_rmse
+    got = ML.movie_recommendations(spark, tmp_dir)
+    assert got.select("user_id").distinct().count() == ratings.select("user_id").distinct().count()
+    assert got.join(far, "movie_id", "left_anti").isEmpty()
+
+
 def test_page_topics_and_mixtures(spark):
     topics = ML.page_topics(spark, sf_dir()).collect()
     assert len(topics) == 5 and all(len(r.terms) == 8 and r.weights == sorted(r.weights, reverse=True) for r in topics)

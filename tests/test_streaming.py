@@ -220,6 +220,12 @@ def test_fleet_status_stream_equals_batch(spark):
     assert rows(got) == rows(machines.machine_fleet_history(spark, sf_dir())) and got.count() > 50
 
 
+def test_fleet_status_where_offsets_have_gaps(spark, tmp_dir):
+    events = Tables(spark, sf_dir()).machine_events.limit(500).withColumn("kafka_offset", F.col("kafka_offset") * 10_000_000_000)
+    events.write.parquet(f"{tmp_dir}/machine_events.parquet")
+    assert rows(machines.machine_fleet_status(spark, tmp_dir)) == rows(machines.machine_fleet_history(spark, tmp_dir))
+
+
 def test_long_topic_ranges_are_split():
     from quarry.streaming.topic_source import TopicReplayReader
     reader = TopicReplayReader({"path": "", "ends_file": "", "starting_offsets": '{"0": 5}', "task_records": "10"})
