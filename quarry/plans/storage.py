@@ -29,11 +29,17 @@ def format_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
         files.write_format(src, fmt, path)
         back = files.read_format(spark, fmt, path, schema)
         read = back.count()
-        same = read == n and src.exceptAll(back).isEmpty() and back.exceptAll(src).isEmpty()
+        same = read == n and same_rows(src, back)
         rows.append((fmt, n, read, bool(same)))
     return spark.createDataFrame(rows, "format string, rows_written bigint, rows_read bigint, identical boolean")
 
 
+def same_rows(a: DataFrame, b: DataFrame) -> bool:
+    """Whether two tables of the same columns hold the same rows equally often, found in one pass over both."""
+    both = a.withColumn("_side", F.lit(1)).union(b.withColumn("_side", F.lit(-1)))
+    return both.groupBy(*a.columns).agg(F.sum("_side").alias("_more")).where(F.col("_more") != 0).isEmpty()
+
+
 def partitioned_view_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Page views written one folder per (view_date, status) and read back with partition discovery.
 

@@ -74,3 +74,11 @@ def test_large_folders_get_several_files(spark, tmp_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", size)
     assert files[200] > 2 and files[404] <= files[200]
+
+
+def test_same_rows_counts_copies(spark):
+    def table(*values):
+        return spark.createDataFrame([(v, 1.5) for v in values], "s string, d double")
+
+    assert ST.same_rows(table("a", None, "a"), table(None, "a", "a"))
+    assert not ST.same_rows(table("a", "b", "b"), table("a", "a", "b")) and not ST.same_rows(table(""), table(None))
