@@ -59,7 +59,7 @@ def exact_stratified_sample(df: DataFrame, stratum: str, fractions: dict, key: s
                 .groupBy(stratum).agg(F.min_by(F.struct("__b", (F.col("__k") - F.col("__cum") + F.col("__c")).alias("__need")),
                                                F.col("__b")).alias("__bd"))
                 .select(stratum, F.col("__bd.__b").alias("__bb"), F.col("__bd.__need").alias("__need")))
-    j = keyed.join(boundary, stratum)
+    j = keyed.join(F.broadcast(boundary), stratum)  # one row per stratum; sent by stratum, a frequent one would fill a task
     whole = j.where(F.col("__b") < F.col("__bb"))
     edge = j.where(F.col("__b") == F.col("__bb"))
     edge = edge.withColumn("__r", F.row_number().over(Window.partitionBy(stratum).orderBy("__h", key))).where(

@@ -70,3 +70,15 @@ def test_successive_views_cross_the_hour(spark):
     rows = [(i, start + datetime.timedelta(seconds=s), u, url) for i, (s, u, url) in enumerate(views)]
     df = spark.createDataFrame(rows, "view_id long, ts timestamp, user_id long, url string")
     assert sorted(map(tuple, C.successive_views(df).collect())) == [("a", "b"), ("b", "c"), ("c", "d"), ("e", "f"), ("x", "y")]
+
+
+def test_sample_sends_no_stratum_to_one_task(spark):
+    from quarry.operators.sampling import exact_stratified_sample
+    rows = spark.range(1000).selectExpr("id", "1 AS status")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        sample = exact_stratified_sample(rows, "status", {1: 0.1}, "id")
+        assert sample.count() == 100 and "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
