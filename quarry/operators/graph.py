@@ -38,15 +38,18 @@ class HeldEdges:
             part = F.coalesce(F.pmod(F.xxhash64("dst"), F.col("parts")).cast("int"), F.lit(0))
             edges = edges.join(hubs, "src", "left").withColumn("part", part).drop("parts")
         self.keys = ["src"] if self.hubs is None else ["src", "part"]
-        self.rows = edges.repartition(n_parts, *self.keys).persist()
+        self.rows = edges.repartition(n_parts, *self.keys).sortWithinPartitions(*self.keys).persist()
 
     def with_state(self, state: DataFrame) -> DataFrame:
-        """The edges whose source has a row in ``state`` (id, ...), with that row's columns."""
+        """The edges whose source has a row in ``state`` (id, ...), with that row's columns.
+
+        The state moves between the executors: broadcast, it would pass through the driver every round.
+        """
         state = state.withColumnRenamed("id", "src")
         if self.hubs is not None:
             last = F.coalesce(F.col("parts"), F.lit(1)) - 1
             state = state.join(self.hubs, "src", "left").withColumn("part", F.explode(F.sequence(F.lit(0), last))).drop("parts")
-        return self.rows.join(state, self.keys)
+        return self.rows.join(state.hint("merge"), self.keys)
 
     def release(self) -> None:
         self.rows.unpersist()
@@ -129,9 +132,9 @@ def pagerank_fixed_point(vertices: DataFrame, edges: DataFrame, cut, damping: fl
     ranks = cut(vertices.select("id", F.lit(1.0).alias("rank")))
     while True:
         contrib = (e.with_state(ranks).groupBy("dst").agg(F.sum(F.col("rank") * F.col("mult") / F.col("outdeg")).alias("s")))
-        new = cut(vertices.join(contrib, vertices.id == contrib.dst, "left")
+        new = cut(vertices.join(contrib.hint("merge"), vertices.id == contrib.dst, "left")
                   .select("id", ((1 - damping) + damping * F.coalesce("s", F.lit(0.0))).alias("rank")))
-        moved = new.join(ranks.withColumnRenamed("rank", "old"), "id").agg(
+        moved = new.join(ranks.withColumnRenamed("rank", "old").hint("merge"), "id").agg(
             F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old"))).collect()[0][0]
         ranks = new
         if moved is None or moved <= tol:

@@ -144,3 +144,10 @@ def test_links_of_a_hub_are_split(spark, monkeypatch):
     for job, want in zip(jobs, whole, strict=True):
         got = dict(map(tuple, job().collect()))
         assert got.keys() == want.keys() and all(math.isclose(got[k], want[k], rel_tol=1e-9) for k in want)
+
+
+def test_state_of_rounds_is_not_broadcast(spark):
+    edges = operators.HeldEdges(spark.createDataFrame([(0, 1), (1, 2)], "src long, dst long"), cut_lineage)
+    joined = edges.with_state(spark.createDataFrame([(0, 1.0)], "id long, rank double"))
+    assert joined.count() == 1 and "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
+    edges.release()
