@@ -151,3 +151,16 @@ def test_state_of_rounds_is_not_broadcast(spark):
     joined = edges.with_state(spark.createDataFrame([(0, 1.0)], "id long, rank double"))
     assert joined.count() == 1 and "Broadcast" not in joined._jdf.queryExecution().executedPlan().toString()
     edges.release()
+
+
+def test_transitive_closure_of_groups_and_chains(spark):
+    """Two rings joined by a chain, a side branch, a self link and a lone ring, against a plain search."""
+    edges = [(0, 1), (1, 2), (2, 0), (2, 3), (3, 4), (4, 5), (5, 6), (6, 7), (7, 5), (9, 0), (4, 8), (8, 8), (20, 21), (21, 20), (0, 1)]
+    want = set(edges)
+    while more := {(a, d) for a, b in want for c, d in edges if b == c} - want:
+        want |= more
+    links = spark.createDataFrame(edges, "src long, dst long")
+    got = [tuple(r) for r in operators.transitive_closure(links, cut_lineage).collect()]
+    assert len(got) == len(want) and set(got) == want
+    groups = {r.id: r.member_of for r in operators.strong_groups(links, cut_lineage).collect()}
+    assert groups[0] == groups[1] == groups[2] != groups[5] == groups[6] == groups[7]
