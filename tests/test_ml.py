@@ -87,6 +87,8 @@ def test_ratings_with_long_ids(spark, tmp_dir):
     far.write.parquet(f"{tmp_dir}/movie_ratings.parquet")
     r = ML.rating_factorization_rmse(spark, tmp_dir).first()
     assert r.rmse < 0.9 * r.baseline_rmse
+    predicted = ML.rating_factorization(spark, tmp_dir)
+    assert predicted.join(far, ["user_id", "movie_id"], "left_anti").isEmpty() and not predicted.isEmpty()
     got = ML.movie_recommendations(spark, tmp_dir)
     assert got.select("user_id").distinct().count() == ratings.select("user_id").distinct().count()
     assert got.join(far, "movie_id", "left_anti").isEmpty()
