@@ -242,6 +242,24 @@ def test_search_is_exact(spark, monkeypatch):
         assert np.allclose([r.score for r in mine], [-s for s, _ in scores[:5] if s < 0])
 
 
+def test_search_keeps_the_best_of_all_shards():
+    """However many shards a group has, it returns no more than each query's best; equal documents go by their ids."""
+    luck = np.random.default_rng(8)
+    held = [np.unique(luck.integers(0, 3000, luck.integers(1, 200)) ** 2 // 3000) for _ in range(200)] + [np.arange(40)] * 100
+    ids, weights = luck.permutation(300), luck.random(3000)
+    asked = [held[i] for i in (0, 7, 250)]
+    queries = search.Queries(ids[[0, 7, 250]], np.cumsum([0, *map(len, asked)]), np.concatenate(asked), np.concatenate([weights[t] for t in asked]), 5)
+    for rows in np.array_split(np.arange(300), 7):
+        rows = rows[np.argsort(ids[rows])]
+        terms = np.concatenate([held[i] for i in rows])
+        sizes = np.array([len(held[i]) for i in rows])
+        search.ShardIndex(ids[rows], sizes, sizes, terms, np.ones(len(terms)), 50).search(queries)
+    for own, terms, best in zip(queries.ids, asked, queries.best, strict=True):
+        impact = [2.2 / (1 + 1.2 * (0.25 + 0.75 * len(t) / 50)) for t in held]
+        want = sorted((-round(sum(weights[np.intersect1d(t, terms)]) * x, 9), i) for t, x, i in zip(held, impact, ids, strict=True) if i != own)[:5]
+        assert [(round(s, 9), i) for s, i in best] == want
+
+
 def test_main_text_of_pages(spark):
     page = """<html><head><title>t</title><style>p{}</style></head><body><nav><a href=a>Home</a></nav><div class="cookie-notice">We use cookies.</div>
         <article><h1>Big&nbsp;news</h1><p>First &amp; <b>bold</b>\n text<script>var t="</p>";</script><p>Second.</p><section class="comments"><p>Nice!</p></section></article>
