@@ -5,7 +5,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from quarry.operators.similarity import _best_products, largest_products
-from quarry.operators.topics import fit_topics, log_perplexity
+from quarry.operators.topics import _by_document, _summed, fit_topics, log_perplexity
 from quarry.plans import ml as ML
 from quarry.plans.text import empty_field_audit
 from quarry.sources.tables import Tables
@@ -81,6 +81,16 @@ def test_planted_topics_are_found(spark):
     assert log_perplexity(counts, words, docs, 3).first()[0] < math.log(61)
 
 
+def test_topic_rounds_leave_the_counts_in_place(spark):
+    held = _by_document(spark.createDataFrame([(1, "a", 2), (2, "b", 1)], "doc int, word string, n int"))
+    words = F.broadcast(spark.createDataFrame([("a", [0.5, 0.5]), ("b", [0.1, 0.9])], "word string, weights array<double>"))
+    docs = spark.createDataFrame([(1, [0.5, 0.5]), (2, [0.5, 0.5])], "doc int, mixture array<double>")
+    sums = _summed(held, words, docs, "doc", 2, 0.0)
+    assert sums._jdf.queryExecution().executedPlan().toString().count("ENSURE_REQUIREMENTS") == 1  # the mixtures alone
+    assert {r.doc: [round(x, 9) for x in r.sums] for r in sums.collect()} == {1: [1, 1], 2: [0.1, 0.9]}
+    held.unpersist()
+
+
 def test_ratings_with_long_ids(spark, tmp_dir):
     ratings = Tables(spark, sf_dir()).movie_ratings
     far = ratings.withColumns({c: F.col(c) + 10_000_000_000 for c in ("user_id", "movie_id")})
