@@ -160,19 +160,22 @@ def sliding_count_window_split(df: DataFrame, keys: list[str], order: str, size:
 
 
 def sessionize_split(df: DataFrame, keys: list[str], ts: str, gap_seconds, order: str | None = None,
-                     block_seconds: int = 3600, session_col: str = "session_start_us") -> DataFrame:
+                     block_seconds: int = 3600, session_col: str = "session_start_us", partitions: int | None = None) -> DataFrame:
     """``sessionize`` with the per-key windows cut into time blocks, for keys with very many rows.
 
     A row starts a session when its time lies after the largest end among the key's earlier rows; that
     largest end is the greater of the running maximum inside the row's block and the maximum over the
     key's earlier blocks (a small (key, block) table).  The session of a row is named by its start
     time, found the same way from the latest session start at or before the row.  Adds ``__end_us``
-    and ``session_col`` (microseconds of the session start).
+    and ``session_col`` (microseconds of the session start).  With ``partitions`` the blocks are dealt out to so many
+    tasks; a number that follows the number of rows keeps what one task sorts the same for tables of any size.
     """
     gap = F.lit(gap_seconds) if isinstance(gap_seconds, (int, float)) else gap_seconds
     s_us = F.unix_micros(F.col(ts))
     e = (df.withColumn("__s_us", s_us).withColumn("__end_us", s_us + (gap * F.lit(1_000_000)).cast("bigint"))
          .withColumn("__b", F.floor(F.col("__s_us") / (block_seconds * 1_000_000))))
+    if partitions:
+        e = e.repartition(partitions, *keys, "__b")
     order_cols = [F.col("__s_us")] + ([F.col(order)] if order else [])
     w_blocks = Window.partitionBy(*keys).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
     w_prev = Window.partitionBy(*keys, "__b").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, -1)

@@ -12,6 +12,8 @@ from quarry.operators import sampling as smp
 from quarry.operators import windows as win
 from quarry.sources.tables import Tables
 
+TASK_VIEWS = 250_000
+
 
 def _views(spark, data_dir, *cols) -> DataFrame:
     """Distinct views.  Re-delivered rows are whole-row copies, so a hash ``distinct`` over just the
@@ -20,6 +22,14 @@ def _views(spark, data_dir, *cols) -> DataFrame:
     return (v.select(*cols) if cols else v).distinct()
 
 
+def _user_views(spark, data_dir, *cols) -> tuple[DataFrame, int]:
+    """Distinct views of known users, and the number of parts that leaves each task ``TASK_VIEWS`` of them on average,
+    however large the table is."""
+    views = Tables(spark, data_dir).page_views
+    parts = max(spark.sparkContext.defaultParallelism, views.count() // TASK_VIEWS + 1)
+    return views.where(F.col("user_id").isNotNull()).select(*cols).repartition(parts, "view_id").distinct(), parts
+
+
 def page_view_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct views per url in 10 s windows sliding by 2 s."""
     v = _views(spark, data_dir, "view_id", "ts", "url")
@@ -93,8 +103,8 @@ FROM page_views GROUP BY 1, 2
 
 def view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user, sessions closed by 30 s of inactivity: start, end (last view + 30 s), views, first url."""
-    v = _views(spark, data_dir, "view_id", "ts", "user_id", "url").where(F.col("user_id").isNotNull())
-    s = win.sessionize_split(v, ["user_id"], "ts", 30, order="view_id", session_col="session_id")
+    v, parts = _user_views(spark, data_dir, "view_id", "ts", "user_id", "url")
+    s = win.sessionize_split(v, ["user_id"], "ts", 30, order="view_id", session_col="session_id", partitions=parts)
     return win.session_summary(s, ["user_id"], "session_id", [
         F.min("ts").alias("session_start"), F.count(F.lit(1)).alias("views"),
         F.min_by("url", F.struct("ts", "view_id")).alias("first_url")]).select(
@@ -120,9 +130,9 @@ VIEW_SESSIONS_SQL = _sessions_sql("30", "view_id, ts, user_id, url", ", arg_min(
 
 def dynamic_view_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sessions where a view keeps its user's session open 30 s after status 200, 5 s otherwise."""
-    v = _views(spark, data_dir, "view_id", "ts", "user_id", "status").where(F.col("user_id").isNotNull())
+    v, parts = _user_views(spark, data_dir, "view_id", "ts", "user_id", "status")
     gap = F.when(F.col("status") == 200, 30).otherwise(5)
-    s = win.sessionize_split(v, ["user_id"], "ts", gap, order="view_id", session_col="session_id")
+    s = win.sessionize_split(v, ["user_id"], "ts", gap, order="view_id", session_col="session_id", partitions=parts)
     return win.session_summary(s, ["user_id"], "session_id", [
         F.min("ts").alias("session_start"), F.count(F.lit(1)).alias("views")]).select(
         "user_id", "session_start", "session_end", "views")
@@ -133,8 +143,8 @@ DYNAMIC_VIEW_SESSIONS_SQL = _sessions_sql("CASE WHEN status = 200 THEN 30 ELSE 5
 
 def timeout_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Final state of 10 s event-time timeout sessions: start, duration, size, expired."""
-    v = _views(spark, data_dir, "view_id", "ts", "user_id").where(F.col("user_id").isNotNull())
-    s = win.sessionize_split(v, ["user_id"], "ts", 10, order="view_id", session_col="session_id")
+    v, parts = _user_views(spark, data_dir, "view_id", "ts", "user_id")
+    s = win.sessionize_split(v, ["user_id"], "ts", 10, order="view_id", session_col="session_id", partitions=parts)
     g = s.groupBy("user_id", "session_id").agg(F.min("ts").alias("session_start"), F.max("ts").alias("last_ts"),
                                                 F.count(F.lit(1)).alias("num_events"))
     return g.select("user_id", "session_start",

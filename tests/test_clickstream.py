@@ -82,3 +82,15 @@ def test_sample_sends_no_stratum_to_one_task(spark):
         assert sample.count() == 100 and "SortMergeJoin" not in sample._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_session_tasks_follow_the_number_of_views(spark, monkeypatch):
+    """More views are dealt out to more tasks, so one task sorts no more of them."""
+    from quarry.operators import windows as W
+    whole = sorted(map(tuple, C.view_sessions(spark, sf_dir()).collect()))
+    monkeypatch.setattr(C, "TASK_VIEWS", 1000)
+    views, parts = C._user_views(spark, sf_dir(), "view_id", "ts", "user_id")
+    assert parts > spark.read.parquet(f"{sf_dir()}/page_views.parquet").count() / 1000
+    assert views.rdd.getNumPartitions() == parts
+    assert W.sessionize_split(views, ["user_id"], "ts", 30, order="view_id", partitions=parts).rdd.getNumPartitions() == parts
+    assert sorted(map(tuple, C.view_sessions(spark, sf_dir()).collect())) == whole
