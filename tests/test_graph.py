@@ -129,6 +129,20 @@ def test_power_iteration_clusters(spark):
     assert got and len({r.cluster for r in got}) <= 4
 
 
+def test_power_iteration_matches_dense_matrix(spark):
+    import numpy as np
+    pairs = [(a, b, 1.0 + (a * b) % 3) for a in range(12) for b in range(a + 1, 12) if (a + 2 * b) % 5 < 2 or b == a + 1]
+    w = np.zeros((12, 12))
+    for a, b, weight in pairs:
+        w[a, b] = w[b, a] = weight
+    x = w.sum(axis=1) / w.sum()
+    for _ in range(3):
+        x = w @ x / w.sum(axis=1)
+        x /= x.sum()
+    got = dict(map(tuple, operators.power_iteration(spark.createDataFrame(pairs, "a long, b long, weight double"), cut_lineage, 3).collect()))
+    assert np.allclose([got[i] for i in range(12)], x, rtol=1e-9)
+
+
 def test_links_of_a_hub_are_split(spark, monkeypatch):
     """A page that links to all others gives the same ranks and distances when its links lie in many partitions."""
     links = [(0, i) for i in range(1, 60)] + [(i, i * 7 % 60) for i in range(1, 60)] + [(60, 61), (61, 0)]
