@@ -92,5 +92,10 @@ def test_session_tasks_follow_the_number_of_views(spark, monkeypatch):
     views, parts = C._user_views(spark, sf_dir(), "view_id", "ts", "user_id")
     assert parts > spark.read.parquet(f"{sf_dir()}/page_views.parquet").count() / 1000
     assert views.rdd.getNumPartitions() == parts
-    assert W.sessionize_split(views, ["user_id"], "ts", 30, order="view_id", partitions=parts).rdd.getNumPartitions() == parts
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # large tables are not broadcast
+    try:
+        assert W.sessionize_split(views, ["user_id"], "ts", 30, order="view_id", partitions=parts).rdd.getNumPartitions() == parts
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert sorted(map(tuple, C.view_sessions(spark, sf_dir()).collect())) == whole
