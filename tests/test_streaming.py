@@ -220,6 +220,29 @@ def test_fleet_status_stream_equals_batch(spark):
     assert rows(got) == rows(machines.machine_fleet_history(spark, sf_dir())) and got.count() > 50
 
 
+def test_machine_moves_by_records_in_offset_order():
+    from quarry.streaming.fleet import MachineStatus
+
+    class Held:  # one machine's state, held here instead of in a query
+        kept = None
+
+        def getValueState(self, name, schema):
+            return self
+
+        def get(self):
+            return self.kept
+
+        def update(self, value):
+            self.kept = value
+
+    machine, held = MachineStatus(), Held()
+    machine.init(held)
+    records = [(7, 2, 20, "0.0.0.7", "b"), (7, 1, 10, "0.0.0.7", "a"), (7, 2, 20, "0.0.0.7", "b")]
+    assert [tuple(r) for r in machine.handleInputRows((7,), iter(records), None)] == [(7, 2)]
+    first = held.kept
+    assert list(machine.handleInputRows((7,), iter(records), None)) and held.kept == first  # repeats change nothing
+
+
 def test_fleet_status_where_offsets_have_gaps(spark, tmp_dir):
     events = Tables(spark, sf_dir()).machine_events.limit(500).withColumn("kafka_offset", F.col("kafka_offset") * 10_000_000_000)
     events.write.parquet(f"{tmp_dir}/machine_events.parquet")
