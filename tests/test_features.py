@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
+from quarry.operators import similarity
 from quarry.plans import features as FE
 from tests.compare import assert_same
 from tests.conftest import sf_dir
@@ -83,6 +84,13 @@ def test_near_duplicates_recall_and_exactness(spark, duck):
     assert len(got) >= 0.9 * len(truth)
 
 
+def test_close_sets_across_blocks(spark, monkeypatch):
+    whole = sorted(tuple(r) for r in FE.near_duplicate_pages(spark, sf_dir()).collect())
+    monkeypatch.setattr(similarity, "SET_BLOCK", 20)
+    cut = sorted(tuple(r) for r in FE.near_duplicate_pages(spark, sf_dir()).collect())
+    assert whole == cut and len(whole) == len({r[:2] for r in whole}) > 1000 and all(a < b for a, b, _ in whole)
+
+
 def test_nearest_embeddings(spark, duck):
     ids, x = _matrix(duck)
     q = x[int(np.argmin(ids))]
