@@ -85,10 +85,16 @@ def test_near_duplicates_recall_and_exactness(spark, duck):
 
 
 def test_close_sets_across_blocks(spark, monkeypatch):
-    whole = sorted(tuple(r) for r in FE.near_duplicate_pages(spark, sf_dir()).collect())
-    monkeypatch.setattr(similarity, "SET_BLOCK", 20)
-    cut = sorted(tuple(r) for r in FE.near_duplicate_pages(spark, sf_dir()).collect())
-    assert whole == cut and len(whole) == len({r[:2] for r in whole}) > 1000 and all(a < b for a, b, _ in whole)
+    rng = np.random.default_rng(1)
+    sets = {i: {f"w{w}" for w in rng.integers(0, 30, 25)} for i in range(60)}  # word sets made up for the test
+    held = spark.createDataFrame([(i, sorted(s)) for i, s in sets.items()], "id long, set array<string>")
+    truth = {(a, b): 1 - len(sets[a] & sets[b]) / len(sets[a] | sets[b]) for a in sets for b in sets if a < b}
+    truth = {pair: distance for pair, distance in truth.items() if distance <= 0.6}
+    whole = sorted(tuple(r) for r in similarity.close_sets(held, 0.6, 24).collect())
+    monkeypatch.setattr(similarity, "SET_BLOCK", 5)
+    assert whole == sorted(tuple(r) for r in similarity.close_sets(held, 0.6, 24).collect())
+    assert 0.9 * len(truth) <= len(whole) == len({r[:2] for r in whole})
+    assert all(math.isclose(truth[a, b], distance, rel_tol=1e-12, abs_tol=1e-12) for a, b, distance in whole)
 
 
 def test_nearest_embeddings(spark, duck):
